@@ -51,3 +51,8 @@ def with_definitions(statement: str) -> str:
     if not needed:
         raise KeyError(f"no defined dataset is read by: {statement}")
     return "WITH " + ",\n".join(needed.values()) + f"\nSELECT * FROM (\n{statement}\n)"
+
+
+def defined_datasets() -> frozenset[str]:
+    """The names of all datasets that have a definition."""
+    return frozenset(_definitions())

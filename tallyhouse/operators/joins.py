@@ -51,3 +51,13 @@ def join_as_of(
         .select(key, day, "_valid.*")
     )
     return join_back(rows, answers, [key, day])
+
+
+def within_key_range(stored: DataFrame, arrived: DataFrame, key: str) -> DataFrame:
+    """The rows of ``stored`` that a join with ``arrived`` on ``key`` could match.
+
+    Ids rise with time, so a batch spans few of them. Put as a range of constants, that reaches the
+    Parquet scan, which skips the rest of the history instead of shuffling it for every batch.
+    """
+    ((low, high),) = arrived.agg(F.min(key), F.max(key)).collect()
+    return stored.where(F.col(key).between(F.lit(low), F.lit(high)))

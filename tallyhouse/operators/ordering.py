@@ -44,7 +44,7 @@ def rank_descending(frame: DataFrame, value: str, name: str) -> DataFrame:
     """
     window = RangedWindow(frame, [F.col(value).isNull(), -F.col(value)])
     ties = frame.groupBy(value).agg(F.count("*").alias("_tied"))
-    ranks = window.running_sum(ties, "_tied", "_reached", "_all").select(
+    ranks = window.running_sums(ties, {"_reached": F.col("_tied")}).select(
         value, (F.col("_reached") - F.col("_tied") + 1).alias(name)
     )
     return join_back(frame, ranks, [value])
@@ -61,10 +61,12 @@ def exact_quantiles(
     """
     values = frame.select(*by, value).where(F.col(value).isNotNull())
     histogram = values.groupBy(*by, value).agg(F.count("*").alias("_tied"))
-    running = RangedWindow(values, [value], by).running_sum(histogram, "_tied", "_reached", "_all")
+    window = RangedWindow(values, [value], by)
+    running = window.running_sums(histogram, {"_reached": F.col("_tied")})
 
     def quantile(percent: int) -> Column:
-        return F.min(F.when(F.col("_reached") * 100 >= F.col("_all") * percent, F.col(value)))
+        is_reached = F.col("_reached") * 100 >= F.col("_reached_overall") * percent
+        return F.min(F.when(is_reached, F.col(value)))
 
     return running.groupBy(*by).agg(
         F.zeroifnull(F.sum("_tied")).alias("value_count"),

@@ -76,24 +76,19 @@ class RangedWindow:
         number = F.row_number().over(self._inside).cast("bigint") + F.zeroifnull("_before")
         return ranged.select(*frame.columns, number.alias(name))
 
-    def running_sum(self, frame: DataFrame, value: str, name: str, total: str) -> DataFrame:
-        """Sum the non-null column ``value`` up to each row (``name``) and per group (``total``)."""
-        ranged = self._carry_over(
-            frame,
-            frame,
-            per_range=[F.sum(value).alias("_sum")],
-            carried={
-                "_before": F.sum("_sum").over(self._across.rowsBetween(*_BEFORE_HERE)),
-                "_overall": F.sum("_sum").over(self._across.rowsBetween(*_EVERYWHERE)),
-            },
-        )
-        running = F.sum(value).over(self._inside.rowsBetween(*_UP_TO_HERE))
-        in_range = F.sum(value).over(self._inside.rowsBetween(*_EVERYWHERE))
-        return ranged.select(
-            *frame.columns,
-            (running + F.zeroifnull("_before")).alias(name),
-            F.coalesce("_overall", in_range).alias(total),
-        )
+    def running_sums(self, frame: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+        """Add for each non-null value ``<name>``, its sum up to the row, and ``<name>_overall``."""
+        carried, results = {}, []
+        for name, value in values.items():
+            before, overall = f"_{name}_before", f"_{name}_overall"
+            carried[before] = F.sum(f"_{name}").over(self._across.rowsBetween(*_BEFORE_HERE))
+            carried[overall] = F.sum(f"_{name}").over(self._across.rowsBetween(*_EVERYWHERE))
+            so_far = F.sum(value).over(self._inside.rowsBetween(*_UP_TO_HERE))
+            in_range = F.sum(value).over(self._inside.rowsBetween(*_EVERYWHERE))
+            results.append((so_far + F.zeroifnull(before)).alias(name))
+            results.append(F.coalesce(overall, in_range).alias(f"{name}_overall"))
+        per_range = [F.sum(value).alias(f"_{name}") for name, value in values.items()]
+        return self._carry_over(frame, frame, per_range, carried).select(*frame.columns, *results)
 
     def lag(self, frame: DataFrame, value: str, name: str) -> DataFrame:
         """Add the non-null column ``value`` of the group's previous row as ``name``."""

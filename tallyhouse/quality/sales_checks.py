@@ -17,7 +17,7 @@ from tallyhouse.star.pricing import (
     BASE_CURRENCY,
     daily_rates,
     price_in_usd,
-    with_lines,
+    with_empty_lines,
     with_order,
     with_rate,
 )
@@ -103,13 +103,14 @@ def territory_mismatches(raw: Tables) -> DataFrame:
     """Orders and revenue booked outside the customer's own territory, per pair of territories."""
     pair = ("order_territory_id", "customer_territory_id")
     homes = raw.read("raw_customers").selectExpr("customer_id", f"territory_id AS {pair[1]}")
-    strays = (
+    strays = materialize(
         raw.read("raw_sales_orders")
         .withColumnRenamed("territory_id", pair[0])
         .join(homes, "customer_id")
         .where(F.col(pair[0]) != F.col(pair[1]))
+        .select("order_id", "order_date", "currency_code", *pair)
     )
-    lines = with_lines(strays, raw.read("raw_sales_order_lines"))
+    lines = with_order(with_empty_lines(raw.read("raw_sales_order_lines"), strays), strays)
     totals = (
         price_in_usd(lines, daily_rates(raw.read("raw_exchange_rates")))
         .groupBy(*pair)

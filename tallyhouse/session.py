@@ -12,6 +12,14 @@ from pyspark.sql import SparkSession
 # partition of such a join in one task, to save that aggregate a shuffle. This makes it split.
 _SPLIT_HOT_JOIN_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.ui.enabled": "false",
+}
+
 
 def create_session(
     master: str | None = None, config: Mapping[str, str] | None = None
@@ -20,8 +28,7 @@ def create_session(
     builder = SparkSession.builder.appName("tallyhouse")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return prepare(builder.config(map={**defaults, **(config or {})}).getOrCreate())
+    return prepare(builder.config(map={**_DEFAULTS, **(config or {})}).getOrCreate())
 
 
 def prepare(spark: SparkSession) -> SparkSession:

@@ -82,9 +82,12 @@ def with_order(lines: DataFrame, orders: DataFrame, how: str = "inner") -> DataF
     return lines.join(orders.drop("created_at"), "order_id", how)
 
 
-def with_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per line of the given orders, and one for each order that has no lines."""
-    return orders.join(lines.drop("created_at"), "order_id", "left")
+def with_empty_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """``lines`` and one line of nulls per order, so that every order survives an inner join.
+
+    An outer join would do the same, but Spark cannot split a hot order on its nullable side.
+    """
+    return lines.unionByName(orders.select("order_id"), allowMissingColumns=True)
 
 
 def sales_lines(raw: Tables, keep_orphans: bool = False) -> DataFrame:
