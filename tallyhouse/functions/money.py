@@ -12,6 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
+TOTAL = "decimal(28,2)"
+
+_LOW_BITS = 18
 
 
 def to_usd(amount: Column, rate: Column) -> Column:
@@ -19,9 +22,25 @@ def to_usd(amount: Column, rate: Column) -> Column:
     return (amount / rate).cast(MONEY)
 
 
-def sum_of_cents(amount: Column) -> Column:
-    """The exact sum of amounts that were stored as doubles."""
-    return F.sum(amount.cast("decimal(28,2)"))
+def to_cents(amount: Column) -> Column:
+    """A ``MONEY`` amount as a whole number of cents."""
+    return (amount * 100).cast("bigint")
+
+
+def sum_cents(cents: Column) -> Column:
+    """The exact total of whole ``cents`` as a decimal amount.
+
+    Spark adds wide decimals many times slower than integers. The high and the low bits are summed
+    apart, which leaves 64-bit integers room for trillions of rows.
+    """
+    high = F.sum(F.shiftright(cents, _LOW_BITS)).cast("decimal(19,0)")
+    low = F.sum(cents.bitwiseAND(2**_LOW_BITS - 1))
+    return ((high * 2**_LOW_BITS + low) * Decimal("0.01")).cast(TOTAL)
+
+
+def sum_stored(amount: Column) -> Column:
+    """The exact total of amounts that may have been stored as doubles."""
+    return F.sum(amount.cast(TOTAL))
 
 
 def ratio(dividend: Column, divisor: Column, places: int) -> Column:

@@ -12,7 +12,7 @@ from tallyhouse.incremental.versions import newest_versions
 from tallyhouse.operators.joins import join_as_of
 from tallyhouse.operators.ranged_window import RangedWindow
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.star.pricing import price_in_usd, with_order
+from tallyhouse.star.pricing import price_in_usd, with_order, with_rate
 
 TRACKED_COLUMNS = ("company_name", "territory_id", "is_active")
 
@@ -60,7 +60,7 @@ def revenue_by_territory_then(
     )
     has_moved = ~F.col("territory_id").eqNullSafe(F.col("territory_now"))
     return (
-        price_in_usd(with_order(lines, placed), rates)
+        price_in_usd(with_order(lines, with_rate(placed, rates)))
         .groupBy("territory_id", F.year("order_date").alias("year"))
         .agg(
             F.sum("extended_price_usd").alias("revenue_usd"),

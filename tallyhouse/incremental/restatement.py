@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.store import TableStore
-from tallyhouse.star.pricing import SALES_LINE_COLUMNS, price_in_usd
+from tallyhouse.star.pricing import SALES_LINE_COLUMNS, price_in_usd, with_rate
 
 BOOKED_SALES = "booked_sales"
 
@@ -19,7 +19,7 @@ def book_sales(store: TableStore, lines: DataFrame, rates: DataFrame) -> None:
     Each row keeps its local amounts, so that it can be restated without any other table, and its
     revenue as first booked, so that a restatement can be audited.
     """
-    booked = price_in_usd(lines, rates).select(
+    booked = price_in_usd(with_rate(lines, rates)).select(
         *SALES_LINE_COLUMNS,
         *_LOCAL_AMOUNTS,
         F.col("extended_price_usd").alias("first_booked_usd"),
@@ -31,7 +31,7 @@ def book_sales(store: TableStore, lines: DataFrame, rates: DataFrame) -> None:
 def restate_year(store: TableStore, year: int, rates: DataFrame) -> None:
     """Convert one year anew at ``rates``. Only that year's files are read and replaced."""
     lines = store.read(BOOKED_SALES).where(F.col("year") == year)
-    store.replace_partitions(BOOKED_SALES, price_in_usd(lines, rates))
+    store.replace_partitions(BOOKED_SALES, price_in_usd(with_rate(lines, rates)))
 
 
 def restatement_summary(store: TableStore) -> DataFrame:

@@ -13,7 +13,7 @@ from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore
 from tallyhouse.star.derived import SALES_KEY_ORDER
-from tallyhouse.star.pricing import price_in_usd
+from tallyhouse.star.pricing import price_in_usd, with_rate
 
 
 class GrowingFact:
@@ -30,7 +30,8 @@ class GrowingFact:
         complete = self.arrivals.admit(batch, orders, lines)
         # Keys have no gaps, so the highest is the row count, which the Parquet footers give.
         last_key = self.table.before(batch, like=complete).count()
-        rows = price_in_usd(number_rows(complete, SALES_KEY_ORDER, "number"), rates).select(
+        numbered = number_rows(complete, SALES_KEY_ORDER, "number")
+        rows = price_in_usd(with_rate(numbered, rates)).select(
             (F.col("number") + last_key).alias("sales_key"),
             *("line_id", "order_id", "line_number"),
             F.year("order_date").alias("year"),
@@ -54,7 +55,7 @@ class RunningCustomerTotals:
         if self.table.has(batch):
             return
         complete = self.arrivals.admit(batch, orders, lines)
-        new_lines = price_in_usd(complete, rates).selectExpr(
+        new_lines = price_in_usd(with_rate(complete, rates)).selectExpr(
             "customer_id",
             "extended_price_usd AS total_revenue_usd",
             "gross_profit_usd AS total_gross_profit_usd",

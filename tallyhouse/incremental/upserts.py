@@ -16,7 +16,8 @@ from tallyhouse.operators.ordering import number_rows
 from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore
-from tallyhouse.star.derived import HOME_TERRITORY, with_contact_details
+from tallyhouse.star.derived import with_contact_details
+from tallyhouse.star.lookups import HOME_TERRITORY
 from tallyhouse.star.stored import Star
 
 FIRST_LOAD = 0

@@ -9,44 +9,45 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_of_key, years_until
 from tallyhouse.functions.frames import conform
-from tallyhouse.functions.money import growth, ratio, ratio_or_zero
+from tallyhouse.functions.money import growth, ratio, ratio_or_zero, sum_cents, to_cents
 from tallyhouse.marts.schemas import mart_schema
 from tallyhouse.operators.ordering import rank_descending
 from tallyhouse.settings import RunSettings
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.star.schemas import FACT, surrogate_key
-from tallyhouse.star.stored import Star
+from tallyhouse.star.schemas import FACT, RELATIONSHIP_OF
+from tallyhouse.star.stored import Star, describe
 
 REVENUE = "total_revenue_usd"
 
-# The marts' additive totals, by the fact column that each one sums.
-_TOTAL_OF = {
-    "extended_price_usd": REVENUE,
-    "standard_cost_usd": "total_cost_usd",
-    "gross_profit_usd": "total_gross_profit_usd",
-    "quantity": "total_units_sold",
+# Marts that are added up from the totals per customer and territory.
+CUSTOMER_MARTS = (
+    "gold_sales_by_customer",
+    "gold_sales_by_territory",
+    "gold_international_vs_domestic",
+)
+
+# The amounts that every mart sums, and the fact's columns that hold them.
+_AMOUNTS = {
+    "revenue_cents": "extended_price_usd",
+    "cost_cents": "standard_cost_usd",
+    "profit_cents": "gross_profit_usd",
 }
 
-# Fact columns that are the same on all lines of an order.
-_ORDER_COLUMNS = ("year", "date_key", "customer_key", "territory_key", "is_domestic")
-
 
 class SalesMarts:
     """Computes the marts from a star schema.
 
-    Every mart aggregates on the fact's narrow keys and joins names to the few resulting rows.
-    Four of them start from one row per order, which turns their distinct order counts into plain
-    counts. Windows without a partition run only over months, territories and categories.
+    Every mart aggregates on the fact's narrow keys and joins names to the resulting rows. Four of
+    them start from one row per order, which turns their distinct order counts into plain counts.
+    Windows without a partition run only over months, territories and categories.
     """
 
-    def __init__(
-        self, star: Star, settings: RunSettings | None = None, share_orders: bool = False
-    ) -> None:
-        """With ``share_orders``, lines are rolled up to orders once for all the marts."""
+    def __init__(self, star: Star, settings: RunSettings | None = None) -> None:
         self._star = star
         self._settings = settings or RunSettings()
         self._years = tuple(self._settings.report_years)
-        self._shared_orders = materialize(self._roll_up(*_ORDER_COLUMNS)) if share_orders else None
+        self._buyer, self._customer = star.join_columns(RELATIONSHIP_OF["customer_key"])
+        self._shared_accounts: DataFrame | None = None
         self._builders = {
             "gold_sales_by_customer": self._by_customer,
             "gold_sales_by_product": self._by_product,
@@ -58,22 +59,35 @@ class SalesMarts:
 
     def table(self, mart: str) -> DataFrame:
         """The rows of ``mart`` in its declared columns, stamped with the run time."""
-        rows = self._builders[mart]().withColumn("refreshed_at", F.lit(self._settings.run_at))
+        revenue = F.col(REVENUE)
+        rows = self._builders[mart]().withColumns(
+            {
+                "gross_margin_pct": ratio_or_zero(F.col("total_gross_profit_usd"), revenue, 4),
+                "avg_order_value_usd": ratio(revenue, F.col("total_orders"), 2),
+                "refreshed_at": F.lit(self._settings.run_at),
+            }
+        )
         return conform(rows, mart_schema(mart, self._years))
 
+    def share_customer_totals(self) -> None:
+        """Total the sales per customer now, so that the ``CUSTOMER_MARTS`` read the fact once."""
+        self._shared_accounts = materialize(self._accounts("territory_key"))
+
     def _by_customer(self) -> DataFrame:
-        totals = self._summarize(
-            self._orders("customer_key", "year", "date_key"),
-            ["customer_key"],
-            F.count("*").alias("total_orders"),
-            F.sum("total_lines").alias("total_lines"),
-            date_of_key(F.min("date_key")).alias("first_order_date"),
-            date_of_key(F.max("date_key")).alias("last_order_date"),
-            *(F.count_if(F.col("year") == year).alias(f"orders_{year}") for year in self._years),
+        """Sales to null or unknown customers form one row without a key."""
+        identity = ("customer_key", "customer_id", "company_name")
+        details = (*identity, "country_code", "is_domestic", "customer_segment")
+        counts = ("total_lines", *(f"orders_{year}" for year in self._years))
+        totals = (
+            self._with_customer(self._accounts(), *details)
+            .groupBy(*details)
+            .agg(
+                *self._added_up("total_cost_usd", *counts),
+                date_of_key(F.min("first_date_key")).alias("first_order_date"),
+                date_of_key(F.max("last_date_key")).alias("last_order_date"),
+            )
         )
-        ranked = rank_descending(materialize(totals), REVENUE, "customer_rank")
-        details = ("customer_id", "company_name", "country_code", "is_domestic", "customer_segment")
-        return self._describe(ranked, "dim_customer", *details).withColumns(
+        return rank_descending(materialize(totals), REVENUE, "customer_rank").withColumns(
             {
                 "avg_lines_per_order": ratio(F.col("total_lines"), F.col("total_orders"), 2),
                 "years_as_customer": years_until(F.col("first_order_date"), self._settings.as_of),
@@ -81,56 +95,62 @@ class SalesMarts:
         )
 
     def _by_product(self) -> DataFrame:
-        totals = self._summarize(
-            self._lines("product_key", "year"),
-            ["product_key"],
-            F.count_distinct("order_id").alias("total_orders"),
+        totals = (
+            self._lines("product_key")
+            .groupBy("product_key")
+            .agg(*self._totals(), F.count_distinct("order_id").alias("total_orders"))
         )
         ranked = rank_descending(materialize(totals), REVENUE, "product_rank")
         details = ("product_id", "product_code", "product_name", "list_price_usd")
         category = ("category_key", "category_name", "is_capital_equip")
         to_list = ratio_or_zero(F.col("avg_selling_price_usd"), F.col("list_price_usd"), 4)
         return (
-            self._describe(ranked, "dim_product", *details, *category)
+            describe(ranked, self._star, "dim_product", *details, *category)
             .withColumn("avg_selling_price_usd", _selling_price())
             .withColumn("price_to_list_ratio", to_list)
         )
 
     def _by_territory(self) -> DataFrame:
         """A territory has a row of its own for domestic, foreign and unclassified customers."""
-        totals = self._summarize(
-            self._orders("territory_key", "is_domestic", "customer_key", "year"),
-            ["territory_key", "is_domestic"],
-            F.count("*").alias("total_orders"),
-            F.count_distinct("customer_key").alias("total_customers"),
+        totals = (
+            self._with_customer(self._accounts("territory_key"), "customer_id", "is_domestic")
+            .groupBy("territory_key", "is_domestic")
+            .agg(*self._added_up(), F.count("customer_id").alias("total_customers"))
         )
         details = ("territory_id", "territory_name", "territory_type", "region_code")
-        return self._with_growth_and_share(self._describe(totals, "dim_territory", *details))
+        return self._with_growth_and_share(describe(totals, self._star, "dim_territory", *details))
 
     def _by_month(self) -> DataFrame:
         """Sales dated outside the calendar form one row per year, without a month."""
+        totals = (
+            self._orders("date_key", "is_domestic")
+            .groupBy("year", F.expr("date_key div 100"))
+            .agg(
+                *self._totals(),
+                F.min("date_key").alias("date_key"),
+                F.count("*").alias("total_orders"),
+                F.sum("lines").alias("total_lines"),
+                _revenue_where(F.col("is_domestic")).alias("domestic_revenue_usd"),
+                _revenue_where(~F.col("is_domestic")).alias("international_revenue_usd"),
+            )
+        )
         month = ("month", "year_month", "month_name", "fiscal_month")
         quarter = ("quarter", "quarter_name", "fiscal_quarter")
-        orders = self._orders("year", "date_key", "is_domestic")
-        totals = self._summarize(
-            self._describe(orders, "dim_date", *month, *quarter),
-            ["year", *month, *quarter],
-            F.count("*").alias("total_orders"),
-            F.sum("total_lines").alias("total_lines"),
-            _revenue_where(F.col("is_domestic")).alias("domestic_revenue_usd"),
-            _revenue_where(~F.col("is_domestic")).alias("international_revenue_usd"),
-        )
-        return with_monthly_trend(totals).withColumn("fiscal_year", F.col("year"))
+        months = describe(totals, self._star, "dim_date", *month, *quarter)
+        return with_monthly_trend(months).withColumn("fiscal_year", F.col("year"))
 
     def _by_category(self) -> DataFrame:
-        totals = self._summarize(
-            self._lines("category_key", "product_key", "year"),
-            ["category_key"],
-            F.count_distinct("order_id").alias("total_orders"),
-            F.count_distinct("product_key").alias("product_count"),
+        totals = (
+            self._lines("category_key", "product_key")
+            .groupBy("category_key")
+            .agg(
+                *self._totals(),
+                F.count_distinct("order_id").alias("total_orders"),
+                F.count_distinct("product_key").alias("product_count"),
+            )
         )
         details = ("category_id", "category_name", "is_capital_equip")
-        categories = self._describe(totals, "dim_product_category", *details)
+        categories = describe(totals, self._star, "dim_product_category", *details)
         rank = F.rank().over(Window.orderBy(F.desc_nulls_last(REVENUE)))
         return self._with_growth_and_share(categories).withColumns(
             {"avg_selling_price_usd": _selling_price(), "category_rank": rank}
@@ -142,55 +162,70 @@ class SalesMarts:
         A customer has one country, so the countries' counts add up, and the same pass that totals
         a market finds its top country.
         """
-        orders = self._orders("is_domestic", "customer_key", "year")
-        customers = orders.groupBy("is_domestic", "customer_key").agg(
-            *self._totals(),
-            F.count("*").alias("total_orders"),
-            F.col("customer_key").isNotNull().cast("bigint").alias("total_customers"),
-        )
-        sums = [F.sum(name).alias(name) for name in customers.columns[2:]]
         countries = (
-            self._describe(customers, "dim_customer", "country_code")
+            self._with_customer(self._accounts(), "customer_id", "is_domestic", "country_code")
             .groupBy("is_domestic", "country_code")
-            .agg(*sums)
+            .agg(*self._added_up(), F.count_distinct("customer_id").alias("total_customers"))
         )
         revenue, code, is_domestic = F.col(REVENUE), F.col("country_code"), F.col("is_domestic")
         top = F.min_by(code, F.struct(revenue.isNull(), -revenue, code.isNull(), code))
         markets = countries.groupBy("is_domestic").agg(
-            *sums,
+            *self._added_up("total_customers"),
             F.when(is_domestic.isNotNull(), top).alias("top_country_by_revenue"),
             F.when(is_domestic, "Domestic").otherwise("International").alias("segment"),
         )
-        return self._with_growth_and_share(_with_margin_and_order_value(markets))
+        return self._with_growth_and_share(markets)
 
     def _lines(self, *columns: str) -> DataFrame:
-        """Fact rows whose amounts are named like the totals that they add to."""
-        lines = self._star.table(FACT, "order_id", *columns, *_TOTAL_OF)
-        return lines.withColumnsRenamed(_TOTAL_OF)
+        """The fact's rows with their order, year, quantity, amounts in cents and ``columns``."""
+        kept = ("order_id", "year", "quantity", *columns)
+        cents = (to_cents(F.col(amount)).alias(name) for name, amount in _AMOUNTS.items())
+        return self._star.table(FACT, *kept, *_AMOUNTS.values()).select(*kept, *cents)
 
     def _orders(self, *columns: str) -> DataFrame:
-        """One row per order, with its totals and at least the given columns."""
-        return self._roll_up(*columns) if self._shared_orders is None else self._shared_orders
+        """The :meth:`_lines` of each order in one row. They must agree in ``columns``."""
+        sums = (F.sum(name).alias(name) for name in ("quantity", *_AMOUNTS))
+        by_order = self._lines(*columns).groupBy("order_id", "year", *columns)
+        return by_order.agg(*sums, F.count("*").alias("lines"))
+
+    def _accounts(self, *columns: str) -> DataFrame:
+        """Totals per ``account``, the customer that the sales name, split at least by ``columns``."""
+        if self._shared_accounts is not None:
+            return self._shared_accounts
+        return (
+            self._orders(self._buyer, "date_key", *columns)
+            .groupBy(F.col(self._buyer).alias("account"), *columns)
+            .agg(
+                *self._totals(),
+                *(F.count_if(F.col("year") == y).alias(f"orders_{y}") for y in self._years),
+                F.count("*").alias("total_orders"),
+                F.sum("lines").alias("total_lines"),
+                F.min("date_key").alias("first_date_key"),
+                F.max("date_key").alias("last_date_key"),
+            )
+        )
 
-    def _roll_up(self, *columns: str) -> DataFrame:
-        sums = (F.sum(total).alias(total) for total in _TOTAL_OF.values())
-        by_order = self._lines(*columns).groupBy("order_id", *columns)
-        return by_order.agg(*sums, F.count("*").alias("total_lines")).drop("order_id")
+    def _with_customer(self, accounts: DataFrame, *attributes: str) -> DataFrame:
+        """Customers join their totals rather than their sales, so a hot one is a single row."""
+        customers = self._star.table("dim_customer", *dict.fromkeys([self._customer, *attributes]))
+        members = customers.select(F.col(self._customer).alias("account"), *attributes)
+        return accounts.join(members, "account", "left")
 
     def _totals(self) -> list[Column]:
-        overall = [F.sum(total).alias(total) for total in _TOTAL_OF.values()]
-        return overall + [
-            _revenue_where(F.col("year") == year).alias(f"revenue_{year}_usd")
-            for year in self._years
+        """The totals of lines or orders that the marts choose from."""
+        return [
+            sum_cents(F.col("revenue_cents")).alias(REVENUE),
+            sum_cents(F.col("cost_cents")).alias("total_cost_usd"),
+            sum_cents(F.col("profit_cents")).alias("total_gross_profit_usd"),
+            F.sum("quantity").alias("total_units_sold"),
+            *(_revenue_where(F.col("year") == y).alias(f"revenue_{y}_usd") for y in self._years),
         ]
 
-    def _summarize(self, rows: DataFrame, by: list[str], *more: Column) -> DataFrame:
-        """The figures that all marts share, and ``more``, which must include total_orders."""
-        return _with_margin_and_order_value(rows.groupBy(*by).agg(*self._totals(), *more))
-
-    def _describe(self, rows: DataFrame, dimension: str, *attributes: str) -> DataFrame:
-        key = surrogate_key(dimension)
-        return rows.join(self._star.table(dimension, key, *attributes), key, "left")
+    def _added_up(self, *more: str) -> list[Column]:
+        """The sums of revenue, profit, orders and ``more`` over rows that hold finer totals."""
+        yearly = (f"revenue_{year}_usd" for year in self._years)
+        names = (REVENUE, *yearly, "total_gross_profit_usd", "total_orders", *more)
+        return [F.sum(name).alias(name) for name in names]
 
     def _with_growth_and_share(self, totals: DataFrame) -> DataFrame:
         columns = {
@@ -219,18 +254,8 @@ def with_monthly_trend(months: DataFrame) -> DataFrame:
 
 
 def _revenue_where(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col(REVENUE)))
+    return sum_cents(F.when(condition, F.col("revenue_cents")))
 
 
 def _selling_price() -> Column:
     return ratio_or_zero(F.col(REVENUE), F.col("total_units_sold"), 2)
-
-
-def _with_margin_and_order_value(totals: DataFrame) -> DataFrame:
-    revenue = F.col(REVENUE)
-    return totals.withColumns(
-        {
-            "gross_margin_pct": ratio_or_zero(F.col("total_gross_profit_usd"), revenue, 4),
-            "avg_order_value_usd": ratio(revenue, F.col("total_orders"), 2),
-        }
-    )

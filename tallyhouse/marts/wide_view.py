@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import DataFrame
 
-from tallyhouse.star.schemas import FACT, surrogate_key
+from tallyhouse.star.schemas import FACT, star_schema
 from tallyhouse.star.stored import Star
 
 _ATTRIBUTES = {
@@ -18,10 +20,5 @@ _ATTRIBUTES = {
 
 def wide_sales(star: Star) -> DataFrame:
     """One row per fact row. Where a key is null, so are all the attributes of its dimension."""
-    sales = star.table(FACT)
-    columns = list(sales.columns)
-    for dimension, attributes in _ATTRIBUTES.items():
-        key = surrogate_key(dimension)
-        sales = sales.join(star.table(dimension, key, *attributes), key, "left")
-        columns += attributes
-    return sales.select(*columns)
+    columns = chain(star_schema(FACT).names, *_ATTRIBUTES.values())
+    return star.sales_with(_ATTRIBUTES).select(*columns)

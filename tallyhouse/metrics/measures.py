@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tallyhouse.functions.money import fraction
+from tallyhouse.functions.money import MONEY, fraction, sum_cents, to_cents
 from tallyhouse.star.schemas import FACT, star_schema
 
 # As a part of a measure, this fact column is counted distinctly. All others are summed.
@@ -45,6 +45,14 @@ MEASURES = {
 }
 
 
+def total_of(part: str) -> Column:
+    """The aggregate that totals a fact column as a part of a measure."""
+    if part == ORDERS:
+        return F.count_distinct(part)
+    is_money = star_schema(FACT)[part].dataType.simpleString() == MONEY
+    return sum_cents(to_cents(F.col(part))) if is_money else F.sum(part)
+
+
 def find_measure(name: str) -> Measure:
     """A named measure, or the sum of a numeric fact column."""
     if name in MEASURES:

@@ -8,7 +8,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.metrics.measures import ORDERS, find_measure
+from tallyhouse.metrics.measures import ORDERS, find_measure, total_of
 from tallyhouse.metrics.request import Attribute, Request, is_selected, selected_values
 from tallyhouse.star.schemas import FACT, GROWING_DIMENSIONS, Relationship
 from tallyhouse.star.stored import Star
@@ -72,7 +72,7 @@ class SemanticModel:
         per_key = _aggregate(
             lines.withColumn(LEVEL, F.lit(0)),
             [*level, *(a.alias for a in shown if a in early), *self._links(FACT, late)],
-            [(F.count_distinct if part == ORDERS else F.sum)(part).alias(part) for part in parts],
+            [total_of(part).alias(part) for part in parts],
             total_over={a.alias: bit for a, bit in bits.items() if not adds_up(a)},
         )
         keys = [*level, *(attribute.alias for attribute in shown)]

@@ -8,21 +8,19 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.star.schemas import FACT, RELATIONSHIPS, Relationship, star_schema
-
-_LINK = {link.from_column: link for link in RELATIONSHIPS}
+from tallyhouse.star.schemas import FACT, RELATIONSHIP_OF, Relationship, star_schema
 
 # The relationships that lead from the fact to each table. The calendar plays two roles.
 _ROUTES = {
     FACT: (),
-    "order_date": (_LINK["date_key"],),
-    "shipped_date": (_LINK["shipped_date_key"],),
-    "dim_customer": (_LINK["customer_key"],),
-    "dim_product": (_LINK["product_key"],),
-    "dim_product_category": (_LINK["product_key"], _LINK["category_key"]),
-    "dim_employee": (_LINK["employee_key"],),
-    "dim_territory": (_LINK["territory_key"],),
-    "dim_currency": (_LINK["currency_key"],),
+    "order_date": (RELATIONSHIP_OF["date_key"],),
+    "shipped_date": (RELATIONSHIP_OF["shipped_date_key"],),
+    "dim_customer": (RELATIONSHIP_OF["customer_key"],),
+    "dim_product": (RELATIONSHIP_OF["product_key"],),
+    "dim_product_category": (RELATIONSHIP_OF["product_key"], RELATIONSHIP_OF["category_key"]),
+    "dim_employee": (RELATIONSHIP_OF["employee_key"],),
+    "dim_territory": (RELATIONSHIP_OF["territory_key"],),
+    "dim_currency": (RELATIONSHIP_OF["currency_key"],),
 }
 
 DATE_ROLES = ("order_date", "shipped_date")

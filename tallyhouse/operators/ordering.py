@@ -30,7 +30,7 @@ def balanced_order(
     tells its rows apart, so that the cuts can fall inside the tie.
     """
     window = RangedWindow(frame, order_by)
-    if not window.has_hot_tie:
+    if not window.ranges.has_hot_tie:
         return frame, window
     frame = materialize(frame.withColumn("_tie_breaker", F.monotonically_increasing_id()))
     return frame, RangedWindow(frame, [*order_by, "_tie_breaker"])
@@ -39,10 +39,12 @@ def balanced_order(
 def rank_descending(frame: DataFrame, value: str, name: str) -> DataFrame:
     """Rank all rows from the greatest ``value`` down, nulls last; ties leave gaps.
 
-    The distinct values are ranked and joined back, so a value shared by many rows costs one row.
-    ``frame`` is read several times; materialize it first if it is costly.
+    If one value is shared by more rows than a task should sort, the distinct values are ranked and
+    joined back. ``frame`` is read several times; materialize it first if it is costly.
     """
     window = RangedWindow(frame, [F.col(value).isNull(), -F.col(value)])
+    if not window.ranges.has_hot_tie:
+        return window.rank(frame, name)
     ties = frame.groupBy(value).agg(F.count("*").alias("_tied"))
     ranks = window.running_sums(ties, {"_reached": F.col("_tied")}).select(
         value, (F.col("_reached") - F.col("_tied") + 1).alias(name)

@@ -2,22 +2,14 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tallyhouse.operators.joins import join_back
+from tallyhouse.operators.sort_ranges import RANGE, SortRanges
 
-MIN_RANGE_ROWS = 16_384
-MAX_RANGE_ROWS = 4_000_000
-MAX_RANGES = 32_768
-SAMPLES_PER_RANGE = 32
-
-_RANGE = "_range"
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE_HERE = (Window.unboundedPreceding, -1)
 _EVERYWHERE = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -28,36 +20,23 @@ class RangedWindow:
 
     A plain window sorts each group in one task. This one cuts the sort order into ranges of
     similar size, evaluates the function inside each range, and corrects the result by what the
-    group's other ranges hold. Results are exact: a sample only decides where the cuts lie. The
-    cuts are constants of the plan, so a task that is run again sees the same rows.
+    group's other ranges hold. Results are exact: a sample only decides where the cuts lie.
 
     The order is ascending with nulls first; negate a number to sort it the other way.
 
     Attributes:
-        range_count: The number of ranges, and of tasks.
-        has_hot_tie: Whether rows with one and the same sort key fill more than a range. No cut
-            can separate them; aggregate them first or add a column that tells them apart.
+        ranges: The ranges, chosen for ``like``. The window may be applied to any frame whose sort
+            keys are spread like those, and to the result of ``ranges.join`` without a shuffle.
     """
 
     def __init__(
         self, like: DataFrame, order_by: Sequence[str | Column], partition_by: Sequence[str] = ()
     ) -> None:
-        """Choose the cuts. ``like`` is counted and sampled, so it should be cheap to read.
-
-        The window may then be applied to any frame whose sort keys are spread like those.
-        """
         self._group = list(partition_by)
         self._order = [F.col(key) if isinstance(key, str) else key for key in order_by]
-        parts = [*map(F.col, self._group), *self._order]
-        self._sort_key = F.struct(*(part.alias(f"part_{n}") for n, part in enumerate(parts)))
-        self._inside = Window.partitionBy(_RANGE, *self._group).orderBy(*self._order)
-        self._across = Window.partitionBy(*self._group).orderBy(_RANGE)
-
-        row_count = like.count()
-        wanted = _ranges_for(row_count, like.sparkSession.sparkContext.defaultParallelism)
-        self._cuts, cut_count = self._sample(like, row_count, wanted) if wanted > 1 else (None, 0)
-        self.range_count = cut_count + 1
-        self.has_hot_tie = self.range_count < wanted
+        self._inside = Window.partitionBy(RANGE, *self._group).orderBy(*self._order)
+        self._across = Window.partitionBy(*self._group).orderBy(RANGE)
+        self.ranges = SortRanges(like, [*map(F.col, self._group), *self._order])
 
     def row_number(
         self, frame: DataFrame, name: str, outline: DataFrame | None = None
@@ -67,14 +46,11 @@ class RangedWindow:
         Sizing the ranges takes a pass over the sort keys. If ``frame`` is costly, pass as
         ``outline`` a cheaper frame with exactly the same sort keys, repeats included.
         """
-        ranged = self._carry_over(
-            frame,
-            frame if outline is None else outline,
-            per_range=[F.count("*").alias("_rows")],
-            carried={"_before": F.sum("_rows").over(self._across.rowsBetween(*_BEFORE_HERE))},
-        )
-        number = F.row_number().over(self._inside).cast("bigint") + F.zeroifnull("_before")
-        return ranged.select(*frame.columns, number.alias(name))
+        return self._place(frame, frame if outline is None else outline, F.row_number(), name)
+
+    def rank(self, frame: DataFrame, name: str) -> DataFrame:
+        """Rank each group's rows from 1 in the column ``name``; ties share a rank."""
+        return self._place(frame, frame, F.rank(), name)
 
     def running_sums(self, frame: DataFrame, values: Mapping[str, Column]) -> DataFrame:
         """Add for each non-null value ``<name>``, its sum up to the row, and ``<name>_overall``."""
@@ -100,6 +76,16 @@ class RangedWindow:
         first = F.min_by(value, F.struct(*self._order))
         return self._neighbour(frame, value, name, edge=first, offset=1)
 
+    def _place(self, frame: DataFrame, outline: DataFrame, place: Column, name: str) -> DataFrame:
+        ranged = self._carry_over(
+            frame,
+            outline,
+            per_range=[F.count("*").alias("_rows")],
+            carried={"_before": F.sum("_rows").over(self._across.rowsBetween(*_BEFORE_HERE))},
+        )
+        number = place.over(self._inside).cast("bigint") + F.zeroifnull("_before")
+        return ranged.select(*frame.columns, number.alias(name))
+
     def _neighbour(
         self, frame: DataFrame, value: str, name: str, edge: Column, offset: int
     ) -> DataFrame:
@@ -120,13 +106,13 @@ class RangedWindow:
         carried: Mapping[str, Column],
     ) -> DataFrame:
         """Move each range to its own task and add what its groups have in other ranges."""
-        ranged = self._assign(frame).repartitionById(self.range_count, _RANGE)
-        if self.range_count == 1:
+        ranged = self.ranges.spread(frame)
+        if self.ranges.count == 1:
             return ranged.withColumns(dict.fromkeys(carried, F.lit(None)))
-        keys = [_RANGE, *self._group]
+        keys = [RANGE, *self._group]
         is_cut = F.count("*").over(self._across.rowsBetween(*_EVERYWHERE)) > 1
         carry = (
-            self._assign(outline)
+            self.ranges.assign(outline)
             .groupBy(*keys)
             .agg(*per_range)
             .withColumns({**carried, "_is_cut": is_cut})
@@ -135,40 +121,3 @@ class RangedWindow:
         )
         # A cut divides at most one group, so the carry has fewer than 2 * MAX_RANGES rows.
         return join_back(ranged, F.broadcast(carry), keys)
-
-    def _assign(self, frame: DataFrame) -> DataFrame:
-        """Add each row's range, found by a binary search of the cuts."""
-        frame = frame.withColumns({"_sort_key": self._sort_key, _RANGE: F.lit(0)})
-        for bit in reversed(range((self.range_count - 1).bit_length())):
-            step = 1 << bit
-            is_past = F.col("_sort_key") >= F.get(self._cuts, F.col(_RANGE) + (step - 1))
-            frame = frame.withColumn(_RANGE, F.col(_RANGE) + F.when(is_past, step).otherwise(0))
-        return frame.drop("_sort_key")
-
-    def _sample(self, like: DataFrame, row_count: int, ranges: int) -> tuple[Column, int]:
-        """The distinct cuts as a constant array, and their number.
-
-        The sample holds about a million sort keys at most, whatever the size of ``like``.
-        """
-        share = min(1.0, SAMPLES_PER_RANGE * max(ranges, 64) / row_count)
-        sample = like.select(self._sort_key.alias("key")).sample(fraction=share, seed=0)
-        spacing = F.size("keys") / ranges
-        cuts = F.transform(
-            F.sequence(F.lit(1), F.lit(ranges - 1)),
-            lambda n: F.get("keys", (n * spacing).cast("int")),
-        )
-        ((text, count),) = (
-            sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-            .select(F.array_distinct(cuts).alias("cuts"))
-            .select(F.to_json("cuts", _EXACT_TIMES), F.size("cuts"))
-            .collect()
-        )
-        array_type = ArrayType(sample.schema["key"].dataType)
-        return F.from_json(F.lit(text), array_type, _EXACT_TIMES), count
-
-
-def _ranges_for(row_count: int, cores: int) -> int:
-    """Enough ranges to occupy the cores and keep each sort small, but none that is tiny."""
-    to_occupy_cores = min(cores, math.ceil(row_count / MIN_RANGE_ROWS))
-    to_stay_small = math.ceil(row_count / MAX_RANGE_ROWS)
-    return min(MAX_RANGES, max(1, to_occupy_cores, to_stay_small))

@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import sum_of_cents
-from tallyhouse.marts.sales_marts import SalesMarts
+from tallyhouse.functions.money import sum_stored
+from tallyhouse.marts.sales_marts import CUSTOMER_MARTS, SalesMarts
 from tallyhouse.marts.schemas import MART_TABLES
 from tallyhouse.plans.silver import SILVER_EXPECTATIONS
 from tallyhouse.plans.warehouse import Run
@@ -33,6 +33,19 @@ GOLD_EXPECTATIONS = {
 _CONTROL_TOTALS = ("total_revenue_usd", "total_gross_profit_usd")
 
 
+def store_marts(silver: TableStore, gold: TableStore, run: Run) -> None:
+    """Replace the marts side by side. Those about customers share one pass over the fact."""
+    marts = SalesMarts(StoredStar(silver), run.settings)
+
+    def store(name: str) -> None:
+        gold.replace(name, marts.table(name), labels=run.labels)
+
+    unfinished = run.unfinished(gold, MART_TABLES)
+    if sum(name in CUSTOMER_MARTS for name in unfinished) > 1:
+        marts.share_customer_totals()
+    run_together(gold.spark, [partial(store, name) for name in unfinished])
+
+
 def build_gold(
     silver: TableStore,
     gold: TableStore,
@@ -47,14 +60,7 @@ def build_gold(
     run = run or Run()
     findings = Findings("gold")
     findings.add("sources", check_row_counts(silver, SILVER_EXPECTATIONS))
-
-    unfinished = run.unfinished(gold, MART_TABLES)
-    marts = SalesMarts(StoredStar(silver), run.settings, share_orders=len(unfinished) > 1)
-
-    def store(name: str) -> None:
-        gold.replace(name, marts.table(name), labels=run.labels)
-
-    run_together(gold.spark, [partial(store, name) for name in unfinished])
+    store_marts(silver, gold, run)
 
     tables = check_row_counts(gold, expectations, _control_totals).select(
         "table_name", "count_rule", "expected_rows", "row_count", "status", *_CONTROL_TOTALS
@@ -65,5 +71,5 @@ def build_gold(
 
 
 def _control_totals(mart: DataFrame) -> DataFrame:
-    totals = (sum_of_cents(F.col(total)).alias(total) for total in _CONTROL_TOTALS)
+    totals = (sum_stored(F.col(total)).alias(total) for total in _CONTROL_TOTALS)
     return mart.agg(F.count("*").alias("row_count"), *totals)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.frames import union_all
-from tallyhouse.functions.money import sum_of_cents
+from tallyhouse.functions.money import sum_stored
 from tallyhouse.marts.schemas import MART_TABLES
 from tallyhouse.plans.bronze import load_bronze, stage_files
 from tallyhouse.plans.gold import build_gold
@@ -89,7 +89,7 @@ def inventory(warehouse: Warehouse, layers: Sequence[str] = LAYERS) -> DataFrame
 
 def _measure(layer: str, name: str, table: DataFrame) -> DataFrame:
     column = _REVENUE_COLUMNS.get(name)
-    revenue = sum_of_cents(F.col(column)) if column else F.lit(None)
+    revenue = sum_stored(F.col(column)) if column else F.lit(None)
     return table.agg(
         F.lit(layer).alias("layer"),
         F.lit(name).alias("table_name"),

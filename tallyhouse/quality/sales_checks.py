@@ -35,7 +35,7 @@ def unconverted_sales(raw: Tables) -> DataFrame:
     rates = raw.read("raw_exchange_rates")
     is_foreign = ~F.col("currency_code").eqNullSafe(BASE_CURRENCY)
     foreign = raw.read("raw_sales_orders").where(is_foreign)
-    unrated = with_rate(foreign, daily_rates(rates), "order_date", "rate").where(F.isnull("rate"))
+    unrated = with_rate(foreign, daily_rates(rates)).where(F.isnull("day_rate"))
     totals = (
         with_order(raw.read("raw_sales_order_lines"), unrated)
         .groupBy("currency_code", "order_date")
@@ -110,9 +110,10 @@ def territory_mismatches(raw: Tables) -> DataFrame:
         .where(F.col(pair[0]) != F.col(pair[1]))
         .select("order_id", "order_date", "currency_code", *pair)
     )
-    lines = with_order(with_empty_lines(raw.read("raw_sales_order_lines"), strays), strays)
+    lines = with_empty_lines(raw.read("raw_sales_order_lines"), strays)
+    rated = with_rate(strays, daily_rates(raw.read("raw_exchange_rates")))
     totals = (
-        price_in_usd(lines, daily_rates(raw.read("raw_exchange_rates")))
+        price_in_usd(with_order(lines, rated))
         .groupBy(*pair)
         .agg(
             F.count_distinct("order_id").alias("order_count"),

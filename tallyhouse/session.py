@@ -8,11 +8,19 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Most joins here feed an aggregate on the join key. By default adaptive execution leaves the hot
-# partition of such a join in one task, to save that aggregate a shuffle. This makes it split.
-_SPLIT_HOT_JOIN_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+# SQL settings that the jobs are written for. None of them changes a result.
+_TUNING = {
+    # Most joins here feed an aggregate on the join key. By default adaptive execution leaves the
+    # hot partition of such a join in one task, to save that aggregate a shuffle. This splits it.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hash instead of sorting both sides, if every partition was measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # Write the years of a partitioned table side by side, instead of sorting its rows by year.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
+}
 
 _DEFAULTS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,9 +40,10 @@ def create_session(
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Have Spark split hot join keys, unless the session's owner has decided otherwise."""
-    if spark.conf.get(_SPLIT_HOT_JOIN_KEYS, None) is None:
-        spark.conf.set(_SPLIT_HOT_JOIN_KEYS, "true")
+    """Apply those of the library's SQL settings that the session's owner has not chosen."""
+    for name, value in _TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

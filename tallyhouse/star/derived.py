@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
@@ -15,8 +15,9 @@ from tallyhouse.functions.money import ratio
 from tallyhouse.operators.ordering import balanced_order, number_rows
 from tallyhouse.settings import RunSettings
 from tallyhouse.sources.exports import Tables
+from tallyhouse.star import lookups
 from tallyhouse.star.calendar import calendar_days
-from tallyhouse.star.pricing import daily_rates, price_in_usd, with_order
+from tallyhouse.star.pricing import USD_COLUMNS, daily_rates, price_in_usd, with_rate
 from tallyhouse.star.schemas import (
     FACT,
     GROWING_DIMENSIONS,
@@ -26,50 +27,12 @@ from tallyhouse.star.schemas import (
     surrogate_key,
 )
 from tallyhouse.star.segments import Segmentation, customer_revenue, segment_customers
-from tallyhouse.star.stored import Star
+from tallyhouse.star.stored import Star, describe
 
 SALES_KEY_ORDER = ("order_id", "line_number", "line_id")
 _ADDRESS_PARTS = ("address_line1", "city", "state_province", "postal_code", "country_code")
 
 
-@dataclass(frozen=True)
-class Lookup:
-    """Resolves the raw column ``by`` to a dimension's surrogate key and a few of its attributes.
-
-    A null or unknown value gives nulls; it never drops the row.
-    """
-
-    by: str
-    dimension: str
-    key: str
-    attributes: tuple[str, ...] = ()
-
-    def apply(self, rows: DataFrame, star: Star, wanted: Collection[str]) -> DataFrame:
-        """Add those of the key and the attributes that are ``wanted``, if any."""
-        sources = {self.key: surrogate_key(self.dimension)} | {a: a for a in self.attributes}
-        sources = {name: source for name, source in sources.items() if name in wanted}
-        if not sources:
-            return rows
-        members = star.table(self.dimension, natural_key(self.dimension), *sources.values())
-        return rows.join(members.toDF(self.by, *sources), self.by, "left")
-
-
-HOME_TERRITORY = Lookup("territory_id", "dim_territory", "territory_key", ("is_domestic",))
-_CATEGORY = Lookup(
-    "category_id", "dim_product_category", "category_key", ("category_name", "is_capital_equip")
-)
-# A sale belongs to the territory in which its order was booked, but is domestic if its customer is.
-_ORDER_LOOKUPS = (
-    Lookup("order_date", "dim_date", "date_key"),
-    Lookup("shipped_date", "dim_date", "shipped_date_key"),
-    Lookup("employee_id", "dim_employee", "employee_key"),
-    Lookup("territory_id", "dim_territory", "territory_key"),
-    Lookup("currency_code", "dim_currency", "currency_key"),
-    Lookup("customer_id", "dim_customer", "customer_key", ("is_domestic",)),
-)
-_LINE_LOOKUPS = (Lookup("product_id", "dim_product", "product_key", ("category_key",)),)
-
-
 def with_contact_details(customers: DataFrame) -> DataFrame:
     """Add ``contact_name`` and ``full_address``, joined from those parts that are not null."""
     return customers.withColumns(
@@ -115,6 +78,24 @@ class DerivedStar:
         stamps = {stamp: F.lit(self._settings.run_at) for stamp in AUDIT_COLUMNS if stamp in wanted}
         return conform(rows.withColumns(stamps), schema, wanted)
 
+    def sales_with(self, attributes: Mapping[str, Sequence[str]]) -> DataFrame:
+        """The attributes of customers and products come with their keys, so the wide rows that
+        result are never shuffled again."""
+        columns = list(star_schema(FACT).names)
+        widened, known_ids = [], {}
+        for lookup in (lookups.CUSTOMER, lookups.PRODUCT):
+            asked = attributes.get(lookup.dimension, ())
+            columns += asked
+            further = (name for name in asked if name != lookup.by)
+            widened.append(replace(lookup, attributes=(*lookup.attributes, *further)))
+            known_ids[lookup.by] = F.when(F.col(lookup.key).isNotNull(), F.col(lookup.by))
+        sales = self._sales(columns, *widened).withColumns(known_ids)
+        sales = conform(sales, star_schema(FACT), columns)
+        for dimension, names in attributes.items():
+            if dimension not in GROWING_DIMENSIONS:
+                sales = describe(sales, self._keys_from, dimension, *names)
+        return sales
+
     def join_columns(self, relationship: Relationship) -> tuple[str, str]:
         """Derived tables are joined on their natural keys, which need no lookup."""
         return relationship.raw_column, natural_key(relationship.to_table)
@@ -142,7 +123,7 @@ class DerivedStar:
         price, cost = F.col("list_price_usd"), F.col("standard_cost_usd")
         products = self._members("dim_product", "raw_products", wanted)
         products = products.withColumn("gross_margin_pct", ratio(price - cost, price, 4))
-        return self._look_up(products, [_CATEGORY], wanted)
+        return lookups.CATEGORY.apply(products, self._keys_from, wanted)
 
     def _employees(self, wanted: Collection[str]) -> DataFrame:
         employees = self._members("dim_employee", "raw_employees", wanted).withColumns(
@@ -151,45 +132,48 @@ class DerivedStar:
                 "tenure_years": years_until(F.col("hire_date"), self._settings.as_of),
             }
         )
-        return self._look_up(employees, [HOME_TERRITORY], wanted)
+        return lookups.HOME_TERRITORY.apply(employees, self._keys_from, wanted)
 
     def _customers(self, wanted: Collection[str]) -> DataFrame:
         customers = with_contact_details(self._members("dim_customer", "raw_customers", wanted))
         if "customer_segment" in wanted:
             customers = customers.join(self.segmentation.customers, "customer_id", "left")
-        return self._look_up(customers, [HOME_TERRITORY], wanted)
+        return lookups.HOME_TERRITORY.apply(customers, self._keys_from, wanted)
 
-    def _sales(self, wanted: Collection[str]) -> DataFrame:
+    def _sales(
+        self,
+        wanted: Collection[str],
+        customer: lookups.Lookup = lookups.CUSTOMER,
+        product: lookups.Lookup = lookups.PRODUCT,
+    ) -> DataFrame:
+        """Whatever depends on the order is looked up once per order, before its lines join."""
         lines = self._raw.read("raw_sales_order_lines")
         orders = self._raw.read("raw_sales_orders")
-        if "sales_key" not in wanted:
-            return self._keyed_and_priced(lines, orders, wanted)
-        # The cuts come from the bare lines and the range sizes from a join of their ids, so the
-        # wide rows are computed once and shuffled once more for their numbers.
-        lines, window = balanced_order(lines, SALES_KEY_ORDER)
-        return window.row_number(
-            self._keyed_and_priced(lines, orders, wanted),
-            "sales_key",
-            outline=lines.join(orders, "order_id", "left_semi"),
-        )
+        is_priced = any(name in wanted for name in USD_COLUMNS)
 
-    def _keyed_and_priced(
-        self, lines: DataFrame, orders: DataFrame, wanted: Collection[str]
-    ) -> DataFrame:
-        """Keys that depend on the order are looked up once per order, before its lines join."""
-        sales = with_order(
-            self._look_up(lines, _LINE_LOOKUPS, wanted),
-            self._look_up(orders, _ORDER_LOOKUPS, wanted),
-        )
-        rates = daily_rates(self._raw.read("raw_exchange_rates"))
-        return price_in_usd(sales, rates).withColumns(
-            {
-                "unit_price_local": F.col("unit_price"),
-                "extended_price_local": F.col("extended_price"),
-                "order_status": F.col("status"),
-                "year": F.year("order_date"),
-            }
+        headers = orders.drop("created_at").withColumns(
+            {"order_status": F.col("status"), "year": F.year("order_date")}
         )
+        for lookup in (customer, *lookups.ORDER_LOOKUPS):
+            headers = lookup.apply(headers, self._keys_from, wanted)
+        if is_priced:
+            headers = with_rate(headers, daily_rates(self._raw.read("raw_exchange_rates")))
+
+        if "sales_key" in wanted:
+            # Lines meet their headers in the task that numbers them, so the wide rows are never
+            # shuffled. The sizes of the ranges come from a join of the bare ids.
+            lines, window = balanced_order(lines, SALES_KEY_ORDER)
+            keyed = product.apply(lines, self._keys_from, wanted)
+            sales = window.row_number(
+                window.ranges.join(keyed, headers, "order_id"),
+                "sales_key",
+                outline=window.ranges.join(lines, orders, "order_id", "left_semi"),
+            )
+        else:
+            sales = product.apply(lines, self._keys_from, wanted).join(headers, "order_id")
+
+        local = {"unit_price": "unit_price_local", "extended_price": "extended_price_local"}
+        return (price_in_usd(sales) if is_priced else sales).withColumnsRenamed(local)
 
     def _members(self, dimension: str, raw_table: str, wanted: Collection[str]) -> DataFrame:
         """The raw rows, numbered by natural key if the surrogate key is wanted."""
@@ -202,10 +186,3 @@ class DerivedStar:
         if dimension not in self._numbered:
             self._numbered[dimension] = number_rows(rows, [order], key)
         return self._numbered[dimension]
-
-    def _look_up(
-        self, rows: DataFrame, lookups: Iterable[Lookup], wanted: Collection[str]
-    ) -> DataFrame:
-        for lookup in lookups:
-            rows = lookup.apply(rows, self._keys_from, wanted)
-        return rows

@@ -11,6 +11,14 @@ from tallyhouse.sources.exports import Tables
 
 BASE_CURRENCY = "USD"
 
+USD_COLUMNS = (
+    "fx_rate",
+    "unit_price_usd",
+    "extended_price_usd",
+    "standard_cost_usd",
+    "gross_profit_usd",
+    "gross_margin_pct",
+)
 SALES_LINE_COLUMNS = (
     "line_id",
     "order_id",
@@ -20,12 +28,7 @@ SALES_LINE_COLUMNS = (
     "order_date",
     "currency_code",
     "quantity",
-    "fx_rate",
-    "unit_price_usd",
-    "extended_price_usd",
-    "standard_cost_usd",
-    "gross_profit_usd",
-    "gross_margin_pct",
+    *USD_COLUMNS,
 )
 
 
@@ -44,17 +47,19 @@ def daily_rates(rates: DataFrame, corrected: bool = True) -> DataFrame:
     )
 
 
-def with_rate(rows: DataFrame, rates: DataFrame, day: str, name: str) -> DataFrame:
+def with_rate(
+    rows: DataFrame, rates: DataFrame, day: str = "order_date", name: str = "day_rate"
+) -> DataFrame:
     """Add as ``name`` the :func:`daily_rates` entry for each row's currency on ``day``, if any."""
     on_day = rates.withColumnsRenamed({"rate_date": day, "fx_rate": name})
     return join_back(rows, on_day, ["currency_code", day])
 
 
-def price_in_usd(lines: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add the USD amounts and the margin to lines that carry their order's date and currency.
+def price_in_usd(lines: DataFrame) -> DataFrame:
+    """Add the ``USD_COLUMNS`` to lines that carry their order's ``day_rate``.
 
-    An amount without a usable rate is taken as USD: its ``fx_rate`` is 1, and its ``day_rate``
-    null. The check ``dq_fx_missing`` shows how much that affects.
+    An amount without a usable rate is taken as USD, at an ``fx_rate`` of 1. The check
+    ``dq_fx_missing`` shows how much that affects.
     """
     rate = F.col("day_rate")
 
@@ -63,8 +68,7 @@ def price_in_usd(lines: DataFrame, rates: DataFrame) -> DataFrame:
 
     revenue, profit = F.col("extended_price_usd"), F.col("gross_profit_usd")
     return (
-        with_rate(lines, rates, "order_date", "day_rate")
-        .withColumns(
+        lines.withColumns(
             {
                 "fx_rate": F.coalesce(rate, F.lit(1)),
                 "unit_price_usd": converted("unit_price"),
@@ -96,9 +100,6 @@ def sales_lines(raw: Tables, keep_orphans: bool = False) -> DataFrame:
     Lines whose order is missing are left out, or with ``keep_orphans`` kept unconverted. Spark
     reads and computes only the columns that the caller goes on to use.
     """
-    lines = with_order(
-        raw.read("raw_sales_order_lines"),
-        raw.read("raw_sales_orders"),
-        "left" if keep_orphans else "inner",
-    )
-    return price_in_usd(lines, daily_rates(raw.read("raw_exchange_rates")))
+    orders = with_rate(raw.read("raw_sales_orders"), daily_rates(raw.read("raw_exchange_rates")))
+    how = "left" if keep_orphans else "inner"
+    return price_in_usd(with_order(raw.read("raw_sales_order_lines"), orders, how))

@@ -103,3 +103,4 @@ RELATIONSHIPS = (
     Relationship(FACT, "currency_key", "dim_currency", "currency_code"),
     Relationship("dim_product", "category_key", "dim_product_category", "category_id"),
 )
+RELATIONSHIP_OF = {link.from_column: link for link in RELATIONSHIPS}

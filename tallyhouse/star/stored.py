@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.sources.store import TableStore
-from tallyhouse.star.schemas import PARTITION_COLUMNS, Relationship, surrogate_key
+from tallyhouse.star.schemas import FACT, PARTITION_COLUMNS, Relationship, surrogate_key
 
 
 class Star(Protocol):
@@ -17,10 +17,19 @@ class Star(Protocol):
     def table(self, name: str, *columns: str) -> DataFrame:
         """The given columns of a table, or all of them."""
 
+    def sales_with(self, attributes: Mapping[str, Sequence[str]]) -> DataFrame:
+        """The fact with the given attributes of each dimension, null where its key is null."""
+
     def join_columns(self, relationship: Relationship) -> tuple[str, str]:
         """The columns of its two tables on which ``relationship`` is cheapest to follow."""
 
 
+def describe(rows: DataFrame, star: Star, dimension: str, *attributes: str) -> DataFrame:
+    """Add ``attributes`` of a dimension to rows that have its surrogate key."""
+    key = surrogate_key(dimension)
+    return rows.join(star.table(dimension, key, *attributes), key, "left")
+
+
 class StoredStar:
     """The star schema in the Silver layer."""
 
@@ -32,6 +41,13 @@ class StoredStar:
         rows = self.store.read(name)
         return rows.select(*columns) if columns else rows
 
+    def sales_with(self, attributes: Mapping[str, Sequence[str]]) -> DataFrame:
+        """The stored fact, joined to each of the dimensions."""
+        sales = self.table(FACT)
+        for dimension, names in attributes.items():
+            sales = describe(sales, self, dimension, *names)
+        return sales
+
     def join_columns(self, relationship: Relationship) -> tuple[str, str]:
         """Stored tables are joined on their surrogate keys."""
         return relationship.from_column, surrogate_key(relationship.to_table)

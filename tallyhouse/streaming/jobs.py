@@ -21,7 +21,7 @@ from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.exports import Tables
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore
-from tallyhouse.star.pricing import daily_rates, price_in_usd, with_order
+from tallyhouse.star.pricing import daily_rates, price_in_usd, with_order, with_rate
 
 
 class _StreamJob:
@@ -80,7 +80,7 @@ class DailyRevenue(_StreamJob):
         orders = within_key_range(self._raw.read("raw_sales_orders"), lines, "order_id")
         rates = daily_rates(self._raw.read("raw_exchange_rates"))
         day = ("order_date", "territory_id")
-        sales = price_in_usd(with_order(lines, orders), rates).selectExpr(
+        sales = price_in_usd(with_order(lines, with_rate(orders, rates))).selectExpr(
             *day,
             "1L AS line_count",
             "quantity AS units",
