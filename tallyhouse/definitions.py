@@ -34,6 +34,8 @@ def _in_integers(quotient: re.Match[str]) -> str:
 
 def definition_sql(dataset: str) -> str:
     """A statement that computes ``dataset`` from views named after the raw tables."""
+    if dataset not in _definitions():
+        raise KeyError(f"{dataset} has no SQL definition")
     return with_definitions(f"SELECT * FROM {dataset}")
 
 
@@ -49,7 +51,7 @@ def with_definitions(statement: str) -> str:
 
     visit(statement)
     if not needed:
-        raise KeyError(f"no defined dataset is read by: {statement}")
+        return statement
     return "WITH " + ",\n".join(needed.values()) + f"\nSELECT * FROM (\n{statement}\n)"
 
 

@@ -44,6 +44,5 @@ def literal_rows(
 
 
 def _select_as(frame: DataFrame, types: Mapping[str, str | None]) -> DataFrame:
-    return frame.selectExpr(
-        *(f"CAST(`{name}` AS {to}) AS `{name}`" if to else f"`{name}`" for name, to in types.items())
-    )
+    casts = (f"CAST(`{c}` AS {to}) AS `{c}`" if to else f"`{c}`" for c, to in types.items())
+    return frame.selectExpr(*casts)

@@ -49,7 +49,7 @@ def lateness_risk(orders: DataFrame, year: int) -> DataFrame:
         inputCols=inputs, categoricalCols=inputs, numFeatures=1 << 14, outputCol="features"
     )
     first_day, last_day = date(year, 1, 1), date(year, 12, 31)
-    examples = shipped.where((F.col("order_date") < first_day) & (F.col("shipped_date") < first_day))
+    examples = shipped.where(F.greatest("order_date", "shipped_date") < first_day)
     cases = shipped.where(F.col("order_date").between(first_day, last_day))
     return predict(examples, "is_late", encoder, cases, "late_probability").select(
         "order_id", "is_late", "late_probability"

@@ -189,7 +189,7 @@ class SalesMarts:
         return by_order.agg(*sums, F.count("*").alias("lines"))
 
     def _accounts(self, *columns: str) -> DataFrame:
-        """Totals per ``account``, the customer that the sales name, split at least by ``columns``."""
+        """Totals per ``account``, the customer named on the order, and at least ``columns``."""
         if self._shared_accounts is not None:
             return self._shared_accounts
         return (

@@ -12,7 +12,7 @@ from tallyhouse.functions.frames import literal_rows
 from tallyhouse.marts.schemas import MART_TABLES, mart_schema
 from tallyhouse.operators.key_matching import KeyLink, match_keys
 from tallyhouse.settings import RunSettings
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.store import Store
 from tallyhouse.star.schemas import RELATIONSHIPS, STAR_TABLES, star_schema, surrogate_key
 
 
@@ -20,7 +20,7 @@ class BindingError(ValueError):
     """A stored table does not fit the model."""
 
 
-def bind_star(silver: TableStore) -> DataFrame:
+def bind_star(silver: Store) -> DataFrame:
     """Register the star's tables as views and measure how well each relationship matches.
 
     Returns per relationship the rows whose key is matched, the rows that fall to the null member,
@@ -57,7 +57,7 @@ def bind_star(silver: TableStore) -> DataFrame:
     )
 
 
-def bind_marts(gold: TableStore, settings: RunSettings | None = None) -> None:
+def bind_marts(gold: Store, settings: RunSettings | None = None) -> None:
     """Register the marts as views.
 
     Raises:
@@ -68,7 +68,7 @@ def bind_marts(gold: TableStore, settings: RunSettings | None = None) -> None:
 
 
 def _read_as_declared(
-    store: TableStore, schemas: Mapping[str, StructType]
+    store: Store, schemas: Mapping[str, StructType]
 ) -> dict[str, DataFrame]:
     tables = {name: store.read(name) for name in schemas}
     for name, schema in schemas.items():

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tallyhouse.star.schemas import FACT, RELATIONSHIP_OF, Relationship, star_schema
 
@@ -33,6 +34,15 @@ class Attribute:
     role: str
     column: str
 
+    @classmethod
+    def named(cls, text: str, date_role: str = "order_date") -> Attribute:
+        """The attribute written ``table.column``, with ``dim_date`` in the given role."""
+        table, _, column = text.partition(".")
+        attribute = cls(date_role if table == "dim_date" else table, column)
+        if attribute.role not in _ROUTES or column not in star_schema(attribute.table).names:
+            raise ValueError(f"unknown attribute {text!r}")
+        return attribute
+
     @property
     def route(self) -> tuple[Relationship, ...]:
         """The relationships to follow from the fact."""
@@ -43,6 +53,11 @@ class Attribute:
         """The table that holds the column."""
         return self.route[-1].to_table if self.route else FACT
 
+    @property
+    def data_type(self) -> DataType:
+        """The column's declared type."""
+        return star_schema(self.table)[self.column].dataType
+
     @property
     def alias(self) -> str:
         """A column name that no other attribute has."""
@@ -107,11 +122,7 @@ class Request:
         return {self._attribute(text): selection for text, selection in self.where.items()}
 
     def _attribute(self, text: str) -> Attribute:
-        table, _, column = text.partition(".")
-        attribute = Attribute(self.date_role if table == "dim_date" else table, column)
-        if attribute.role not in _ROUTES or column not in star_schema(attribute.table).names:
-            raise ValueError(f"unknown attribute {text!r}")
-        return attribute
+        return Attribute.named(text, self.date_role)
 
 
 def selected_values(selection: object) -> list | None:

@@ -14,7 +14,7 @@ from tallyhouse.quality.row_counts import Expectation, check_row_counts
 from tallyhouse.session import run_together
 from tallyhouse.sources.csv_files import TOPIC_FOLDERS, CsvFiles
 from tallyhouse.sources.exports import Tables
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.store import Store
 
 # The least row counts of a complete delivery, in load order.
 BRONZE_EXPECTATIONS = {
@@ -38,7 +38,7 @@ def stage_files(exports: Tables, files: CsvFiles) -> None:
 
 def load_bronze(
     files: Tables,
-    bronze: TableStore,
+    bronze: Store,
     run: Run | None = None,
     expectations: Mapping[str, Expectation] = BRONZE_EXPECTATIONS,
 ) -> Findings:
@@ -58,5 +58,5 @@ def load_bronze(
         *("row_count", "null_cells", "text_chars", "expected_rows", "status"),
     )
     findings = Findings("bronze")
-    findings.add("tables", tables)
+    findings.add(tables=tables)
     return findings

@@ -17,23 +17,27 @@ from tallyhouse.quality.findings import Findings
 from tallyhouse.quality.row_counts import Expectation, check_row_counts
 from tallyhouse.quality.star_checks import month_coverage
 from tallyhouse.session import run_together
-from tallyhouse.sources.store import TableStore
+from tallyhouse.settings import RunSettings
+from tallyhouse.sources.scratch import temporary_intermediates
+from tallyhouse.sources.store import Store
 from tallyhouse.star.stored import StoredStar
 
-# The row counts of complete marts over three report years.
-GOLD_EXPECTATIONS = {
-    "gold_sales_by_customer": Expectation(500),
-    "gold_sales_by_product": Expectation(500),
-    "gold_sales_by_territory": Expectation(13),
-    "gold_sales_by_month": Expectation(36, exact=True),
-    "gold_product_category_performance": Expectation(10, exact=True),
-    "gold_international_vs_domestic": Expectation(2, exact=True),
-}
-
 _CONTROL_TOTALS = ("total_revenue_usd", "total_gross_profit_usd")
 
 
-def store_marts(silver: TableStore, gold: TableStore, run: Run) -> None:
+def gold_expectations(settings: RunSettings) -> dict[str, Expectation]:
+    """The row counts of complete marts over the report years."""
+    return {
+        "gold_sales_by_customer": Expectation(500),
+        "gold_sales_by_product": Expectation(500),
+        "gold_sales_by_territory": Expectation(13),
+        "gold_sales_by_month": Expectation(12 * len(settings.report_years), exact=True),
+        "gold_product_category_performance": Expectation(10, exact=True),
+        "gold_international_vs_domestic": Expectation(2, exact=True),
+    }
+
+
+def store_marts(silver: Store, gold: Store, run: Run) -> None:
     """Replace the marts side by side. Those about customers share one pass over the fact."""
     marts = SalesMarts(StoredStar(silver), run.settings)
 
@@ -41,16 +45,23 @@ def store_marts(silver: TableStore, gold: TableStore, run: Run) -> None:
         gold.replace(name, marts.table(name), labels=run.labels)
 
     unfinished = run.unfinished(gold, MART_TABLES)
-    if sum(name in CUSTOMER_MARTS for name in unfinished) > 1:
-        marts.share_customer_totals()
-    run_together(gold.spark, [partial(store, name) for name in unfinished])
+    about_customers = [name for name in unfinished if name in CUSTOMER_MARTS]
+
+    def store_customer_marts() -> None:
+        if len(about_customers) > 1:
+            marts.share_customer_totals()
+        run_together(gold.spark, [partial(store, name) for name in about_customers])
+
+    others = [partial(store, name) for name in unfinished if name not in about_customers]
+    with temporary_intermediates(gold.spark):
+        run_together(gold.spark, [store_customer_marts, *others])
 
 
 def build_gold(
-    silver: TableStore,
-    gold: TableStore,
+    silver: Store,
+    gold: Store,
     run: Run | None = None,
-    expectations: Mapping[str, Expectation] = GOLD_EXPECTATIONS,
+    expectations: Mapping[str, Expectation] | None = None,
 ) -> Findings:
     """Check that the star schema can be read, store the marts, and validate them.
 
@@ -58,15 +69,16 @@ def build_gold(
     which are the same for all six.
     """
     run = run or Run()
+    expectations = expectations or gold_expectations(run.settings)
     findings = Findings("gold")
-    findings.add("sources", check_row_counts(silver, SILVER_EXPECTATIONS))
+    findings.add(sources=check_row_counts(silver, SILVER_EXPECTATIONS))
     store_marts(silver, gold, run)
 
     tables = check_row_counts(gold, expectations, _control_totals).select(
         "table_name", "count_rule", "expected_rows", "row_count", "status", *_CONTROL_TOTALS
     )
-    findings.add("tables", tables)
-    findings.add("month_coverage", month_coverage(gold.read("gold_sales_by_month"), run.settings))
+    months = month_coverage(gold.read("gold_sales_by_month"), run.settings)
+    findings.add(tables=tables, month_coverage=months)
     return findings
 
 

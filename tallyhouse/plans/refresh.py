@@ -14,15 +14,13 @@ from tallyhouse.marts.schemas import MART_TABLES
 from tallyhouse.plans.bronze import load_bronze, stage_files
 from tallyhouse.plans.gold import build_gold
 from tallyhouse.plans.silver import build_silver
-from tallyhouse.plans.warehouse import Run, Warehouse
+from tallyhouse.plans.warehouse import LAYERS, Run, Warehouse
 from tallyhouse.quality.findings import Findings
 from tallyhouse.settings import RunSettings
 from tallyhouse.sources.csv_files import TOPIC_FOLDERS
 from tallyhouse.sources.exports import Exports
 from tallyhouse.star.schemas import FACT, STAR_TABLES
 
-LAYERS = ("bronze", "silver", "gold")
-
 _REVENUE_COLUMNS = {FACT: "extended_price_usd"} | dict.fromkeys(MART_TABLES, "total_revenue_usd")
 
 
@@ -32,9 +30,10 @@ def refresh(
     as_of: date = RunSettings.as_of,
     report_years: Sequence[int] = RunSettings.report_years,
     source_dir: str | None = None,
+    layers: Sequence[str] = LAYERS,
     strict: bool = False,
 ) -> list[Findings]:
-    """Replace all three layers under ``root`` and return each layer's findings.
+    """Replace the ``layers`` of the warehouse under ``root`` and return each one's findings.
 
     The CSV files are taken from ``<root>/files``. With ``source_dir``, they are first staged
     there from that folder's Parquet exports.
@@ -42,20 +41,18 @@ def refresh(
     warehouse = Warehouse(spark, root)
     if source_dir:
         stage_files(Exports(spark, source_dir), warehouse.files)
-    run = warehouse.start_run(RunSettings.covering(report_years, as_of))
-    return build_layers(warehouse, run, strict=strict)
+    run = warehouse.start_run(RunSettings.covering(report_years, as_of), layers)
+    return build_layers(warehouse, run, strict)
 
 
 def resume(spark: SparkSession, root: str, strict: bool = False) -> list[Findings]:
     """Finish the last refresh under ``root``, without rewriting the tables that it finished."""
     warehouse = Warehouse(spark, root)
-    return build_layers(warehouse, warehouse.resume_run(), strict=strict)
+    return build_layers(warehouse, warehouse.resume_run(), strict)
 
 
-def build_layers(
-    warehouse: Warehouse, run: Run, layers: Sequence[str] = LAYERS, strict: bool = False
-) -> list[Findings]:
-    """Build ``layers`` one after the other, each from what the one before it has stored.
+def build_layers(warehouse: Warehouse, run: Run, strict: bool = False) -> list[Findings]:
+    """Build the run's layers one after the other, each from what the one before it has stored.
 
     With ``strict``, a warning in one layer stops the run before the next is touched.
     """
@@ -65,7 +62,7 @@ def build_layers(
         "gold": (build_gold, warehouse.silver, warehouse.gold),
     }
     results = []
-    for build, source, target in (steps[layer] for layer in layers):
+    for build, source, target in (steps[layer] for layer in LAYERS if layer in run.layers):
         results.append(build(source, target, run))
         if strict:
             results[-1].raise_on_warning()

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
+from pyspark.sql import DataFrame
+
+from tallyhouse.functions.frames import literal_rows
 from tallyhouse.plans.bronze import BRONZE_EXPECTATIONS
 from tallyhouse.plans.warehouse import Run
 from tallyhouse.quality import star_checks
 from tallyhouse.quality.findings import Findings
 from tallyhouse.quality.row_counts import Expectation, check_row_counts
+from tallyhouse.session import run_together
 from tallyhouse.sources.exports import Tables
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.scratch import temporary_intermediates
+from tallyhouse.sources.store import Store
 from tallyhouse.star.derived import DerivedStar
-from tallyhouse.star.schemas import STAR_TABLES
+from tallyhouse.star.schemas import FACT, STAR_TABLES
+from tallyhouse.star.segments import THRESHOLD_PERCENTS
 from tallyhouse.star.stored import StoredStar
 
 # The least row counts of a complete star schema, in write order.
@@ -27,20 +33,40 @@ SILVER_EXPECTATIONS = {
     "fact_sales": Expectation(),
 }
 
+_CUSTOMERS = "dim_customer"
+
+
+def store_star(raw: Tables, silver: Store, run: Run | None = None) -> None:
+    """Replace the seven dimensions and then the fact, which takes its keys from the stored ones.
 
-def store_star(raw: Tables, silver: TableStore, run: Run | None = None) -> DerivedStar:
-    """Replace the seven dimensions and then the fact, which takes its keys from the stored ones."""
+    The customers are segmented while the dimensions before theirs are written, and their table is
+    labelled with the thresholds.
+    """
     run = run or Run()
     stored = StoredStar(silver)
     derived = DerivedStar(raw, run.settings, keys_from=stored)
-    for name in run.unfinished(silver, STAR_TABLES):
-        stored.replace(name, derived, run.labels)
-    return derived
+    unfinished = run.unfinished(silver, STAR_TABLES)
+
+    def store(names: Iterable[str], **labels: str) -> None:
+        for name in names:
+            stored.replace(name, derived, run.labels | labels)
+
+    def segment() -> dict[str, str]:
+        found = derived.segmentation.thresholds if _CUSTOMERS in unfinished else {}
+        return {name: str(amount) for name, amount in found.items() if amount is not None}
+
+    with temporary_intermediates(silver.spark):
+        first = [name for name in unfinished if name not in (_CUSTOMERS, FACT)]
+        _, thresholds = run_together(silver.spark, [lambda: store(first), segment])
+        if _CUSTOMERS in unfinished:
+            store([_CUSTOMERS], **thresholds)
+        if FACT in unfinished:
+            store([FACT])
 
 
 def build_silver(
     raw: Tables,
-    silver: TableStore,
+    silver: Store,
     run: Run | None = None,
     expectations: Mapping[str, Expectation] = SILVER_EXPECTATIONS,
 ) -> Findings:
@@ -49,8 +75,8 @@ def build_silver(
     The finding ``tables`` has each stored table's rows, key range and status.
     """
     findings = Findings("silver")
-    findings.add("sources", check_row_counts(raw, BRONZE_EXPECTATIONS))
-    derived = store_star(raw, silver, run)
+    findings.add(sources=check_row_counts(raw, BRONZE_EXPECTATIONS))
+    store_star(raw, silver, run)
 
     star = StoredStar(silver)
     tables = check_row_counts(silver, expectations, star_checks.key_statistics).selectExpr(
@@ -58,9 +84,18 @@ def build_silver(
         "position AS write_order",
         *("row_count", "distinct_keys", "min_key", "max_key", "expected_rows", "status"),
     )
-    findings.add("tables", tables)
-    findings.add("segment_thresholds", derived.segmentation.thresholds)
-    findings.add("segment_sizes", star_checks.segment_sizes(star))
-    findings.add("null_foreign_keys", star_checks.null_foreign_keys(star))
-    findings.add("margin_distribution", star_checks.margin_distribution(star))
+    findings.add(
+        tables=tables,
+        segment_thresholds=_segment_thresholds(silver),
+        segment_sizes=star_checks.segment_sizes(star),
+        null_foreign_keys=star_checks.null_foreign_keys(star),
+        margin_distribution=star_checks.margin_distribution(star),
+    )
     return findings
+
+
+def _segment_thresholds(silver: Store) -> DataFrame:
+    labels = silver.labels(_CUSTOMERS)
+    amounts = {name: float(labels[name]) for name in THRESHOLD_PERCENTS if name in labels}
+    columns = ", ".join(f"{name} double" for name in THRESHOLD_PERCENTS)
+    return literal_rows(silver.spark, [amounts], columns)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
@@ -12,14 +12,17 @@ from tallyhouse.settings import RunSettings
 from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.files import Journal
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.store import Store, TableStore
+
+LAYERS = ("bronze", "silver", "gold")
 
 
 @dataclass(frozen=True)
 class Run:
-    """One attempt at a refresh. All attempts at the same refresh share its id and settings."""
+    """One attempt at a refresh. All attempts at it share its id, settings and layers."""
 
     settings: RunSettings = field(default_factory=RunSettings)
+    layers: tuple[str, ...] = LAYERS
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     attempt: int = 1
 
@@ -28,7 +31,7 @@ class Run:
         """What a table is labelled with when this attempt finishes it."""
         return {"run_id": self.run_id, "attempt": str(self.attempt)}
 
-    def unfinished(self, store: TableStore, tables: Iterable[str]) -> list[str]:
+    def unfinished(self, store: Store, tables: Iterable[str]) -> list[str]:
         """Those of ``tables`` that no attempt at this refresh has finished."""
         return [name for name in tables if (store.labels(name) or {}).get("run_id") != self.run_id]
 
@@ -45,20 +48,23 @@ class Warehouse:
         self.gold = TableStore(spark, f"{self.root}/gold")
         self._attempts = Journal(spark, f"{self.root}/_attempts")
 
-    def start_run(self, settings: RunSettings | None = None) -> Run:
-        """Begin a refresh that replaces every table."""
-        return self._record(Run(settings or RunSettings()))
+    def start_run(self, settings: RunSettings | None = None, layers: Sequence[str] = LAYERS) -> Run:
+        """Begin a refresh that replaces every table of ``layers``."""
+        if not set(layers) <= set(LAYERS):
+            raise ValueError(f"layers must be among {LAYERS}, got {layers}")
+        return self._record(Run(settings or RunSettings(), tuple(layers)))
 
     def resume_run(self) -> Run:
         """Take up the last refresh again, with its settings and keeping its finished tables."""
         numbers = self._attempts.numbers()
         if not numbers:
-            raise LookupError(f"no refresh has been started under {self.root}")
+            raise ValueError(f"no refresh has been started under {self.root}")
         last = self._attempts.read(numbers[-1])
         settings = RunSettings.from_record(last["settings"])
-        return self._record(Run(settings, last["run_id"], last["attempt"] + 1))
+        run = Run(settings, tuple(last["layers"]), last["run_id"], last["attempt"] + 1)
+        return self._record(run)
 
     def _record(self, run: Run) -> Run:
-        entry = {"run_id": run.run_id, "attempt": run.attempt, "settings": run.settings.to_record()}
+        entry = {**vars(run), "settings": run.settings.to_record()}
         self._attempts.write(max(self._attempts.numbers(), default=0) + 1, entry)
         return run

@@ -8,10 +8,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.frames import literal_rows, present
+from tallyhouse.session import run_together
 
 OK, WARN = "OK", "WARN"
 
-_log = logging.getLogger(__name__)
+_logger = logging.getLogger(__name__)
 
 
 class QualityError(RuntimeError):
@@ -26,20 +27,23 @@ class Findings:
     checks: dict[str, DataFrame] = field(default_factory=dict)
     warnings: list[str] = field(default_factory=list)
 
-    def add(self, name: str, check: DataFrame) -> None:
-        """Run ``check`` now, log its rows and keep them. It must give only a few rows."""
-        check = present(check)
-        rows = [row.asDict() for row in check.collect()]
-        for row in rows:
-            message = f"{self.layer} {name}: {row}"
-            if row.get("status") == WARN:
-                self.warnings.append(message)
-                _log.warning(message)
-            else:
-                _log.info(message)
-        self.checks[name] = literal_rows(check.sparkSession, rows, check.schema)
+    def add(self, **checks: DataFrame) -> None:
+        """Run ``checks`` side by side, log their rows and keep them. Each must give few rows."""
+        frames = [present(check) for check in checks.values()]
+        spark = frames[0].sparkSession
+        results = run_together(spark, [frame.collect for frame in frames])
+        for name, frame, result in zip(checks, frames, results):
+            rows = [row.asDict() for row in result]
+            self.checks[name] = literal_rows(spark, rows, frame.schema)
+            for row in rows:
+                self._log(f"{self.layer} {name}: {row}", is_warning=row.get("status") == WARN)
 
     def raise_on_warning(self) -> None:
         """Raise :class:`QualityError` if any check gave a warning."""
         if self.warnings:
             raise QualityError("\n".join(self.warnings))
+
+    def _log(self, message: str, is_warning: bool) -> None:
+        _logger.log(logging.WARNING if is_warning else logging.INFO, message)
+        if is_warning:
+            self.warnings.append(message)

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # SQL settings that the jobs are written for. None of them changes a result.
 _TUNING = {
     # Most joins here feed an aggregate on the join key. By default adaptive execution leaves the
@@ -47,12 +51,13 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> None:
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent jobs side by side, so that small ones do not leave the cluster idle.
 
-    Waits for all of them, then raises the first failure, if any.
+    Waits for all of them, then returns their results in order or raises the first failure.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    for job in running:
-        job.result()
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
+    return [job.result() for job in running]

@@ -12,8 +12,8 @@ from pyspark.sql import SparkSession
 def write_record(spark: SparkSession, path: str, record: dict) -> None:
     """Create the JSON file ``path``, so that it is there either whole or not at all."""
     folder, name = posixpath.split(path)
-    file_system, target = _locate(spark, path)
-    _, draft = _locate(spark, f"{folder}/.{name}.draft")
+    file_system, target = locate(spark, path)
+    _, draft = locate(spark, f"{folder}/.{name}.draft")
     stream = file_system.create(draft, True)
     try:
         stream.write(json.dumps(record).encode())
@@ -25,7 +25,7 @@ def write_record(spark: SparkSession, path: str, record: dict) -> None:
 
 def read_record(spark: SparkSession, path: str) -> dict | None:
     """The content of the JSON file ``path``, or None if there is no such file."""
-    file_system, target = _locate(spark, path)
+    file_system, target = locate(spark, path)
     if not file_system.exists(target):
         return None
     stream = file_system.open(target)
@@ -44,7 +44,7 @@ class Journal:
 
     def numbers(self) -> list[int]:
         """The numbers of the records written so far, in ascending order."""
-        file_system, folder = _locate(self._spark, self._folder)
+        file_system, folder = locate(self._spark, self._folder)
         if not file_system.exists(folder):
             return []
         names = (status.getPath().getName() for status in file_system.listStatus(folder))
@@ -62,6 +62,7 @@ class Journal:
         return f"{self._folder}/{number:010d}.json"
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for ``path``, and the path in the form that it takes."""
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

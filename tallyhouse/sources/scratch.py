@@ -10,11 +10,18 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.files import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_written: ContextVar[list[str]] = ContextVar("intermediates")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder below ``spark.checkpoint.dir``, grouped by application."""
@@ -26,10 +33,28 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and return it without its lineage."""
     spark = frame.sparkSession
     path = scratch_folder(spark, "step")
+    _written.get([]).append(path)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def temporary_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the folders that :func:`materialize` made inside it.
+
+    For jobs that store their results. A frame that is built inside must not be read afterwards.
+    """
+    paths: list[str] = []
+    token = _written.set(paths)
+    try:
+        yield
+    finally:
+        _written.reset(token)
+        for path in paths:
+            file_system, folder = locate(spark, path)
+            file_system.delete(folder, True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

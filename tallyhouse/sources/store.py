@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.session import prepare
+from tallyhouse.sources.exports import Tables
 from tallyhouse.sources.files import read_record, write_record
 from tallyhouse.sources.scratch import scratch_folder
 
@@ -18,6 +20,22 @@ class UnfinishedTableError(LookupError):
     """The table was never written, or its last write did not finish."""
 
 
+class Store(Tables, Protocol):
+    """Where a layer's tables are kept: in a :class:`TableStore` or in a ``CatalogStore``."""
+
+    def labels(self, name: str) -> dict[str, str] | None:
+        """The labels that the table was written with, or None if it is not finished."""
+
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        labels: Mapping[str, str] | None = None,
+    ) -> None:
+        """Replace the table's rows, partitions and schema."""
+
+
 class TableStore:
     """Tables that are replaced as a whole or partition by partition.
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import TOTAL
 from tallyhouse.operators.ordering import exact_quantiles
 from tallyhouse.sources.exports import Tables
 from tallyhouse.sources.scratch import materialize
@@ -19,10 +21,10 @@ THRESHOLD_PERCENTS = {"p60_usd": 60, "p90_usd": 90}
 
 @dataclass(frozen=True)
 class Segmentation:
-    """Each customer's revenue and segment, and one row with the two thresholds."""
+    """Each customer's revenue and segment, and the two thresholds, which are None without sales."""
 
     customers: DataFrame
-    thresholds: DataFrame
+    thresholds: dict[str, Decimal | None]
 
 
 def customer_revenue(raw: Tables) -> DataFrame:
@@ -44,11 +46,7 @@ def segment_customers(revenue: DataFrame) -> Segmentation:
     """Segment the rows of :func:`customer_revenue` by its exact percentiles."""
     revenue = materialize(revenue)
     (found,) = exact_quantiles(revenue, "total_revenue_usd", THRESHOLD_PERCENTS).collect()
-    amount_type = revenue.schema["total_revenue_usd"].dataType
-    limits = [F.lit(found[name]).cast(amount_type).alias(name) for name in THRESHOLD_PERCENTS]
-    return Segmentation(
-        customers=revenue.select("*", *limits).withColumn(
-            "customer_segment", segment_of(F.col("total_revenue_usd"))
-        ),
-        thresholds=revenue.sparkSession.range(1, numPartitions=1).select(*limits),
-    )
+    thresholds = {name: found[name] for name in THRESHOLD_PERCENTS}
+    limits = {name: F.lit(amount).cast(TOTAL) for name, amount in thresholds.items()}
+    segment = segment_of(F.col("total_revenue_usd")).alias("customer_segment")
+    return Segmentation(revenue.withColumns(limits).select("*", segment), thresholds)

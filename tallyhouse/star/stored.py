@@ -7,7 +7,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.store import Store
 from tallyhouse.star.schemas import FACT, PARTITION_COLUMNS, Relationship, surrogate_key
 
 
@@ -33,7 +33,7 @@ def describe(rows: DataFrame, star: Star, dimension: str, *attributes: str) -> D
 class StoredStar:
     """The star schema in the Silver layer."""
 
-    def __init__(self, store: TableStore) -> None:
+    def __init__(self, store: Store) -> None:
         self.store = store
 
     def table(self, name: str, *columns: str) -> DataFrame:

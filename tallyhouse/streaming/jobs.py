@@ -19,7 +19,7 @@ from tallyhouse.incremental.arrivals import WaitingRoom
 from tallyhouse.operators.joins import within_key_range
 from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.exports import Tables
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, temporary_intermediates
 from tallyhouse.sources.store import TableStore
 from tallyhouse.star.pricing import daily_rates, price_in_usd, with_order, with_rate
 
@@ -32,10 +32,18 @@ class _StreamJob:
         self._progress = store.path(f"_progress/{name}")
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
 
+    def read(self) -> DataFrame:
+        """The job's table as the last finished micro-batch left it."""
+        return self.table.read()
+
     def _start(
         self, rows: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
-        writer = rows.writeStream.outputMode(mode).foreachBatch(apply).trigger(**self._trigger)
+        def process(arrived: DataFrame, batch: int) -> None:
+            with temporary_intermediates(arrived.sparkSession):
+                apply(arrived, batch)
+
+        writer = rows.writeStream.outputMode(mode).foreachBatch(process).trigger(**self._trigger)
         return writer.option("checkpointLocation", self._progress).start()
 
 

@@ -20,7 +20,7 @@ def stream_bronze_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the order lines as a stream, keeping one row per ``line_id``."""
     job = LineLoader(TableStore(spark))
     _landing_zone(spark).backfill(Exports(spark, source_dir), ["raw_sales_order_lines"], job.start)
-    return job.table.read()
+    return job.read()
 
 
 def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = Exports(spark, source_dir)
     job = DailyRevenue(TableStore(spark), raw)
     _landing_zone(spark).backfill(raw, ["raw_sales_order_lines"], job.start)
-    return present(job.table.read())
+    return present(job.read())
 
 
 def stream_order_line_match(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def stream_order_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Track every changed order's current status from the stream of its updates."""
     job = StatusTracker(TableStore(spark))
     _landing_zone(spark).backfill(Exports(spark, source_dir), ["raw_order_updates"], job.start)
-    return job.table.read()
+    return job.read()
 
 
 def _landing_zone(spark: SparkSession) -> LandingZone:

@@ -1,13 +1,14 @@
-"""Comparing Spark results with their SQL definitions."""
+"""Comparing Spark results with their SQL definitions, and looking rows up in them."""
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tallyhouse.definitions import definition_sql, with_definitions
 
@@ -38,6 +39,22 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} != {wanted}"
 
 
+def bag(frame: DataFrame) -> Counter:
+    """The rows as tuples, each with the number of times that it occurs."""
+    return Counter(map(tuple, frame.collect()))
+
+
+def keyed(frame: DataFrame, *key: str) -> dict[object, Row]:
+    """The rows by the value of one column, or by the tuple of several."""
+    rows = frame.collect()
+    return {row[key[0]] if len(key) == 1 else tuple(row[c] for c in key): row for row in rows}
+
+
+def pairs(frame: DataFrame, key: str, value: str) -> dict:
+    """One column by another."""
+    return dict(frame.select(key, value).collect())
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     ordered = table.sort_by([(field.name, "ascending") for field in exact_first])
