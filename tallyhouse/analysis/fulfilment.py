@@ -9,6 +9,7 @@ from tallyhouse.functions.dates import month_label, month_number
 from tallyhouse.functions.frames import union_all
 from tallyhouse.functions.money import fraction
 from tallyhouse.settings import RunSettings
+from tallyhouse.star.pricing import is_cancelled
 
 
 def shipping_times(orders: DataFrame) -> DataFrame:
@@ -66,7 +67,6 @@ def daily_backlog(
     first_day, last_day = F.lit(settings.report_start), F.lit(settings.report_end)
     span = ("territory_id", "status", "order_date", "shipped_date")
     opened = F.greatest("order_date", first_day)
-    is_cancelled = F.lower(F.trim("status")).eqNullSafe("cancelled")
     is_ever_open = F.col("shipped_date").isNull() | (F.col("shipped_date") > opened)
     shares = union_all(
         [
@@ -76,7 +76,7 @@ def daily_backlog(
     )
     in_and_out = "stack(2, opened, orders, amount, shipped_date, -orders, -amount)"
     movements = (
-        shares.where(F.col("order_date").isNotNull() & ~is_cancelled & is_ever_open)
+        shares.where(F.col("order_date").isNotNull() & ~is_cancelled() & is_ever_open)
         .withColumn("opened", opened)
         .selectExpr("territory_id", f"{in_and_out} AS (backlog_date, orders, amount)")
         .groupBy("territory_id", "backlog_date")

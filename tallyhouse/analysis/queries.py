@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analysis import currency, customers, estimates, fulfilment, products
+from tallyhouse.analysis import concessions, currency, customers, estimates, fulfilment, products
 from tallyhouse.functions.frames import present
 from tallyhouse.settings import RunSettings
 from tallyhouse.sources.exports import Exports
@@ -64,6 +64,16 @@ def frequent_product_bundles(spark: SparkSession, source_dir: str) -> DataFrame:
     return present(products.bundles(Exports(spark, source_dir).read("raw_sales_order_lines")))
 
 
+def discount_leakage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The discounts that each employee grants per year, and the losses on sales below cost."""
+    return present(concessions.discounts_by_employee(sales_lines(Exports(spark, source_dir))))
+
+
+def product_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The products that come back, with their return rates and the amounts refunded."""
+    return present(concessions.returns_by_product(sales_lines(Exports(spark, source_dir))))
+
+
 def fx_carry_forward(spark: SparkSession, source_dir: str) -> DataFrame:
     """Foreign orders converted at the latest known rate, however old it is."""
     raw = Exports(spark, source_dir)

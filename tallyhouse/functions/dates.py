@@ -13,11 +13,6 @@ from tallyhouse.functions.money import ratio
 DAYS_PER_YEAR = Decimal("365.25")
 
 
-def date_key(day: Column) -> Column:
-    """A day as the number yyyymmdd."""
-    return F.year(day) * 10000 + F.month(day) * 100 + F.day(day)
-
-
 def date_of_key(key: Column) -> Column:
     """The day that a yyyymmdd number stands for."""
     return F.make_date(F.floor(key / 10000), F.floor(key / 100) % 100, key % 100)

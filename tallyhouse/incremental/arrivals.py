@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import within_key_range
+from tallyhouse.session import run_together
 from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore
@@ -50,8 +52,11 @@ class WaitingRoom:
         lines = lines.withColumn("line_batch", F.lit(batch))
         known = within_key_range(self.headers.before(batch, like=headers), lines, "order_id")
         candidates = self.waiting.before(batch, like=lines).unionByName(lines)
-        joined = materialize(candidates.join(known.unionByName(headers), "order_id", "left"))
+        matching = candidates.join(known.unionByName(headers), "order_id", "left")
+        joined, _ = run_together(
+            lines.sparkSession,
+            [partial(materialize, matching), partial(self.headers.append, batch, headers)],
+        )
         has_header = F.col("ordered_at").isNotNull()
-        self.headers.append(batch, headers)
         self.waiting.replace(batch, joined.where(~has_header).select(*lines.columns))
         return joined.where(has_header)

@@ -1,4 +1,4 @@
-"""The history of each customer as periods of validity, and sales seen through it."""
+"""The history of customers and orders as periods of validity, and sales seen through it."""
 
 from __future__ import annotations
 
@@ -22,26 +22,35 @@ def customer_periods(
 ) -> DataFrame:
     """One row for each stretch of time in which a customer's ``tracked`` values stayed the same.
 
-    A period ends, exclusively, where the next begins. Of versions recorded at the same time only
-    the winning one counts. Even one customer's versions are spread over many tasks.
+    A period ends, exclusively, where the next begins.
     """
-    exported = union_all([customers, updates]).select(
-        "customer_id", "created_at", "update_id", F.struct(*tracked).alias("values")
-    )
-    versions = materialize(
-        newest_versions(exported, "customer_id", "created_at").selectExpr(
-            "customer_id", "created_at AS valid_from", "values"
-        )
-    )
-    timeline = RangedWindow(versions, ["valid_from"], partition_by=["customer_id"])
-    changes = timeline.lag(versions, "values", "earlier").where("NOT values <=> earlier")
-    numbered = timeline.row_number(materialize(changes.drop("earlier")), "version_no")
+    changes, timeline = _changes(customers, updates, "customer_id", tracked)
+    numbered = timeline.row_number(changes.drop("earlier"), "version_no")
     return timeline.lead(numbered, "valid_from", "valid_to").select(
         *("customer_id", "version_no", "values.*", "valid_from", "valid_to"),
         F.isnull("valid_to").alias("is_current"),
     )
 
 
+def status_transitions(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """How often orders went from one status to another, and after how many calendar days."""
+    changes, timeline = _changes(orders, updates, "order_id", ["status"])
+    steps = (
+        timeline.lag(changes, "valid_from", "since")
+        .dropna(subset="since")
+        .selectExpr(
+            "earlier.status AS from_status",
+            "values.status AS to_status",
+            "datediff(valid_from, since) AS days",
+        )
+    )
+    return steps.groupBy("from_status", "to_status").agg(
+        F.count("*").alias("transitions"),
+        F.avg("days").alias("avg_days"),
+        F.max("days").alias("max_days"),
+    )
+
+
 def revenue_by_territory_then(
     orders: DataFrame, lines: DataFrame, rates: DataFrame, periods: DataFrame
 ) -> DataFrame:
@@ -68,3 +77,21 @@ def revenue_by_territory_then(
             F.sum(F.when(has_moved, F.col("extended_price_usd"))).alias("moved_revenue_usd"),
         )
     )
+
+
+def _changes(
+    first_export: DataFrame, updates: DataFrame, key: str, tracked: Sequence[str]
+) -> tuple[DataFrame, RangedWindow]:
+    """The versions whose tracked ``values`` differ from the ``earlier`` ones, and their timeline.
+
+    Of versions recorded at the same time only the winning one counts. The timeline spreads even
+    one key's versions over many tasks.
+    """
+    exported = union_all([first_export, updates]).select(
+        key, "created_at", "update_id", F.struct(*tracked).alias("values")
+    )
+    winners = newest_versions(exported, key, "created_at")
+    versions = materialize(winners.selectExpr(key, "created_at AS valid_from", "values"))
+    timeline = RangedWindow(versions, ["valid_from"], partition_by=[key])
+    compared = timeline.lag(versions, "values", "earlier")
+    return materialize(compared.where("NOT values <=> earlier")), timeline

@@ -13,14 +13,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.frames import present
-from tallyhouse.incremental import restatement
+from tallyhouse.incremental import history, restatement
 from tallyhouse.incremental.arrivals import split_by_arrival
-from tallyhouse.incremental.history import customer_periods, revenue_by_territory_then
 from tallyhouse.incremental.sales import GrowingFact, RunningCustomerTotals
 from tallyhouse.incremental.upserts import CurrentCustomers, CurrentOrders
 from tallyhouse.settings import RunSettings
 from tallyhouse.sources.exports import Exports, Tables
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, temporary_intermediates
 from tallyhouse.sources.store import TableStore
 from tallyhouse.star.derived import DerivedStar
 from tallyhouse.star.pricing import daily_rates, with_order
@@ -34,7 +33,8 @@ def orders_upsert(spark: SparkSession, source_dir: str, root: str | None = None)
     """Store the orders and merge the later exports of changed and missed headers into them."""
     raw, orders = Exports(spark, source_dir), CurrentOrders(TableStore(spark, root))
     orders.load(raw.read("raw_sales_orders"))
-    orders.merge(1, raw.read("raw_order_updates"))
+    with temporary_intermediates(spark):
+        orders.merge(1, raw.read("raw_order_updates"))
     return orders.table.read()
 
 
@@ -45,7 +45,8 @@ def dim_customer_upsert(spark: SparkSession, source_dir: str, root: str | None =
     customers.load(raw.read("raw_customers"), RunSettings().run_at)
     batches = split_by_arrival(raw.read("raw_customer_updates"), CUSTOMER_CUTOFFS)
     for batch, updates in enumerate(batches, start=1):
-        customers.merge(batch, updates, RunSettings().run_at)
+        with temporary_intermediates(spark):
+            customers.merge(batch, updates, RunSettings().run_at)
     return present(customers.table.read().drop("update_id"))
 
 
@@ -54,7 +55,8 @@ def dim_customer_history(
 ) -> DataFrame:
     """Store each customer's name, territory and active flag as periods of validity."""
     store = TableStore(spark, root)
-    store.replace(HISTORY_TABLE, _periods(Exports(spark, source_dir)))
+    with temporary_intermediates(spark):
+        store.replace(HISTORY_TABLE, _periods(Exports(spark, source_dir)))
     return store.read(HISTORY_TABLE)
 
 
@@ -63,7 +65,15 @@ def revenue_by_historic_territory(spark: SparkSession, source_dir: str) -> DataF
     raw = Exports(spark, source_dir)
     orders, lines = raw.read("raw_sales_orders"), raw.read("raw_sales_order_lines")
     rates = daily_rates(raw.read("raw_exchange_rates"))
-    return present(revenue_by_territory_then(orders, lines, rates, materialize(_periods(raw))))
+    periods = materialize(_periods(raw))
+    return present(history.revenue_by_territory_then(orders, lines, rates, periods))
+
+
+def order_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often and how soon orders change from one status to another, also back again."""
+    raw = Exports(spark, source_dir)
+    orders, updates = raw.read("raw_sales_orders"), raw.read("raw_order_updates")
+    return present(history.status_transitions(orders, updates))
 
 
 def fact_incremental_load(
@@ -73,7 +83,8 @@ def fact_incremental_load(
     raw, fact = Exports(spark, source_dir), GrowingFact(TableStore(spark, root))
     rates = daily_rates(raw.read("raw_exchange_rates"))
     for batch, orders, lines in _sales_batches(raw):
-        fact.load(batch, orders, lines, rates)
+        with temporary_intermediates(spark):
+            fact.load(batch, orders, lines, rates)
     return present(fact.table.read())
 
 
@@ -84,7 +95,8 @@ def gold_incremental_refresh(
     raw, totals = Exports(spark, source_dir), RunningCustomerTotals(TableStore(spark, root))
     rates = daily_rates(raw.read("raw_exchange_rates"))
     for batch, orders, lines in _sales_batches(raw):
-        totals.apply(batch, orders, lines, rates)
+        with temporary_intermediates(spark):
+            totals.apply(batch, orders, lines, rates)
     return present(totals.table.read())
 
 
@@ -101,7 +113,7 @@ def fact_year_restatement(
 
 
 def _periods(raw: Tables) -> DataFrame:
-    return customer_periods(raw.read("raw_customers"), raw.read("raw_customer_updates"))
+    return history.customer_periods(raw.read("raw_customers"), raw.read("raw_customer_updates"))
 
 
 def _sales_batches(raw: Tables) -> Iterator[tuple[int, DataFrame, DataFrame]]:

@@ -28,8 +28,7 @@ class GrowingFact:
         if self.table.has(batch):
             return
         complete = self.arrivals.admit(batch, orders, lines)
-        # Keys have no gaps, so the highest is the row count, which the Parquet footers give.
-        last_key = self.table.before(batch, like=complete).count()
+        last_key = self.table.labels_before(batch).get("last_key", 0)
         numbered = number_rows(complete, SALES_KEY_ORDER, "number")
         rows = price_in_usd(with_rate(numbered, rates)).select(
             (F.col("number") + last_key).alias("sales_key"),
@@ -39,7 +38,7 @@ class GrowingFact:
             F.lit(batch).alias("load_batch"),
             (F.col("line_batch") < batch).alias("waited"),
         )
-        self.table.append(batch, rows, partition_by=["year"])
+        self.table.append(batch, rows, ["year"], labels={"last_key": last_key + complete.count()})
 
 
 class RunningCustomerTotals:

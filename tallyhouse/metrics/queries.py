@@ -121,6 +121,11 @@ def report_overview_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return present(report.overview_by_year(_model(spark, source_dir)))
 
 
+def metric_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole calendar with each day's revenue and orders, days without sales included."""
+    return present(report.sales_calendar(_model(spark, source_dir)))
+
+
 def metric_by_ship_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Booked against shipped revenue and orders per month."""
     return present(report.booked_against_shipped(_model(spark, source_dir)))

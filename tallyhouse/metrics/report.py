@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.metrics.measures import MEASURES
 from tallyhouse.metrics.model import LEVEL, SemanticModel
 from tallyhouse.metrics.request import Request
+from tallyhouse.star.schemas import star_schema
 
 _REVENUE = ("total_revenue",)
 
@@ -88,6 +89,13 @@ def overview_by_year(model: SemanticModel) -> DataFrame:
     return cells.select("year", F.inline(entries))
 
 
+def sales_calendar(model: SemanticModel) -> DataFrame:
+    """Every day of the calendar with its attributes, and the revenue and orders booked on it."""
+    days = model.answer(Request(by=[f"dim_date.{name}" for name in star_schema("dim_date").names]))
+    sales = model.answer(Request(("total_revenue", "total_orders"), ("dim_date.date_key",)))
+    return days.join(sales, "date_key", "left").fillna({"total_orders": 0})
+
+
 def booked_against_shipped(model: SemanticModel) -> DataFrame:
     """Revenue and orders per month of booking and per month of shipping, side by side.
 

@@ -11,6 +11,9 @@ square of their size:
   and the bits that a set's items share count its occurrences there. Such a basket only proposes
   sets among items that could be frequent through those baskets alone.
 * What remains of a large basket is extended in blocks that go to different tasks.
+
+While sets grow, ``item_1``, ``item_2``, ... hold their items from the rarest on, and ``count_1``,
+``count_2``, ... the number of baskets of each item.
 """
 
 from __future__ import annotations
@@ -26,6 +29,9 @@ from tallyhouse.sources.scratch import materialize
 LARGE_BASKET = 64
 _BITS = 63
 
+# The columns that describe the basket in which a set occurs. All others describe the set.
+_BASKET = ("basket", "blocks", "is_counted")
+
 
 @dataclass(frozen=True)
 class Itemsets:
@@ -46,22 +52,18 @@ def frequent_itemsets(purchases: DataFrame, min_baskets: int, max_size: int) ->
     """
     if max_size < 2:
         raise ValueError(f"max_size must be at least 2, got {max_size}")
-    members = materialize(purchases.toDF("basket", "item").dropna().distinct())
+    members = materialize(purchases.toDF("basket", "item_1").dropna().distinct())
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     occurrences = materialize(_single_items(members, _large_baskets(sizes), min_baskets))
     found = []
     for size in range(2, max_size + 1):
-        candidates = _extend(occurrences)
-        found.append(materialize(_count(candidates).where(F.col("baskets") >= min_baskets)))
+        candidates = _extend(occurrences, size)
+        frequent = materialize(_count(candidates).where(F.col("baskets") >= min_baskets))
+        found.append(_in_arrays(frequent, size))
         if size < max_size:
-            occurrences = materialize(candidates.join(found[-1], ["prefix", "last"], "left_semi"))
-    whole = F.array_append("prefix", F.col("last"))
-    sets = union_all(found).select(
-        F.sort_array(whole["item"]).alias("items"),
-        "baskets",
-        whole["baskets"].alias("item_baskets"),
-    )
-    return Itemsets(sets, sizes.count())
+            kept = candidates.join(frequent, _numbered("item", size), "left_semi")
+            occurrences = materialize(kept)
+    return Itemsets(union_all(found), sizes.count())
 
 
 def _large_baskets(sizes: DataFrame) -> DataFrame:
@@ -70,47 +72,59 @@ def _large_baskets(sizes: DataFrame) -> DataFrame:
     largest_first = (F.desc("size"), "basket")
     position = F.row_number().over(Window.orderBy(*largest_first)) - 1
     bits = large.orderBy(*largest_first).limit(_BITS).select("basket", position.alias("position"))
-    return large.join(bits, "basket", "left").selectExpr(
+    described = large.join(bits, "basket", "left").selectExpr(
         "basket", f"int(ceil(size / {LARGE_BASKET})) AS blocks", "shiftleft(1L, position) AS bit"
     )
+    return materialize(described)
 
 
 def _single_items(members: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:
-    """The occurrences of frequent items, as sets with an empty ``prefix`` and a ``last`` item."""
+    """The occurrences of frequent items, as sets of one."""
     members = members.join(large, "basket", "left")
-    items = members.groupBy("item").agg(
-        F.count("*").alias("baskets"), F.zeroifnull(F.bit_or("bit")).alias("bits")
+    items = members.groupBy("item_1").agg(
+        F.count("*").alias("count_1"), F.zeroifnull(F.bit_or("bit")).alias("bits")
     )
     return (
-        members.join(materialize(items.where(F.col("baskets") >= min_baskets)), "item")
+        members.join(materialize(items.where(F.col("count_1") >= min_baskets)), "item_1")
         .where(F.isnull("bit") | (F.bit_count("bits") >= min_baskets))
-        .withColumn("last", F.struct("baskets", "item", "bits"))
-        .selectExpr(
-            "basket",
-            "nvl(blocks, 1) AS blocks",
-            "bit IS NULL AS is_counted",
-            "slice(array(last), 1, 0) AS prefix",
-            "last",
-        )
+        .withColumns({"blocks": F.coalesce("blocks", F.lit(1)), "is_counted": F.isnull("bit")})
+        .drop("bit")
     )
 
 
-def _extend(occurrences: DataFrame) -> DataFrame:
+def _extend(occurrences: DataFrame, size: int) -> DataFrame:
     """Within a basket, extend each set by the commoner last items of sets with its prefix."""
+    *prefix, last = _numbered("item", size - 1)
     sets = occurrences.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     additions = occurrences.selectExpr(
-        "basket", "prefix", "pmod(hash(last.item), blocks) AS block", "last AS next"
+        "basket",
+        *prefix,
+        f"pmod(hash({last}), blocks) AS block",
+        f"{last} AS item_{size}",
+        f"count_{size - 1} AS count_{size}",
+        "bits AS added_bits",
     )
+    is_commoner = F.struct(f"count_{size}", f"item_{size}") > F.struct(f"count_{size - 1}", last)
     return (
-        sets.join(additions, ["basket", "prefix", "block"])
-        .where("last < next")
-        .selectExpr(
-            "basket", "blocks", "is_counted", "array_append(prefix, last) AS prefix", "next AS last"
-        )
+        sets.join(additions, ["basket", *prefix, "block"])
+        .where(is_commoner)
+        .withColumn("bits", F.expr("bits & added_bits"))
+        .drop("block", "added_bits")
     )
 
 
 def _count(candidates: DataFrame) -> DataFrame:
-    shared_bits = F.aggregate("prefix.bits", F.col("last.bits"), lambda a, b: a.bitwiseAND(b))
-    counted = candidates.groupBy("prefix", "last").agg(F.count_if("is_counted").alias("baskets"))
-    return counted.withColumn("baskets", F.col("baskets") + F.bit_count(shared_bits))
+    by_set = candidates.groupBy(*(name for name in candidates.columns if name not in _BASKET))
+    return by_set.agg((F.count_if("is_counted") + F.bit_count("bits")).alias("baskets"))
+
+
+def _in_arrays(sets: DataFrame, size: int) -> DataFrame:
+    return sets.select(
+        F.sort_array(F.array(*_numbered("item", size))).alias("items"),
+        "baskets",
+        F.array(*_numbered("count", size)).alias("item_baskets"),
+    )
+
+
+def _numbered(name: str, size: int) -> list[str]:
+    return [f"{name}_{number}" for number in range(1, size + 1)]

@@ -6,6 +6,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
+
+# A few numbers per row make a hash table of about 100 MB at this size.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(frame: DataFrame, row_count: int) -> DataFrame:
+    """Mark a frame of ``row_count`` rows for broadcast, if that bounds its size and is few enough.
+
+    Spark takes the result of any join for huge, and would shuffle the other side before it found
+    out otherwise. A frame with more rows, or with text of unknown length, is left to Spark.
+    """
+    is_fixed_width = all(isinstance(f.dataType, NumericType | BooleanType) for f in frame.schema)
+    return F.broadcast(frame) if is_fixed_width and row_count <= MAX_BROADCAST_ROWS else frame
 
 
 def join_back(

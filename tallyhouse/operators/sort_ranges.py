@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import operator
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -39,17 +38,25 @@ class SortRanges:
         The ranges then serve any frame whose sort keys are spread like those.
         """
         self._sort_key = F.struct(*(key.alias(f"part_{n}") for n, key in enumerate(sort_keys)))
-        row_count = like.count()
+        keys = like.select(self._sort_key.alias("key"))
+        row_count = keys.count()
         wanted = _ranges_for(row_count, like.sparkSession.sparkContext.defaultParallelism)
-        self._cuts, cut_count = self._sample(like, row_count, wanted) if wanted > 1 else (None, 0)
-        self.count = cut_count + 1
+        cuts = _sample_cuts(keys, row_count, wanted) if wanted > 1 else []
+        self.count = len(cuts) + 1
         self.has_hot_tie = self.count < wanted
+        level_type = ArrayType(keys.schema["key"].dataType)
+        self._levels = [
+            F.from_json(F.lit(f"[{','.join(level)}]"), level_type, _EXACT_TIMES)
+            for level in _search_levels(cuts)
+        ]
 
     def assign(self, frame: DataFrame) -> DataFrame:
         """Add each row's range, unless the frame has it already."""
         if RANGE in frame.columns:
             return frame
-        return self._count_cuts(frame, RANGE, self._sort_key, operator.ge, self._cuts)
+        keyed = frame.withColumn("_sort_key", self._sort_key)
+        ranged = self._count_cuts(keyed, RANGE, lambda cut: cut <= F.col("_sort_key"))
+        return ranged.drop("_sort_key")
 
     def spread(self, frame: DataFrame) -> DataFrame:
         """Move each row to the task of its range, unless the frame has been spread already."""
@@ -61,52 +68,25 @@ class SortRanges:
         """Spread ``rows`` and join ``parents`` on ``key``, the first sort key, in the same shuffle.
 
         A parent whose rows span several ranges is sent to each of them, so a hot key is split like
-        any other stretch of the order. ``how`` must not keep parents that have no rows.
+        any other stretch of the order. The rows' keys must not be null, and ``how`` must not keep
+        parents that have no rows.
         """
         if self.count == 1:
             return self.spread(rows.join(parents, key, how))
-        starts = self._cuts["part_0"]
-        spans = self._count_cuts(parents, "_first", F.col(key), operator.gt, starts)
-        spans = self._count_cuts(spans, "_last", F.col(key), operator.ge, starts)
+        spans = self._count_cuts(parents, "_first", lambda cut: cut["part_0"] < F.col(key))
+        spans = self._count_cuts(spans, "_last", lambda cut: cut["part_0"] <= F.col(key))
         sent = spans.select(*parents.columns, F.explode(F.sequence("_first", "_last")).alias(RANGE))
         return self.spread(rows).join(sent.repartitionById(self.count, RANGE), [key, RANGE], how)
 
     def _count_cuts(
-        self,
-        frame: DataFrame,
-        name: str,
-        value: Column,
-        is_past: Callable[[Column, Column], Column],
-        cuts: Column | None,
+        self, frame: DataFrame, name: str, is_passed: Callable[[Column], Column]
     ) -> DataFrame:
-        """Add as ``name`` how many of the ascending ``cuts`` ``value`` is past: a binary search."""
-        frame = frame.withColumns({"_sought": value, name: F.lit(0)})
-        for bit in reversed(range((self.count - 1).bit_length())):
-            step = 1 << bit
-            goes_on = is_past(F.col("_sought"), F.get(cuts, F.col(name) + (step - 1)))
-            frame = frame.withColumn(name, F.col(name) + F.when(goes_on, step).otherwise(0))
-        return frame.drop("_sought")
-
-    def _sample(self, like: DataFrame, row_count: int, ranges: int) -> tuple[Column, int]:
-        """The distinct cuts as a constant array, and their number.
-
-        The sample holds about a million sort keys at most, whatever the size of ``like``.
-        """
-        share = min(1.0, SAMPLES_PER_RANGE * max(ranges, 64) / row_count)
-        sample = like.select(self._sort_key.alias("key")).sample(fraction=share, seed=0)
-        spacing = F.size("keys") / ranges
-        cuts = F.transform(
-            F.sequence(F.lit(1), F.lit(ranges - 1)),
-            lambda n: F.get("keys", (n * spacing).cast("int")),
-        )
-        ((text, count),) = (
-            sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-            .select(F.array_distinct(cuts).alias("cuts"))
-            .select(F.to_json("cuts", _EXACT_TIMES), F.size("cuts"))
-            .collect()
-        )
-        array_type = ArrayType(sample.schema["key"].dataType)
-        return F.from_json(F.lit(text), array_type, _EXACT_TIMES), count
+        """Add as ``name`` how many cuts each row has passed. Each level decides one bit of that."""
+        frame = frame.withColumn(name, F.lit(0))
+        for level in self._levels:
+            bit = F.when(is_passed(F.get(level, name)), 1).otherwise(0)
+            frame = frame.withColumn(name, F.col(name) * 2 + bit)
+        return frame
 
 
 def _ranges_for(row_count: int, cores: int) -> int:
@@ -114,3 +94,28 @@ def _ranges_for(row_count: int, cores: int) -> int:
     to_occupy_cores = min(cores, math.ceil(row_count / MIN_RANGE_ROWS))
     to_stay_small = math.ceil(row_count / MAX_RANGE_ROWS)
     return min(MAX_RANGES, max(1, to_occupy_cores, to_stay_small))
+
+
+def _sample_cuts(keys: DataFrame, row_count: int, ranges: int) -> list[str]:
+    """The distinct keys at which ranges start, as JSON and in ascending order.
+
+    The sample holds about a million keys at most, however many rows there are.
+    """
+    share = min(1.0, SAMPLES_PER_RANGE * max(ranges, 64) / row_count)
+    spacing = F.size("keys") / ranges
+    cuts = F.transform(
+        F.sequence(F.lit(1), F.lit(ranges - 1)), lambda n: F.get("keys", (n * spacing).cast("int"))
+    )
+    ((texts,),) = (
+        keys.sample(fraction=share, seed=0)
+        .agg(F.sort_array(F.collect_list("key")).alias("keys"))
+        .select(F.transform(cuts, lambda cut: F.to_json(cut, _EXACT_TIMES)))
+        .collect()
+    )
+    return list(dict.fromkeys(texts))
+
+
+def _search_levels(cuts: Sequence[str]) -> list[Sequence[str]]:
+    """The cuts that a binary search can meet at its first step, at its second, and so on."""
+    steps = (1 << bit for bit in reversed(range(len(cuts).bit_length())))
+    return [cuts[step - 1 :: 2 * step] for step in steps]

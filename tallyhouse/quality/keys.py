@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.frames import union_all
-from tallyhouse.operators.joins import join_back
 from tallyhouse.operators.key_matching import KeyLink, match_keys
+from tallyhouse.session import run_together
 from tallyhouse.sources.exports import Tables
 from tallyhouse.sources.schemas import raw_schema
+from tallyhouse.sources.scratch import materialize
 
 # Per check, a table and the columns that should identify its rows.
 NATURAL_KEYS = {
@@ -40,9 +42,10 @@ FOREIGN_KEYS = (
 
 def duplicate_keys(raw: Tables) -> DataFrame:
     """Every natural key that occurs more than once. One distinct row means exact copies."""
+    jobs = [partial(_repeats, raw.read(table), key) for table, key in NATURAL_KEYS.values()]
     return union_all(
-        _repeats(raw.read(table), key).select(F.lit(check).alias("check_name"), "*")
-        for check, (table, key) in NATURAL_KEYS.items()
+        repeats.select(F.lit(check).alias("check_name"), "*")
+        for check, repeats in zip(NATURAL_KEYS, run_together(raw.spark, jobs))
     )
 
 
@@ -66,7 +69,7 @@ def _repeats(table: DataFrame, key: Sequence[str]) -> DataFrame:
     keyed = table.dropna(subset=key)
     repeated = keyed.groupBy(*key).agg(F.count("*").alias("row_count")).where("row_count > 1")
     return (
-        join_back(keyed, repeated, key, "inner")
+        keyed.join(materialize(repeated), list(key))
         .distinct()
         .groupBy(F.concat_ws("|", *key).alias("key_value"), "row_count")
         .agg(F.count("*").alias("distinct_rows"))

@@ -43,6 +43,11 @@ def dq_fx_missing(spark: SparkSession, source_dir: str) -> DataFrame:
     return present(sales_checks.unconverted_sales(Exports(spark, source_dir)))
 
 
+def dq_revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each year's revenue comes from copies, cancelled orders and missing rates."""
+    return present(sales_checks.reconcile_revenue(sales_lines(Exports(spark, source_dir))))
+
+
 def dq_line_quarantine(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Set aside the lines that the fact would drop, leave without a product or price wrongly."""
     return sales_checks.quarantine_lines(Exports(spark, source_dir), TableStore(spark, root))

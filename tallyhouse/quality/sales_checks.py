@@ -14,8 +14,9 @@ from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore
 from tallyhouse.star.derived import DerivedStar
 from tallyhouse.star.pricing import (
-    BASE_CURRENCY,
     daily_rates,
+    is_cancelled,
+    is_unconverted,
     price_in_usd,
     with_empty_lines,
     with_order,
@@ -33,12 +34,11 @@ def unconverted_sales(raw: Tables) -> DataFrame:
     The few orders concerned are singled out before their lines are joined.
     """
     rates = raw.read("raw_exchange_rates")
-    is_foreign = ~F.col("currency_code").eqNullSafe(BASE_CURRENCY)
-    foreign = raw.read("raw_sales_orders").where(is_foreign)
-    unrated = with_rate(foreign, daily_rates(rates)).where(F.isnull("day_rate"))
+    unrated = with_rate(raw.read("raw_sales_orders"), daily_rates(rates)).where(is_unconverted())
+    day = ["currency_code", "order_date"]
     totals = (
-        with_order(raw.read("raw_sales_order_lines"), unrated)
-        .groupBy("currency_code", "order_date")
+        with_order(raw.read("raw_sales_order_lines"), materialize(unrated.select("order_id", *day)))
+        .groupBy(*day)
         .agg(
             F.count("*").alias("line_count"),
             F.count_distinct("order_id").alias("order_count"),
@@ -54,12 +54,35 @@ def unconverted_sales(raw: Tables) -> DataFrame:
         .when(F.col("is_published"), "bad_rate")
         .otherwise("no_rate")
     )
-    day = ["currency_code", "order_date"]
     return totals.join(published, day, "left").select(
         *day, reason.alias("reason"), "line_count", "order_count", "unconverted_amount"
     )
 
 
+def reconcile_revenue(sales: DataFrame) -> DataFrame:
+    """Per order year, the reported revenue split into three doubtful parts and the sound rest.
+
+    An amount counts under the first that applies: a further copy of a line, a cancelled order, or
+    a foreign amount that was taken as USD.
+    """
+    kind = F.when(is_cancelled(), "cancelled").when(is_unconverted(), "unconverted")
+    amount, rows = F.col("extended_price_usd"), F.col("count")
+    lines = (
+        sales.dropna(subset="extended_price")
+        .withColumns({"year": F.year("order_date"), "kind": kind.otherwise("sound")})
+        .groupBy("order_id", "line_id", "year", "kind", amount)
+        .count()
+    )
+    return lines.groupBy("year").agg(
+        F.sum(amount * rows).alias("reported_usd"),
+        F.sum(amount * (rows - 1)).alias("copies_usd"),
+        *(
+            F.sum(F.when(F.col("kind") == name, amount).otherwise(0)).alias(f"{name}_usd")
+            for name in ("cancelled", "unconverted", "sound")
+        ),
+    )
+
+
 def flag_lines(raw: Tables) -> DataFrame:
     """Every order line with the four ``FAULTS`` flags, which are never null.
 

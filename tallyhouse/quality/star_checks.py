@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.frames import literal_rows
 from tallyhouse.quality.findings import OK, WARN
 from tallyhouse.settings import RunSettings
-from tallyhouse.star.calendar import calendar_days
 from tallyhouse.star.schemas import FACT
 from tallyhouse.star.stored import Star
 
@@ -76,9 +76,13 @@ def key_statistics(table: DataFrame) -> DataFrame:
 
 def month_coverage(monthly_mart: DataFrame, settings: RunSettings) -> DataFrame:
     """Each month that the report years or the mart hold: present, missing or unexpected."""
-    days = calendar_days(monthly_mart.sparkSession, settings.report_start, settings.report_end)
-    is_reported = F.col("year").isin(*settings.report_years) & (F.col("day_of_month") == 1)
-    expected = days.where(is_reported).select("year_month", F.lit(True).alias("is_expected"))
+    months = (
+        {"year_month": f"{year}-{month:02d}", "is_expected": True}
+        for year in settings.report_years
+        for month in range(1, 13)
+    )
+    spark = monthly_mart.sparkSession
+    expected = literal_rows(spark, months, "year_month string, is_expected boolean")
     found = monthly_mart.where(F.col("year_month").isNotNull()).withColumn("is_found", F.lit(True))
     coverage = (
         F.when(F.isnull("is_found"), "missing")

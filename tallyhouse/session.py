@@ -23,8 +23,11 @@ _TUNING = {
     "spark.sql.maxConcurrentOutputFileWriters": "12",
 }
 
+# Settings of the sessions that the library starts itself.
 _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Beyond 2,000 partitions Spark reports average block sizes, which would hide a hot partition.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +57,11 @@ class BatchTable:
         record = self._last_record(before=batch)
         return self._load(record, record["paths"]) if record else like.limit(0)
 
+    def labels_before(self, batch: int) -> dict[str, object]:
+        """The labels of the last batch before ``batch``; at first, none."""
+        record = self._last_record(before=batch)
+        return record["labels"] if record else {}
+
     def written_by(self, batch: int) -> DataFrame:
         """The rows that a finished batch wrote."""
         record = self._journal.read(batch)
@@ -66,15 +71,22 @@ class BatchTable:
         """Make ``rows`` the whole table."""
         self._commit(batch, rows, kept=[])
 
-    def append(self, batch: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add ``rows`` to the table."""
+    def append(
+        self,
+        batch: int,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        labels: Mapping[str, object] | None = None,
+    ) -> None:
+        """Add ``rows`` to the table, and with them any ``labels`` that the next batch needs."""
         record = self._last_record(before=batch)
-        self._commit(batch, rows, record["paths"] if record else [], partition_by)
+        self._commit(batch, rows, record["paths"] if record else [], partition_by, labels)
 
     def upsert(self, batch: int, rows: DataFrame, key: str) -> None:
         """Add ``rows`` to an unpartitioned table, in place of stored rows with the same ``key``.
 
-        Only the files that hold such a row are rewritten. ``rows`` is read several times.
+        Only the files that hold such a row are rewritten, and only the names of the table's files
+        are collected. ``rows`` is read several times.
         """
         record = self._last_record(before=batch)
         if record is None or self.has(batch):
@@ -93,7 +105,12 @@ class BatchTable:
         self._commit(batch, rewritten, kept=[file for file, is_hit in files if not is_hit])
 
     def _commit(
-        self, batch: int, rows: DataFrame, kept: Sequence[str], partition_by: Sequence[str] = ()
+        self,
+        batch: int,
+        rows: DataFrame,
+        kept: Sequence[str],
+        partition_by: Sequence[str] = (),
+        labels: Mapping[str, object] | None = None,
     ) -> None:
         finished = self.batches()
         if batch in finished:
@@ -103,9 +120,16 @@ class BatchTable:
         written = f"batch={batch}"
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*partition_by).parquet(f"{self._folder}/{written}")
-        self._journal.write(batch, {"schema": rows.schema.jsonValue(), "paths": [*kept, written]})
+        record = {
+            "schema": rows.schema.jsonValue(),
+            "paths": [*kept, written],
+            "labels": dict(labels or {}),
+        }
+        self._journal.write(batch, record)
 
     def _last_record(self, before: int) -> dict | None:
+        if previous := self._journal.read(before - 1):
+            return previous
         earlier = [batch for batch in self.batches() if batch < before]
         return self._journal.read(earlier[-1]) if earlier else None
 

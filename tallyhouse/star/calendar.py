@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tallyhouse.functions.dates import date_key
 
 # Weeks are ISO weeks, day_of_week counts from 0 on Sunday, and the fiscal year is the calendar
 # year. Labels read "FY2022-Q1", "Q1 2022" and "2022-01".
-_DAY_ATTRIBUTES = {
+_DAY_COLUMNS = {
+    "date_key": "year(full_date) * 10000 + month(full_date) * 100 + day(full_date)",
+    "full_date": "full_date",
     "year": "year(full_date)",
     "quarter": "quarter(full_date)",
     "month": "month(full_date)",
@@ -33,10 +33,10 @@ _DAY_ATTRIBUTES = {
 }
 
 
-def calendar_days(spark: SparkSession, first_day: date, last_day: date) -> DataFrame:
-    """One row per day from ``first_day`` through ``last_day``, with its key and attributes."""
+def calendar_days(
+    spark: SparkSession, first_day: date, last_day: date, columns: Iterable[str]
+) -> DataFrame:
+    """The given ``columns`` of ``dim_date`` for each day from ``first_day`` to ``last_day``."""
     offsets = spark.range((last_day - first_day).days + 1, numPartitions=1)
-    days = offsets.select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("full_date"))
-    return days.withColumn("date_key", date_key(F.col("full_date"))).selectExpr(
-        "date_key", "full_date", *(f"{sql} AS {name}" for name, sql in _DAY_ATTRIBUTES.items())
-    )
+    days = offsets.selectExpr(f"date_add(DATE '{first_day}', int(id)) AS full_date")
+    return days.selectExpr(*(f"{_DAY_COLUMNS[name]} AS {name}" for name in columns))

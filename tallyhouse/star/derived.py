@@ -75,12 +75,16 @@ class DerivedStar:
         schema = star_schema(name)
         wanted = columns or schema.names
         rows = self._builders[name](wanted)
-        stamps = {stamp: F.lit(self._settings.run_at) for stamp in AUDIT_COLUMNS if stamp in wanted}
-        return conform(rows.withColumns(stamps), schema, wanted)
+        if any(stamp in wanted for stamp in AUDIT_COLUMNS):
+            rows = rows.withColumns(dict.fromkeys(AUDIT_COLUMNS, F.lit(self._settings.run_at)))
+        return conform(rows, schema, wanted)
 
     def sales_with(self, attributes: Mapping[str, Sequence[str]]) -> DataFrame:
-        """The attributes of customers and products come with their keys, so the wide rows that
-        result are never shuffled again."""
+        """The fact with the given attributes of each dimension, null where its key is null.
+
+        Those of customers and products come with their keys, so the wide rows that result are
+        never shuffled again.
+        """
         columns = list(star_schema(FACT).names)
         widened, known_ids = [], {}
         for lookup in (lookups.CUSTOMER, lookups.PRODUCT):
@@ -105,9 +109,9 @@ class DerivedStar:
         """The customers' segments over all history."""
         return segment_customers(customer_revenue(self._raw))
 
-    def _dates(self, _wanted: Collection[str]) -> DataFrame:
-        settings = self._settings
-        return calendar_days(self._raw.spark, settings.calendar_start, settings.calendar_end)
+    def _dates(self, wanted: Collection[str]) -> DataFrame:
+        first_day, last_day = self._settings.calendar_start, self._settings.calendar_end
+        return calendar_days(self._raw.spark, first_day, last_day, wanted)
 
     def _territories(self, wanted: Collection[str]) -> DataFrame:
         territories = self._members("dim_territory", "raw_territories", wanted)
@@ -120,18 +124,20 @@ class DerivedStar:
         return self._members("dim_product_category", "raw_product_categories", wanted)
 
     def _products(self, wanted: Collection[str]) -> DataFrame:
-        price, cost = F.col("list_price_usd"), F.col("standard_cost_usd")
         products = self._members("dim_product", "raw_products", wanted)
-        products = products.withColumn("gross_margin_pct", ratio(price - cost, price, 4))
+        if "gross_margin_pct" in wanted:
+            price, cost = F.col("list_price_usd"), F.col("standard_cost_usd")
+            products = products.withColumn("gross_margin_pct", ratio(price - cost, price, 4))
         return lookups.CATEGORY.apply(products, self._keys_from, wanted)
 
     def _employees(self, wanted: Collection[str]) -> DataFrame:
-        employees = self._members("dim_employee", "raw_employees", wanted).withColumns(
-            {
-                "full_name": F.concat_ws(" ", "first_name", "last_name"),
-                "tenure_years": years_until(F.col("hire_date"), self._settings.as_of),
-            }
-        )
+        employees = self._members("dim_employee", "raw_employees", wanted)
+        if "full_name" in wanted:
+            full_name = F.concat_ws(" ", "first_name", "last_name")
+            employees = employees.withColumn("full_name", full_name)
+        if "tenure_years" in wanted:
+            tenure = years_until(F.col("hire_date"), self._settings.as_of)
+            employees = employees.withColumn("tenure_years", tenure)
         return lookups.HOME_TERRITORY.apply(employees, self._keys_from, wanted)
 
     def _customers(self, wanted: Collection[str]) -> DataFrame:

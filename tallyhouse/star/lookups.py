@@ -7,7 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.star.schemas import natural_key, surrogate_key
+from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.star.schemas import GROWING_DIMENSIONS, natural_key, surrogate_key
 from tallyhouse.star.stored import Star
 
 
@@ -29,7 +30,10 @@ class Lookup:
         sources = {name: source for name, source in sources.items() if name in wanted}
         if not sources:
             return rows
-        members = star.table(self.dimension, natural_key(self.dimension), *sources.values())
+        member_id = natural_key(self.dimension)
+        members = star.table(self.dimension, member_id, *sources.values())
+        if self.dimension in GROWING_DIMENSIONS:
+            members = broadcast_if_small(members, star.table(self.dimension, member_id).count())
         return rows.join(members.toDF(self.by, *sources), self.by, "left")
 
 

@@ -81,6 +81,16 @@ def price_in_usd(lines: DataFrame) -> DataFrame:
     )
 
 
+def is_cancelled() -> Column:
+    """Whether an order's ``status`` is cancelled, in any case and with any outer spaces."""
+    return F.lower(F.trim("status")).eqNullSafe("cancelled")
+
+
+def is_unconverted() -> Column:
+    """Whether an order that has been through :func:`with_rate` needed a rate and found none."""
+    return ~F.col("currency_code").eqNullSafe(BASE_CURRENCY) & F.isnull("day_rate")
+
+
 def with_order(lines: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
     """The lines with the columns of their order's header; ``created_at`` stays the line's."""
     return lines.join(orders.drop("created_at"), "order_id", how)

@@ -17,6 +17,18 @@ from tallyhouse.quality.findings import Findings
 from tests.exports import scrambled_tables, write_exports
 from tests.small_firm import SMALL_FIRM
 
+# The tests run thousands of tiny jobs, whose time goes into compiling code and reserving memory.
+FOR_TINY_JOBS = {
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -Xmn768m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -25,9 +37,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "3g",
-        # Thousands of tiny jobs finish sooner without the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+        **FOR_TINY_JOBS,
     }
     session = create_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordering import exact_quantiles, number_rows, rank_descending
 from tallyhouse.operators.ranged_window import RangedWindow
+from tallyhouse.operators.sort_ranges import SortRanges
 from tallyhouse.sources.scratch import materialize
 from tests.comparison import bag, keyed
 
@@ -94,6 +96,13 @@ def test_quantiles_are_the_smallest_values_that_reach_their_share(frame):
         assert list(result) == [team, len(values), *expected]
 
 
+def test_each_cut_enters_the_plan_once(spark, capsys):
+    labels = spark.range(5000).selectExpr("concat('label-', id) AS label")
+    ranges = SortRanges(labels, [F.col("label")])
+    ranges.assign(labels).explain()
+    assert len(re.findall(r"label-\d", capsys.readouterr().out)) == ranges.count - 1 == 99
+
+
 def test_an_empty_frame(frame):
     empty = frame.limit(0)
     assert number_rows(empty, ["id"], "n").isEmpty()

@@ -58,6 +58,15 @@ def test_choosing_a_year_prunes_the_stored_fact(warehouse, plan):
     assert re.search(r"PartitionFilters: .*year#\d+L = 2023", text)
 
 
+@pytest.mark.parametrize("limit, is_broadcast", [(4, True), (3, False)])
+def test_products_are_broadcast_only_up_to_a_counted_size(
+    cluster_like, firm_dir, plan, monkeypatch, limit, is_broadcast
+):
+    monkeypatch.setattr("tallyhouse.operators.joins.MAX_BROADCAST_ROWS", limit)
+    keyed = DerivedStar(Exports(cluster_like, firm_dir)).table("fact_sales", "product_key")
+    assert ("Broadcast" in plan(keyed)) == is_broadcast
+
+
 @pytest.fixture(scope="module", params=["one order", "copies of one line"])
 def hot_dir(request, make_exports):
     """Exports in which a third of the lines share their order, or are all the same line."""
