@@ -28,6 +28,12 @@ def split_by_arrival(rows: DataFrame, cutoffs: Sequence[date]) -> list[DataFrame
     return batches
 
 
+def append_unseen(table: BatchTable, batch: int, rows: DataFrame, key: str) -> None:
+    """Append one row for each ``key`` that the table lacks. Rows with equal keys must be copies."""
+    seen = within_key_range(table.before(batch, like=rows), rows, key)
+    table.append(batch, rows.join(seen, key, "left_anti").distinct())
+
+
 class WaitingRoom:
     """Holds order lines back, for as long as it takes, until their order's header has arrived.
 

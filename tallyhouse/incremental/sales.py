@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.frames import union_all
-from tallyhouse.incremental.arrivals import WaitingRoom
-from tallyhouse.operators.joins import within_key_range
+from tallyhouse.incremental.arrivals import WaitingRoom, append_unseen
 from tallyhouse.operators.ordering import number_rows, rank_descending
 from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.scratch import materialize
@@ -78,7 +77,5 @@ class RunningCustomerTotals:
     def _count_once(self, batch: int, lines: DataFrame) -> DataFrame:
         """The orders of ``lines`` that no earlier batch has counted, now recorded as counted."""
         orders = lines.select("order_id", "customer_id")
-        counted = self._counted_orders.before(batch, like=orders)
-        counted = within_key_range(counted, orders, "order_id")
-        self._counted_orders.append(batch, orders.join(counted, "order_id", "left_anti").distinct())
+        append_unseen(self._counted_orders, batch, orders, "order_id")
         return self._counted_orders.written_by(batch)

@@ -63,9 +63,11 @@ def _fitting_types(text: Column) -> Column:
     def fits(data_type: DataType) -> Column:
         return parse_value(text, data_type).isNotNull()
 
+    # A cast that fails costs an exception, so wide ids are not tried as 32-bit integers.
+    whole = text.try_cast("bigint")
     integer = (
-        F.when(text.try_cast("int").isNotNull(), _bits("int", "bigint", "double"))
-        .when(text.try_cast("bigint").isNotNull(), _bits("bigint", "double"))
+        F.when(whole.between(-(2**31), 2**31 - 1), _bits("int", "bigint", "double"))
+        .when(whole.isNotNull(), _bits("bigint", "double"))
         .otherwise(_bits("double"))
     )
     return (

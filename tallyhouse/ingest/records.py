@@ -7,6 +7,7 @@ huge file spreads over as many tasks as many small ones do.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.csv_text import field_text, parse_value, split_record
 from tallyhouse.functions.frames import union_all
+from tallyhouse.session import run_together
 from tallyhouse.sources.schemas import raw_schema
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.store import Store
 
 _ORIGIN = ("file_path", "line_no")
 
@@ -68,7 +70,7 @@ def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     return typed.select(*records.columns, reason.alias("reject_reason"), *values)
 
 
-def ingest_table(staged: DataFrame, table: str, bronze: TableStore) -> Ingested:
+def ingest_table(staged: DataFrame, table: str, bronze: Store) -> Ingested:
     """Replace ``table`` with its sound staged records, and ``<table>_rejected`` with the others.
 
     Headers and empty lines are skipped, repeated records stay, and every row keeps its origin.
@@ -77,7 +79,9 @@ def ingest_table(staged: DataFrame, table: str, bronze: TableStore) -> Ingested:
     schema = raw_schema(table)
     parsed = parse_records(lines.where((F.col("line_no") > 1) & (F.col("line_text") != "")), schema)
     is_sound = F.col("reject_reason").isNull()
-    rejects = f"{table}_rejected"
-    bronze.replace(table, parsed.where(is_sound).select(*schema.names, *_ORIGIN))
-    bronze.replace(rejects, parsed.where(~is_sound).select(*lines.columns, "reject_reason"))
-    return Ingested(lines, bronze.read(table), bronze.read(rejects))
+    tables = {
+        table: parsed.where(is_sound).select(*schema.names, *_ORIGIN),
+        f"{table}_rejected": parsed.where(~is_sound).select(*lines.columns, "reject_reason"),
+    }
+    run_together(bronze.spark, [partial(bronze.replace, *named) for named in tables.items()])
+    return Ingested(lines, *map(bronze.read, tables))

@@ -37,8 +37,8 @@ _AMOUNTS = {
 class SalesMarts:
     """Computes the marts from a star schema.
 
-    Every mart aggregates on the fact's narrow keys and joins names to the resulting rows. Four of
-    them start from one row per order, which turns their distinct order counts into plain counts.
+    Every mart aggregates on the fact's narrow keys and joins names to the resulting rows. Five of
+    them start from totals per order, which turns their distinct order counts into plain counts.
     Windows without a partition run only over months, territories and categories.
     """
 
@@ -96,9 +96,9 @@ class SalesMarts:
 
     def _by_product(self) -> DataFrame:
         totals = (
-            self._lines("product_key")
+            self._orders("product_key")
             .groupBy("product_key")
-            .agg(*self._totals(), F.count_distinct("order_id").alias("total_orders"))
+            .agg(*self._totals(), F.count("*").alias("total_orders"))
         )
         ranked = rank_descending(materialize(totals), REVENUE, "product_rank")
         details = ("product_id", "product_code", "product_name", "list_price_usd")
@@ -183,7 +183,7 @@ class SalesMarts:
         return self._star.table(FACT, *kept, *_AMOUNTS.values()).select(*kept, *cents)
 
     def _orders(self, *columns: str) -> DataFrame:
-        """The :meth:`_lines` of each order in one row. They must agree in ``columns``."""
+        """The totals of each order's :meth:`_lines`, in one row per value of ``columns``."""
         sums = (F.sum(name).alias(name) for name in ("quantity", *_AMOUNTS))
         by_order = self._lines(*columns).groupBy("order_id", "year", *columns)
         return by_order.agg(*sums, F.count("*").alias("lines"))

@@ -53,16 +53,22 @@ def rank_descending(frame: DataFrame, value: str, name: str) -> DataFrame:
 
 
 def exact_quantiles(
-    frame: DataFrame, value: str, percents: Mapping[str, int], by: Sequence[str] = ()
+    frame: DataFrame,
+    value: str,
+    percents: Mapping[str, int],
+    by: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group, the smallest non-null ``value`` with at least the given percent at or below it.
 
-    Returns the columns ``by``, ``value_count`` and one column per entry of ``percents``. Equal
-    values are counted before they are shuffled, and no group is gathered in memory as Spark's own
+    Returns the columns ``by``, ``value_count`` and one column per entry of ``percents``. A row
+    counts as often as its column ``weight`` says, or once.
+
+    Equal values are counted before they are shuffled, and no group is gathered in memory as Spark's
     exact percentile does. ``frame`` is read several times; materialize it first if it is costly.
     """
-    values = frame.select(*by, value).where(F.col(value).isNotNull())
-    histogram = values.groupBy(*by, value).agg(F.count("*").alias("_tied"))
+    values = frame.where(F.col(value).isNotNull())
+    histogram = values.groupBy(*by, value).agg(F.sum(weight or F.lit(1)).alias("_tied"))
     window = RangedWindow(values, [value], by)
     running = window.running_sums(histogram, {"_reached": F.col("_tied")})
 

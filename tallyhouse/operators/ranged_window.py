@@ -110,14 +110,19 @@ class RangedWindow:
         if self.ranges.count == 1:
             return ranged.withColumns(dict.fromkeys(carried, F.lit(None)))
         keys = [RANGE, *self._group]
-        is_cut = F.count("*").over(self._across.rowsBetween(*_EVERYWHERE)) > 1
         carry = (
-            self.ranges.assign(outline)
+            self.ranges.assign(self._in_cut_groups(outline))
             .groupBy(*keys)
             .agg(*per_range)
-            .withColumns({**carried, "_is_cut": is_cut})
-            .where("_is_cut")
-            .select(*keys, *carried)
+            .select(*keys, *(value.alias(name) for name, value in carried.items()))
         )
-        # A cut divides at most one group, so the carry has fewer than 2 * MAX_RANGES rows.
+        # A cut divides one group, so the carry has fewer than 2 * MAX_RANGES rows.
         return join_back(ranged, F.broadcast(carry), keys)
+
+    def _in_cut_groups(self, frame: DataFrame) -> DataFrame:
+        """The rows of the groups in which a cut falls. All other groups lie within one range."""
+        if not self._group:
+            return frame
+        cuts = self.ranges.cuts()
+        groups = cuts.select(cuts.columns[: len(self._group)]).toDF(*self._group)
+        return join_back(frame, F.broadcast(groups), self._group, "left_semi")

@@ -38,9 +38,10 @@ class SortRanges:
         The ranges then serve any frame whose sort keys are spread like those.
         """
         self._sort_key = F.struct(*(key.alias(f"part_{n}") for n, key in enumerate(sort_keys)))
+        self._spark = like.sparkSession
         keys = like.select(self._sort_key.alias("key"))
         row_count = keys.count()
-        wanted = _ranges_for(row_count, like.sparkSession.sparkContext.defaultParallelism)
+        wanted = _ranges_for(row_count, self._spark.sparkContext.defaultParallelism)
         cuts = _sample_cuts(keys, row_count, wanted) if wanted > 1 else []
         self.count = len(cuts) + 1
         self.has_hot_tie = self.count < wanted
@@ -50,6 +51,10 @@ class SortRanges:
             for level in _search_levels(cuts)
         ]
 
+    def cuts(self) -> DataFrame:
+        """The sort keys with which the second and later ranges start. There must be such ranges."""
+        return self._spark.range(1, numPartitions=1).select(F.inline(F.concat(*self._levels)))
+
     def assign(self, frame: DataFrame) -> DataFrame:
         """Add each row's range, unless the frame has it already."""
         if RANGE in frame.columns:

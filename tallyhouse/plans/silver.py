@@ -84,13 +84,14 @@ def build_silver(
         "position AS write_order",
         *("row_count", "distinct_keys", "min_key", "max_key", "expected_rows", "status"),
     )
-    findings.add(
-        tables=tables,
-        segment_thresholds=_segment_thresholds(silver),
-        segment_sizes=star_checks.segment_sizes(star),
-        null_foreign_keys=star_checks.null_foreign_keys(star),
-        margin_distribution=star_checks.margin_distribution(star),
-    )
+    with temporary_intermediates(silver.spark):
+        findings.add(
+            tables=tables,
+            segment_thresholds=_segment_thresholds(silver),
+            segment_sizes=star_checks.segment_sizes(star),
+            null_foreign_keys=star_checks.null_foreign_keys(star),
+            margin_distribution=star_checks.margin_distribution(star),
+        )
     return findings
 
 

@@ -4,22 +4,39 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.frames import union_all
+from tallyhouse.functions.frames import literal_rows, union_all
 from tallyhouse.sources.exports import Tables
 
 # 2^14 registers keep a distinct count's standard error below 1%.
 SKETCH_BITS = 14
 
+# The tasks' sketches are first merged in so many groups, so that no task receives them all.
+_MERGE_GROUPS = 256
+
 _WHOLE_ROW = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def profile_columns(tables: Tables, names: Iterable[str]) -> DataFrame:
     """Per column: rows, nulls, longest text and estimated distinct values; one scan per table."""
-    return union_all(
-        _profile(tables.read(name)).select(F.lit(name).alias("table_name"), "*") for name in names
+    frames = {name: tables.read(name) for name in names}
+    columns = literal_rows(
+        tables.spark,
+        ({"table_name": name, "column_name": c} for name in frames for c in frames[name].columns),
+        "table_name string, column_name string",
+    )
+    parts = (_partial_profiles(name, table) for name, table in frames.items())
+    return (
+        union_all([columns, *parts])
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.zeroifnull(F.sum("row_count")).alias("row_count"),
+            F.zeroifnull(F.sum("null_count")).alias("null_count"),
+            F.max("max_length").alias("max_length"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("approx_distinct"),
+        )
     )
 
 
@@ -51,15 +68,22 @@ def cell_statistics(table: DataFrame) -> DataFrame:
     )
 
 
-def _profile(table: DataFrame) -> DataFrame:
-    def figures(name: str, column_type: str) -> str:
+def _partial_profiles(table_name: str, table: DataFrame) -> DataFrame:
+    def figures(name: str, column_type: str) -> Column:
         longest = f"max(length(`{name}`))" if column_type == "string" else "NULL"
         hashed = f"if(`{name}` IS NULL, NULL, xxhash64(`{name}`))"
-        return f"""struct(
-            '{name}' AS column_name,
-            count(*) AS row_count,
-            count(*) - count(`{name}`) AS null_count,
-            bigint({longest}) AS max_length,
-            hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_BITS})) AS approx_distinct)"""
-
-    return table.selectExpr(f"inline(array({', '.join(figures(*c) for c in table.dtypes)}))")
+        return F.expr(
+            f"""struct(
+                '{name}' AS column_name,
+                count(*) AS row_count,
+                count(*) - count(`{name}`) AS null_count,
+                bigint({longest}) AS max_length,
+                hll_sketch_agg({hashed}, {SKETCH_BITS}) AS sketch)"""
+        )
+
+    return (
+        table.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("_group")
+        .agg(F.array(*(figures(*column) for column in table.dtypes)).alias("columns"))
+        .select(F.lit(table_name).alias("table_name"), F.inline("columns"))
+    )

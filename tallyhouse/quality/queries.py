@@ -69,7 +69,7 @@ def dq_null_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_margin_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Minimum, approximate quartiles and maximum of the line margins."""
+    """Minimum, quartiles and maximum of the line margins."""
     return star_checks.margin_distribution(DerivedStar(Exports(spark, source_dir)))
 
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.frames import literal_rows
+from tallyhouse.operators.ordering import exact_quantiles
 from tallyhouse.quality.findings import OK, WARN
 from tallyhouse.settings import RunSettings
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.star.schemas import FACT
 from tallyhouse.star.stored import Star
 
@@ -21,8 +23,7 @@ REQUIRED_KEYS = (
     "currency_key",
 )
 
-# Spark keeps a quantile's position within n / accuracy; this leaves room below n / 10,000.
-_QUARTILE_ACCURACY = 25_000
+_MARGIN_PERCENTS = {"min_margin": 0, "p25": 25, "p50": 50, "p75": 75, "max_margin": 100}
 
 
 def null_foreign_keys(star: Star) -> DataFrame:
@@ -37,15 +38,14 @@ def null_foreign_keys(star: Star) -> DataFrame:
 
 
 def margin_distribution(star: Star) -> DataFrame:
-    """The number of line margins, their extremes and their approximate quartiles."""
+    """The number of line margins, their extremes and their quartiles.
+
+    Margins have four places, so a count of the lines per margin is short. It gives exact quartiles,
+    and spares one task from merging a quantile sketch from each of the others.
+    """
     margin = "gross_margin_pct"
-    quartiles = F.percentile_approx(margin, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)
-    return star.table(FACT, margin).agg(
-        F.count(margin).alias("value_count"),
-        F.min(margin).alias("min_margin"),
-        *(quartiles[n].alias(name) for n, name in enumerate(("p25", "p50", "p75"))),
-        F.max(margin).alias("max_margin"),
-    )
+    histogram = materialize(star.table(FACT, margin).groupBy(margin).count())
+    return exact_quantiles(histogram, margin, _MARGIN_PERCENTS, weight="count")
 
 
 def segment_sizes(star: Star) -> DataFrame:

@@ -82,8 +82,8 @@ def price_in_usd(lines: DataFrame) -> DataFrame:
 
 
 def is_cancelled() -> Column:
-    """Whether an order's ``status`` is cancelled, in any case and with any outer spaces."""
-    return F.lower(F.trim("status")).eqNullSafe("cancelled")
+    """Whether an order's ``status`` is cancelled, whatever its ASCII case and outer spaces."""
+    return F.col("status").rlike(r"(?i)\A *cancelled *\z").eqNullSafe(True)
 
 
 def is_unconverted() -> Column:

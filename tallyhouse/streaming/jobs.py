@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.frames import union_all
-from tallyhouse.incremental.arrivals import WaitingRoom
+from tallyhouse.incremental.arrivals import WaitingRoom, append_unseen
 from tallyhouse.operators.joins import within_key_range
 from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.exports import Tables
@@ -60,11 +60,10 @@ class LineLoader(_StreamJob):
 
     def start(self, lines: DataFrame) -> StreamingQuery:
         """Start or resume loading the stream ``lines``."""
-        return self._start(lines, self._append_unseen)
+        return self._start(lines, self._load)
 
-    def _append_unseen(self, lines: DataFrame, batch: int) -> None:
-        seen = within_key_range(self.table.before(batch, like=lines), lines, "line_id")
-        self.table.append(batch, lines.join(seen, "line_id", "left_anti").distinct())
+    def _load(self, lines: DataFrame, batch: int) -> None:
+        append_unseen(self.table, batch, lines, "line_id")
 
 
 class DailyRevenue(_StreamJob):
@@ -148,6 +147,10 @@ class StatusTracker(_StreamJob):
     state store, as :func:`tallyhouse.create_session` does, to keep that state off the heap.
     """
 
+    # A stream shuffles all copies before it drops any. A first pass spreads those of one update
+    # over up to so many tasks.
+    SALTS = 64
+
     def __init__(self, store: TableStore, every: str | None = None) -> None:
         """With ``every``, such as "1 minute", keep running; else stop when caught up."""
         super().__init__(store, "order_status", every)
@@ -159,6 +162,8 @@ class StatusTracker(_StreamJob):
         shipped_at = F.when(F.col("status") == "Shipped", F.col("created_at"))
         statuses = (
             updates.select("order_id", "created_at", *shown)
+            .withColumn("salt", F.spark_partition_id() % self.SALTS)
+            .dropDuplicates(["update_id", "salt"])
             .dropDuplicates(["update_id"])
             .groupBy("order_id")
             .agg(

@@ -62,6 +62,7 @@ def scrambled_tables(seed: int) -> dict[str, list[dict]]:
         "discount_pct": ["0", "0.05", "0.1234", "1"],
         "territory_type": ["Domestic", "Domestic", "International", "domestic"],
         "status": ["Shipped", "Shipped", "Processing", "Cancelled", " CANCELLED ", "shipped"],
+        # Contacts made up for the tests.
         "contact_email": ["none", " A0@x.example", *(f"a{n}@x.example" for n in range(40))],
         "phone": ["n/a", "555", "(555) 010000", *(f"555-0100-{n:02d}" for n in range(40))],
         "string": ["North", "north", "North ", "", 'a "b", c', "a\\b", "a\r\nb", "é", "e\u0301"],

@@ -149,7 +149,7 @@ def test_control_totals_account_for_every_line(spark, staged, folder):
 
 def test_the_narrowest_fitting_type_is_inferred(spark, make_exports):
     columns = {
-        "signed": (["+7", "-007", str(2**31 - 1)], "int"),
+        "signed": (["+007", str(-(2**31)), str(2**31 - 1)], "int"),
         "wide": (["1", str(2**31), ""], "bigint"),
         "too_wide": (["1", str(2**63), "2"], "double"),
         "fractions": (["1.5", "1e400", "-3"], "double"),

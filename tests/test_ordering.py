@@ -96,6 +96,12 @@ def test_quantiles_are_the_smallest_values_that_reach_their_share(frame):
         assert list(result) == [team, len(values), *expected]
 
 
+def test_a_weight_counts_like_repeated_rows(frame):
+    percents = {"low": 0, "median": 50, "p90": 90}
+    weighted = exact_quantiles(frame.groupBy("hot").count(), "hot", percents, weight="count")
+    assert weighted.collect() == exact_quantiles(frame, "hot", percents).collect()
+
+
 def test_each_cut_enters_the_plan_once(spark, capsys):
     labels = spark.range(5000).selectExpr("concat('label-', id) AS label")
     ranges = SortRanges(labels, [F.col("label")])
