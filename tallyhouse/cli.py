@@ -9,6 +9,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -68,7 +69,7 @@ def _parser() -> ArgumentParser:
         return added
 
     refreshing = add("refresh", _refresh, root, strict)
-    refreshing.add_argument("--exports", help="first stage the CSV files from these Parquet files")
+    refreshing.add_argument("--exports", help="first replace the CSV files from these exports")
     refreshing.add_argument("--as-of", type=date.fromisoformat, default=RunSettings.as_of)
     refreshing.add_argument("--years", type=int, nargs="+", default=RunSettings.report_years)
     refreshing.add_argument("--layers", choices=LAYERS, nargs="+", default=LAYERS)
@@ -86,6 +87,7 @@ def _parser() -> ArgumentParser:
     running = add("run", _run, output)
     running.add_argument("dataset", choices=datasets(), metavar="dataset")
     running.add_argument("exports", help="the folder of raw Parquet exports")
+    running.add_argument("--root", help="keep the tables that the dataset stores in this folder")
 
     add("list", _list)
     return parser
@@ -133,10 +135,14 @@ def _ask(options: Namespace) -> None:
 
 def _run(options: Namespace) -> None:
     """Compute one dataset straight from raw exports."""
+    dataset = datasets()[options.dataset]
+    if options.root:
+        if "root" not in inspect.signature(dataset).parameters:
+            raise ValueError(f"{options.dataset} takes no --root")
+        dataset = partial(dataset, root=options.root)
     spark = create_session()
     with temporary_intermediates(spark):
-        rows = datasets()[options.dataset](spark, options.exports)
-        _deliver(options.dataset, rows, options.output)
+        _deliver(options.dataset, dataset(spark, options.exports), options.output)
 
 
 def _list(_options: Namespace) -> None:

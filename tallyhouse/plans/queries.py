@@ -1,7 +1,7 @@
 """Entry points that build one layer from a folder of raw exports and return its validation.
 
-Tables are replaced in the warehouse under ``root``, or under a new scratch folder. The other
-findings of each build are logged.
+Tables are replaced in the warehouse under ``root``, or under a new scratch folder. All the
+findings of a build are logged, and stored in the warehouse's folder ``findings``.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from tallyhouse.functions.frames import present
 from tallyhouse.plans.bronze import BRONZE_EXPECTATIONS, load_bronze, stage_files
 from tallyhouse.plans.gold import build_gold
 from tallyhouse.plans.silver import build_silver, store_star
-from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.plans.warehouse import Run, Warehouse
+from tallyhouse.quality.findings import Findings
 from tallyhouse.quality.row_counts import check_row_counts
 from tallyhouse.sources.exports import Exports
 
@@ -25,18 +26,24 @@ def dq_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bronze_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Stage the raw tables as CSV files, load those, and give each table's control totals."""
-    warehouse = Warehouse(spark, root)
+    warehouse, run = Warehouse(spark, root), Run()
     stage_files(Exports(spark, source_dir), warehouse.files)
-    return load_bronze(warehouse.files, warehouse.bronze).checks["tables"]
+    return _report(warehouse, run, load_bronze(warehouse.files, warehouse.bronze, run))
 
 
 def silver_build(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Store the star schema, and give each table's row count and key range."""
-    return build_silver(Exports(spark, source_dir), Warehouse(spark, root).silver).checks["tables"]
+    warehouse, run = Warehouse(spark, root), Run()
+    return _report(warehouse, run, build_silver(Exports(spark, source_dir), warehouse.silver, run))
 
 
 def gold_build(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Store the star schema and from it the marts, and give each mart's row count and totals."""
-    warehouse = Warehouse(spark, root)
-    store_star(Exports(spark, source_dir), warehouse.silver)
-    return build_gold(warehouse.silver, warehouse.gold).checks["tables"]
+    warehouse, run = Warehouse(spark, root), Run()
+    store_star(Exports(spark, source_dir), warehouse.silver, run)
+    return _report(warehouse, run, build_gold(warehouse.silver, warehouse.gold, run))
+
+
+def _report(warehouse: Warehouse, run: Run, findings: Findings) -> DataFrame:
+    warehouse.keep_findings(run, findings)
+    return findings.checks["tables"]

@@ -35,8 +35,8 @@ def refresh(
 ) -> list[Findings]:
     """Replace the ``layers`` of the warehouse under ``root`` and return each one's findings.
 
-    The CSV files are taken from ``<root>/files``. With ``source_dir``, they are first staged
-    there from that folder's Parquet exports.
+    The CSV files are taken from ``<root>/files``. With ``source_dir``, they are first replaced by
+    the rows of that folder's Parquet exports.
     """
     warehouse = Warehouse(spark, root)
     if source_dir:
@@ -63,9 +63,11 @@ def build_layers(warehouse: Warehouse, run: Run, strict: bool = False) -> list[F
     }
     results = []
     for build, source, target in (steps[layer] for layer in LAYERS if layer in run.layers):
-        results.append(build(source, target, run))
+        findings = build(source, target, run)
+        warehouse.keep_findings(run, findings)
         if strict:
-            results[-1].raise_on_warning()
+            findings.raise_on_warning()
+        results.append(findings)
     return results
 
 

@@ -13,7 +13,7 @@ from tallyhouse.quality import star_checks
 from tallyhouse.quality.findings import Findings
 from tallyhouse.quality.row_counts import Expectation, check_row_counts
 from tallyhouse.session import run_together
-from tallyhouse.sources.exports import Tables
+from tallyhouse.sources.exports import Tables, WithDeclaredTypes
 from tallyhouse.sources.scratch import temporary_intermediates
 from tallyhouse.sources.store import Store
 from tallyhouse.star.derived import DerivedStar
@@ -44,7 +44,7 @@ def store_star(raw: Tables, silver: Store, run: Run | None = None) -> None:
     """
     run = run or Run()
     stored = StoredStar(silver)
-    derived = DerivedStar(raw, run.settings, keys_from=stored)
+    derived = DerivedStar(WithDeclaredTypes(raw), run.settings, keys_from=stored)
     unfinished = run.unfinished(silver, STAR_TABLES)
 
     def store(names: Iterable[str], **labels: str) -> None:

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
+from tallyhouse.quality.findings import Findings
 from tallyhouse.settings import RunSettings
 from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.files import Journal
@@ -37,7 +38,11 @@ class Run:
 
 
 class Warehouse:
-    """The CSV files and the three layers, each in its own folder under one root."""
+    """The CSV files and the three layers, each in its own folder under one root.
+
+    Attributes:
+        findings: One JSON record with the results of its checks for each layer that was built.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         """Open the warehouse under ``root``; without one, under a new scratch folder."""
@@ -46,6 +51,7 @@ class Warehouse:
         self.bronze = TableStore(spark, f"{self.root}/bronze")
         self.silver = TableStore(spark, f"{self.root}/silver")
         self.gold = TableStore(spark, f"{self.root}/gold")
+        self.findings = Journal(spark, f"{self.root}/findings")
         self._attempts = Journal(spark, f"{self.root}/_attempts")
 
     def start_run(self, settings: RunSettings | None = None, layers: Sequence[str] = LAYERS) -> Run:
@@ -64,7 +70,10 @@ class Warehouse:
         run = Run(settings, tuple(last["layers"]), last["run_id"], last["attempt"] + 1)
         return self._record(run)
 
+    def keep_findings(self, run: Run, findings: Findings) -> None:
+        """Store what ``run`` found in one layer."""
+        self.findings.append({**run.labels, "layer": findings.layer, "checks": findings.rows})
+
     def _record(self, run: Run) -> Run:
-        entry = {**vars(run), "settings": run.settings.to_record()}
-        self._attempts.write(max(self._attempts.numbers(), default=0) + 1, entry)
+        self._attempts.append({**vars(run), "settings": run.settings.to_record()})
         return run

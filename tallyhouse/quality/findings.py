@@ -21,10 +21,16 @@ class QualityError(RuntimeError):
 
 @dataclass
 class Findings:
-    """Named check results of one layer. A warning is logged and listed but stops nothing."""
+    """Named check results of one layer. A warning is logged and listed but stops nothing.
+
+    Attributes:
+        checks: Each check's result. It stays as it is when the checked tables are replaced.
+        rows: The same results as JSON values.
+    """
 
     layer: str
     checks: dict[str, DataFrame] = field(default_factory=dict)
+    rows: dict[str, list[dict]] = field(default_factory=dict)
     warnings: list[str] = field(default_factory=list)
 
     def add(self, **checks: DataFrame) -> None:
@@ -33,9 +39,9 @@ class Findings:
         spark = frames[0].sparkSession
         results = run_together(spark, [frame.collect for frame in frames])
         for name, frame, result in zip(checks, frames, results):
-            rows = [row.asDict() for row in result]
-            self.checks[name] = literal_rows(spark, rows, frame.schema)
-            for row in rows:
+            self.rows[name] = [row.asDict() for row in result]
+            self.checks[name] = literal_rows(spark, self.rows[name], frame.schema)
+            for row in self.rows[name]:
                 self._log(f"{self.layer} {name}: {row}", is_warning=row.get("status") == WARN)
 
     def raise_on_warning(self) -> None:

@@ -1,4 +1,4 @@
-"""The order system's raw tables, delivered as Parquet."""
+"""Reading the order system's raw tables."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.frames import conform
 from tallyhouse.session import prepare
 from tallyhouse.sources.schemas import raw_schema
 
@@ -29,3 +30,16 @@ class Exports:
     def read(self, name: str) -> DataFrame:
         """The export ``name`` with its declared schema."""
         return self.spark.read.schema(raw_schema(name)).parquet(f"{self.folder}/{name}.parquet")
+
+
+class WithDeclaredTypes:
+    """Raw tables cast to their declared types, such as a Bronze layer with inferred schemas."""
+
+    def __init__(self, tables: Tables) -> None:
+        self.spark = tables.spark
+        self._tables = tables
+
+    def read(self, name: str) -> DataFrame:
+        """The declared columns of the table ``name``."""
+        rows, schema = self._tables.read(name), raw_schema(name)
+        return rows if rows.schema == schema else conform(rows, schema)

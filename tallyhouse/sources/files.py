@@ -58,6 +58,10 @@ class Journal:
         """Add the record with this number."""
         write_record(self._spark, self._path(number), record)
 
+    def append(self, record: dict) -> None:
+        """Add a record with the next number."""
+        self.write(max(self.numbers(), default=0) + 1, record)
+
     def _path(self, number: int) -> str:
         return f"{self._folder}/{number:010d}.json"
 

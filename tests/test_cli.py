@@ -10,6 +10,7 @@ import pytest
 from tallyhouse.cli import main
 from tallyhouse.datasets import datasets
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.sources.store import TableStore
 from tests.comparison import assert_matches_definition
 
 
@@ -27,6 +28,12 @@ def test_run_writes_a_dataset_but_overwrites_nothing(spark, firm_dir, tmp_path):
         main(command)
 
 
+def test_run_keeps_tables_where_it_is_told_to(spark, firm_dir, tmp_path):
+    assert main(["run", "dim_currency", firm_dir, "--root", str(tmp_path)]) == 0
+    assert TableStore(spark, str(tmp_path)).read("dim_currency").count() == 4
+    assert main(["run", "metric_kpis", firm_dir, "--root", str(tmp_path)]) == 2
+
+
 def test_ask_in_a_new_process_reads_selections_by_their_type(spark, warehouse, tmp_path):
     output = str(tmp_path / "answer")
     command = ["ask", warehouse.root, "--measures", "total_orders", "--by", "dim_date.year"]

@@ -16,6 +16,8 @@ from tallyhouse.quality.findings import QualityError
 from tallyhouse.settings import RunSettings
 from tallyhouse.sources import store
 from tallyhouse.sources.catalog import CatalogStore
+from tallyhouse.sources.csv_files import CsvFiles
+from tallyhouse.sources.store import TableStore
 from tallyhouse.star.schemas import FACT, STAR_TABLES
 from tests.comparison import bag, keyed, pairs
 
@@ -47,6 +49,19 @@ def test_every_layer_reports_its_findings(refreshed):
     assert pairs(gold["month_coverage"], "year_month", "coverage")["2022-02"] == "missing"
 
 
+def test_findings_are_kept_in_the_warehouse(warehouse):
+    kept = [warehouse.findings.read(number) for number in warehouse.findings.numbers()]
+    assert [record["layer"] for record in kept] == ["bronze", "silver", "gold"]
+    assert kept[1]["checks"]["segment_thresholds"] == [{"p60_usd": 500.0, "p90_usd": 2000.0}]
+
+
+def test_raw_tables_with_inferred_types_give_the_same_fact(spark, warehouse):
+    inferred, silver = CsvFiles(spark, warehouse.files.folder, infer_types=True), TableStore(spark)
+    assert dict(inferred.read("raw_sales_order_lines").dtypes)["extended_price"] == "double"
+    store_star(inferred, silver)
+    assert contents(silver, [FACT]) == contents(warehouse.silver, [FACT])
+
+
 def test_the_fact_and_all_marts_hold_the_same_revenue(warehouse):
     tables = keyed(inventory(warehouse), "table_name")
     assert len(tables) == 9 + 8 + 6

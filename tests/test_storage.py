@@ -14,6 +14,7 @@ from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.catalog import CatalogStore
 from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.schemas import raw_schema
 from tallyhouse.sources.scratch import materialize, scratch_folder, temporary_intermediates
 from tallyhouse.sources.store import TableStore, UnfinishedTableError
 from tests.comparison import bag
@@ -105,6 +106,15 @@ def test_csv_files_keep_any_text(spark, make_exports, tmp_path):
     assert (tmp_path / "Sales" / "raw_sales_orders.csv").is_dir()
 
 
+def test_a_file_from_another_system_loads_with_the_declared_types(spark, tmp_path):
+    header = ",".join(raw_schema("raw_currencies").names)
+    text = f'\ufeff{header}\r\nEUR,"Euro, the",€,False,2,2022-01-01T08:00:00\r\n'
+    (tmp_path / "Reference").mkdir()
+    (tmp_path / "Reference" / "raw_currencies.csv").write_bytes(text.encode())
+    rows = CsvFiles(spark, str(tmp_path)).read("raw_currencies").collect()
+    assert rows == [("EUR", "Euro, the", "€", False, 2, datetime(2022, 1, 1, 8))]
+
+
 def test_csv_types_can_be_inferred_and_a_wrong_header_fails(spark, tmp_path):
     (tmp_path / "Reference").mkdir()
     (tmp_path / "Reference" / "raw_territories.csv").write_text("id,opened\n7,2024-01-31\n")

@@ -63,6 +63,21 @@ def test_rows_in_any_order_and_a_repeated_micro_batch(spark, scrambled_dir, tmp_
     assert set(shared.glob("*/step-*")) == intermediates
 
 
+def test_a_running_stream_picks_up_each_delivery(spark, firm_dir, tmp_path):
+    lines = Exports(spark, firm_dir).read(LINES)
+    zone, job = LandingZone(spark, str(tmp_path)), LineLoader(TableStore(spark), every="1 second")
+    zone.deliver(LINES, lines.where("line_id < 5"))
+    running = job.start(zone.stream(LINES))
+    try:
+        running.processAllAvailable()
+        assert job.read().count() == 3
+        zone.deliver(LINES, lines)
+        running.processAllAvailable()
+        assert job.read().count() == 13
+    finally:
+        running.stop()
+
+
 def test_a_header_matches_up_to_exactly_a_week_before_or_after(spark, make_exports):
     folder = make_exports(
         raw_sales_orders=rows_of("order_id customer_id created_at", (1, 5, "2024-03-10 00:00:00")),
