@@ -25,8 +25,8 @@ def month_number(day: Column) -> Column:
 
 def month_label(number: Column) -> Column:
     """A :func:`month_number` written as yyyy-MM."""
-    label = F.format_string("%04d-%02d", F.floor(number / 12), F.pmod(number, 12) + 1)
-    return F.when(number.isNotNull(), label)
+    first_day = F.make_date(F.floor(number / 12), F.pmod(number, 12) + 1, F.lit(1))
+    return F.date_format(first_day, "yyyy-MM")
 
 
 def years_until(day: Column, as_of: date) -> Column:

@@ -62,6 +62,14 @@ def test_numbers_do_not_depend_on_how_the_input_is_split(frame):
     assert bag(window.row_number(frame.repartition(5), "n")) == bag(window.row_number(frame, "n"))
 
 
+def test_tied_rows_keep_their_numbers_when_shuffle_output_is_lost(spark, frame):
+    numbered = number_rows(frame, ["hot"], "n")
+    first = bag(numbered)
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert bag(numbered) == first
+
+
 @pytest.mark.parametrize("value", ["amount", "hot"])
 def test_ranks_leave_gaps_and_put_nulls_last(frame, value):
     expected = frame.withColumn("r", F.rank().over(Window.orderBy(F.desc_nulls_last(value))))
