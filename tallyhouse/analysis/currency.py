@@ -60,7 +60,11 @@ def growth_at_constant_rates(
         yearly.withColumn("prior_revenue_usd", F.max(revenue).over(year_before))
         .where(F.col("year") > settings.report_start.year)
         .select(
-            *("territory_id", "year", revenue, prior, constant),
+            "territory_id",
+            "year",
+            revenue,
+            prior,
+            constant,
             (revenue - constant).alias("fx_effect_usd"),
             growth(revenue, prior).alias("reported_growth"),
             growth(constant, prior).alias("constant_growth"),

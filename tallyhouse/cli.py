@@ -133,6 +133,7 @@ def _ask(options: Namespace) -> None:
     _deliver("answer", model.answer(request), options.output)
 
 
+@temporary_intermediates()
 def _run(options: Namespace) -> None:
     """Compute one dataset straight from raw exports."""
     dataset = datasets()[options.dataset]
@@ -140,9 +141,7 @@ def _run(options: Namespace) -> None:
         if "root" not in inspect.signature(dataset).parameters:
             raise ValueError(f"{options.dataset} takes no --root")
         dataset = partial(dataset, root=options.root)
-    spark = create_session()
-    with temporary_intermediates(spark):
-        _deliver(options.dataset, dataset(spark, options.exports), options.output)
+    _deliver(options.dataset, dataset(create_session(), options.exports), options.output)
 
 
 def _list(_options: Namespace) -> None:

@@ -42,7 +42,7 @@ class WaitingRoom:
         waiting: The stored table of the lines that still lack theirs.
     """
 
-    HEADER_COLUMNS = ("order_id", "customer_id", "order_date", "currency_code")
+    HEADER_COLUMNS = ("order_id", "customer_id", "territory_id", "order_date", "currency_code")
 
     def __init__(self, store: TableStore, job: str) -> None:
         self.headers = BatchTable(store, f"{job}_order_headers")

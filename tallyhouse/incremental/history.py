@@ -27,7 +27,11 @@ def customer_periods(
     changes, timeline = _changes(customers, updates, "customer_id", tracked)
     numbered = timeline.row_number(changes.drop("earlier"), "version_no")
     return timeline.lead(numbered, "valid_from", "valid_to").select(
-        *("customer_id", "version_no", "values.*", "valid_from", "valid_to"),
+        "customer_id",
+        "version_no",
+        "values.*",
+        "valid_from",
+        "valid_to",
         F.isnull("valid_to").alias("is_current"),
     )
 

@@ -33,8 +33,7 @@ def orders_upsert(spark: SparkSession, source_dir: str, root: str | None = None)
     """Store the orders and merge the later exports of changed and missed headers into them."""
     raw, orders = Exports(spark, source_dir), CurrentOrders(TableStore(spark, root))
     orders.load(raw.read("raw_sales_orders"))
-    with temporary_intermediates(spark):
-        orders.merge(1, raw.read("raw_order_updates"))
+    orders.merge(1, raw.read("raw_order_updates"))
     return orders.table.read()
 
 
@@ -45,9 +44,11 @@ def dim_customer_upsert(spark: SparkSession, source_dir: str, root: str | None =
     customers.load(raw.read("raw_customers"), RunSettings().run_at)
     batches = split_by_arrival(raw.read("raw_customer_updates"), CUSTOMER_CUTOFFS)
     for batch, updates in enumerate(batches, start=1):
-        with temporary_intermediates(spark):
-            customers.merge(batch, updates, RunSettings().run_at)
-    return present(customers.table.read().drop("update_id"))
+        customers.merge(batch, updates, RunSettings().run_at)
+    identity = ("customer_key", "customer_id", "company_name", "contact_name")
+    place = ("full_address", "country_code", "territory_key", "is_domestic")
+    state = ("is_active", "version_at", "added_in_batch")
+    return present(customers.table.read().select(*identity, *place, *state))
 
 
 def dim_customer_history(
@@ -55,7 +56,7 @@ def dim_customer_history(
 ) -> DataFrame:
     """Store each customer's name, territory and active flag as periods of validity."""
     store = TableStore(spark, root)
-    with temporary_intermediates(spark):
+    with temporary_intermediates():
         store.replace(HISTORY_TABLE, _periods(Exports(spark, source_dir)))
     return store.read(HISTORY_TABLE)
 
@@ -83,9 +84,10 @@ def fact_incremental_load(
     raw, fact = Exports(spark, source_dir), GrowingFact(TableStore(spark, root))
     rates = daily_rates(raw.read("raw_exchange_rates"))
     for batch, orders, lines in _sales_batches(raw):
-        with temporary_intermediates(spark):
-            fact.load(batch, orders, lines, rates)
-    return present(fact.table.read())
+        fact.load(batch, orders, lines, rates)
+    identity = ("sales_key", "line_id", "order_id", "line_number", "year")
+    amounts = ("extended_price_usd", "gross_profit_usd")
+    return present(fact.table.read().select(*identity, *amounts, "load_batch", "waited"))
 
 
 def gold_incremental_refresh(
@@ -95,8 +97,7 @@ def gold_incremental_refresh(
     raw, totals = Exports(spark, source_dir), RunningCustomerTotals(TableStore(spark, root))
     rates = daily_rates(raw.read("raw_exchange_rates"))
     for batch, orders, lines in _sales_batches(raw):
-        with temporary_intermediates(spark):
-            totals.apply(batch, orders, lines, rates)
+        totals.apply(batch, orders, lines, rates)
     return present(totals.table.read())
 
 

@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.store import TableStore
-from tallyhouse.star.pricing import SALES_LINE_COLUMNS, price_in_usd, with_rate
+from tallyhouse.star.pricing import BOOKED_AMOUNTS, SALES_LINE_COLUMNS, price_in_usd, with_rate
 
 BOOKED_SALES = "booked_sales"
 
-_LOCAL_AMOUNTS = ("unit_price", "extended_price", "unit_cost_usd")
-
 
 def book_sales(store: TableStore, lines: DataFrame, rates: DataFrame) -> None:
     """Store lines that carry their headers, converted at ``rates`` and partitioned by year.
@@ -21,7 +19,7 @@ def book_sales(store: TableStore, lines: DataFrame, rates: DataFrame) -> None:
     """
     booked = price_in_usd(with_rate(lines, rates)).select(
         *SALES_LINE_COLUMNS,
-        *_LOCAL_AMOUNTS,
+        *BOOKED_AMOUNTS,
         F.col("extended_price_usd").alias("first_booked_usd"),
         F.year("order_date").alias("year"),
     )

@@ -9,19 +9,23 @@ from tallyhouse.functions.frames import union_all
 from tallyhouse.incremental.arrivals import WaitingRoom, append_unseen
 from tallyhouse.operators.ordering import number_rows, rank_descending
 from tallyhouse.sources.batch_table import BatchTable
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, temporary_intermediates
 from tallyhouse.sources.store import TableStore
 from tallyhouse.star.derived import SALES_KEY_ORDER
-from tallyhouse.star.pricing import price_in_usd, with_rate
+from tallyhouse.star.pricing import BOOKED_AMOUNTS, SALES_LINE_COLUMNS, price_in_usd, with_rate
 
 
 class GrowingFact:
-    """A sales fact, partitioned by year, that is appended to and never renumbered."""
+    """A sales fact, partitioned by year, that is appended to and never renumbered.
+
+    It names customers, territories and products by their ids, which no refresh changes.
+    """
 
     def __init__(self, store: TableStore) -> None:
         self.table = BatchTable(store, "fact_sales_loaded")
         self.arrivals = WaitingRoom(store, "fact_sales_loaded")
 
+    @temporary_intermediates()
     def load(self, batch: int, orders: DataFrame, lines: DataFrame, rates: DataFrame) -> None:
         """Append the lines that this batch completes, continuing ``sales_key`` without gaps."""
         if self.table.has(batch):
@@ -31,9 +35,9 @@ class GrowingFact:
         numbered = number_rows(complete, SALES_KEY_ORDER, "number")
         rows = price_in_usd(with_rate(numbered, rates)).select(
             (F.col("number") + last_key).alias("sales_key"),
-            *("line_id", "order_id", "line_number"),
+            "line_number",
+            *SALES_LINE_COLUMNS,
             F.year("order_date").alias("year"),
-            *("extended_price_usd", "gross_profit_usd"),
             F.lit(batch).alias("load_batch"),
             (F.col("line_batch") < batch).alias("waited"),
         )
@@ -48,11 +52,13 @@ class RunningCustomerTotals:
         self.arrivals = WaitingRoom(store, "gold_customer_totals")
         self._counted_orders = BatchTable(store, "gold_customer_totals_counted_orders")
 
+    @temporary_intermediates()
     def apply(self, batch: int, orders: DataFrame, lines: DataFrame, rates: DataFrame) -> None:
         """Add the lines that this batch completes to the totals, and rank the customers anew."""
         if self.table.has(batch):
             return
-        complete = self.arrivals.admit(batch, orders, lines)
+        amounts = lines.select("line_id", "order_id", "quantity", *BOOKED_AMOUNTS)
+        complete = self.arrivals.admit(batch, orders, amounts)
         new_lines = price_in_usd(with_rate(complete, rates)).selectExpr(
             "customer_id",
             "extended_price_usd AS total_revenue_usd",

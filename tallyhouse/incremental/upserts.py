@@ -14,20 +14,15 @@ from pyspark.sql import functions as F
 from tallyhouse.incremental.versions import winning_updates
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.sources.batch_table import BatchTable
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, temporary_intermediates
 from tallyhouse.sources.store import TableStore
 from tallyhouse.star.derived import with_contact_details
 from tallyhouse.star.lookups import HOME_TERRITORY
+from tallyhouse.star.schemas import star_schema
 from tallyhouse.star.stored import Star
 
 FIRST_LOAD = 0
 
-_CUSTOMER_COLUMNS = (
-    *("customer_key", "customer_id", "company_name", "contact_name", "full_address"),
-    *("country_code", "territory_key", "is_domestic", "is_active", "version_at", "update_id"),
-    *("added_in_batch", "dw_created_at", "dw_updated_at"),
-)
-
 
 class CurrentOrders:
     """The newest version of every order, with its ``update_id`` and how it came to be there."""
@@ -40,6 +35,7 @@ class CurrentOrders:
         origin = {"update_id": F.lit(None).cast("bigint"), "outcome": F.lit("kept")}
         self.table.replace(FIRST_LOAD, orders.withColumns(origin))
 
+    @temporary_intermediates()
     def merge(self, batch: int, updates: DataFrame) -> None:
         """Insert the new orders of a batch of updates and replace those that it has newer."""
         if self.table.has(batch):
@@ -51,7 +47,10 @@ class CurrentOrders:
 
 
 class CurrentCustomers:
-    """A customer dimension whose surrogate keys never change, so that stored facts stay valid."""
+    """A customer dimension whose surrogate keys never change, so that stored facts stay valid.
+
+    It has the columns of ``dim_customer`` but for the segment, which follows from the sales.
+    """
 
     def __init__(self, store: TableStore, star: Star) -> None:
         """Territories are looked up in ``star``."""
@@ -65,6 +64,7 @@ class CurrentCustomers:
         added = _added(versioned, FIRST_LOAD, run_at)
         self.table.replace(FIRST_LOAD, self._dimension_rows(added, run_at))
 
+    @temporary_intermediates()
     def merge(self, batch: int, updates: DataFrame, run_at: datetime) -> None:
         """Apply a batch of updates. Unseen customers get the next keys, by ascending id.
 
@@ -90,8 +90,9 @@ class CurrentCustomers:
         stamped = with_contact_details(versions).withColumns(
             {"version_at": F.col("created_at"), "dw_updated_at": F.lit(run_at)}
         )
-        located = HOME_TERRITORY.apply(stamped, self._star, _CUSTOMER_COLUMNS)
-        return located.select(*_CUSTOMER_COLUMNS)
+        columns = [name for name in star_schema("dim_customer").names if name != "customer_segment"]
+        located = HOME_TERRITORY.apply(stamped, self._star, columns)
+        return located.select(*columns, "version_at", "update_id", "added_in_batch")
 
 
 def _added(customers: DataFrame, batch: int, run_at: datetime) -> DataFrame:

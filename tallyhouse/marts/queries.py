@@ -12,6 +12,7 @@ from tallyhouse.functions.frames import present
 from tallyhouse.marts.sales_marts import SalesMarts
 from tallyhouse.marts.wide_view import wide_sales
 from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.scratch import temporary_intermediates
 from tallyhouse.sources.store import TableStore
 from tallyhouse.star.derived import DerivedStar
 
@@ -61,6 +62,7 @@ def gold_international_vs_domestic(
     return _store_mart(spark, source_dir, root, "gold_international_vs_domestic")
 
 
+@temporary_intermediates()
 def _store_mart(spark: SparkSession, source_dir: str, root: str | None, mart: str) -> DataFrame:
     store = TableStore(spark, root)
     store.replace(mart, SalesMarts(DerivedStar(Exports(spark, source_dir))).table(mart))

@@ -55,7 +55,11 @@ def load_bronze(
         "table_name",
         F.col("position").alias("load_order"),
         folders[F.col("table_name")].alias("folder"),
-        *("row_count", "null_cells", "text_chars", "expected_rows", "status"),
+        "row_count",
+        "null_cells",
+        "text_chars",
+        "expected_rows",
+        "status",
     )
     findings = Findings("bronze")
     findings.add(tables=tables)

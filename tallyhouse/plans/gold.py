@@ -37,24 +37,23 @@ def gold_expectations(settings: RunSettings) -> dict[str, Expectation]:
     }
 
 
+@temporary_intermediates()
 def store_marts(silver: Store, gold: Store, run: Run) -> None:
     """Replace the marts side by side. Those about customers share one pass over the fact."""
     marts = SalesMarts(StoredStar(silver), run.settings)
+    unfinished = run.unfinished(gold, MART_TABLES)
+    about_customers = [name for name in unfinished if name in CUSTOMER_MARTS]
 
     def store(name: str) -> None:
         gold.replace(name, marts.table(name), labels=run.labels)
 
-    unfinished = run.unfinished(gold, MART_TABLES)
-    about_customers = [name for name in unfinished if name in CUSTOMER_MARTS]
-
     def store_customer_marts() -> None:
         if len(about_customers) > 1:
             marts.share_customer_totals()
         run_together(gold.spark, [partial(store, name) for name in about_customers])
 
     others = [partial(store, name) for name in unfinished if name not in about_customers]
-    with temporary_intermediates(gold.spark):
-        run_together(gold.spark, [store_customer_marts, *others])
+    run_together(gold.spark, [store_customer_marts, *others])
 
 
 def build_gold(

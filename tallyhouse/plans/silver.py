@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -36,6 +36,7 @@ SILVER_EXPECTATIONS = {
 _CUSTOMERS = "dim_customer"
 
 
+@temporary_intermediates()
 def store_star(raw: Tables, silver: Store, run: Run | None = None) -> None:
     """Replace the seven dimensions and then the fact, which takes its keys from the stored ones.
 
@@ -47,23 +48,22 @@ def store_star(raw: Tables, silver: Store, run: Run | None = None) -> None:
     derived = DerivedStar(WithDeclaredTypes(raw), run.settings, keys_from=stored)
     unfinished = run.unfinished(silver, STAR_TABLES)
 
-    def store(names: Iterable[str], **labels: str) -> None:
+    def store(*names: str, **labels: str) -> None:
         for name in names:
-            stored.replace(name, derived, run.labels | labels)
+            if name in unfinished:
+                stored.replace(name, derived, run.labels | labels)
 
     def segment() -> dict[str, str]:
         found = derived.segmentation.thresholds if _CUSTOMERS in unfinished else {}
         return {name: str(amount) for name, amount in found.items() if amount is not None}
 
-    with temporary_intermediates(silver.spark):
-        first = [name for name in unfinished if name not in (_CUSTOMERS, FACT)]
-        _, thresholds = run_together(silver.spark, [lambda: store(first), segment])
-        if _CUSTOMERS in unfinished:
-            store([_CUSTOMERS], **thresholds)
-        if FACT in unfinished:
-            store([FACT])
+    first = STAR_TABLES[: STAR_TABLES.index(_CUSTOMERS)]
+    _, thresholds = run_together(silver.spark, [lambda: store(*first), segment])
+    store(_CUSTOMERS, **thresholds)
+    store(FACT)
 
 
+@temporary_intermediates()
 def build_silver(
     raw: Tables,
     silver: Store,
@@ -82,16 +82,20 @@ def build_silver(
     tables = check_row_counts(silver, expectations, star_checks.key_statistics).selectExpr(
         "table_name",
         "position AS write_order",
-        *("row_count", "distinct_keys", "min_key", "max_key", "expected_rows", "status"),
+        "row_count",
+        "distinct_keys",
+        "min_key",
+        "max_key",
+        "expected_rows",
+        "status",
+    )
+    findings.add(
+        tables=tables,
+        segment_thresholds=_segment_thresholds(silver),
+        segment_sizes=star_checks.segment_sizes(star),
+        null_foreign_keys=star_checks.null_foreign_keys(star),
+        margin_distribution=star_checks.margin_distribution(star),
     )
-    with temporary_intermediates(silver.spark):
-        findings.add(
-            tables=tables,
-            segment_thresholds=_segment_thresholds(silver),
-            segment_sizes=star_checks.segment_sizes(star),
-            null_foreign_keys=star_checks.null_foreign_keys(star),
-            margin_distribution=star_checks.margin_distribution(star),
-        )
     return findings
 
 

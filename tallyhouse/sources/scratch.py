@@ -20,7 +20,7 @@ from tallyhouse.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_written: ContextVar[list[str]] = ContextVar("intermediates")
+_written: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("intermediates")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -33,24 +33,24 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and return it without its lineage."""
     spark = frame.sparkSession
     path = scratch_folder(spark, "step")
-    _written.get([]).append(path)
+    _written.get([]).append((spark, path))
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
-def temporary_intermediates(spark: SparkSession) -> Iterator[None]:
-    """Remove, at the end of the block, the folders that :func:`materialize` made inside it.
+def temporary_intermediates() -> Iterator[None]:
+    """At the end of a block or function, remove the folders that :func:`materialize` made in it.
 
     For jobs that store their results. A frame that is built inside must not be read afterwards.
     """
-    paths: list[str] = []
-    token = _written.set(paths)
+    written: list[tuple[SparkSession, str]] = []
+    token = _written.set(written)
     try:
         yield
     finally:
         _written.reset(token)
-        for path in paths:
+        for spark, path in written:
             file_system, folder = locate(spark, path)
             file_system.delete(folder, True)
 

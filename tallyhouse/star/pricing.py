@@ -11,6 +11,9 @@ from tallyhouse.sources.exports import Tables
 
 BASE_CURRENCY = "USD"
 
+# The amounts from which, with its quantity and a rate, a line's USD columns follow.
+BOOKED_AMOUNTS = ("unit_price", "extended_price", "unit_cost_usd")
+
 USD_COLUMNS = (
     "fx_rate",
     "unit_price_usd",

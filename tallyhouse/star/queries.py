@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.frames import present
 from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.scratch import temporary_intermediates
 from tallyhouse.sources.store import TableStore
 from tallyhouse.star.derived import DerivedStar
 from tallyhouse.star.pricing import SALES_LINE_COLUMNS, sales_lines
@@ -66,6 +67,7 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return present(DerivedStar(Exports(spark, source_dir)).segmentation.customers)
 
 
+@temporary_intermediates()
 def _store_table(spark: SparkSession, source_dir: str, root: str | None, name: str) -> DataFrame:
     stored = StoredStar(TableStore(spark, root))
     stored.replace(name, DerivedStar(Exports(spark, source_dir)))

@@ -39,10 +39,7 @@ class _StreamJob:
     def _start(
         self, rows: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
-        def process(arrived: DataFrame, batch: int) -> None:
-            with temporary_intermediates(arrived.sparkSession):
-                apply(arrived, batch)
-
+        process = temporary_intermediates()(apply)
         writer = rows.writeStream.outputMode(mode).foreachBatch(process).trigger(**self._trigger)
         return writer.option("checkpointLocation", self._progress).start()
 
@@ -132,7 +129,9 @@ class LineMatcher(_StreamJob):
         matched = F.abs(F.col("created_at") - F.col("ordered_at")) <= F.lit(self.TOLERANCE)
         details = ("customer_id", "order_date", "currency_code")
         judged = self._arrivals.admit(batch, orders, lines).select(
-            *("line_id", "order_id", "extended_price"),
+            "line_id",
+            "order_id",
+            "extended_price",
             matched.alias("matched"),
             *(F.when(matched, F.col(name)).alias(name) for name in details),
         )

@@ -42,7 +42,9 @@ def test_as_of_join_takes_the_latest_version_so_far(spark):
     joined = join_as_of(
         spark.createDataFrame(rows, "id int, k string, day date"),
         spark.createDataFrame(versions, "k string, since date, value int"),
-        *("k", "day", "since"),
+        key="k",
+        day="day",
+        valid_from="since",
     )
     assert bag(joined) == Counter((*row, *latest(*row[1:])) for row in rows)
 

@@ -138,7 +138,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_only_the_intermediates_of_the_block_are_removed(spark):
     earlier = materialize(spark.range(3))
-    with temporary_intermediates(spark):
+    with temporary_intermediates():
         (in_thread,) = run_together(spark, [lambda: materialize(spark.range(3))])
         inside = files_of(in_thread) | files_of(materialize(spark.range(3)))
     assert not any(file.exists() for file in inside)
