@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallyhouse.datasets import PACKAGES, datasets
+from tallyhouse.metrics.measures import MEASURES
 from tallyhouse.metrics.model import SemanticModel
 from tallyhouse.metrics.report import PAGES, page_visuals
 from tallyhouse.metrics.request import DATE_ROLES, Attribute, Request
@@ -70,19 +71,30 @@ def _parser() -> ArgumentParser:
 
     refreshing = add("refresh", _refresh, root, strict)
     refreshing.add_argument("--exports", help="first replace the CSV files from these exports")
-    refreshing.add_argument("--as-of", type=date.fromisoformat, default=RunSettings.as_of)
-    refreshing.add_argument("--years", type=int, nargs="+", default=RunSettings.report_years)
+    refreshing.add_argument(
+        "--as-of",
+        type=date.fromisoformat,
+        default=RunSettings.as_of,
+        help="the day up to which tenures are measured (default: %(default)s)",
+    )
+    refreshing.add_argument(
+        "--years",
+        type=int,
+        nargs="+",
+        default=RunSettings.report_years,
+        help="the years that the marts show side by side (default: %(default)s)",
+    )
     refreshing.add_argument("--layers", choices=LAYERS, nargs="+", default=LAYERS)
 
     add("resume", _resume, root, strict)
     add("report", _report, root, where).add_argument("page", choices=PAGES)
 
     asking = add("ask", _ask, root, where, output)
-    asking.add_argument("--measures", nargs="+", default=())
+    asking.add_argument("--measures", nargs="+", default=(), help=", ".join(MEASURES))
     asking.add_argument("--by", nargs="+", default=(), metavar="TABLE.COLUMN")
-    asking.add_argument("--top", type=int)
+    asking.add_argument("--top", type=int, help="keep so many rows, by the first measure")
     asking.add_argument("--date-role", choices=DATE_ROLES, default=DATE_ROLES[0])
-    asking.add_argument("--subtotals", action="store_true")
+    asking.add_argument("--subtotals", action="store_true", help="total over each attribute too")
 
     running = add("run", _run, output)
     running.add_argument("dataset", choices=datasets(), metavar="dataset")

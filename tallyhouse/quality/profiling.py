@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.frames import literal_rows, union_all
@@ -22,12 +22,14 @@ _WHOLE_ROW = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'H
 def profile_columns(tables: Tables, names: Iterable[str]) -> DataFrame:
     """Per column: rows, nulls, longest text and estimated distinct values; one scan per table."""
     frames = {name: tables.read(name) for name in names}
+    # Listed apart, because an empty table has no partial profiles.
     columns = literal_rows(
         tables.spark,
         ({"table_name": name, "column_name": c} for name in frames for c in frames[name].columns),
         "table_name string, column_name string",
     )
     parts = (_partial_profiles(name, table) for name, table in frames.items())
+    merged = F.hll_union_agg("sketch", allowDifferentLgConfigK=True)
     return (
         union_all([columns, *parts])
         .groupBy("table_name", "column_name")
@@ -35,25 +37,26 @@ def profile_columns(tables: Tables, names: Iterable[str]) -> DataFrame:
             F.zeroifnull(F.sum("row_count")).alias("row_count"),
             F.zeroifnull(F.sum("null_count")).alias("null_count"),
             F.max("max_length").alias("max_length"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("approx_distinct"),
+            F.hll_sketch_estimate(merged).alias("approx_distinct"),
         )
     )
 
 
 def preview_rows(tables: Tables, names: Iterable[str], rows: int = 5) -> DataFrame:
-    """Any ``rows`` rows of each table, whole as JSON and with their first column as ``row_id``."""
+    """Any ``rows`` rows of each table, whole as JSON and with their first column as ``row_id``.
 
-    def preview(name: str) -> DataFrame:
+    The rows are fetched at once, which reads one file. A limit within a plan would open them all.
+    """
+    shown = []
+    for name in names:
         table = tables.read(name)
-        row_id = table.columns[0]
-        return table.limit(rows).select(
-            F.lit(name).alias("table_name"),
-            F.row_number().over(Window.orderBy(row_id)).alias("row_no"),
-            F.col(row_id).alias("row_id"),
-            F.to_json(F.struct("*"), _WHOLE_ROW).alias("row_json"),
-        )
-
-    return union_all(map(preview, names))
+        whole = table.select(table.columns[0], F.to_json(F.struct("*"), _WHOLE_ROW))
+        shown += [
+            {"table_name": name, "row_no": number, "row_id": row_id, "row_json": text}
+            for number, (row_id, text) in enumerate(whole.take(rows), start=1)
+        ]
+    columns = "table_name string, row_no bigint, row_id bigint, row_json string"
+    return literal_rows(tables.spark, shown, columns)
 
 
 def cell_statistics(table: DataFrame) -> DataFrame:

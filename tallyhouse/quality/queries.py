@@ -19,7 +19,7 @@ from tallyhouse.star.pricing import sales_lines
 def table_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five rows each of products, customers and order lines, for a spot check."""
     tables = ("raw_products", "raw_customers", "raw_sales_order_lines")
-    return present(profiling.preview_rows(Exports(spark, source_dir), tables))
+    return profiling.preview_rows(Exports(spark, source_dir), tables)
 
 
 def dq_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:

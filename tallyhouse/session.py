@@ -17,16 +17,18 @@ _TUNING = {
     # Most joins here feed an aggregate on the join key. By default adaptive execution leaves the
     # hot partition of such a join in one task, to save that aggregate a shuffle. This splits it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Split a partition as soon as it is well above both the median and Spark's target size.
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96MB",
+    # A shuffled line takes about 15 bytes, so by default a partition would need some 17 million
+    # of them to count as hot.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8MB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8MB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Join by hash instead of sorting both sides, if every partition was measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # Write the years of a partitioned table side by side, instead of sorting its rows by year.
     "spark.sql.maxConcurrentOutputFileWriters": "12",
 }
 
-# Settings of the sessions that the library starts itself.
+# Settings of the sessions that the library starts itself, unless their ``config`` says otherwise.
 _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Beyond 2,000 partitions Spark reports average block sizes, which would hide a hot partition.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.schemas import raw_schema
@@ -29,31 +31,33 @@ _DIALECT = {
 _RECORDS_PER_FILE = 1_000_000
 
 
+@dataclass(frozen=True)
 class CsvFiles:
-    """A folder with one ``<topic>/<table>.csv`` file, or subfolder of files, per raw table."""
+    """A folder with one ``<topic>/<table>.csv`` file, or subfolder of files, per raw table.
+
+    Attributes:
+        infer_types: Whether an extra pass over the files replaces the declared schemas.
+        line_breaks: Whether text may hold line breaks. If so, a file with text columns is read by
+            one task. Other files, such as those of the order lines, are split among tasks.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, infer_types: bool = False) -> None:
-        """With ``infer_types``, an extra pass over the files replaces the declared schemas."""
-        self.spark = spark
-        self.folder = folder
-        self._infer_types = infer_types
+    spark: SparkSession
+    folder: str
+    infer_types: bool = False
+    line_breaks: bool = True
 
     def path(self, name: str) -> str:
         """Where the files of the table ``name`` lie."""
         return f"{self.folder}/{TOPIC_FOLDERS[name]}/{name}.csv"
 
     def read(self, name: str) -> DataFrame:
-        """The table's records. Empty fields are null; a wrong header or value fails the read.
-
-        Text may hold line breaks, so a file with text columns is read by one task. The files of
-        tables without any, such as the order lines, are split among tasks.
-        """
+        """The table's records. Empty fields are null; a wrong header or value fails the read."""
         reader = self.spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False)
-        if self._infer_types:
-            return reader.csv(self.path(name), inferSchema=True, multiLine=True)
+        if self.infer_types:
+            return reader.csv(self.path(name), inferSchema=True, multiLine=self.line_breaks)
         schema = raw_schema(name)
         has_text = any(field.dataType.typeName() == "string" for field in schema)
-        return reader.csv(self.path(name), schema=schema, multiLine=has_text)
+        return reader.csv(self.path(name), schema=schema, multiLine=self.line_breaks and has_text)
 
     def stage(self, name: str, rows: DataFrame) -> None:
         """Replace the table's files with ``rows``, in files small enough for one task each."""

@@ -115,6 +115,18 @@ def test_a_file_from_another_system_loads_with_the_declared_types(spark, tmp_pat
     assert rows == [("EUR", "Euro, the", "€", False, 2, datetime(2022, 1, 1, 8))]
 
 
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_a_file_without_line_breaks_is_split_among_tasks(cluster_like, tmp_path, line_breaks):
+    header = ",".join(raw_schema("raw_territories").names)
+    records = (f'{n},"North, {n}",,,,' for n in range(1000))
+    (tmp_path / "Reference").mkdir()
+    (tmp_path / "Reference" / "raw_territories.csv").write_text("\n".join([header, *records]))
+    cluster_like.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    rows = CsvFiles(cluster_like, str(tmp_path), line_breaks=line_breaks).read("raw_territories")
+    assert sorted(row.territory_id for row in rows.collect()) == list(range(1000))
+    assert (rows.rdd.getNumPartitions() == 1) == line_breaks
+
+
 def test_csv_types_can_be_inferred_and_a_wrong_header_fails(spark, tmp_path):
     (tmp_path / "Reference").mkdir()
     (tmp_path / "Reference" / "raw_territories.csv").write_text("id,opened\n7,2024-01-31\n")
