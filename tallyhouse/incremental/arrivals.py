@@ -10,7 +10,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import within_key_range
+from tallyhouse.incremental.keyed_log import KeyedLog
 from tallyhouse.session import run_together
 from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.scratch import materialize
@@ -28,12 +28,6 @@ def split_by_arrival(rows: DataFrame, cutoffs: Sequence[date]) -> list[DataFrame
     return batches
 
 
-def append_unseen(table: BatchTable, batch: int, rows: DataFrame, key: str) -> None:
-    """Append one row for each ``key`` that the table lacks. Rows with equal keys must be copies."""
-    seen = within_key_range(table.before(batch, like=rows), rows, key)
-    table.append(batch, rows.join(seen, key, "left_anti").distinct())
-
-
 class WaitingRoom:
     """Holds order lines back, for as long as it takes, until their order's header has arrived.
 
@@ -45,7 +39,7 @@ class WaitingRoom:
     HEADER_COLUMNS = ("order_id", "customer_id", "territory_id", "order_date", "currency_code")
 
     def __init__(self, store: TableStore, job: str) -> None:
-        self.headers = BatchTable(store, f"{job}_order_headers")
+        self.headers = KeyedLog(store, f"{job}_order_headers", "order_id")
         self.waiting = BatchTable(store, f"{job}_waiting_lines")
 
     def admit(self, batch: int, orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -56,7 +50,7 @@ class WaitingRoom:
         """
         headers = orders.selectExpr(*self.HEADER_COLUMNS, "created_at AS ordered_at")
         lines = lines.withColumn("line_batch", F.lit(batch))
-        known = within_key_range(self.headers.before(batch, like=headers), lines, "order_id")
+        known = self.headers.near(batch, lines, like=headers)
         candidates = self.waiting.before(batch, like=lines).unionByName(lines)
         matching = candidates.join(known.unionByName(headers), "order_id", "left")
         joined, _ = run_together(

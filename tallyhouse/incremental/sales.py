@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.frames import union_all
-from tallyhouse.incremental.arrivals import WaitingRoom, append_unseen
+from tallyhouse.incremental.arrivals import WaitingRoom
+from tallyhouse.incremental.keyed_log import KeyedLog
 from tallyhouse.operators.ordering import number_rows, rank_descending
 from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.scratch import materialize, temporary_intermediates
@@ -50,7 +51,7 @@ class RunningCustomerTotals:
     def __init__(self, store: TableStore) -> None:
         self.table = BatchTable(store, "gold_customer_totals")
         self.arrivals = WaitingRoom(store, "gold_customer_totals")
-        self._counted_orders = BatchTable(store, "gold_customer_totals_counted_orders")
+        self._counted_orders = KeyedLog(store, "gold_customer_totals_counted_orders", "order_id")
 
     @temporary_intermediates()
     def apply(self, batch: int, orders: DataFrame, lines: DataFrame, rates: DataFrame) -> None:
@@ -82,6 +83,5 @@ class RunningCustomerTotals:
 
     def _count_once(self, batch: int, lines: DataFrame) -> DataFrame:
         """The orders of ``lines`` that no earlier batch has counted, now recorded as counted."""
-        orders = lines.select("order_id", "customer_id")
-        append_unseen(self._counted_orders, batch, orders, "order_id")
-        return self._counted_orders.written_by(batch)
+        self._counted_orders.append_unseen(batch, lines.select("order_id", "customer_id"))
+        return self._counted_orders.table.written_by(batch)

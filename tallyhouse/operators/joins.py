@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,11 +68,28 @@ def join_as_of(
     return join_back(rows, answers, [key, day])
 
 
-def within_key_range(stored: DataFrame, arrived: DataFrame, key: str) -> DataFrame:
-    """The rows of ``stored`` that a join with ``arrived`` on ``key`` could match.
+@dataclass(frozen=True)
+class KeyRange:
+    """The least and the greatest id in the column ``key`` of some rows; None if there are none.
 
-    Ids rise with time, so a batch spans few of them. Put as a range of constants, that reaches the
-    Parquet scan, which skips the rest of the history instead of shuffling it for every batch.
+    Ids rise with time, so a batch spans few of them. As a filter on the other side of a join, its
+    range reaches the Parquet scan, which skips the rest of history instead of shuffling it.
     """
-    ((low, high),) = arrived.agg(F.min(key), F.max(key)).collect()
-    return stored.where(F.col(key).between(F.lit(low), F.lit(high)))
+
+    key: str
+    low: int | None
+    high: int | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> KeyRange:
+        """Measure the range of ``rows``."""
+        ((low, high),) = rows.agg(F.min(key), F.max(key)).collect()
+        return cls(key, low, high)
+
+    def overlaps(self, low: int | None, high: int | None) -> bool:
+        """Whether any id lies both in this range and in that from ``low`` to ``high``."""
+        return None not in (self.low, low) and low <= self.high and self.low <= high
+
+    def filter(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose key lies in the range."""
+        return rows.where(F.col(self.key).between(F.lit(self.low), F.lit(self.high)))

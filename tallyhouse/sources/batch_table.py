@@ -62,10 +62,9 @@ class BatchTable:
         record = self._last_record(before=batch)
         return record["labels"] if record else {}
 
-    def written_by(self, batch: int) -> DataFrame:
-        """The rows that a finished batch wrote."""
-        record = self._journal.read(batch)
-        return self._load(record, record["paths"][-1:])
+    def written_by(self, *batches: int) -> DataFrame:
+        """The rows that one or more finished batches wrote."""
+        return self._load(self._journal.read(max(batches)), [_folder_of(n) for n in batches])
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -117,7 +116,7 @@ class BatchTable:
             return
         if finished and batch < finished[-1]:
             raise ValueError(f"batch {batch} comes after batch {finished[-1]} at {self._folder}")
-        written = f"batch={batch}"
+        written = _folder_of(batch)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*partition_by).parquet(f"{self._folder}/{written}")
         record = {
@@ -137,3 +136,7 @@ class BatchTable:
         schema = StructType.fromJson(record["schema"])
         reader = self._spark.read.schema(schema).option("basePath", self._folder)
         return reader.parquet(*(f"{self._folder}/{path}" for path in paths)).select(*schema.names)
+
+
+def _folder_of(batch: int) -> str:
+    return f"batch={batch}"

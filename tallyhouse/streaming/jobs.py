@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.frames import union_all
-from tallyhouse.incremental.arrivals import WaitingRoom, append_unseen
-from tallyhouse.operators.joins import within_key_range
+from tallyhouse.incremental.arrivals import WaitingRoom
+from tallyhouse.incremental.keyed_log import KeyedLog
+from tallyhouse.operators.joins import KeyRange
 from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.exports import Tables
 from tallyhouse.sources.scratch import materialize, temporary_intermediates
@@ -51,16 +52,19 @@ class LineLoader(_StreamJob):
     hold every line id for ever. A micro-batch reads only the stored ids within its own range.
     """
 
+    TABLE = "streamed_sales_order_lines"
+
     def __init__(self, store: TableStore, every: str | None = None) -> None:
         """With ``every``, such as "1 minute", keep running; else stop when caught up."""
-        super().__init__(store, "streamed_sales_order_lines", every)
+        super().__init__(store, self.TABLE, every)
+        self._lines = KeyedLog(store, self.TABLE, "line_id")
 
     def start(self, lines: DataFrame) -> StreamingQuery:
         """Start or resume loading the stream ``lines``."""
         return self._start(lines, self._load)
 
     def _load(self, lines: DataFrame, batch: int) -> None:
-        append_unseen(self.table, batch, lines, "line_id")
+        self._lines.append_unseen(batch, lines)
 
 
 class DailyRevenue(_StreamJob):
@@ -81,7 +85,7 @@ class DailyRevenue(_StreamJob):
 
     def _add(self, lines: DataFrame, batch: int) -> None:
         # Joined here rather than as stream and table, which would shuffle all orders every time.
-        orders = within_key_range(self._raw.read("raw_sales_orders"), lines, "order_id")
+        orders = KeyRange.of(lines, "order_id").filter(self._raw.read("raw_sales_orders"))
         rates = daily_rates(self._raw.read("raw_exchange_rates"))
         day = ("order_date", "territory_id")
         sales = price_in_usd(with_order(lines, with_rate(orders, rates))).selectExpr(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.incremental import queries, restatement
 from tallyhouse.incremental.arrivals import split_by_arrival
+from tallyhouse.incremental.keyed_log import KeyedLog
 from tallyhouse.incremental.upserts import CurrentCustomers, CurrentOrders
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.files import Journal
@@ -30,6 +31,18 @@ def test_a_row_recorded_at_a_cutoff_belongs_to_the_later_batch(spark):
     assert [batch.collect() for batch in batches] == [[(time,)] for time in times]
 
 
+def test_a_batch_reads_only_earlier_batches_whose_keys_it_overlaps(spark):
+    log = KeyedLog(TableStore(spark), "log", "id")
+    for batch, ends in enumerate([(0, 10), (10, 20), (0, 0), (15, 30)]):
+        log.append_unseen(batch, spark.range(*ends))
+    assert bag(log.table.read()) == bag(spark.range(30))
+
+    late = spark.range(8, 12)
+    near = log.near(4, late, like=late)
+    assert bag(near) == bag(late)
+    assert {Path(file).parent.name for file in near.inputFiles()} == {"batch=0", "batch=1"}
+
+
 def test_order_updates_may_come_in_any_batches_and_again(spark, raw, scrambled_dir):
     orders, updates = CurrentOrders(TableStore(spark)), raw.read("raw_order_updates")
     orders.load(raw.read("raw_sales_orders"))

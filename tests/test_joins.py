@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_as_of, join_back, within_key_range
+from tallyhouse.operators.joins import KeyRange, join_as_of, join_back
 from tallyhouse.operators.key_matching import KeyLink, match_keys
 from tests.comparison import bag, keyed
 
@@ -51,12 +51,11 @@ def test_as_of_join_takes_the_latest_version_so_far(spark):
 
 def test_key_range_keeps_all_that_could_match(spark):
     stored = spark.range(10)
-    assert set(within_key_range(stored, stored.where("id IN (3, 5)"), "id").collect()) == {
-        (3,),
-        (4,),
-        (5,),
-    }
-    assert within_key_range(stored, stored.limit(0), "id").isEmpty()
+    some, none = KeyRange.of(stored.where("id IN (3, 5)"), "id"), KeyRange.of(stored.limit(0), "id")
+    assert bag(some.filter(stored)) == bag(spark.range(3, 6))
+    assert some.overlaps(5, 9) and some.overlaps(0, 3) and not some.overlaps(6, 9)
+    assert none.filter(stored).isEmpty()
+    assert not none.overlaps(0, 9) and not some.overlaps(None, None)
 
 
 def test_key_matching_counts_every_kind_of_row(spark):
