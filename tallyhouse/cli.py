@@ -18,7 +18,7 @@ from tallyhouse.metrics.measures import MEASURES
 from tallyhouse.metrics.model import SemanticModel
 from tallyhouse.metrics.report import PAGES, page_visuals
 from tallyhouse.metrics.request import DATE_ROLES, Attribute, Request
-from tallyhouse.plans.refresh import refresh, resume
+from tallyhouse.plans.refresh import inventory, refresh, resume, table_states
 from tallyhouse.plans.warehouse import LAYERS, Warehouse
 from tallyhouse.quality.findings import Findings, QualityError
 from tallyhouse.session import create_session
@@ -87,6 +87,9 @@ def _parser() -> ArgumentParser:
     refreshing.add_argument("--layers", choices=LAYERS, nargs="+", default=LAYERS)
 
     add("resume", _resume, root, strict)
+    add("status", _status, root).add_argument(
+        "--measure", action="store_true", help="also give every table's size and revenue"
+    )
     add("report", _report, root, where).add_argument("page", choices=PAGES)
 
     asking = add("ask", _ask, root, where, output)
@@ -124,6 +127,14 @@ def _resume(options: Namespace) -> None:
     _show_findings(resume(create_session(), options.root, options.strict))
 
 
+def _status(options: Namespace) -> None:
+    """Show which refresh, and which attempt at it, has finished each table."""
+    warehouse = Warehouse(create_session(), options.root)
+    _show("tables", table_states(warehouse))
+    if options.measure:
+        _show("contents", inventory(warehouse))
+
+
 def _report(options: Namespace) -> None:
     """Show the visuals of one page of the sales report."""
     visuals = page_visuals(_model(options), options.page, _selections(options.where))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.frames import union_all
+from tallyhouse.functions.frames import literal_rows, union_all
 from tallyhouse.functions.money import sum_stored
 from tallyhouse.marts.schemas import MART_TABLES
 from tallyhouse.plans.bronze import load_bronze, stage_files
@@ -19,6 +19,7 @@ from tallyhouse.quality.findings import Findings
 from tallyhouse.settings import RunSettings
 from tallyhouse.sources.csv_files import TOPIC_FOLDERS
 from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.store import Store
 from tallyhouse.star.schemas import FACT, STAR_TABLES
 
 _REVENUE_COLUMNS = {FACT: "extended_price_usd"} | dict.fromkeys(MART_TABLES, "total_revenue_usd")
@@ -71,19 +72,34 @@ def build_layers(warehouse: Warehouse, run: Run, strict: bool = False) -> list[F
     return results
 
 
+def table_states(warehouse: Warehouse, layers: Sequence[str] = LAYERS) -> DataFrame:
+    """One row per table with the refresh and the attempt that finished it; nulls if none has."""
+    states = []
+    for layer, store, name in _tables(warehouse, layers):
+        state = {"layer": layer, "table_name": name}
+        if labels := store.labels(name):
+            state |= {"run_id": labels["run_id"], "built_in_attempt": int(labels["attempt"])}
+        states.append(state)
+    columns = "layer string, table_name string, run_id string, built_in_attempt bigint"
+    return literal_rows(warehouse.spark, states, columns)
+
+
 def inventory(warehouse: Warehouse, layers: Sequence[str] = LAYERS) -> DataFrame:
     """One row per stored table with its size and, for the fact and the marts, its revenue."""
+    return union_all(
+        _measure(layer, name, store.read(name)) for layer, store, name in _tables(warehouse, layers)
+    )
+
+
+def _tables(warehouse: Warehouse, layers: Sequence[str]) -> Iterator[tuple[str, Store, str]]:
     contents = {
         "bronze": (warehouse.bronze, TOPIC_FOLDERS),
         "silver": (warehouse.silver, STAR_TABLES),
         "gold": (warehouse.gold, MART_TABLES),
     }
-    return union_all(
-        _measure(layer, name, store.read(name))
-        for layer, (store, names) in contents.items()
-        if layer in layers
-        for name in names
-    )
+    for layer in layers:
+        store, names = contents[layer]
+        yield from ((layer, store, name) for name in names)
 
 
 def _measure(layer: str, name: str, table: DataFrame) -> DataFrame:

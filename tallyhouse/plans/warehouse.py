@@ -46,6 +46,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         """Open the warehouse under ``root``; without one, under a new scratch folder."""
+        self.spark = spark
         self.root = root or scratch_folder(spark, "warehouse")
         self.files = CsvFiles(spark, f"{self.root}/files")
         self.bronze = TableStore(spark, f"{self.root}/bronze")

@@ -35,6 +35,12 @@ def read_record(spark: SparkSession, path: str) -> dict | None:
         stream.close()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, target = locate(spark, path)
+    return file_system.exists(target)
+
+
 class Journal:
     """Numbered records in one folder, each written once."""
 

@@ -20,6 +20,7 @@ from tallyhouse.incremental.keyed_log import KeyedLog
 from tallyhouse.operators.joins import KeyRange
 from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.exports import Tables
+from tallyhouse.sources.files import exists
 from tallyhouse.sources.scratch import materialize, temporary_intermediates
 from tallyhouse.sources.store import TableStore
 from tallyhouse.star.pricing import daily_rates, price_in_usd, with_order, with_rate
@@ -40,6 +41,9 @@ class _StreamJob:
     def _start(
         self, rows: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
+        # Spark would number its micro-batches from 0 again, and the table would skip them.
+        if self.table.has(0) and not exists(rows.sparkSession, self._progress):
+            raise RuntimeError(f"the progress at {self._progress} is gone; start a new table")
         process = temporary_intermediates()(apply)
         writer = rows.writeStream.outputMode(mode).foreachBatch(process).trigger(**self._trigger)
         return writer.option("checkpointLocation", self._progress).start()

@@ -56,6 +56,13 @@ def test_a_mistake_is_named_without_a_traceback(warehouse, tmp_path, capsys):
     assert "no finished table" in capsys.readouterr().err
 
 
+def test_status_lists_finished_and_unfinished_tables(warehouse, tmp_path, capsys):
+    assert main(["status", warehouse.root, "--measure"]) == 0
+    assert capsys.readouterr().out.count("2107.0") == 7
+    assert main(["status", str(tmp_path)]) == 0
+    assert capsys.readouterr().out.count("NULL") == 2 * 23
+
+
 def test_report_shows_each_visual(warehouse, capsys):
     assert main(["report", warehouse.root, "products", "--where", "dim_date.year=2022"]) == 0
     shown = capsys.readouterr().out

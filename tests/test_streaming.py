@@ -78,6 +78,15 @@ def test_a_running_stream_picks_up_each_delivery(spark, firm_dir, tmp_path):
         running.stop()
 
 
+def test_a_table_without_its_saved_progress_is_not_continued(spark, firm_dir, tmp_path):
+    lines = Exports(spark, firm_dir).read(LINES)
+    zone, job = LandingZone(spark, str(tmp_path)), LineLoader(TableStore(spark))
+    job.table.append(0, lines.limit(1))
+    zone.deliver(LINES, lines)
+    with pytest.raises(RuntimeError, match="progress"):
+        job.start(zone.stream(LINES))
+
+
 def test_a_header_matches_up_to_exactly_a_week_before_or_after(spark, make_exports):
     folder = make_exports(
         raw_sales_orders=rows_of("order_id customer_id created_at", (1, 5, "2024-03-10 00:00:00")),
