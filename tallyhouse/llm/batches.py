@@ -53,7 +53,12 @@ def with_fields(frame: DataFrame, result: Column) -> DataFrame:
 
 
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut texts or lists into runs that hold less than ``limit`` before their last element."""
+    """Cut texts or lists into runs that hold less than ``limit`` before their last element.
+
+    Structs are measured by their first field.
+    """
+    if pa.types.is_struct(values.type):
+        values = values.field(0)
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     before = prefix_sums(measure(values).to_numpy())[:-1]
     cuts = [*run_starts(before // limit).tolist(), len(values)]

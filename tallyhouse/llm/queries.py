@@ -15,7 +15,13 @@ from tallyhouse.llm import bpe
 from tallyhouse.llm.compression_quality import judge_quality
 from tallyhouse.llm.decontamination import find_benchmark_items
 from tallyhouse.llm.language_id import identify_languages, learn_languages
+from tallyhouse.llm.language_model import score_texts, train_language_model
+from tallyhouse.llm.licenses import scan_licenses
+from tallyhouse.llm.near_duplicates import Resemblance, near_duplicate_components
+from tallyhouse.llm.repeated_passages import remove_repeated_passages
 from tallyhouse.llm.token_counts import count_tokens
+from tallyhouse.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
+from tallyhouse.llm.words import SPACES
 
 BPE_FILE = "word_bpe_49k.json"
 PIECES_FILE = "piece_bpe_32k.model"
@@ -39,6 +45,18 @@ def is_held_out(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == 0
 
 
+def corpus_toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+    """The toxicity model learned from four fifths of the folder's labels."""
+    labels = read_table(spark, sf_dir, "labels").where(~is_held_out(5))
+    return train_toxicity_model(read_table(spark, sf_dir, "documents"), labels)
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, by 80% resemblance of four-word shingles."""
+    docs = read_table(spark, sf_dir, "documents")
+    return near_duplicate_components(docs, Resemblance(shingle_words=4))
+
+
 def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How many tokens each document has under unigram decoding with 32,000 pieces."""
     docs = read_table(spark, sf_dir, "documents")
@@ -91,3 +109,40 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.zeroifnull("containment").alias("containment"),
         "best_item",
     )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability, under models learned from nine tenths of them."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = train_language_model(docs.where(~is_held_out(10)))
+    return score_texts(docs, model).select(
+        "doc_id",
+        is_held_out(10).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def passage_removals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words each document loses to earlier ones, with a digest of the words it keeps."""
+    shortened = remove_repeated_passages(read_table(spark, sf_dir, "documents"))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), f"[{SPACES}]+", " "))
+    return shortened.select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
+
+
+def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licenses that each document names, and where the plainest statements stand."""
+    docs = read_table(spark, sf_dir, "documents")
+    return scan_licenses(docs.select("doc_id", "text")).drop("text", "detections")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    docs = read_table(spark, sf_dir, "documents")
+    scored = score_toxicity(docs, corpus_toxicity_model(spark, sf_dir))
+    return scored.select("doc_id", is_held_out(5).alias("held_out"), "score", "predicted")
