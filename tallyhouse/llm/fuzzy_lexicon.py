@@ -99,7 +99,10 @@ class FuzzyLexicon:
         for node, edits in state.edits.items():
             reach(node, edits + 1)
             for expected, child in node.children.items():
-                reach(child, edits + (expected != letter))
+                if expected == letter:
+                    reach(child, edits)
+                elif node is not self._root:
+                    reach(child, edits + 1)
         stems = [node.stem_weight for node, edits in reached.items() if not edits]
         stem_weight = max([state.stem_weight, *stems])
         key = (frozenset(reached.items()), stem_weight)

@@ -2,7 +2,7 @@
 
 Every word is looked up in a ``FuzzyLexicon``. A hit counts more if the words around it address the
 reader, and far less if it stands in quotation marks or after a reporting word. A logistic model
-turns the number and density of exact and of misspelled hits into a score.
+turns the presence and density of exact and of misspelled hits into a score.
 """
 
 from __future__ import annotations
@@ -42,8 +42,8 @@ EXPECTED_TERMS = 50
 # The log odds that a listed insult is abusive, before any example is seen.
 INSULT_LOG_ODDS = 4.0
 
-# Coefficients for 1, then for the number and the density of exact hits and of misspelled ones.
-PRIOR_COEFFICIENTS = (-4.0, 3.0, 2.0, 2.5, 2.0)
+# Coefficients for 1, for the presence of exact and of misspelled hits, and for their densities.
+PRIOR_COEFFICIENTS = (-5.0, 2.5, 1.5, 3.5, 3.0)
 PRIOR_STRENGTH = 0.5
 
 _CACHED_WORDS = 1 << 18
@@ -97,8 +97,8 @@ class ToxicityModel:
             hits[row] += np.multiply(weights[codes.values[place]], factor)
         # Hits per hundred words, with every text taken as a little longer than it is.
         rates = 100 * hits / (codes.lengths[:, None] + 25)
-        paired = np.stack([hits, rates], axis=2).reshape(len(texts), -1)
-        return np.column_stack([np.ones(len(texts)), np.log1p(paired)])
+        # Presence levels off, so that stray hits do not add up to abuse in a long text.
+        return np.column_stack([np.ones(len(texts)), 1 - np.exp(-hits), np.log1p(rates)])
 
 
 def context_factor(written: list[str], bare: list[str], hit: int) -> float:
