@@ -88,15 +88,17 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
         .count()
         .where("NOT kept OR count > 1")
     )
-    exceptions = broadcast_if_small(exceptions, exceptions.count())
-    place, by_text = unused_name(docs), Window.partitionBy("doc_id").orderBy("text")
+    place = unused_name(docs)
+    exceptions = broadcast_if_small(exceptions.drop("count"), exceptions.count())
+    exceptions = exceptions.toDF(f"{place}id", f"{place}kept")
+    is_exception = F.col("doc_id") == F.col(f"{place}id")
     first_of_repeated = (
-        docs.join(exceptions.where("kept").select("doc_id"), "doc_id", "left_semi")
-        .withColumn(place, F.row_number().over(by_text))
+        docs.join(exceptions.where(f"{place}kept"), is_exception, "left_semi")
+        .withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
         .where(F.col(place) == 1)
         .drop(place)
     )
-    return docs.join(exceptions.select("doc_id"), "doc_id", "left_anti").union(first_of_repeated)
+    return docs.join(exceptions, is_exception, "left_anti").union(first_of_repeated)
 
 
 def _sketches(rule: Resemblance, texts: pa.StringArray) -> Columns:
