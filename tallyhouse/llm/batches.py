@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 from typing import Any
 
 import pyarrow as pa
@@ -27,6 +28,7 @@ Columns = Mapping[str, Any]
 SLICE_BYTES = 2 << 20
 
 _ARCHIVE = "tallyhouse-workers.zip"
+_shipping = Lock()
 
 
 def document_text() -> Column:
@@ -104,7 +106,8 @@ def map_slices(
 
 def worker_schema(spark: SparkSession, columns: str) -> pa.Schema:
     """The Arrow schema for a task that returns ``columns``. Also readies the session for it."""
-    _ship_library(prepare(spark))
+    with _shipping:
+        _ship_library(prepare(spark))
     return to_arrow_schema(StructType.fromDDL(columns))
 
 

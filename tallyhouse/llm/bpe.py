@@ -28,9 +28,9 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm.batches import Columns, annotate
 from tallyhouse.llm.ragged import Ragged, prefix_sums
-from tallyhouse.llm.words import Words, strings
+from tallyhouse.llm.words import WordCache, Words, strings
 
-CACHE_ENTRIES = 1 << 18
+CACHED_PAIRS = 1 << 18
 
 # Byte-level vocabularies spell these bytes as themselves, and the others as U+0100 and up.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -129,7 +129,7 @@ class WordEncoder:
             key = _mark_end(symbols) if token.endswith(suffix) else symbols
             self._suffixes.add_word(key, (ids[token], len(key)))
         self._suffixes.make_automaton()
-        self._compatible = lru_cache(CACHE_ENTRIES)(self._stay_apart)
+        self._compatible = lru_cache(CACHED_PAIRS)(self._stay_apart)
 
     def encode(self, word: str) -> bytes:
         """The ids of a non-empty word, packed as 32-bit integers."""
@@ -189,11 +189,11 @@ class TextEncoder:
 
     @cached_property
     def _cached_chunk(self) -> Callable[[str], bytes]:
-        return lru_cache(CACHE_ENTRIES)(self._encode_chunk)
+        return WordCache(self._encode_chunk).__getitem__
 
     @cached_property
     def _cached_word(self) -> Callable[[str], bytes]:
-        return lru_cache(CACHE_ENTRIES)(WordEncoder(json.loads(self._model_json)).encode)
+        return WordCache(WordEncoder(json.loads(self._model_json)).encode).__getitem__
 
     def _encode_chunk(self, chunk: str) -> bytes:
         packed: list[bytes] = []

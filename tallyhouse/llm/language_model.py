@@ -6,8 +6,8 @@ and the others are classed by their first bytes. Within its class a token has th
 smoothed corpus count, and each class keeps one share for unseen words. Probabilities therefore sum
 to one over a vocabulary of any size, at a fixed cost per token.
 
-Counts are exact and stay in a distributed table. Only the commonest words are broadcast; the rare
-words of each text find their counts by a join, which thus has no hot key.
+Counts are exact and stay in a distributed table. A fixed number of the commonest words, which
+would be hot keys, is broadcast; the rare words of each text find their counts by a join.
 """
 
 from __future__ import annotations

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import groupby
 from pathlib import Path
 
@@ -20,9 +20,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from tallyhouse.llm.batches import Columns, annotate
-from tallyhouse.llm.words import strings
-
-CACHED_WORDS = 1 << 19
+from tallyhouse.llm.words import WordCache, strings
 
 # SentencePiece writes a space as "▁". No piece reaches from one such word into the next.
 _WORD = re.compile("▁*[^▁]+|▁+")
@@ -80,7 +78,7 @@ class UnigramCounter:
 
     @cached_property
     def _cached_count(self) -> Callable[[str], int]:
-        return lru_cache(CACHED_WORDS)(self._count_word)
+        return WordCache(self._count_word).__getitem__
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from tallyhouse.llm.batches import Columns, annotate, id_and_text, map_slices
 from tallyhouse.llm.fuzzy_lexicon import STEM, FuzzyLexicon
 from tallyhouse.llm.ragged import Ragged
 from tallyhouse.llm.top_rows import top_rows
-from tallyhouse.llm.words import Words, strings
+from tallyhouse.llm.words import WordCache, Words, strings
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.sources.scratch import materialize, temporary_intermediates
 
@@ -46,7 +46,6 @@ INSULT_LOG_ODDS = 4.0
 PRIOR_COEFFICIENTS = (-5.0, 2.5, 1.5, 3.5, 3.0)
 PRIOR_STRENGTH = 0.5
 
-_CACHED_WORDS = 1 << 18
 _NO_HIT = (0.0, 0.0)
 _SEPARATORS = rf"[^\pL\pM\pN @$*{abuse_terms.QUOTATION_MARKS}]+"
 
@@ -69,7 +68,6 @@ class ToxicityModel:
         """Gives a word's weight as an exact hit and as a misspelled one."""
         lexicon = FuzzyLexicon(self.terms)
 
-        @lru_cache(_CACHED_WORDS)
         def weigh(word: str) -> tuple[float, float]:
             match = lexicon.match(word)
             if not match and not word.isalpha() and not word.isdigit():
@@ -78,7 +76,7 @@ class ToxicityModel:
                 return _NO_HIT
             return (0.0, match.weight / match.edits) if match.edits else (match.weight, 0.0)
 
-        return weigh
+        return WordCache(weigh).__getitem__
 
     def features(self, texts: pa.StringArray) -> np.ndarray:
         """For each text, the row of values that the coefficients multiply."""

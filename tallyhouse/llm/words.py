@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -76,6 +78,25 @@ class Words:
         return np.insert(np.cumsum(hashes * powers), 0, 0), inverse_powers
 
 
+class WordCache(dict):
+    """The results of a function of words, remembered within a bounded amount of memory."""
+
+    MAX_ENTRIES = 1 << 19
+    MAX_LETTERS = 32
+
+    def __init__(self, compute: Callable[[str], Any]) -> None:
+        super().__init__()
+        self._compute = compute
+
+    def __missing__(self, word: str) -> Any:
+        result = self._compute(word)
+        if len(word) <= self.MAX_LETTERS:
+            if len(self) >= self.MAX_ENTRIES:
+                self.clear()
+            self[word] = result
+        return result
+
+
 def strings(array: pa.StringArray) -> list[str]:
     """The values of a string array; several times faster than ``to_pylist``."""
     return array.to_numpy(zero_copy_only=False).tolist()
