@@ -30,7 +30,7 @@ from tallyhouse.llm.batches import Columns, annotate
 from tallyhouse.llm.ragged import Ragged, prefix_sums
 from tallyhouse.llm.words import WordCache, Words, strings
 
-CACHED_PAIRS = 1 << 18
+CACHED_PAIRS = 1 << 17
 
 # Byte-level vocabularies spell these bytes as themselves, and the others as U+0100 and up.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -66,23 +66,26 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     That is how the tokenizers library decodes for a tokenizer without a decoder. Like it, this
     skips ids outside the vocabulary. Null ids are skipped too, and a null list is an empty one.
     """
+    decoder = encoded.sparkSession.sparkContext.broadcast(Decoder(_read(tokenizer_path)))
+    return annotate(
+        encoded,
+        "decoded string",
+        lambda lists: {"decoded": decoder.value.decode(lists)},
+        source=F.coalesce("token_ids", F.array()).cast("array<int>"),
+    )
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """:func:`encode` followed by :func:`decode`, with one Python worker per task instead of two."""
     definition = _read(tokenizer_path)
-    ids = definition["model"]["vocab"] | _special_ids(definition)
-    by_id = {number: token for token, number in ids.items()}
-    vocabulary = pa.array([by_id.get(number) for number in range(max(by_id) + 2)])
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    coders = docs.sparkSession.sparkContext.broadcast((TextEncoder(definition), Decoder(definition)))
 
-    def spell(lists: pa.ListArray) -> Columns:
-        unknown = len(shared.value) - 1
-        numbers = lists.flatten().fill_null(unknown).to_numpy().view(np.uint32)
-        tokens = shared.value.take(np.minimum(numbers, unknown))
-        known = prefix_sums(tokens.is_valid().to_numpy(zero_copy_only=False))
-        bounds = known[prefix_sums(pc.list_value_length(lists).to_numpy())]
-        spelled = pa.ListArray.from_arrays(bounds.astype(np.int32), tokens.drop_null())
-        return {"decoded": pc.binary_join(spelled, " ")}
+    def there_and_back(texts: pa.StringArray) -> Columns:
+        encoder, decoder = coders.value
+        token_ids = encoder.encode(texts)
+        return {"token_ids": token_ids, "decoded": decoder.decode(token_ids)}
 
-    token_ids = F.coalesce("token_ids", F.array()).cast("array<int>")
-    return annotate(encoded, "decoded string", spell, source=token_ids)
+    return annotate(docs, "token_ids array<int>, decoded string", there_and_back)
 
 
 def _read(tokenizer_path: str) -> dict:
@@ -107,29 +110,51 @@ def _mark_end(symbols: str) -> str:
     return symbols[:-1] + chr(ord(symbols[-1]) + 0x100)
 
 
-class WordEncoder:
-    """The per-prefix recursion for one word, given as one character per byte."""
+class Merges:
+    """A model's merges by token id. ``tokens`` holds those tokens that merging can arrive at."""
 
     def __init__(self, model: dict) -> None:
         ids, suffix = model["vocab"], model["end_of_word_suffix"]
-        self._merge_ranks: dict[tuple[int, int], int] = {}
+        self.tokens = {token for token in ids if len(token.removesuffix(suffix)) == 1}
+        self._ranks: dict[tuple[int, int], int] = {}
         # The rank and the two parts of the merge that makes each token; rank -1 for single bytes.
         self._origins = [(-1, 0, 0)] * (max(ids.values()) + 1)
-        reachable = {token for token in ids if len(token.removesuffix(suffix)) == 1}
         for rank, (left, right) in enumerate(model["merges"]):
             pair = ids[left], ids[right]
             # A merge never applies if earlier ones, the only ones known yet, break up its parts.
-            if {left, right} <= reachable and self._stay_apart(*pair):
-                reachable.add(left + right)
-                self._merge_ranks[pair] = rank
+            if {left, right} <= self.tokens and self.are_compatible(*pair):
+                self.tokens.add(left + right)
+                self._ranks[pair] = rank
                 self._origins[ids[left + right]] = (rank, *pair)
+
+    def are_compatible(self, left: int, right: int) -> bool:
+        """Undo the merges at the seam, latest first, and see that none across it came sooner."""
+        deadline = math.inf
+        while self._ranks.get((left, right), math.inf) >= deadline:
+            left_rank, _, left_tail = self._origins[left]
+            right_rank, right_head, _ = self._origins[right]
+            if left_rank > right_rank:
+                deadline, left = left_rank, left_tail
+            elif right_rank >= 0:
+                # Equal merges apply from left to right, so one across the seam goes first.
+                deadline, right = right_rank + 1, right_head
+            else:
+                return True
+        return False
+
+
+class WordEncoder:
+    """The per-prefix recursion for one word, given as one character per byte."""
+
+    def __init__(self, model: dict) -> None:
+        ids, suffix, merges = model["vocab"], model["end_of_word_suffix"], Merges(model)
+        self._compatible = lru_cache(CACHED_PAIRS)(merges.are_compatible)
         self._suffixes = ahocorasick.Automaton()
-        for token in sorted(reachable, key=ids.get):
+        for token in sorted(merges.tokens, key=ids.get):
             symbols = token.removesuffix(suffix).translate(_SPELLING_TO_BYTE)
             key = _mark_end(symbols) if token.endswith(suffix) else symbols
             self._suffixes.add_word(key, (ids[token], len(key)))
         self._suffixes.make_automaton()
-        self._compatible = lru_cache(CACHED_PAIRS)(self._stay_apart)
 
     def encode(self, word: str) -> bytes:
         """The ids of a non-empty word, packed as 32-bit integers."""
@@ -149,21 +174,6 @@ class WordEncoder:
         ids.reverse()
         return ids.tobytes()
 
-    def _stay_apart(self, left: int, right: int) -> bool:
-        """Undo the merges at the seam, latest first, and see that none across it came sooner."""
-        deadline = math.inf
-        while self._merge_ranks.get((left, right), math.inf) >= deadline:
-            left_rank, _, left_tail = self._origins[left]
-            right_rank, right_head, _ = self._origins[right]
-            if left_rank > right_rank:
-                deadline, left = left_rank, left_tail
-            elif right_rank >= 0:
-                # Equal merges apply from left to right, so one across the seam goes first.
-                deadline, right = right_rank + 1, right_head
-            else:
-                return True
-        return False
-
 
 class TextEncoder:
     """Cuts texts into special tokens and normalised words, and remembers recent encodings."""
@@ -188,12 +198,16 @@ class TextEncoder:
         return Ragged(ids.values, ids.bounds[chunks.codes.bounds]).to_arrow()
 
     @cached_property
-    def _cached_chunk(self) -> Callable[[str], bytes]:
-        return WordCache(self._encode_chunk).__getitem__
+    def _word_encoder(self) -> WordEncoder:
+        return WordEncoder(json.loads(self._model_json))
 
     @cached_property
     def _cached_word(self) -> Callable[[str], bytes]:
-        return WordCache(WordEncoder(json.loads(self._model_json)).encode).__getitem__
+        return WordCache(self._word_encoder.encode).__getitem__
+
+    @cached_property
+    def _cached_chunk(self) -> Callable[[str], bytes]:
+        return WordCache(self._encode_chunk).__getitem__
 
     def _encode_chunk(self, chunk: str) -> bytes:
         packed: list[bytes] = []

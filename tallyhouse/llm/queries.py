@@ -76,7 +76,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bpe_digests(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of BPE tokens, with digests of their ids and of their decoding."""
     path = tokenizer_file(BPE_FILE, tokenizer_dir)
-    coded = bpe.decode(bpe.encode(read_table(spark, sf_dir, "documents"), path), path)
+    coded = bpe.encode_and_decode(read_table(spark, sf_dir, "documents"), path)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return coded.select(
         "doc_id",

@@ -66,17 +66,19 @@ class ToxicityModel:
     @cached_property
     def weigh(self) -> Callable[[str], tuple[float, float]]:
         """Gives a word's weight as an exact hit and as a misspelled one."""
-        lexicon = FuzzyLexicon(self.terms)
+        return WordCache(self._weigh).__getitem__
 
-        def weigh(word: str) -> tuple[float, float]:
-            match = lexicon.match(word)
-            if not match and not word.isalpha() and not word.isdigit():
-                match = lexicon.match(word.translate(abuse_terms.DISGUISES))
-            if not match or word in self.look_alikes:
-                return _NO_HIT
-            return (0.0, match.weight / match.edits) if match.edits else (match.weight, 0.0)
-
-        return WordCache(weigh).__getitem__
+    @cached_property
+    def _lexicon(self) -> FuzzyLexicon:
+        return FuzzyLexicon(self.terms)
+
+    def _weigh(self, word: str) -> tuple[float, float]:
+        match = self._lexicon.match(word)
+        if not match and not word.isalpha() and not word.isdigit():
+            match = self._lexicon.match(word.translate(abuse_terms.DISGUISES))
+        if not match or word in self.look_alikes:
+            return _NO_HIT
+        return (0.0, match.weight / match.edits) if match.edits else (match.weight, 0.0)
 
     def features(self, texts: pa.StringArray) -> np.ndarray:
         """For each text, the row of values that the coefficients multiply."""

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
+from weakref import proxy
 
 import numpy as np
 import pyarrow as pa
@@ -79,14 +80,18 @@ class Words:
 
 
 class WordCache(dict):
-    """The results of a function of words, remembered within a bounded amount of memory."""
+    """The results of a method for words, remembered within a bounded amount of memory.
 
-    MAX_ENTRIES = 1 << 19
+    The method is held weakly. An object that caches its own is thus freed as soon as a worker drops
+    its broadcast, and not at some later garbage collection.
+    """
+
+    MAX_ENTRIES = 1 << 18
     MAX_LETTERS = 32
 
-    def __init__(self, compute: Callable[[str], Any]) -> None:
+    def __init__(self, method: Callable[[str], Any]) -> None:
         super().__init__()
-        self._compute = compute
+        self._compute = partial(method.__func__, proxy(method.__self__))
 
     def __missing__(self, word: str) -> Any:
         result = self._compute(word)

@@ -1,5 +1,7 @@
 """Splitting, hashing and slicing of batches."""
 
+import weakref
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -37,11 +39,18 @@ def test_a_window_hash_does_not_depend_on_its_batch():
     assert alone[0][0] == among_others[1][1]
 
 
-def test_the_cache_keeps_neither_long_words_nor_too_many(monkeypatch):
+def test_the_cache_keeps_no_long_words_not_too_many_and_not_its_owner(monkeypatch):
+    class Ruler:
+        def measure(self, word):
+            return len(word)
+
     monkeypatch.setattr(WordCache, "MAX_ENTRIES", 3)
-    cache = WordCache(len)
+    ruler = Ruler()
+    cache = WordCache(ruler.measure)
     assert [cache["x" * n] for n in (1, 2, 3, 4, 1_000)] == [1, 2, 3, 4, 1_000]
     assert list(cache) == ["xxxx"]
+    ruler = weakref.ref(ruler)
+    assert ruler() is None
 
 
 def test_slices_cover_all_texts_and_stay_within_the_limit_plus_one_text():
