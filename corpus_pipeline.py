@@ -63,8 +63,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no tokens. Other columns are left out.
     """
-    path = tokenizer_file(BPE_FILE)
-    coded = bpe.decode(bpe.encode(docs, path), path)
+    coded = bpe.encode_and_decode(docs, tokenizer_file(BPE_FILE))
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     return coded.select("doc_id", n_tokens, "token_ids", "decoded")
 
