@@ -16,7 +16,7 @@ STEM = "*"
 ONE_EDIT_LETTERS = 5
 TWO_EDIT_LETTERS = 9
 MAX_EDITS = 2
-MAX_STATES = 200_000
+MAX_STATES = 50_000
 
 
 class Match(NamedTuple):

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import abuse_terms
 from tallyhouse.llm.batches import Columns, annotate, id_and_text, map_slices
 from tallyhouse.llm.fuzzy_lexicon import STEM, FuzzyLexicon
-from tallyhouse.llm.ragged import Ragged
 from tallyhouse.llm.top_rows import top_rows
 from tallyhouse.llm.words import WordCache, Words, strings
 from tallyhouse.operators.joins import broadcast_if_small
@@ -141,10 +140,10 @@ def train_toxicity_model(
 
     At most ``max_examples`` labels are used, chosen by a hash of their ids, and at most
     ``max_terms`` terms and as many look-alikes are learned. Labels with a null are ignored, and a
-    document with several is toxic if any says so. Unless there are examples of both kinds, the
-    default model is returned.
+    document with several is toxic if any says so. Repeated documents count again. Unless there are
+    examples of both kinds, the default model is returned.
     """
-    examples = materialize(_examples(docs, labels, max_examples))
+    examples = _examples(docs, labels, max_examples)
     columns = "term string, n_toxic long, n_clean long"
     counts = materialize(
         map_slices(examples, columns, _count_terms, 4 << 20)
@@ -183,7 +182,7 @@ def _is_quoted(written: list[str], hit: int) -> bool:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """One ``text`` and its ``toxic`` flag for each chosen label."""
+    """The ``text`` and the ``toxic`` flag of the documents with a chosen label."""
     marks = materialize(
         labels.select(F.col("doc_id").cast("long").alias("doc_id"), "toxic")
         .dropna()
@@ -194,12 +193,11 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     if n_marks > max_examples:
         drawn = top_rows(marks.select(lot.alias("lot")), max_examples, F.col("lot"), "lot")
         marks, n_marks = marks.where(lot >= pc.min(drawn["lot"]).as_py()), max_examples
-    labelled = id_and_text(docs).join(broadcast_if_small(marks, n_marks), "doc_id")
-    return labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    return id_and_text(docs).join(broadcast_if_small(marks, n_marks), "doc_id")
 
 
 def _count_terms(examples: pa.RecordBatch) -> Columns:
-    """In how many toxic and clean examples each word and each stem occurs."""
+    """In how many toxic and clean examples each word occurs. A stem has the sum of its words."""
     words, bare = _tokenize(examples["text"])
     present, letters = words.codes.as_sets(), pc.utf8_length(bare).to_numpy()
     forms = [pc.if_else(np.isin(letters, TERM_LETTERS), bare, "")]
@@ -207,14 +205,17 @@ def _count_terms(examples: pa.RecordBatch) -> Columns:
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(bare, 0, length), STEM, "")
         forms.append(pc.if_else(letters >= length, stems, ""))
     terms = pa.concat_arrays(forms).dictionary_encode()
-    of_words = terms.indices.to_numpy().reshape(len(forms), -1).T
-    found = Ragged(of_words[present.values].ravel(), len(forms) * present.bounds).as_sets()
-    is_toxic = examples["toxic"].to_numpy(zero_copy_only=False)[found.rows()]
     is_term = pc.not_equal(terms.dictionary, "").to_numpy(zero_copy_only=False)
+    is_toxic = examples["toxic"].to_numpy(zero_copy_only=False)[present.rows()]
+
+    def count(uses: np.ndarray) -> np.ndarray:
+        by_form = np.tile(np.bincount(uses, minlength=len(bare)), len(forms))
+        return np.bincount(terms.indices.to_numpy(), by_form).astype(np.int64)[is_term]
+
     return {
         "term": terms.dictionary.filter(is_term),
-        "n_toxic": np.bincount(found.values[is_toxic], minlength=len(is_term))[is_term],
-        "n_clean": np.bincount(found.values[~is_toxic], minlength=len(is_term))[is_term],
+        "n_toxic": count(present.values[is_toxic]),
+        "n_clean": count(present.values[~is_toxic]),
     }
 
 
@@ -236,7 +237,20 @@ def _likely_terms(rated: DataFrame, max_terms: int) -> dict[str, float]:
     log_odds.update(rated.where(F.col("term").isin(abuse_terms.INSULTS)).collect())
     best = top_rows(rated.where("log_odds > 0"), max_terms, F.col("log_odds"), "term")
     log_odds.update(zip(*best.to_pydict().values()))
-    return {term: float(_sigmoid(odds)) for term, odds in log_odds.items() if odds > 0}
+    likely = {term: odds for term, odds in log_odds.items() if odds > 0}
+    return {term: float(_sigmoid(likely[term])) for term in _without_redundant(likely)}
+
+
+def _without_redundant(log_odds: Mapping[str, float]) -> set[str]:
+    """Of a stem and a term that it covers, keep the better attested; the narrower in a tie."""
+    kept: set[str] = set()
+    too_wide: set[str] = set()
+    for term in sorted(log_odds, key=lambda t: (-log_odds[t], t.endswith(STEM), -len(t), t)):
+        stems = {term[:length] + STEM for length in STEM_LETTERS}
+        if term in abuse_terms.INSULTS or not (term in too_wide or stems & kept):
+            kept.add(term)
+            too_wide |= stems
+    return kept
 
 
 def _look_alikes(counts: DataFrame, model: ToxicityModel, limit: int) -> frozenset[str]:
