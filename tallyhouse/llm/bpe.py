@@ -78,7 +78,8 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """:func:`encode` followed by :func:`decode`, with one Python worker per task instead of two."""
     definition = _read(tokenizer_path)
-    coders = docs.sparkSession.sparkContext.broadcast((TextEncoder(definition), Decoder(definition)))
+    context = docs.sparkSession.sparkContext
+    coders = context.broadcast((TextEncoder(definition), Decoder(definition)))
 
     def there_and_back(texts: pa.StringArray) -> Columns:
         encoder, decoder = coders.value
@@ -226,3 +227,22 @@ class TextEncoder:
         rules = self._text_rules
         spelled = rules.pre_tokenizer.pre_tokenize_str(rules.normalizer.normalize_str(text))
         return [word.translate(_SPELLING_TO_BYTE) for word, _ in spelled]
+
+
+class Decoder:
+    """Spells token ids out."""
+
+    def __init__(self, definition: dict) -> None:
+        ids = definition["model"]["vocab"] | _special_ids(definition)
+        by_id = {number: token for token, number in ids.items()}
+        self._unknown = max(by_id) + 1
+        self._tokens = pa.array([by_id.get(number) for number in range(self._unknown + 1)])
+
+    def decode(self, lists: pa.ListArray) -> pa.StringArray:
+        """The known tokens of each list, joined by spaces."""
+        numbers = lists.flatten().fill_null(self._unknown).to_numpy().view(np.uint32)
+        tokens = self._tokens.take(np.minimum(numbers, self._unknown))
+        known = prefix_sums(tokens.is_valid().to_numpy(zero_copy_only=False))
+        bounds = known[prefix_sums(pc.list_value_length(lists).to_numpy())]
+        spelled = pa.ListArray.from_arrays(bounds.astype(np.int32), tokens.drop_null())
+        return pc.binary_join(spelled, " ")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Columns, document_text, id_and_text, map_slices, unused_name
-from tallyhouse.llm.ragged import Ragged, prefix_sums, ranges, run_starts
+from tallyhouse.llm.ragged import Ragged, ranges, run_starts
 from tallyhouse.llm.words import Words, scramble
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.sources.scratch import materialize

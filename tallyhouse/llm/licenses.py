@@ -27,7 +27,7 @@ BASE_RULES = (
 
 # All of ASCII but the digits and the lower-case letters.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_RULE_TYPE = "array<struct<label: string, priority: int, keyword: string, regex: string, rank: int>>"
+_RULE_TYPE = "array<struct<label string, priority int, keyword string, regex string, rank int>>"
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

@@ -43,7 +43,7 @@ def test_fifty_word_windows_equal_brute_force(spark):
 
 
 @pytest.mark.parametrize(("width", "shard_bytes"), [(6, 300), (3, 1 << 20)])
-def test_texts_full_of_overlapping_repeats_equal_brute_force(spark, monkeypatch, width, shard_bytes):
+def test_overlapping_repeats_equal_brute_force(spark, monkeypatch, width, shard_bytes):
     monkeypatch.setattr(repeated_passages, "SHARD_BYTES", shard_bytes)
     draw = random.Random(width)
     vocabulary = ["a", "aa", "é"] if width == 6 else [f"w{n}" for n in range(12)]
