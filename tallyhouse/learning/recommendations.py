@@ -1,9 +1,10 @@
 """Products to offer each customer that it has not bought yet.
 
-A customer belongs to a few circles: one for each of its signature products, those that it orders
-often and others do not, and the circle of all customers. A product's score for a customer is the
-highest share of buyers that it has in any of these circles. All the work is linear in the number
-of distinct purchases: neither products nor customers are ever paired with each other.
+Customers are sorted into circles of like buyers by label propagation: each product takes the circle
+that most of its buyers are in, and each customer the circle that its purchases vote for. A
+product's score for a customer is its share of buyers in that circle, or among all customers if that
+is higher. Every purchase votes, and all the work is linear in their number: neither products nor
+customers are ever paired with each other.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from tallyhouse.operators.joins import join_back
 from tallyhouse.operators.ranged_window import RangedWindow
 from tallyhouse.sources.scratch import materialize
 
-SIGNATURE_PRODUCTS = 3
+PROPAGATION_PASSES = 3
 
 # Added to the size of every circle, so that what a circle of two or three buys counts for little.
 _PRIOR_MEMBERS = 5
@@ -32,13 +33,10 @@ def recommend(history: DataFrame, count: int = 5) -> DataFrame:
             F.count_distinct("order_id").alias("orders")
         )
     )
-    purchases = materialize(_most_telling_first(bought))
-    signatures = purchases.where(F.col("number") <= SIGNATURE_PRODUCTS)
-    everyone = purchases.where(F.col("number") == 1).select("customer_id")
-    circles = signatures.selectExpr("customer_id", "product_id AS circle").unionByName(
-        everyone, allowMissingColumns=True
-    )
-    in_circles = purchases.join(circles, "customer_id")
+    own_circles = _learn_circles(_weighted(bought))
+    circles = own_circles.unionByName(own_circles.drop("circle"), allowMissingColumns=True)
+    window = RangedWindow(bought, ["product_id"], ["customer_id"])
+    in_circles = materialize(window.row_number(bought, "number")).join(circles, "customer_id")
 
     # A customer with n purchases finds its best unbought products of a circle among that circle's
     # first n + count. So each purchase fetches one place of the chart, and the first count more.
@@ -58,19 +56,42 @@ def recommend(history: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
-def _most_telling_first(bought: DataFrame) -> DataFrame:
-    """Number each customer's purchases by tf-idf. A product with no other buyer tells nothing."""
+def _weighted(bought: DataFrame) -> DataFrame:
+    """Weigh purchases by tf-idf, scaled so that a large customer has no more say than a small one.
+
+    A product with no other buyer tells nothing.
+    """
     customers = bought.select("customer_id").distinct().count()
     buyers = F.col("buyers")
     popularity = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    weight = F.when(buyers > 1, F.col("orders") * F.log(customers / buyers)).otherwise(0.0)
-    weighted = materialize(
-        join_back(bought, popularity, ["product_id"]).select(
-            "customer_id", "product_id", weight.alias("weight")
-        )
+    tf_idf = F.when(buyers > 1, F.log1p("orders") * F.log(customers / buyers)).otherwise(0.0)
+    raw = join_back(bought, popularity, ["product_id"]).withColumn("tf_idf", tf_idf)
+    lengths = raw.groupBy("customer_id").agg(F.sqrt(F.sum(F.pow("tf_idf", 2))).alias("length"))
+    weight = F.zeroifnull(F.try_divide("tf_idf", "length")).alias("weight")
+    return materialize(
+        join_back(raw, lengths, ["customer_id"]).select("customer_id", "product_id", weight)
+    )
+
+
+def _learn_circles(purchases: DataFrame) -> DataFrame:
+    """Each customer's ``circle``. At first every product stands for a circle of its own."""
+    circles = _elect(purchases.withColumn("circle", F.col("product_id")), "customer_id")
+    for _ in range(PROPAGATION_PASSES):
+        leanings = _elect(join_back(purchases, circles, ["customer_id"]), "product_id")
+        votes = join_back(purchases, leanings, ["product_id"])
+        circles = _elect(votes.withColumn("weight", F.expr("weight * majority")), "customer_id")
+    return materialize(circles.drop("majority"))
+
+
+def _elect(votes: DataFrame, voter: str) -> DataFrame:
+    """For each ``voter`` the circle with the most weight, and that circle's share of the weight."""
+    # Whole millionths add up alike in any order, so ties do not depend on the partitioning.
+    points = F.sum(F.round(F.col("weight") * 1e6).cast("bigint")).alias("points")
+    tallies = votes.groupBy(voter, "circle").agg(points)
+    return tallies.groupBy(voter).agg(
+        F.max_by("circle", F.struct("points", "circle")).alias("circle"),
+        F.zeroifnull(F.try_divide(F.max("points"), F.sum("points"))).alias("majority"),
     )
-    window = RangedWindow(weighted, [-F.col("weight"), "product_id"], ["customer_id"])
-    return window.row_number(weighted, "number").drop("weight")
 
 
 def _charts(in_circles: DataFrame, circles: DataFrame) -> DataFrame:

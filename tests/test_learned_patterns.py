@@ -83,3 +83,18 @@ def test_a_customer_is_first_offered_what_its_own_trade_buys(spark, exports_of):
     ]
     offers = queries.product_recommendations(spark, exports_of(sales))
     assert pairs(offers.where("position = 1"), "customer_id", "product_id") == missing
+
+
+def test_a_customers_lesser_purchases_steer_its_offers_too(spark, exports_of):
+    bought = {trade + n: range(trade, trade + 8) for trade in (100, 200) for n in range(12)}
+    bought |= {1000 + n: [1000 + n] for n in range(400)}
+    # The three most telling purchases of these two are the same; only the others differ.
+    bought |= {1: [1, 2, 3, *range(101, 108)], 2: [1, 2, 3, *range(201, 208)]}
+    sales = [
+        {"customer_id": customer, "product_id": product, "order_date": MONTHS[0]}
+        for customer, products in bought.items()
+        for product in products
+    ]
+    offers = queries.product_recommendations(spark, exports_of(sales))
+    first = pairs(offers.where("position = 1 AND customer_id < 3"), "customer_id", "product_id")
+    assert first == {1: 100, 2: 200}
