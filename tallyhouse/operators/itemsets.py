@@ -5,15 +5,17 @@ common make its output exponential. Here sets grow one item at a time, as in Apr
 Srikant, 1994), and stop at the requested size. Three things keep large baskets from costing the
 square of their size:
 
-* Only sets that are frequent are extended, and only by a more common item with which their prefix
-  is frequent too. The commonest items are thus extended least.
-* The largest baskets are not enumerated. Each item carries a bit for each of them that holds it,
-  and the bits that a set's items share count its occurrences there. Such a basket only proposes
-  sets among items that could be frequent through those baskets alone.
-* What remains of a large basket is extended in blocks that go to different tasks.
-
-While sets grow, ``item_1``, ``item_2``, ... hold their items from the rarest on, and ``count_1``,
-``count_2``, ... the number of baskets of each item.
+* Only sets that are frequent are extended, and only by an item with which their prefix is
+  frequent too.
+* A set in n baskets occurs in one that is not among the n - 1 largest of any of its items. Sets are
+  proposed only there, and merely looked up in the largest. A large basket thus proposes only among
+  items that n - 1 even larger ones hold, however many large baskets there are.
+* What a basket proposes is extended in blocks that go to different tasks.
+
+Items are ordered by their ``bar``, their n-th largest basket. Where the first item of a set may
+propose, all later ones may too, so a set is looked up in n - 1 baskets at most. Common items have
+high bars and are extended least. While sets grow, ``item_1``, ``item_2``, ... hold their items in
+that order, and ``count_1``, ``count_2``, ... the number of baskets of each.
 """
 
 from __future__ import annotations
@@ -24,13 +26,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.frames import union_all
+from tallyhouse.operators.joins import join_back
 from tallyhouse.sources.scratch import materialize
 
-LARGE_BASKET = 64
-_BITS = 63
-
-# The columns that describe the basket in which a set occurs. All others describe the set.
-_BASKET = ("basket", "blocks", "is_counted")
+BLOCK_ITEMS = 64
 
 
 @dataclass(frozen=True)
@@ -53,47 +52,41 @@ def frequent_itemsets(purchases: DataFrame, min_baskets: int, max_size: int) ->
     if max_size < 2:
         raise ValueError(f"max_size must be at least 2, got {max_size}")
     members = materialize(purchases.toDF("basket", "item_1").dropna().distinct())
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    occurrences = materialize(_single_items(members, _large_baskets(sizes), min_baskets))
+    sizes = materialize(members.groupBy("basket").agg(F.count("*").alias("size")))
+    occurrences = materialize(_single_items(members, sizes, min_baskets))
     found = []
     for size in range(2, max_size + 1):
-        candidates = _extend(occurrences, size)
-        frequent = materialize(_count(candidates).where(F.col("baskets") >= min_baskets))
+        items = _numbered("item", size)
+        proposed = materialize(_propose(occurrences.where("proposes"), size))
+        looked_up = _look_up(proposed, occurrences.where("NOT proposes"), members, size)
+        candidates = proposed.unionByName(materialize(looked_up))
+        by_set = candidates.groupBy(*items, *_numbered("count", size))
+        counted = by_set.agg(F.count("*").alias("baskets"))
+        frequent = materialize(counted.where(F.col("baskets") >= min_baskets))
         found.append(_in_arrays(frequent, size))
         if size < max_size:
-            kept = candidates.join(frequent, _numbered("item", size), "left_semi")
-            occurrences = materialize(kept)
+            occurrences = materialize(candidates.join(frequent, items, "left_semi"))
     return Itemsets(union_all(found), sizes.count())
 
 
-def _large_baskets(sizes: DataFrame) -> DataFrame:
-    """The baskets of more than one block, the largest of them with a ``bit`` of their own."""
-    large = materialize(sizes.where(F.col("size") > LARGE_BASKET))
-    largest_first = (F.desc("size"), "basket")
-    position = F.row_number().over(Window.orderBy(*largest_first)) - 1
-    bits = large.orderBy(*largest_first).limit(_BITS).select("basket", position.alias("position"))
-    described = large.join(bits, "basket", "left").selectExpr(
-        "basket", f"int(ceil(size / {LARGE_BASKET})) AS blocks", "shiftleft(1L, position) AS bit"
-    )
-    return materialize(described)
-
-
-def _single_items(members: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:
+def _single_items(members: DataFrame, sizes: DataFrame, min_baskets: int) -> DataFrame:
     """The occurrences of frequent items, as sets of one."""
-    members = members.join(large, "basket", "left")
-    items = members.groupBy("item_1").agg(
-        F.count("*").alias("count_1"), F.zeroifnull(F.bit_or("bit")).alias("bits")
-    )
-    return (
-        members.join(materialize(items.where(F.col("count_1") >= min_baskets)), "item_1")
-        .where(F.isnull("bit") | (F.bit_count("bits") >= min_baskets))
-        .withColumns({"blocks": F.coalesce("blocks", F.lit(1)), "is_counted": F.isnull("bit")})
-        .drop("bit")
+    placed = members.join(sizes, "basket").withColumn("standing", F.struct("size", "basket"))
+    # Each task passes on only its own largest baskets of an item, so no item is a hot key.
+    place = F.row_number().over(Window.partitionBy("item_1").orderBy(F.desc("standing")))
+    bars = placed.withColumn("place", place).where(F.col("place") == min_baskets)
+    counts = members.groupBy("item_1").agg(F.count("*").alias("count_1"))
+    items = materialize(bars.selectExpr("item_1", "standing AS bar").join(counts, "item_1"))
+    return placed.join(items, "item_1").selectExpr(
+        "basket",
+        f"int(ceil(size / {BLOCK_ITEMS})) AS blocks",
+        "standing <= bar AS proposes",
+        *items.columns,
     )
 
 
-def _extend(occurrences: DataFrame, size: int) -> DataFrame:
-    """Within a basket, extend each set by the commoner last items of sets with its prefix."""
+def _propose(occurrences: DataFrame, size: int) -> DataFrame:
+    """Within a basket, extend each set by the later last items of sets with its prefix."""
     *prefix, last = _numbered("item", size - 1)
     sets = occurrences.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     additions = occurrences.selectExpr(
@@ -102,20 +95,23 @@ def _extend(occurrences: DataFrame, size: int) -> DataFrame:
         f"pmod(hash({last}), blocks) AS block",
         f"{last} AS item_{size}",
         f"count_{size - 1} AS count_{size}",
-        "bits AS added_bits",
+        "bar",
     )
-    is_commoner = F.struct(f"count_{size}", f"item_{size}") > F.struct(f"count_{size - 1}", last)
     return (
-        sets.join(additions, ["basket", *prefix, "block"])
-        .where(is_commoner)
-        .withColumn("bits", F.expr("bits & added_bits"))
-        .drop("block", "added_bits")
+        sets.withColumnRenamed("bar", "last_bar")
+        .join(additions, ["basket", *prefix, "block"])
+        .where(F.struct("bar", f"item_{size}") > F.struct("last_bar", last))
+        .drop("block", "last_bar")
     )
 
 
-def _count(candidates: DataFrame) -> DataFrame:
-    by_set = candidates.groupBy(*(name for name in candidates.columns if name not in _BASKET))
-    return by_set.agg((F.count_if("is_counted") + F.bit_count("bits")).alias("baskets"))
+def _look_up(proposed: DataFrame, spared: DataFrame, members: DataFrame, size: int) -> DataFrame:
+    """The occurrences of proposed sets in the baskets where their prefix was ``spared``."""
+    sets = proposed.drop("basket", "blocks", "proposes").distinct()
+    prefix = _numbered("item", size - 1)
+    places = spared.select("basket", "blocks", "proposes", *prefix)
+    holds_last = ["basket", f"item_{size}"]
+    return join_back(sets.join(places, prefix), members.toDF(*holds_last), holds_last, "left_semi")
 
 
 def _in_arrays(sets: DataFrame, size: int) -> DataFrame:

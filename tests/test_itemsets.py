@@ -30,7 +30,7 @@ def mined(spark, baskets, min_baskets, max_size):
 
 @pytest.mark.parametrize("large_basket", [3, 7, 64])
 def test_counts_are_exact_whichever_baskets_are_large(spark, monkeypatch, large_basket):
-    monkeypatch.setattr(itemsets, "LARGE_BASKET", large_basket)
+    monkeypatch.setattr(itemsets, "BLOCK_ITEMS", large_basket)
     rng = random.Random(large_basket)
     items = [None, 0, 0, 0, 0, 1, 1, *range(20)]
     baskets = [rng.choices(items, k=rng.choice([1, 2, 3, 5, 8, 14])) for _ in range(200)]
@@ -46,6 +46,20 @@ def test_a_basket_of_everything_counts_without_being_enumerated(spark):
     assert sets == {(n, n + 1): 3 for n in range(0, 20_000, 2)}
 
 
+@pytest.mark.parametrize("large_baskets", [63, 64, 126])
+def test_no_number_of_large_baskets_gets_them_paired_in_full(spark, large_baskets):
+    small = spark.range(200_000).selectExpr("id div 2 AS basket", "id % 20000 AS item_1")
+    large = spark.range(1000 * large_baskets).selectExpr(
+        "-1 - id div 1000 AS basket", "pmod(xxhash64(id), 20000) AS item_1"
+    )
+    members = small.union(large).distinct()
+    sizes = members.groupBy("basket").count().toDF("basket", "size")
+    occurrences = itemsets._single_items(members, sizes, min_baskets=10)
+    proposals = itemsets._propose(occurrences.where("proposes"), 2).where("basket < 0").count()
+    all_pairs = large_baskets * 1000 * 999 / 2
+    assert proposals < (0.0001 if large_baskets < 100 else 0.005) * all_pairs
+
+
 def test_sets_need_at_least_two_items(spark):
     with pytest.raises(ValueError, match="max_size"):
         mined(spark, [[1]], min_baskets=1, max_size=1)
