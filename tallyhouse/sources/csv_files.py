@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.csv_splits import read_in_splits
+from tallyhouse.sources.files import read_record, size_of, write_record
 from tallyhouse.sources.schemas import raw_schema
 
 # Each raw table's topic folder, in load order: lookup lists first, transactions last.
@@ -29,6 +32,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _RECORDS_PER_FILE = 1_000_000
+_LABELS = "_staged.json"
 
 
 @dataclass(frozen=True)
@@ -37,8 +41,9 @@ class CsvFiles:
 
     Attributes:
         infer_types: Whether an extra pass over the files replaces the declared schemas.
-        line_breaks: Whether text may hold line breaks. If so, a file with text columns is read by
-            one task. Other files, such as those of the order lines, are split among tasks.
+        line_breaks: Whether text may hold line breaks. If so, large files with text columns are
+            cut at their records first, which costs a pass and a shuffle, and files with inferred
+            types are read by one task each.
     """
 
     spark: SparkSession
@@ -57,9 +62,16 @@ class CsvFiles:
             return reader.csv(self.path(name), inferSchema=True, multiLine=self.line_breaks)
         schema = raw_schema(name)
         has_text = any(field.dataType.typeName() == "string" for field in schema)
-        return reader.csv(self.path(name), schema=schema, multiLine=self.line_breaks and has_text)
+        may_break = self.line_breaks and has_text
+        if may_break and self._has_large_file(name):
+            return read_in_splits(self.spark, self.path(name), schema, _DIALECT)
+        return reader.csv(self.path(name), schema=schema, multiLine=may_break)
 
-    def stage(self, name: str, rows: DataFrame) -> None:
+    def labels(self, name: str) -> dict[str, str] | None:
+        """The labels that the table's files were staged with, or None if no staging finished."""
+        return read_record(self.spark, f"{self.path(name)}/{_LABELS}")
+
+    def stage(self, name: str, rows: DataFrame, labels: Mapping[str, str] | None = None) -> None:
         """Replace the table's files with ``rows``, in files small enough for one task each."""
         writer = rows.write.options(
             **_DIALECT,
@@ -67,3 +79,12 @@ class CsvFiles:
             maxRecordsPerFile=_RECORDS_PER_FILE,
         )
         writer.csv(self.path(name), mode="overwrite")
+        write_record(self.spark, f"{self.path(name)}/{_LABELS}", dict(labels or {}))
+
+    def _has_large_file(self, name: str) -> bool:
+        """Whether a file of the table is larger than what Spark gives one task to read."""
+        split = self.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        if size_of(self.spark, self.path(name)) <= split:
+            return False
+        files = self.spark.read.format("binaryFile").load(self.path(name))
+        return not files.select("length").where(f"length > {split}").isEmpty()

@@ -41,6 +41,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in the file or folder at ``path``; 0 if there is none."""
+    file_system, target = locate(spark, path)
+    return file_system.getContentSummary(target).getLength() if file_system.exists(target) else 0
+
+
+def count_files(spark: SparkSession, pattern: str) -> int:
+    """The number of files that match a glob pattern."""
+    file_system, target = locate(spark, pattern)
+    return len(file_system.globStatus(target))
+
+
 class Journal:
     """Numbered records in one folder, each written once."""
 
@@ -60,6 +72,11 @@ class Journal:
         """The record with this number, if it has been written."""
         return read_record(self._spark, self._path(number))
 
+    def last(self) -> dict | None:
+        """The record with the highest number, if any has been written."""
+        numbers = self.numbers()
+        return self.read(numbers[-1]) if numbers else None
+
     def write(self, number: int, record: dict) -> None:
         """Add the record with this number."""
         write_record(self._spark, self._path(number), record)
