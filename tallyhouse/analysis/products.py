@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,7 +75,8 @@ def revenue_bridge(sales: DataFrame, products: DataFrame, year: int) -> DataFram
 
     per_product = (
         sales.dropna(subset=["product_id", "extended_price"])
-        .where((F.col("quantity") > 0) & F.year("order_date").isin(year - 1, year))
+        .where(F.col("order_date").between(date(year - 1, 1, 1), date(year, 12, 31)))
+        .where(F.col("quantity") > 0)
         .groupBy("product_id")
         .agg(
             total("quantity", year - 1).alias("old_units"),

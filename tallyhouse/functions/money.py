@@ -11,6 +11,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Amounts as they are booked and stored, and the type that any conversion or cost of them fits.
 MONEY = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
 
@@ -19,7 +20,7 @@ _LOW_BITS = 18
 
 def to_usd(amount: Column, rate: Column) -> Column:
     """``amount`` in USD to the cent, at ``rate`` local units per USD. Null without a rate."""
-    return (amount / rate).cast(MONEY)
+    return (amount / rate).cast(TOTAL)
 
 
 def to_cents(amount: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import MONEY, ratio_or_zero, to_usd
+from tallyhouse.functions.money import TOTAL, fraction, ratio_or_zero, to_usd
 from tallyhouse.operators.joins import join_back
 from tallyhouse.sources.exports import Tables
 
@@ -70,17 +70,20 @@ def price_in_usd(lines: DataFrame) -> DataFrame:
         return F.when(rate.isNull(), F.col(amount)).otherwise(to_usd(F.col(amount), rate))
 
     revenue, profit = F.col("extended_price_usd"), F.col("gross_profit_usd")
+    # A double has no decimals left to round beyond this, and exact rounding would overflow.
+    is_vast = F.abs(fraction(profit, revenue)) > 1e13
+    margin = F.when(is_vast, fraction(profit, revenue)).otherwise(ratio_or_zero(profit, revenue, 4))
     return (
         lines.withColumns(
             {
                 "fx_rate": F.coalesce(rate, F.lit(1)),
                 "unit_price_usd": converted("unit_price"),
                 "extended_price_usd": converted("extended_price"),
-                "standard_cost_usd": (F.col("unit_cost_usd") * F.col("quantity")).cast(MONEY),
+                "standard_cost_usd": (F.col("unit_cost_usd") * F.col("quantity")).cast(TOTAL),
             }
         )
-        .withColumn("gross_profit_usd", (revenue - F.col("standard_cost_usd")).cast(MONEY))
-        .withColumn("gross_margin_pct", ratio_or_zero(profit, revenue, 4).cast("double"))
+        .withColumn("gross_profit_usd", (revenue - F.col("standard_cost_usd")).cast(TOTAL))
+        .withColumn("gross_margin_pct", margin)
     )
 
 
