@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.incremental.keyed_log import KeyedLog
+from tallyhouse.operators.joins import KeySet
 from tallyhouse.session import run_together
-from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore
 
@@ -31,16 +31,19 @@ def split_by_arrival(rows: DataFrame, cutoffs: Sequence[date]) -> list[DataFrame
 class WaitingRoom:
     """Holds order lines back, for as long as it takes, until their order's header has arrived.
 
+    Both tables are only appended to, and a batch looks up only its own orders in them. A line that
+    never gets a header is therefore written once and not touched again.
+
     Attributes:
         headers: The stored table of the headers that have arrived.
-        waiting: The stored table of the lines that still lack theirs.
+        waiting: The stored table of the lines that arrived before theirs.
     """
 
     HEADER_COLUMNS = ("order_id", "customer_id", "territory_id", "order_date", "currency_code")
 
     def __init__(self, store: TableStore, job: str) -> None:
         self.headers = KeyedLog(store, f"{job}_order_headers", "order_id")
-        self.waiting = BatchTable(store, f"{job}_waiting_lines")
+        self.waiting = KeyedLog(store, f"{job}_waiting_lines", "order_id")
 
     def admit(self, batch: int, orders: DataFrame, lines: DataFrame) -> DataFrame:
         """Take in a batch, and return the lines that it completes, with their headers.
@@ -51,12 +54,18 @@ class WaitingRoom:
         headers = orders.selectExpr(*self.HEADER_COLUMNS, "created_at AS ordered_at")
         lines = lines.withColumn("line_batch", F.lit(batch))
         known = self.headers.near(batch, lines, like=headers)
-        candidates = self.waiting.before(batch, like=lines).unionByName(lines)
+        candidates = self.waiting.near(batch, headers, like=lines).unionByName(lines)
         matching = candidates.join(known.unionByName(headers), "order_id", "left")
         joined, _ = run_together(
             lines.sparkSession,
             [partial(materialize, matching), partial(self.headers.append, batch, headers)],
         )
         has_header = F.col("ordered_at").isNotNull()
-        self.waiting.replace(batch, joined.where(~has_header).select(*lines.columns))
+        self.waiting.append(batch, joined.where(~has_header).select(*lines.columns))
         return joined.where(has_header)
+
+    def still_waiting(self, batch: int) -> DataFrame:
+        """The lines that lack their header after a finished batch."""
+        arrived = self.headers.table.after(batch)
+        waited = self.waiting.table.after(batch)
+        return waited.join(KeySet.of(waited, "order_id").matching(arrived), "order_id", "left_anti")

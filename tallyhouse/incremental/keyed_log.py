@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.joins import KeyRange
+from tallyhouse.operators.joins import KeyRange, KeySet
 from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.store import TableStore
 
@@ -21,13 +21,13 @@ class KeyedLog:
         self._key = key
 
     def near(self, batch: int, rows: DataFrame, like: DataFrame) -> DataFrame:
-        """Rows stored before ``batch``, among them all that share a key with ``rows``.
+        """The rows stored before ``batch`` that share a key with ``rows``.
 
         If there are none, the result has the columns of ``like``.
         """
         if not self.table.labels_before(batch):
             return like.limit(0)
-        return self._within(batch, KeyRange.of(rows, self._key), like)
+        return self._within(batch, KeySet.of(rows, self._key), like)
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
@@ -35,15 +35,14 @@ class KeyedLog:
 
     def append_unseen(self, batch: int, rows: DataFrame) -> None:
         """Add one row for each key that the table lacks. Rows with equal keys must be copies."""
-        keys = KeyRange.of(rows, self._key)
+        keys = KeySet.of(rows, self._key)
         seen = self._within(batch, keys, like=rows)
-        self._append(batch, rows.join(seen, self._key, "left_anti").distinct(), keys)
+        self._append(batch, rows.join(seen, self._key, "left_anti").distinct(), keys.span)
 
-    def _append(self, batch: int, rows: DataFrame, keys: KeyRange) -> None:
-        ranges = self.table.labels_before(batch) | {str(batch): [keys.low, keys.high]}
-        self.table.append(batch, rows, labels=ranges)
+    def _append(self, batch: int, rows: DataFrame, span: KeyRange) -> None:
+        self.table.append(batch, rows, labels={"low": span.low, "high": span.high})
 
-    def _within(self, batch: int, keys: KeyRange, like: DataFrame) -> DataFrame:
+    def _within(self, batch: int, keys: KeySet, like: DataFrame) -> DataFrame:
         ranges = self.table.labels_before(batch)
-        overlapping = [int(earlier) for earlier, ends in ranges.items() if keys.overlaps(*ends)]
-        return keys.filter(self.table.written_by(*overlapping)) if overlapping else like.limit(0)
+        overlapping = [earlier for earlier, ends in ranges.items() if keys.span.overlaps(**ends)]
+        return keys.matching(self.table.written_by(*overlapping)) if overlapping else like.limit(0)

@@ -32,7 +32,7 @@ class GrowingFact:
         if self.table.has(batch):
             return
         complete = self.arrivals.admit(batch, orders, lines)
-        last_key = self.table.labels_before(batch).get("last_key", 0)
+        last_key = sum(labels["rows"] for labels in self.table.labels_before(batch).values())
         numbered = number_rows(complete, SALES_KEY_ORDER, "number")
         rows = price_in_usd(with_rate(numbered, rates)).select(
             (F.col("number") + last_key).alias("sales_key"),
@@ -42,7 +42,7 @@ class GrowingFact:
             F.lit(batch).alias("load_batch"),
             (F.col("line_batch") < batch).alias("waited"),
         )
-        self.table.append(batch, rows, ["year"], labels={"last_key": last_key + complete.count()})
+        self.table.append(batch, rows, ["year"], labels={"rows": complete.count()})
 
 
 class RunningCustomerTotals:

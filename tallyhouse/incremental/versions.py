@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.frames import union_all
+from tallyhouse.operators.joins import KeySet
+from tallyhouse.sources.exports import Overlay, Tables
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.star.pricing import daily_rates
+
 
 def newest_versions(versions: DataFrame, *key: str) -> DataFrame:
     """The newest of each key's versions. One without an ``update_id`` loses a tie in time.
@@ -19,10 +25,37 @@ def winning_updates(updates: DataFrame, stored: DataFrame, key: str) -> DataFram
     """Each key's newest update, unless the stored row is as new, with that row as ``stored``.
 
     ``stored`` needs the key, ``created_at`` and ``update_id``; the struct is null for a new key.
+    Only the stored rows that have an update are shuffled.
     """
-    current = stored.select(key, F.struct("*").alias("stored"))
+    current = KeySet.of(updates, key).matching(stored).select(key, F.struct("*").alias("stored"))
     is_newer = F.struct("created_at", "update_id") > F.struct(
         "stored.created_at", "stored.update_id"
     )
     joined = newest_versions(updates, key).join(current, key, "left")
     return joined.where(F.col("stored").isNull() | is_newer)
+
+
+def as_first_published(raw: Tables) -> Tables:
+    """The raw tables before any exchange rate was corrected."""
+    rates = raw.read("raw_exchange_rates")
+    first = daily_rates(rates, corrected=False).selectExpr(
+        "0L AS rate_id", "rate_date", "currency_code AS to_currency", "fx_rate AS exchange_rate"
+    )
+    return Overlay(raw, raw_exchange_rates=union_all([rates.limit(0), first]))
+
+
+def as_corrected(raw: Tables) -> Tables:
+    """The raw tables with each line once, and each order and customer in its newest version."""
+
+    def newest(table: str, updates: str, key: str) -> DataFrame:
+        versions = union_all([raw.read(table), raw.read(updates)])
+        updated = KeySet.of(raw.read(updates), key)
+        winners = newest_versions(updated.matching(versions), key).drop("update_id")
+        return materialize(updated.others(raw.read(table)).unionByName(winners))
+
+    return Overlay(
+        raw,
+        raw_sales_order_lines=materialize(raw.read("raw_sales_order_lines").distinct()),
+        raw_sales_orders=newest("raw_sales_orders", "raw_order_updates", "order_id"),
+        raw_customers=newest("raw_customers", "raw_customer_updates", "customer_id"),
+    )

@@ -93,3 +93,37 @@ class KeyRange:
     def filter(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key lies in the range."""
         return rows.where(F.col(self.key).between(F.lit(self.low), F.lit(self.high)))
+
+
+@dataclass(frozen=True)
+class KeySet:
+    """The ids of a batch, for finding its rows in a much larger table without shuffling that.
+
+    The table is scanned only within the ids' range, and the ids are broadcast if they are few
+    enough. A batch with more is joined like any table.
+    """
+
+    ids: DataFrame
+    span: KeyRange
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> KeySet:
+        """Count the ids in the column ``key`` of ``rows``, and measure their range."""
+        ((count, low, high),) = rows.agg(F.count("*"), F.min(key), F.max(key)).collect()
+        ids = broadcast_if_small(rows.select(F.col(key).alias("_id")), count)
+        return cls(ids, KeyRange(key, low, high))
+
+    def matching(self, table: DataFrame) -> DataFrame:
+        """The rows of ``table`` that have one of the ids."""
+        return self._join(self.span.filter(table), "left_semi")
+
+    def others(self, table: DataFrame) -> DataFrame:
+        """The rows of ``table`` that have none of the ids."""
+        return self._join(table, "left_anti")
+
+    def flagged(self, table: DataFrame, name: str) -> DataFrame:
+        """``table`` with a flag for the rows that have one of the ids, which must not repeat."""
+        return self._join(table, "left").withColumn(name, F.isnotnull("_id")).drop("_id")
+
+    def _join(self, table: DataFrame, how: str) -> DataFrame:
+        return table.join(self.ids, F.col(self.span.key) == F.col("_id"), how)

@@ -4,21 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.files import Journal
+from tallyhouse.operators.joins import KeySet
+from tallyhouse.sources.files import Journal, count_files
 from tallyhouse.sources.store import TableStore, UnfinishedTableError
 
+_FILE = "_file"
+
 
 class BatchTable:
     """Parquet files that a job appends to, replaces or merges into, batch by batch.
 
-    A batch writes to a folder of its own and then records which folders and files now make up the
-    table. Until that record exists readers see the table as it was, so a stop never leaves a mix,
-    and a batch that is already recorded is skipped, so a restart doubles nothing. Files that a
-    later batch supersedes stay in place for readers that are still using them.
+    A batch writes to a folder of its own and then records which earlier files it supersedes. Until
+    that record exists readers see the table as it was, so a stop never leaves a mix, and a batch
+    that is already recorded is skipped, so a restart doubles nothing. Superseded files stay in
+    place for readers that are still using them.
 
     One job writes to a table, with batch numbers that rise.
     """
@@ -27,6 +30,7 @@ class BatchTable:
         self._spark = store.spark
         self._folder = store.path(name)
         self._journal = Journal(store.spark, f"{self._folder}/_batches")
+        self._records: dict[int, dict] = {}
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, in ascending order."""
@@ -49,26 +53,24 @@ class BatchTable:
 
     def after(self, batch: int) -> DataFrame:
         """The table as a finished batch left it."""
-        record = self._journal.read(batch)
-        return self._load(record, record["paths"])
+        return self._live_rows(self._records_before(batch + 1)).drop(_FILE)
 
     def before(self, batch: int, like: DataFrame) -> DataFrame:
         """The table as ``batch`` finds it: at first, no rows with the columns of ``like``."""
-        record = self._last_record(before=batch)
-        return self._load(record, record["paths"]) if record else like.limit(0)
+        records = self._records_before(batch)
+        return self._live_rows(records).drop(_FILE) if records else like.limit(0)
 
-    def labels_before(self, batch: int) -> dict[str, object]:
-        """The labels of the last batch before ``batch``; at first, none."""
-        record = self._last_record(before=batch)
-        return record["labels"] if record else {}
+    def labels_before(self, batch: int) -> dict[int, dict]:
+        """The labels of each batch before ``batch``."""
+        return {number: record["labels"] for number, record in self._records_before(batch).items()}
 
     def written_by(self, *batches: int) -> DataFrame:
         """The rows that one or more finished batches wrote."""
-        return self._load(self._journal.read(max(batches)), [_folder_of(n) for n in batches])
+        return self._load(self._journal.read(max(batches)), batches).drop(_FILE)
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(batch, rows, kept=[])
+        self._commit(batch, rows, replaces_all=True)
 
     def append(
         self,
@@ -77,66 +79,97 @@ class BatchTable:
         partition_by: Sequence[str] = (),
         labels: Mapping[str, object] | None = None,
     ) -> None:
-        """Add ``rows`` to the table, and with them any ``labels`` that the next batch needs."""
-        record = self._last_record(before=batch)
-        self._commit(batch, rows, record["paths"] if record else [], partition_by, labels)
+        """Add ``rows`` to the table, and with them any ``labels`` that later batches need."""
+        self._commit(batch, rows, partition_by, labels)
 
-    def upsert(self, batch: int, rows: DataFrame, key: str) -> None:
-        """Add ``rows`` to an unpartitioned table, in place of stored rows with the same ``key``.
+    def upsert(
+        self,
+        batch: int,
+        rows: DataFrame,
+        key: str,
+        partition_by: Sequence[str] = (),
+        labels: Mapping[str, object] | None = None,
+    ) -> None:
+        """Like :meth:`append`, but in place of the stored rows that share an integer ``key``.
 
-        Only the files that hold such a row are rewritten, and only the names of the table's files
-        are collected. ``rows`` is read several times.
+        Only the files that hold such a row are named and rewritten. ``rows`` is read several
+        times.
         """
-        record = self._last_record(before=batch)
-        if record is None or self.has(batch):
-            self.replace(batch, rows)
+        records = self._records_before(batch)
+        if not records or self.has(batch):
+            self.append(batch, rows, partition_by, labels)
             return
-        stored = self._load(record, record["paths"])
-        files = (
-            stored.select(key, F.substring_index("_metadata.file_path", "/", -2).alias("file"))
-            .join(rows.select(key, F.lit(True).alias("is_hit")), key, "left")
-            .groupBy("file")
-            .agg(F.bool_or("is_hit").alias("is_hit"))
-            .collect()
-        )
-        hit = self._load(record, [file for file, is_hit in files if is_hit])
-        rewritten = hit.join(rows, key, "left_anti").unionByName(rows).select(*stored.columns)
-        self._commit(batch, rewritten, kept=[file for file, is_hit in files if not is_hit])
+        stored, keys = self._live_rows(records), KeySet.of(rows, key)
+        hit = [file for (file,) in keys.matching(stored).select(_FILE).distinct().collect()]
+        neighbours = keys.others(stored.where(_is_one_of(hit))).drop(_FILE)
+        rewritten = rows.select(*neighbours.columns).union(neighbours)
+        self._commit(batch, rewritten, partition_by, labels, superseded=hit)
 
     def _commit(
         self,
         batch: int,
         rows: DataFrame,
-        kept: Sequence[str],
         partition_by: Sequence[str] = (),
         labels: Mapping[str, object] | None = None,
+        superseded: Sequence[str] = (),
+        replaces_all: bool = False,
     ) -> None:
         finished = self.batches()
         if batch in finished:
             return
         if finished and batch < finished[-1]:
             raise ValueError(f"batch {batch} comes after batch {finished[-1]} at {self._folder}")
-        written = _folder_of(batch)
+        folder = self._folder_of(batch)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(f"{self._folder}/{written}")
+        writer.partitionBy(*partition_by).parquet(folder)
         record = {
             "schema": rows.schema.jsonValue(),
-            "paths": [*kept, written],
+            "files": count_files(self._spark, f"{folder}/{'*/' * len(partition_by)}*.parquet"),
+            "superseded": list(superseded),
+            "replaces_all": replaces_all,
             "labels": dict(labels or {}),
         }
         self._journal.write(batch, record)
 
-    def _last_record(self, before: int) -> dict | None:
-        if previous := self._journal.read(before - 1):
-            return previous
-        earlier = [batch for batch in self.batches() if batch < before]
-        return self._journal.read(earlier[-1]) if earlier else None
-
-    def _load(self, record: dict, paths: Sequence[str]) -> DataFrame:
+    def _records_before(self, batch: int) -> dict[int, dict]:
+        """The earlier batches' records in order. A record never changes, so it is read once."""
+        earlier = [number for number in self.batches() if number < batch]
+        self._records |= {n: self._journal.read(n) for n in earlier if n not in self._records}
+        return {number: self._records[number] for number in earlier}
+
+    def _live_rows(self, records: Mapping[int, dict]) -> DataFrame:
+        """The rows that these batches leave. Wholly superseded folders are not even listed."""
+        superseded: dict[int, list[str]] = {}
+        for number, record in records.items():
+            if record["replaces_all"]:
+                superseded.clear()
+            for file in record["superseded"]:
+                superseded[int(file.partition("/")[0])].append(file)
+            superseded[number] = []
+        live = [n for n, files in superseded.items() if len(files) < max(records[n]["files"], 1)]
+        rows = self._load(records[max(records)], live)
+        return rows.where(~_is_one_of([file for number in live for file in superseded[number]]))
+
+    def _load(self, record: dict, batches: Sequence[int]) -> DataFrame:
+        """The rows in these batches' folders, each with its file as ``<batch>/<path>``."""
         schema = StructType.fromJson(record["schema"])
         reader = self._spark.read.schema(schema).option("basePath", self._folder)
-        return reader.parquet(*(f"{self._folder}/{path}" for path in paths)).select(*schema.names)
+        file = F.substring_index("_metadata.file_path", "/batch=", -1).alias(_FILE)
+        return reader.parquet(*map(self._folder_of, batches)).select(*schema.names, file)
+
+    def _folder_of(self, batch: int) -> str:
+        return f"{self._folder}/batch={batch}"
+
+
+class BatchedStore(TableStore):
+    """A layer in which a table may also be a :class:`BatchTable`."""
+
+    def read(self, name: str) -> DataFrame:
+        """The rows of a finished table, or of a batch table's last finished batch."""
+        table = BatchTable(self, name)
+        return table.read() if table.batches() else super().read(name)
 
 
-def _folder_of(batch: int) -> str:
-    return f"batch={batch}"
+def _is_one_of(files: Sequence[str]) -> Column:
+    """A condition on a row's file, which Spark applies before it opens any."""
+    return F.col(_FILE).isin(*files) if files else F.lit(False)

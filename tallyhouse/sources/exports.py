@@ -43,3 +43,16 @@ class WithDeclaredTypes:
         """The declared columns of the table ``name``."""
         rows, schema = self._tables.read(name), raw_schema(name)
         return rows if rows.schema == schema else conform(rows, schema)
+
+
+class Overlay:
+    """Tables of which some are replaced by given rows."""
+
+    def __init__(self, tables: Tables, **replaced: DataFrame) -> None:
+        self.spark = tables.spark
+        self._tables = tables
+        self._replaced = replaced
+
+    def read(self, name: str) -> DataFrame:
+        """The rows given for ``name``, or else those of the table."""
+        return self._replaced[name] if name in self._replaced else self._tables.read(name)

@@ -1,8 +1,9 @@
 """The streaming jobs.
 
-None of them uses a watermark, because none may drop a row for being late. Each writes to
-:class:`BatchTable` under Spark's micro-batch number, so a micro-batch that Spark repeats after a
-failure takes effect once.
+None of them uses a watermark, because none may drop a row for being late. Without one, Spark's
+state stores would grow for ever, so what must be remembered lies in tables, where a micro-batch
+looks up only its own keys. Each job writes to :class:`BatchTable` under Spark's micro-batch number,
+so a micro-batch that Spark repeats after a failure takes effect once.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.frames import union_all
 from tallyhouse.incremental.arrivals import WaitingRoom
 from tallyhouse.incremental.keyed_log import KeyedLog
-from tallyhouse.operators.joins import KeyRange
+from tallyhouse.operators.joins import KeySet
 from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.exports import Tables
 from tallyhouse.sources.files import exists
@@ -38,14 +39,12 @@ class _StreamJob:
         """The job's table as the last finished micro-batch left it."""
         return self.table.read()
 
-    def _start(
-        self, rows: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> StreamingQuery:
+    def _start(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
         # Spark would number its micro-batches from 0 again, and the table would skip them.
         if self.table.has(0) and not exists(rows.sparkSession, self._progress):
             raise RuntimeError(f"the progress at {self._progress} is gone; start a new table")
         process = temporary_intermediates()(apply)
-        writer = rows.writeStream.outputMode(mode).foreachBatch(process).trigger(**self._trigger)
+        writer = rows.writeStream.foreachBatch(process).trigger(**self._trigger)
         return writer.option("checkpointLocation", self._progress).start()
 
 
@@ -89,7 +88,7 @@ class DailyRevenue(_StreamJob):
 
     def _add(self, lines: DataFrame, batch: int) -> None:
         # Joined here rather than as stream and table, which would shuffle all orders every time.
-        orders = KeyRange.of(lines, "order_id").filter(self._raw.read("raw_sales_orders"))
+        orders = KeySet.of(lines, "order_id").matching(self._raw.read("raw_sales_orders"))
         rates = daily_rates(self._raw.read("raw_exchange_rates"))
         day = ("order_date", "territory_id")
         sales = price_in_usd(with_order(lines, with_rate(orders, rates))).selectExpr(
@@ -127,7 +126,7 @@ class LineMatcher(_StreamJob):
 
     def read(self) -> DataFrame:
         """Every line that has arrived, matched or not."""
-        waiting = self._arrivals.waiting.after(self.table.last_batch()).selectExpr(
+        waiting = self._arrivals.still_waiting(self.table.last_batch()).selectExpr(
             "line_id", "order_id", "extended_price", "false AS matched"
         )
         return union_all([self.table.read(), waiting])
@@ -149,38 +148,39 @@ class LineMatcher(_StreamJob):
 class StatusTracker(_StreamJob):
     """Tracks each changed order's newest status from updates that come repeated and out of order.
 
-    Spark's state holds the update ids seen and one small row per changed order, and only the
-    orders that a micro-batch changes are merged into the table. On a cluster, choose the RocksDB
-    state store, as :func:`tallyhouse.create_session` does, to keep that state off the heap.
+    A micro-batch drops the updates that a log has already, and merges what the others say about
+    each order into that order's stored row.
     """
 
-    # A stream shuffles all copies before it drops any. A first pass spreads those of one update
-    # over up to so many tasks.
-    SALTS = 64
+    _SHOWN = ("update_id", "status", "required_date", "shipped_date")
 
     def __init__(self, store: TableStore, every: str | None = None) -> None:
         """With ``every``, such as "1 minute", keep running; else stop when caught up."""
         super().__init__(store, "order_status", every)
+        self._updates = KeyedLog(store, "order_status_updates", "update_id")
 
     def start(self, updates: DataFrame) -> StreamingQuery:
         """Start or resume tracking the stream ``updates``."""
-        shown = ("update_id", "status", "required_date", "shipped_date")
-        newest = F.max(F.struct("created_at", *shown))
-        shipped_at = F.when(F.col("status") == "Shipped", F.col("created_at"))
+        return self._start(updates.select("order_id", *self._SHOWN, "created_at"), self._merge)
+
+    def _merge(self, updates: DataFrame, batch: int) -> None:
+        self._updates.append_unseen(batch, updates)
+        news = self._updates.table.written_by(batch).selectExpr(
+            "order_id",
+            *self._SHOWN,
+            "created_at AS updated_at",
+            "1L AS update_count",
+            "if(status = 'Shipped', created_at, NULL) AS first_shipped_at",
+        )
+        stored = KeySet.of(news, "order_id").matching(self.table.before(batch, like=news))
+        newest = F.max(F.struct("updated_at", *self._SHOWN))
         statuses = (
-            updates.select("order_id", "created_at", *shown)
-            .withColumn("salt", F.spark_partition_id() % self.SALTS)
-            .dropDuplicates(["update_id", "salt"])
-            .dropDuplicates(["update_id"])
+            news.unionByName(stored)
             .groupBy("order_id")
             .agg(
-                *(newest[name].alias(name) for name in shown),
-                newest["created_at"].alias("updated_at"),
-                F.count("*").alias("update_count"),
-                F.min(shipped_at).alias("first_shipped_at"),
+                *(newest[name].alias(name) for name in (*self._SHOWN, "updated_at")),
+                F.sum("update_count").alias("update_count"),
+                F.min("first_shipped_at").alias("first_shipped_at"),
             )
         )
-        return self._start(statuses, self._merge, mode="update")
-
-    def _merge(self, changed: DataFrame, batch: int) -> None:
-        self.table.upsert(batch, materialize(changed), "order_id")
+        self.table.upsert(batch, materialize(statuses), "order_id")

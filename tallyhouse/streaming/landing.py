@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.incremental.arrivals import split_by_arrival
 from tallyhouse.sources.exports import Tables
+from tallyhouse.sources.files import Journal
 from tallyhouse.sources.schemas import raw_schema
 
 
@@ -24,8 +26,8 @@ class LandingZone:
 
     def stream(self, table: str) -> DataFrame:
         """The rows that have landed for ``table`` and those that will, with its declared schema."""
-        reader = self._spark.readStream.schema(raw_schema(table))
-        return reader.option("maxBytesPerTrigger", self._batch_bytes).parquet(self._path(table))
+        reader = self._spark.readStream.option("maxBytesPerTrigger", self._batch_bytes)
+        return reader.schema(raw_schema(table)).parquet(self._path(table), recursiveFileLookup=True)
 
     def deliver(self, table: str, rows: DataFrame) -> None:
         """Add ``rows`` to what has landed for ``table``."""
@@ -41,16 +43,29 @@ class LandingZone:
         """Run a streaming job over complete exports, delivered oldest first in even instalments.
 
         ``start`` takes one stream per table. After each instalment it is called anew, resumes from
-        the job's saved progress, and stops when it has caught up.
+        the job's saved progress, and stops when it has caught up. A backfill that is run again
+        skips the instalments that it has delivered, and replaces one that it left half written.
         """
-        shares = [n / instalments for n in range(1, instalments + 1)]
-        times = F.percentile_approx("created_at", shares, accuracy=100)
-        ((ends,),) = exports.read(tables[0]).agg(times).collect()
-        cutoffs = ends[:-1] if ends else []
-        for instalment in zip(*(split_by_arrival(exports.read(t), cutoffs) for t in tables)):
-            for table, rows in zip(tables, instalment):
-                self.deliver(table, rows)
+        log = Journal(self._spark, f"{self._folder}/_backfill")
+        if log.read(0) is None:
+            log.write(0, {"cutoffs": _even_cutoffs(exports.read(tables[0]), instalments)})
+        cutoffs = [datetime.fromisoformat(cutoff) for cutoff in log.read(0)["cutoffs"]]
+        by_table = (split_by_arrival(exports.read(table), cutoffs) for table in tables)
+        for number, instalment in enumerate(zip(*by_table), start=1):
+            if log.read(number) is None:
+                for table, rows in zip(tables, instalment):
+                    rows.write.parquet(f"{self._path(table)}/instalment-{number}", "overwrite")
+                log.write(number, {})
+            elif number <= len(cutoffs):
+                # The job must not look at the folder while a later instalment may be half written.
+                continue
             start(*map(self.stream, tables)).awaitTermination()
 
     def _path(self, table: str) -> str:
         return f"{self._folder}/{table}"
+
+
+def _even_cutoffs(rows: DataFrame, instalments: int) -> list[str]:
+    shares = [n / instalments for n in range(1, instalments + 1)]
+    ((ends,),) = rows.agg(F.percentile_approx("created_at", shares, accuracy=100)).collect()
+    return [end.isoformat() for end in ends[:-1]] if ends else []

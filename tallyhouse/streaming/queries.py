@@ -1,7 +1,8 @@
 """Entry points that backfill one streaming job from a folder of raw exports.
 
-The exports are delivered in three instalments. The job stops after each and resumes from its
-saved progress for the next. Its tables lie in a new scratch folder and are read back from there.
+The exports are delivered in three instalments. The job stops after each and resumes from its saved
+progress for the next. Its tables lie under ``root``, or under a new scratch folder, and are read
+back from there. Called again with the same ``root``, a backfill carries on where it stopped.
 """
 
 from __future__ import annotations
@@ -10,41 +11,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.frames import present
 from tallyhouse.sources.exports import Exports
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.jobs import DailyRevenue, LineLoader, LineMatcher, StatusTracker
 from tallyhouse.streaming.landing import LandingZone
 
+_LINES = "raw_sales_order_lines"
 
-def stream_bronze_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+
+def stream_bronze_lines(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Load the order lines as a stream, keeping one row per ``line_id``."""
-    job = LineLoader(TableStore(spark))
-    _landing_zone(spark).backfill(Exports(spark, source_dir), ["raw_sales_order_lines"], job.start)
+    raw, store = Exports(spark, source_dir), TableStore(spark, root)
+    job = LineLoader(store)
+    _landing_zone(store, "lines").backfill(raw, [_LINES], job.start)
     return job.read()
 
 
-def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_daily_revenue(
+    spark: SparkSession, source_dir: str, root: str | None = None
+) -> DataFrame:
     """Total a stream of order lines into revenue and profit per order date and territory."""
-    raw = Exports(spark, source_dir)
-    job = DailyRevenue(TableStore(spark), raw)
-    _landing_zone(spark).backfill(raw, ["raw_sales_order_lines"], job.start)
+    raw, store = Exports(spark, source_dir), TableStore(spark, root)
+    job = DailyRevenue(store, raw)
+    _landing_zone(store, "revenue").backfill(raw, [_LINES], job.start)
     return present(job.read())
 
 
-def stream_order_line_match(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_order_line_match(
+    spark: SparkSession, source_dir: str, root: str | None = None
+) -> DataFrame:
     """Match a stream of lines with a stream of headers, flagging lines without a timely header."""
-    job = LineMatcher(TableStore(spark))
-    tables = ["raw_sales_order_lines", "raw_sales_orders"]
-    _landing_zone(spark).backfill(Exports(spark, source_dir), tables, job.start)
+    raw, store = Exports(spark, source_dir), TableStore(spark, root)
+    job = LineMatcher(store)
+    _landing_zone(store, "matches").backfill(raw, [_LINES, "raw_sales_orders"], job.start)
     return job.read()
 
 
-def stream_order_status(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_order_status(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Track every changed order's current status from the stream of its updates."""
-    job = StatusTracker(TableStore(spark))
-    _landing_zone(spark).backfill(Exports(spark, source_dir), ["raw_order_updates"], job.start)
+    raw, store = Exports(spark, source_dir), TableStore(spark, root)
+    job = StatusTracker(store)
+    _landing_zone(store, "status").backfill(raw, ["raw_order_updates"], job.start)
     return job.read()
 
 
-def _landing_zone(spark: SparkSession) -> LandingZone:
-    return LandingZone(spark, scratch_folder(spark, "landing"))
+def _landing_zone(store: TableStore, job: str) -> LandingZone:
+    return LandingZone(store.spark, store.path(f"_landing/{job}"))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.incremental import queries, restatement
-from tallyhouse.incremental.arrivals import split_by_arrival
+from tallyhouse.incremental.arrivals import WaitingRoom, split_by_arrival
 from tallyhouse.incremental.keyed_log import KeyedLog
 from tallyhouse.incremental.upserts import CurrentCustomers, CurrentOrders
 from tallyhouse.sources.exports import Exports
@@ -43,6 +43,19 @@ def test_a_batch_reads_only_earlier_batches_whose_keys_it_overlaps(spark):
     assert {Path(file).parent.name for file in near.inputFiles()} == {"batch=0", "batch=1"}
 
 
+def test_a_waiting_line_is_written_once_however_long_it_waits(spark, firm_dir):
+    raw, room = Exports(spark, firm_dir), WaitingRoom(TableStore(spark), "job")
+    orders, lines = raw.read("raw_sales_orders"), raw.read("raw_sales_order_lines")
+    deliveries = [("order_id > 1", "true"), ("false", "false"), ("order_id = 1", "false")]
+    completed = [
+        room.admit(batch, orders.where(of_orders), lines.where(of_lines)).count()
+        for batch, (of_orders, of_lines) in enumerate(deliveries)
+    ]
+    assert completed == [10, 0, 3]
+    assert [room.waiting.table.written_by(batch).count() for batch in range(3)] == [4, 0, 0]
+    assert [room.still_waiting(batch).count() for batch in range(3)] == [4, 4, 1]
+
+
 def test_order_updates_may_come_in_any_batches_and_again(spark, raw, scrambled_dir):
     orders, updates = CurrentOrders(TableStore(spark)), raw.read("raw_order_updates")
     orders.load(raw.read("raw_sales_orders"))

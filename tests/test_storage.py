@@ -1,5 +1,6 @@
 """Stored tables are whole or absent, and intermediates lie in the shared folder."""
 
+import csv
 import uuid
 from datetime import date, datetime
 from pathlib import Path
@@ -14,6 +15,7 @@ from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.catalog import CatalogStore
 from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.exports import Exports
+from tallyhouse.sources.files import Journal
 from tallyhouse.sources.schemas import raw_schema
 from tallyhouse.sources.scratch import materialize, scratch_folder, temporary_intermediates
 from tallyhouse.sources.store import TableStore, UnfinishedTableError
@@ -89,7 +91,20 @@ def test_an_upsert_rewrites_only_the_files_that_it_changes(spark, store):
     table.upsert(1, spark.range(5, 100, 50).withColumn("v", F.lit("new")), "id")
     expected = dict.fromkeys(range(40), "old") | {5: "new", 55: "new"}
     assert sorted(table.read().collect()) == sorted(expected.items())
-    assert len(before & files_of(table.read())) == 3
+    read = table.read().select(F.input_file_name()).distinct().collect()
+    assert len(before & {Path(urlparse(file).path) for (file,) in read}) == 3
+    assert len(Journal(spark, store.path("t/_batches")).read(1)["superseded"]) == 1
+
+
+def test_records_do_not_grow_and_superseded_folders_are_not_listed(spark, store):
+    table = BatchTable(store, "t")
+    for batch in range(8):
+        rows = spark.range(1, numPartitions=1).selectExpr(f"{batch // 2} AS id", f"{batch} AS v")
+        table.upsert(batch, rows, "id")
+    assert sorted(table.read().collect()) == [(0, 1), (1, 3), (2, 5), (3, 7)]
+    assert len(files_of(table.read())) == 4
+    sizes = [file.stat().st_size for file in sorted(Path(store.path("t/_batches")).glob("*.json"))]
+    assert sizes[-2:] == sizes[2:4]
 
 
 def test_csv_files_keep_any_text(spark, make_exports, tmp_path):
@@ -124,7 +139,29 @@ def test_a_file_without_line_breaks_is_split_among_tasks(cluster_like, tmp_path,
     cluster_like.conf.set("spark.sql.files.maxPartitionBytes", "4k")
     rows = CsvFiles(cluster_like, str(tmp_path), line_breaks=line_breaks).read("raw_territories")
     assert sorted(row.territory_id for row in rows.collect()) == list(range(1000))
-    assert (rows.rdd.getNumPartitions() == 1) == line_breaks
+    assert rows.rdd.getNumPartitions() > 1
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_quoted_line_breaks_is_split_among_tasks(cluster_like, tmp_path, line_end):
+    # Made-up names, one of which spans several splits and one of which looks like a record.
+    names = ["a\nb", '"\n"', "\n\n", 'x\r\n7,"y",,,,\n', "\r", " é\\", None]
+    rows = [(n, 'long "\n' * 3000 if n == 500 else names[n % 7], *[None] * 4) for n in range(1000)]
+    (tmp_path / "Reference").mkdir()
+    path = tmp_path / "Reference" / "raw_territories.csv"
+    with path.open("w", encoding="utf-8-sig", newline="") as file:
+        header = raw_schema("raw_territories").names
+        writer = csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_NONNUMERIC)
+        writer.writerows([header, *rows, []])
+    cluster_like.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    files = CsvFiles(cluster_like, str(tmp_path))
+    loaded = files.read("raw_territories").select("*", F.spark_partition_id()).collect()
+    assert sorted(row[:-1] for row in loaded) == rows
+    assert len({row[-1] for row in loaded}) > 3
+
+    path.write_bytes(path.read_bytes().replace(b"territory_name", b"name"))
+    with pytest.raises(Exception, match="header"):
+        files.read("raw_territories").collect()
 
 
 def test_csv_types_can_be_inferred_and_a_wrong_header_fails(spark, tmp_path):

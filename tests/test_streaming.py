@@ -12,7 +12,7 @@ from tallyhouse.sources.files import Journal
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.jobs import DailyRevenue, LineLoader, LineMatcher, StatusTracker
 from tallyhouse.streaming.landing import LandingZone
-from tallyhouse.streaming.queries import stream_order_line_match
+from tallyhouse.streaming.queries import stream_daily_revenue, stream_order_line_match
 from tests.comparison import assert_matches_definition, pairs
 from tests.exports import rows_of
 
@@ -63,6 +63,30 @@ def test_rows_in_any_order_and_a_repeated_micro_batch(spark, scrambled_dir, tmp_
     assert set(shared.glob("*/step-*")) == intermediates
 
 
+def test_a_backfill_stopped_in_a_delivery_delivers_nothing_twice(spark, scrambled_dir, tmp_path):
+    write = Journal.write
+
+    def stop_in_the_second_delivery(journal, number, record):
+        if number == 2 and not record:
+            raise InterruptedError
+        write(journal, number, record)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Journal, "write", stop_in_the_second_delivery)
+        stream_daily_revenue(spark, scrambled_dir, str(tmp_path))
+    for _ in range(2):
+        result = stream_daily_revenue(spark, scrambled_dir, str(tmp_path))
+        assert_matches_definition(result, "stream_daily_revenue", scrambled_dir)
+
+
+def test_no_state_store_holds_the_updates(spark, scrambled_dir, tmp_path):
+    zone = LandingZone(spark, str(tmp_path))
+    zone.deliver(UPDATES, Exports(spark, scrambled_dir).read(UPDATES))
+    running = StatusTracker(TableStore(spark)).start(zone.stream(UPDATES))
+    running.awaitTermination()
+    assert running.lastProgress["stateOperators"] == []
+
+
 def test_a_running_stream_picks_up_each_delivery(spark, firm_dir, tmp_path):
     lines = Exports(spark, firm_dir).read(LINES)
     zone, job = LandingZone(spark, str(tmp_path)), LineLoader(TableStore(spark), every="1 second")
