@@ -9,45 +9,33 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_of_key, years_until
 from tallyhouse.functions.frames import conform
-from tallyhouse.functions.money import growth, ratio, ratio_or_zero, sum_cents, to_cents
+from tallyhouse.functions.money import growth, ratio, ratio_or_zero
 from tallyhouse.marts.schemas import mart_schema
+from tallyhouse.marts.totals import REVENUE, SalesTotals, Totals
+from tallyhouse.operators.joins import join_back
 from tallyhouse.operators.ordering import rank_descending
 from tallyhouse.settings import RunSettings
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.star.schemas import FACT, RELATIONSHIP_OF
+from tallyhouse.star.schemas import RELATIONSHIP_OF
 from tallyhouse.star.stored import Star, describe
 
-REVENUE = "total_revenue_usd"
-
-# Marts that are added up from the totals per customer and territory.
-CUSTOMER_MARTS = (
-    "gold_sales_by_customer",
-    "gold_sales_by_territory",
-    "gold_international_vs_domestic",
-)
-
-# The amounts that every mart sums, and the fact's columns that hold them.
-_AMOUNTS = {
-    "revenue_cents": "extended_price_usd",
-    "cost_cents": "standard_cost_usd",
-    "profit_cents": "gross_profit_usd",
-}
-
 
 class SalesMarts:
     """Computes the marts from a star schema.
 
-    Every mart aggregates on the fact's narrow keys and joins names to the resulting rows. Five of
-    them start from totals per order, which turns their distinct order counts into plain counts.
-    Windows without a partition run only over months, territories and categories.
+    Every mart starts from totals on the fact's narrow keys and joins names to those. Windows
+    without a partition run only over months, territories and categories.
     """
 
-    def __init__(self, star: Star, settings: RunSettings | None = None) -> None:
+    def __init__(
+        self, star: Star, settings: RunSettings | None = None, totals: Totals | None = None
+    ) -> None:
+        """With ``totals``, only the star's dimensions are read."""
         self._star = star
         self._settings = settings or RunSettings()
         self._years = tuple(self._settings.report_years)
-        self._buyer, self._customer = star.join_columns(RELATIONSHIP_OF["customer_key"])
-        self._shared_accounts: DataFrame | None = None
+        self._totals = totals or SalesTotals(star, self._settings)
+        _, self._customer = star.join_columns(RELATIONSHIP_OF["customer_key"])
         self._builders = {
             "gold_sales_by_customer": self._by_customer,
             "gold_sales_by_product": self._by_product,
@@ -69,17 +57,13 @@ class SalesMarts:
         )
         return conform(rows, mart_schema(mart, self._years))
 
-    def share_customer_totals(self) -> None:
-        """Total the sales per customer now, so that the ``CUSTOMER_MARTS`` read the fact once."""
-        self._shared_accounts = materialize(self._accounts("territory_key"))
-
     def _by_customer(self) -> DataFrame:
         """Sales to null or unknown customers form one row without a key."""
         identity = ("customer_key", "customer_id", "company_name")
         details = (*identity, "country_code", "is_domestic", "customer_segment")
         counts = ("total_lines", *(f"orders_{year}" for year in self._years))
         totals = (
-            self._with_customer(self._accounts(), *details)
+            self._with_customer(self._totals.accounts(), *details)
             .groupBy(*details)
             .agg(
                 *self._added_up("total_cost_usd", *counts),
@@ -95,11 +79,7 @@ class SalesMarts:
         )
 
     def _by_product(self) -> DataFrame:
-        totals = (
-            self._orders("product_key")
-            .groupBy("product_key")
-            .agg(*self._totals(), F.count("*").alias("total_orders"))
-        )
+        totals = self._totals.products().drop("category_key")
         ranked = rank_descending(materialize(totals), REVENUE, "product_rank")
         details = ("product_id", "product_code", "product_name", "list_price_usd")
         category = ("category_key", "category_name", "is_capital_equip")
@@ -112,8 +92,9 @@ class SalesMarts:
 
     def _by_territory(self) -> DataFrame:
         """A territory has a row of its own for domestic, foreign and unclassified customers."""
+        accounts = self._totals.accounts("territory_key")
         totals = (
-            self._with_customer(self._accounts("territory_key"), "customer_id", "is_domestic")
+            self._with_customer(accounts, "customer_id", "is_domestic")
             .groupBy("territory_key", "is_domestic")
             .agg(*self._added_up(), F.count("customer_id").alias("total_customers"))
         )
@@ -122,33 +103,15 @@ class SalesMarts:
 
     def _by_month(self) -> DataFrame:
         """Sales dated outside the calendar form one row per year, without a month."""
-        totals = (
-            self._orders("date_key", "is_domestic")
-            .groupBy("year", F.expr("date_key div 100"))
-            .agg(
-                *self._totals(),
-                F.min("date_key").alias("date_key"),
-                F.count("*").alias("total_orders"),
-                F.sum("lines").alias("total_lines"),
-                _revenue_where(F.col("is_domestic")).alias("domestic_revenue_usd"),
-                _revenue_where(~F.col("is_domestic")).alias("international_revenue_usd"),
-            )
-        )
         month = ("month", "year_month", "month_name", "fiscal_month")
         quarter = ("quarter", "quarter_name", "fiscal_quarter")
-        months = describe(totals, self._star, "dim_date", *month, *quarter)
+        months = describe(self._totals.months(), self._star, "dim_date", *month, *quarter)
         return with_monthly_trend(months).withColumn("fiscal_year", F.col("year"))
 
     def _by_category(self) -> DataFrame:
-        totals = (
-            self._lines("category_key", "product_key")
-            .groupBy("category_key")
-            .agg(
-                *self._totals(),
-                F.count_distinct("order_id").alias("total_orders"),
-                F.count_distinct("product_key").alias("product_count"),
-            )
-        )
+        sold = self._totals.products("category_key").groupBy("category_key")
+        product_counts = sold.agg(F.count("product_key").alias("product_count"))
+        totals = join_back(self._totals.categories(), product_counts, ["category_key"])
         details = ("category_id", "category_name", "is_capital_equip")
         categories = describe(totals, self._star, "dim_product_category", *details)
         rank = F.rank().over(Window.orderBy(F.desc_nulls_last(REVENUE)))
@@ -162,8 +125,9 @@ class SalesMarts:
         A customer has one country, so the countries' counts add up, and the same pass that totals
         a market finds its top country.
         """
+        accounts = self._totals.accounts()
         countries = (
-            self._with_customer(self._accounts(), "customer_id", "is_domestic", "country_code")
+            self._with_customer(accounts, "customer_id", "is_domestic", "country_code")
             .groupBy("is_domestic", "country_code")
             .agg(*self._added_up(), F.count_distinct("customer_id").alias("total_customers"))
         )
@@ -176,51 +140,12 @@ class SalesMarts:
         )
         return self._with_growth_and_share(markets)
 
-    def _lines(self, *columns: str) -> DataFrame:
-        """The fact's rows with their order, year, quantity, amounts in cents and ``columns``."""
-        kept = ("order_id", "year", "quantity", *columns)
-        cents = (to_cents(F.col(amount)).alias(name) for name, amount in _AMOUNTS.items())
-        return self._star.table(FACT, *kept, *_AMOUNTS.values()).select(*kept, *cents)
-
-    def _orders(self, *columns: str) -> DataFrame:
-        """The totals of each order's :meth:`_lines`, in one row per value of ``columns``."""
-        sums = (F.sum(name).alias(name) for name in ("quantity", *_AMOUNTS))
-        by_order = self._lines(*columns).groupBy("order_id", "year", *columns)
-        return by_order.agg(*sums, F.count("*").alias("lines"))
-
-    def _accounts(self, *columns: str) -> DataFrame:
-        """Totals per ``account``, the customer named on the order, and at least ``columns``."""
-        if self._shared_accounts is not None:
-            return self._shared_accounts
-        return (
-            self._orders(self._buyer, "date_key", *columns)
-            .groupBy(F.col(self._buyer).alias("account"), *columns)
-            .agg(
-                *self._totals(),
-                *(F.count_if(F.col("year") == y).alias(f"orders_{y}") for y in self._years),
-                F.count("*").alias("total_orders"),
-                F.sum("lines").alias("total_lines"),
-                F.min("date_key").alias("first_date_key"),
-                F.max("date_key").alias("last_date_key"),
-            )
-        )
-
     def _with_customer(self, accounts: DataFrame, *attributes: str) -> DataFrame:
         """Customers join their totals rather than their sales, so a hot one is a single row."""
         customers = self._star.table("dim_customer", *dict.fromkeys([self._customer, *attributes]))
         members = customers.select(F.col(self._customer).alias("account"), *attributes)
         return accounts.join(members, "account", "left")
 
-    def _totals(self) -> list[Column]:
-        """The totals of lines or orders that the marts choose from."""
-        return [
-            sum_cents(F.col("revenue_cents")).alias(REVENUE),
-            sum_cents(F.col("cost_cents")).alias("total_cost_usd"),
-            sum_cents(F.col("profit_cents")).alias("total_gross_profit_usd"),
-            F.sum("quantity").alias("total_units_sold"),
-            *(_revenue_where(F.col("year") == y).alias(f"revenue_{y}_usd") for y in self._years),
-        ]
-
     def _added_up(self, *more: str) -> list[Column]:
         """The sums of revenue, profit, orders and ``more`` over rows that hold finer totals."""
         yearly = (f"revenue_{year}_usd" for year in self._years)
@@ -253,9 +178,5 @@ def with_monthly_trend(months: DataFrame) -> DataFrame:
     )
 
 
-def _revenue_where(condition: Column) -> Column:
-    return sum_cents(F.when(condition, F.col("revenue_cents")))
-
-
 def _selling_price() -> Column:
     return ratio_or_zero(F.col(REVENUE), F.col("total_units_sold"), 2)

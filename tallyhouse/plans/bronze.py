@@ -30,9 +30,10 @@ BRONZE_EXPECTATIONS = {
 }
 
 
-def stage_files(exports: Tables, files: CsvFiles) -> None:
-    """Write the nine raw tables as CSV files into their topic folders."""
-    jobs = [partial(files.stage, name, exports.read(name)) for name in TOPIC_FOLDERS]
+def stage_files(exports: Tables, files: CsvFiles, run: Run) -> None:
+    """Write the raw tables that ``run`` has not staged yet as CSV files into their topic folders."""
+    unfinished = run.unfinished(files, TOPIC_FOLDERS)
+    jobs = [partial(files.stage, name, exports.read(name), run.labels) for name in unfinished]
     run_together(files.spark, jobs)
 
 

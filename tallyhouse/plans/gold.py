@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import sum_stored
-from tallyhouse.marts.sales_marts import CUSTOMER_MARTS, SalesMarts
+from tallyhouse.marts.sales_marts import SalesMarts
 from tallyhouse.marts.schemas import MART_TABLES
+from tallyhouse.marts.totals import SalesTotals
 from tallyhouse.plans.silver import SILVER_EXPECTATIONS
 from tallyhouse.plans.warehouse import Run
 from tallyhouse.quality.findings import Findings
@@ -22,6 +23,7 @@ from tallyhouse.sources.scratch import temporary_intermediates
 from tallyhouse.sources.store import Store
 from tallyhouse.star.stored import StoredStar
 
+_PRODUCT_MARTS = {"gold_sales_by_product", "gold_product_category_performance"}
 _CONTROL_TOTALS = ("total_revenue_usd", "total_gross_profit_usd")
 
 
@@ -37,23 +39,31 @@ def gold_expectations(settings: RunSettings) -> dict[str, Expectation]:
     }
 
 
-@temporary_intermediates()
-def store_marts(silver: Store, gold: Store, run: Run) -> None:
-    """Replace the marts side by side. Those about customers share one pass over the fact."""
-    marts = SalesMarts(StoredStar(silver), run.settings)
-    unfinished = run.unfinished(gold, MART_TABLES)
-    about_customers = [name for name in unfinished if name in CUSTOMER_MARTS]
+def replace_marts(marts: SalesMarts, gold: Store, run: Run, names: Iterable[str]) -> None:
+    """Replace the named marts side by side."""
 
     def store(name: str) -> None:
         gold.replace(name, marts.table(name), labels=run.labels)
 
-    def store_customer_marts() -> None:
-        if len(about_customers) > 1:
-            marts.share_customer_totals()
-        run_together(gold.spark, [partial(store, name) for name in about_customers])
+    run_together(gold.spark, [partial(store, name) for name in names])
+
 
-    others = [partial(store, name) for name in unfinished if name not in about_customers]
-    run_together(gold.spark, [store_customer_marts, *others])
+@temporary_intermediates()
+def store_marts(silver: Store, gold: Store, run: Run) -> None:
+    """Replace the marts. Two share the totals per product, and the other four those per order."""
+    star = StoredStar(silver)
+    totals = SalesTotals(star, run.settings)
+    marts = SalesMarts(star, run.settings, totals)
+    unfinished = set(run.unfinished(gold, MART_TABLES))
+
+    def store(names: set[str], share_totals: Callable[[], None]) -> None:
+        if len(names) > 1:
+            share_totals()
+        replace_marts(marts, gold, run, names)
+
+    of_products = partial(store, unfinished & _PRODUCT_MARTS, totals.share_product_totals)
+    of_orders = partial(store, unfinished - _PRODUCT_MARTS, totals.share_order_totals)
+    run_together(gold.spark, [of_products, of_orders])
 
 
 def build_gold(

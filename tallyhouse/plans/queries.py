@@ -27,7 +27,7 @@ def dq_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def bronze_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Stage the raw tables as CSV files, load those, and give each table's control totals."""
     warehouse, run = Warehouse(spark, root), Run()
-    stage_files(Exports(spark, source_dir), warehouse.files)
+    stage_files(Exports(spark, source_dir), warehouse.files, run)
     return _report(warehouse, run, load_bronze(warehouse.files, warehouse.bronze, run))
 
 

@@ -33,16 +33,16 @@ def refresh(
     source_dir: str | None = None,
     layers: Sequence[str] = LAYERS,
     strict: bool = False,
+    namespaces: Sequence[str] | None = None,
 ) -> list[Findings]:
     """Replace the ``layers`` of the warehouse under ``root`` and return each one's findings.
 
     The CSV files are taken from ``<root>/files``. With ``source_dir``, they are first replaced by
-    the rows of that folder's Parquet exports.
+    the rows of that folder's Parquet exports. With ``namespaces``, one for each layer, the tables
+    are kept in the catalog from now on.
     """
-    warehouse = Warehouse(spark, root)
-    if source_dir:
-        stage_files(Exports(spark, source_dir), warehouse.files)
-    run = warehouse.start_run(RunSettings.covering(report_years, as_of), layers)
+    warehouse = Warehouse(spark, root, namespaces)
+    run = warehouse.start_run(RunSettings.covering(report_years, as_of), layers, source_dir)
     return build_layers(warehouse, run, strict)
 
 
@@ -53,10 +53,12 @@ def resume(spark: SparkSession, root: str, strict: bool = False) -> list[Finding
 
 
 def build_layers(warehouse: Warehouse, run: Run, strict: bool = False) -> list[Findings]:
-    """Build the run's layers one after the other, each from what the one before it has stored.
+    """Stage the run's files and build its layers, each from what the one before it has stored.
 
     With ``strict``, a warning in one layer stops the run before the next is touched.
     """
+    if run.source_dir:
+        stage_files(Exports(warehouse.spark, run.source_dir), warehouse.files, run)
     steps = {
         "bronze": (load_bronze, warehouse.files, warehouse.bronze),
         "silver": (build_silver, warehouse.bronze, warehouse.silver),
@@ -77,7 +79,7 @@ def table_states(warehouse: Warehouse, layers: Sequence[str] = LAYERS) -> DataFr
     states = []
     for layer, store, name in _tables(warehouse, layers):
         state = {"layer": layer, "table_name": name}
-        if labels := store.labels(name):
+        if "run_id" in (labels := store.labels(name) or {}):
             state |= {"run_id": labels["run_id"], "built_in_attempt": int(labels["attempt"])}
         states.append(state)
     columns = "layer string, table_name string, run_id string, built_in_attempt bigint"
@@ -91,6 +93,20 @@ def inventory(warehouse: Warehouse, layers: Sequence[str] = LAYERS) -> DataFrame
     )
 
 
+def catalog_inventory(warehouse: Warehouse) -> DataFrame:
+    """The :func:`inventory` of layers in the catalog, with the partitions that it lists."""
+    partitions = []
+    for _, store, name in _tables(warehouse, LAYERS):
+        columns, count = store.partitions(name)
+        column = ",".join(columns) or None
+        partitions.append({"name": name, "partition_column": column, "partition_count": count})
+    columns = "name string, partition_column string, partition_count bigint"
+    tables, listed = inventory(warehouse), literal_rows(warehouse.spark, partitions, columns)
+    *sizes, revenue = tables.columns
+    described = tables.join(listed, F.col("table_name") == F.col("name"))
+    return described.select(*sizes, "partition_column", "partition_count", revenue)
+
+
 def _tables(warehouse: Warehouse, layers: Sequence[str]) -> Iterator[tuple[str, Store, str]]:
     contents = {
         "bronze": (warehouse.bronze, TOPIC_FOLDERS),

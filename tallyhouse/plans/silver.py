@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -79,7 +80,12 @@ def build_silver(
     store_star(raw, silver, run)
 
     star = StoredStar(silver)
-    tables = check_row_counts(silver, expectations, star_checks.key_statistics).selectExpr(
+    keys = check_row_counts(silver, expectations, star_checks.key_statistics)
+    measured, margins = run_together(
+        silver.spark, [keys.collect, partial(star_checks.margin_distribution, star)]
+    )
+    statistics = literal_rows(silver.spark, (row.asDict() for row in measured), keys.schema)
+    tables = statistics.selectExpr(
         "table_name",
         "position AS write_order",
         "row_count",
@@ -93,8 +99,8 @@ def build_silver(
         tables=tables,
         segment_thresholds=_segment_thresholds(silver),
         segment_sizes=star_checks.segment_sizes(star),
-        null_foreign_keys=star_checks.null_foreign_keys(star),
-        margin_distribution=star_checks.margin_distribution(star),
+        null_foreign_keys=star_checks.null_keys_in(statistics.where(f"table_name = '{FACT}'")),
+        margin_distribution=margins,
     )
     return findings
 

@@ -4,77 +4,108 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import SparkSession
 
 from tallyhouse.quality.findings import Findings
 from tallyhouse.settings import RunSettings
+from tallyhouse.sources.batch_table import BatchedStore
+from tallyhouse.sources.catalog import CatalogStore
 from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.files import Journal
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.store import Store, TableStore
+from tallyhouse.sources.store import Store
 
 LAYERS = ("bronze", "silver", "gold")
 
 
 @dataclass(frozen=True)
 class Run:
-    """One attempt at a refresh. All attempts at it share its id, settings and layers."""
+    """One attempt at a refresh. All attempts at it share everything but their number.
+
+    Attributes:
+        source_dir: The folder of exports from which the CSV files are staged first, if any.
+    """
 
     settings: RunSettings = field(default_factory=RunSettings)
     layers: tuple[str, ...] = LAYERS
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     attempt: int = 1
+    source_dir: str | None = None
 
     @property
     def labels(self) -> dict[str, str]:
         """What a table is labelled with when this attempt finishes it."""
         return {"run_id": self.run_id, "attempt": str(self.attempt)}
 
-    def unfinished(self, store: Store, tables: Iterable[str]) -> list[str]:
+    def unfinished(self, store: Store | CsvFiles, tables: Iterable[str]) -> list[str]:
         """Those of ``tables`` that no attempt at this refresh has finished."""
         return [name for name in tables if (store.labels(name) or {}).get("run_id") != self.run_id]
 
 
 class Warehouse:
-    """The CSV files and the three layers, each in its own folder under one root.
+    """The CSV files, the three layers, and the records of the runs that refreshed them.
+
+    All lie in folders under one root, unless the layers are namespaces of the session's catalog.
 
     Attributes:
         findings: One JSON record with the results of its checks for each layer that was built.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
-        """Open the warehouse under ``root``; without one, under a new scratch folder."""
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, namespaces: Sequence[str] | None = None
+    ) -> None:
+        """Open the warehouse under ``root``; without one, under a new scratch folder.
+
+        ``namespaces`` has one for each layer, or is empty for folders. By default the layers are
+        where the last refresh put them.
+        """
         self.spark = spark
         self.root = root or scratch_folder(spark, "warehouse")
         self.files = CsvFiles(spark, f"{self.root}/files")
-        self.bronze = TableStore(spark, f"{self.root}/bronze")
-        self.silver = TableStore(spark, f"{self.root}/silver")
-        self.gold = TableStore(spark, f"{self.root}/gold")
         self.findings = Journal(spark, f"{self.root}/findings")
         self._attempts = Journal(spark, f"{self.root}/_attempts")
-
-    def start_run(self, settings: RunSettings | None = None, layers: Sequence[str] = LAYERS) -> Run:
+        if namespaces is None:
+            namespaces = (self._attempts.last() or {}).get("namespaces", ())
+        if namespaces and len(namespaces) != len(LAYERS):
+            raise ValueError(f"give one namespace for each of {LAYERS}, got {namespaces}")
+        self._namespaces = list(namespaces)
+        in_catalog = [CatalogStore(spark, namespace) for namespace in namespaces]
+        in_folders = [BatchedStore(spark, f"{self.root}/{layer}") for layer in LAYERS]
+        self.bronze, self.silver, self.gold = in_catalog or in_folders
+
+    def start_run(
+        self,
+        settings: RunSettings | None = None,
+        layers: Sequence[str] = LAYERS,
+        source_dir: str | None = None,
+    ) -> Run:
         """Begin a refresh that replaces every table of ``layers``."""
         if not set(layers) <= set(LAYERS):
             raise ValueError(f"layers must be among {LAYERS}, got {layers}")
-        return self._record(Run(settings or RunSettings(), tuple(layers)))
+        return self._record(Run(settings or RunSettings(), tuple(layers), source_dir=source_dir))
+
+    def last_run(self) -> Run | None:
+        """The last attempt at a refresh, if there was one."""
+        last = self._attempts.last()
+        if last is None:
+            return None
+        settings, layers = RunSettings.from_record(last["settings"]), tuple(last["layers"])
+        return Run(settings, layers, last["run_id"], last["attempt"], last.get("source_dir"))
 
     def resume_run(self) -> Run:
         """Take up the last refresh again, with its settings and keeping its finished tables."""
-        numbers = self._attempts.numbers()
-        if not numbers:
+        last = self.last_run()
+        if last is None:
             raise ValueError(f"no refresh has been started under {self.root}")
-        last = self._attempts.read(numbers[-1])
-        settings = RunSettings.from_record(last["settings"])
-        run = Run(settings, tuple(last["layers"]), last["run_id"], last["attempt"] + 1)
-        return self._record(run)
+        return self._record(replace(last, attempt=last.attempt + 1))
 
     def keep_findings(self, run: Run, findings: Findings) -> None:
         """Store what ``run`` found in one layer."""
         self.findings.append({**run.labels, "layer": findings.layer, "checks": findings.rows})
 
     def _record(self, run: Run) -> Run:
-        self._attempts.append({**vars(run), "settings": run.settings.to_record()})
+        settings = run.settings.to_record()
+        self._attempts.append({**vars(run), "settings": settings, "namespaces": self._namespaces})
         return run

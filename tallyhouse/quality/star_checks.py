@@ -10,7 +10,7 @@ from tallyhouse.operators.ordering import exact_quantiles
 from tallyhouse.quality.findings import OK, WARN
 from tallyhouse.settings import RunSettings
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.star.schemas import FACT
+from tallyhouse.star.schemas import FACT, surrogate_key
 from tallyhouse.star.stored import Star
 
 # Keys that every sale should have. Unshipped orders rightly lack a shipped_date_key.
@@ -28,10 +28,14 @@ _MARGIN_PERCENTS = {"min_margin": 0, "p25": 25, "p50": 50, "p75": 75, "max_margi
 
 def null_foreign_keys(star: Star) -> DataFrame:
     """Per required key, the fact rows that lack it, counted in a single pass."""
-    counts = star.table(FACT, *REQUIRED_KEYS).agg(
-        F.count("*").alias("fact_rows"),
-        *(F.count_if(F.isnull(key)).alias(key) for key in REQUIRED_KEYS),
-    )
+    nulls = (F.count_if(F.isnull(key)).alias(key) for key in REQUIRED_KEYS)
+    sales = star.table(FACT, *REQUIRED_KEYS)
+    return null_keys_in(sales.agg(F.count("*").alias("row_count"), *nulls))
+
+
+def null_keys_in(statistics: DataFrame) -> DataFrame:
+    """Like :func:`null_foreign_keys`, from the fact's row of :func:`key_statistics`."""
+    counts = statistics.withColumnRenamed("row_count", "fact_rows")
     status = F.when(F.col("null_count") == 0, OK).otherwise(WARN).alias("status")
     per_key = counts.unpivot("fact_rows", REQUIRED_KEYS, "fk_column", "null_count")
     return per_key.select("fk_column", "null_count", "fact_rows", status)
@@ -58,19 +62,23 @@ def key_statistics(table: DataFrame) -> DataFrame:
     """One row with the table's size, and the distinct count and range of its first column.
 
     Surrogate keys are dense, so bitmaps count them exactly while shuffling about a bit per key.
+    For the fact, the same pass counts the nulls of each required key.
     """
     key = table.columns[0]
+    required = REQUIRED_KEYS if key == surrogate_key(FACT) else ()
     blocks = table.groupBy(F.bitmap_bucket_number(key)).agg(
         F.count("*").alias("rows"),
         F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(key))).alias("keys"),
         F.min(key).alias("low"),
         F.max(key).alias("high"),
+        *(F.count_if(F.isnull(name)).alias(name) for name in required),
     )
     return blocks.agg(
         F.zeroifnull(F.sum("rows")).alias("row_count"),
         F.zeroifnull(F.sum("keys")).alias("distinct_keys"),
         F.min("low").alias("min_key"),
         F.max("high").alias("max_key"),
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in required),
     )
 
 

@@ -20,7 +20,7 @@ class CatalogStore:
     """
 
     def __init__(self, spark: SparkSession, database: str, table_format: str = "parquet") -> None:
-        """Open the tables of ``database``, which must exist."""
+        """Open the tables of ``database``, which the first write creates if need be."""
         self.spark = prepare(spark)
         self._database = database
         self._format = table_format
@@ -37,6 +37,12 @@ class CatalogStore:
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
         return json.loads(properties.get(_LABELS_PROPERTY, "null"))
 
+    def partitions(self, name: str) -> tuple[list[str], int]:
+        """The table's partition columns, and the number of partitions that the catalog lists."""
+        table = self._qualified(name)
+        columns = [c.name for c in self.spark.catalog.listColumns(table) if c.isPartition]
+        return columns, self.spark.sql(f"SHOW PARTITIONS {table}").count() if columns else 0
+
     def replace(
         self,
         name: str,
@@ -46,6 +52,7 @@ class CatalogStore:
     ) -> None:
         """Replace the table's rows, partitions and schema."""
         table = self._qualified(name)
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._database}")
         writer = rows.write.options(overwriteSchema=True, partitionOverwriteMode="static")
         writer.saveAsTable(table, self._format, "overwrite", list(partition_by) or None)
         text = json.dumps(dict(labels or {})).replace("\\", "\\\\").replace("'", "\\'")

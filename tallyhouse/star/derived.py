@@ -14,7 +14,7 @@ from tallyhouse.functions.frames import AUDIT_COLUMNS, conform
 from tallyhouse.functions.money import ratio
 from tallyhouse.operators.ordering import balanced_order, number_rows
 from tallyhouse.settings import RunSettings
-from tallyhouse.sources.exports import Tables
+from tallyhouse.sources.exports import Overlay, Tables
 from tallyhouse.star import lookups
 from tallyhouse.star.calendar import calendar_days
 from tallyhouse.star.pricing import USD_COLUMNS, daily_rates, price_in_usd, with_rate
@@ -27,7 +27,7 @@ from tallyhouse.star.schemas import (
     surrogate_key,
 )
 from tallyhouse.star.segments import Segmentation, customer_revenue, segment_customers
-from tallyhouse.star.stored import Star, describe
+from tallyhouse.star.stored import Star, describe, restrict
 
 SALES_KEY_ORDER = ("order_id", "line_number", "line_id")
 _ADDRESS_PARTS = ("address_line1", "city", "state_province", "postal_code", "country_code")
@@ -59,6 +59,7 @@ class DerivedStar:
         self._settings = settings or RunSettings()
         self._keys_from = keys_from or self
         self._numbered: dict[str, DataFrame] = {}
+        self._member_counts: dict[str, int] = {}
         self._builders = {
             "dim_date": self._dates,
             "dim_territory": self._territories,
@@ -100,10 +101,27 @@ class DerivedStar:
                 sales = describe(sales, self._keys_from, dimension, *names)
         return sales
 
+    def sales_of(self, members: Sequence[DataFrame], *columns: str) -> DataFrame:
+        """Columns of the fact rows that match all ``members``, each named by a join column.
+
+        Lines and orders are narrowed before they meet, unless all lines must be numbered.
+        """
+        if "sales_key" in columns:
+            return restrict(self.table(FACT, *columns), members)
+        sides = ("raw_sales_order_lines", "raw_sales_orders")
+        raw = Overlay(self._raw, **{n: restrict(self._raw.read(n), members) for n in sides})
+        return DerivedStar(raw, self._settings, self._keys_from).table(FACT, *columns)
+
     def join_columns(self, relationship: Relationship) -> tuple[str, str]:
         """Derived tables are joined on their natural keys, which need no lookup."""
         return relationship.raw_column, natural_key(relationship.to_table)
 
+    def member_count(self, dimension: str) -> int:
+        """The number of a dimension's members, counted once."""
+        if dimension not in self._member_counts:
+            self._member_counts[dimension] = self.table(dimension, natural_key(dimension)).count()
+        return self._member_counts[dimension]
+
     @cached_property
     def segmentation(self) -> Segmentation:
         """The customers' segments over all history."""

@@ -12,6 +12,14 @@ from tallyhouse.star.schemas import GROWING_DIMENSIONS, natural_key, surrogate_k
 from tallyhouse.star.stored import Star
 
 
+def members_to_join(star: Star, dimension: str, *columns: str) -> DataFrame:
+    """Columns of a dimension; those of a growing one are broadcast while it is small enough."""
+    members = star.table(dimension, *columns)
+    if dimension in GROWING_DIMENSIONS:
+        return broadcast_if_small(members, star.member_count(dimension))
+    return members
+
+
 @dataclass(frozen=True)
 class Lookup:
     """Resolves the raw column ``by`` to a dimension's surrogate key and a few of its attributes.
@@ -30,10 +38,8 @@ class Lookup:
         sources = {name: source for name, source in sources.items() if name in wanted}
         if not sources:
             return rows
-        member_id = natural_key(self.dimension)
-        members = star.table(self.dimension, member_id, *sources.values())
-        if self.dimension in GROWING_DIMENSIONS:
-            members = broadcast_if_small(members, star.table(self.dimension, member_id).count())
+        columns = (natural_key(self.dimension), *sources.values())
+        members = members_to_join(star, self.dimension, *columns)
         return rows.join(members.toDF(self.by, *sources), self.by, "left")
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.sources.exports import Tables
 from tallyhouse.sources.store import Store
 from tallyhouse.star.schemas import FACT, PARTITION_COLUMNS, Relationship, surrogate_key
 
@@ -20,9 +21,15 @@ class Star(Protocol):
     def sales_with(self, attributes: Mapping[str, Sequence[str]]) -> DataFrame:
         """The fact with the given attributes of each dimension, null where its key is null."""
 
+    def sales_of(self, members: Sequence[DataFrame], *columns: str) -> DataFrame:
+        """Columns of the fact rows that match all ``members``, each named by a join column."""
+
     def join_columns(self, relationship: Relationship) -> tuple[str, str]:
         """The columns of its two tables on which ``relationship`` is cheapest to follow."""
 
+    def member_count(self, dimension: str) -> int:
+        """The number of a dimension's members, counted once."""
+
 
 def describe(rows: DataFrame, star: Star, dimension: str, *attributes: str) -> DataFrame:
     """Add ``attributes`` of a dimension to rows that have its surrogate key."""
@@ -30,11 +37,21 @@ def describe(rows: DataFrame, star: Star, dimension: str, *attributes: str) -> D
     return rows.join(star.table(dimension, key, *attributes), key, "left")
 
 
+def restrict(rows: DataFrame, members: Iterable[DataFrame]) -> DataFrame:
+    """The rows that match each of those one-column ``members`` whose column they have."""
+    for keys in members:
+        if keys.columns[0] in rows.columns:
+            rows = rows.join(keys, keys.columns, "left_semi")
+    return rows
+
+
 class StoredStar:
     """The star schema in the Silver layer."""
 
-    def __init__(self, store: Store) -> None:
+    def __init__(self, store: Store | Tables) -> None:
+        """Over tables that are not a store, the star can only be read."""
         self.store = store
+        self._member_counts: dict[str, int] = {}
 
     def table(self, name: str, *columns: str) -> DataFrame:
         """The given columns of a stored table, or all of them."""
@@ -48,10 +65,21 @@ class StoredStar:
             sales = describe(sales, self, dimension, *names)
         return sales
 
+    def sales_of(self, members: Sequence[DataFrame], *columns: str) -> DataFrame:
+        """Columns of the fact rows that match all ``members``, each named by a join column."""
+        return restrict(self.table(FACT), members).select(*columns)
+
     def join_columns(self, relationship: Relationship) -> tuple[str, str]:
         """Stored tables are joined on their surrogate keys."""
         return relationship.from_column, surrogate_key(relationship.to_table)
 
+    def member_count(self, dimension: str) -> int:
+        """The number of a dimension's members, counted once."""
+        if dimension not in self._member_counts:
+            self._member_counts[dimension] = self.table(dimension).count()
+        return self._member_counts[dimension]
+
     def replace(self, name: str, source: Star, labels: Mapping[str, str] | None = None) -> None:
         """Replace the stored table ``name`` with that of ``source``."""
+        self._member_counts.pop(name, None)
         self.store.replace(name, source.table(name), PARTITION_COLUMNS.get(name, ()), labels)

@@ -8,10 +8,9 @@ import pytest
 
 from tallyhouse.functions.frames import present
 from tallyhouse.marts.schemas import MART_TABLES
-from tallyhouse.plans.gold import store_marts
-from tallyhouse.plans.refresh import inventory, refresh, resume
+from tallyhouse.plans.refresh import catalog_inventory, inventory, refresh, resume
 from tallyhouse.plans.silver import store_star
-from tallyhouse.plans.warehouse import Run, Warehouse
+from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality.findings import QualityError
 from tallyhouse.settings import RunSettings
 from tallyhouse.sources import store
@@ -20,6 +19,7 @@ from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.store import TableStore
 from tallyhouse.star.schemas import FACT, STAR_TABLES
 from tests.comparison import bag, keyed, pairs
+from tests.exports import read_export
 
 
 @pytest.fixture
@@ -109,14 +109,32 @@ def test_there_must_be_a_run_to_resume(spark, tmp_path):
         resume(spark, str(tmp_path))
 
 
-def test_layers_can_be_databases_of_the_catalog(spark, warehouse):
-    for database in ("silver", "gold"):
-        spark.sql(f"CREATE DATABASE {database}")
-    silver, gold = CatalogStore(spark, "silver"), CatalogStore(spark, "gold")
-    store_star(warehouse.bronze, silver)
-    store_marts(silver, gold, Run())
-    assert contents(gold, MART_TABLES) == contents(warehouse.gold, MART_TABLES)
+def test_a_stop_in_staging_resumes_to_the_new_data(spark, copy, scrambled_dir):
+    stage, lines = CsvFiles.stage, "raw_sales_order_lines"
+
+    def stop_at_the_lines(files, name, *arguments):
+        if name == lines:
+            raise InterruptedError
+        stage(files, name, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(CsvFiles, "stage", stop_at_the_lines)
+        refresh(spark, copy.root, source_dir=scrambled_dir, layers=["bronze"])
+    resume(spark, copy.root)
+    assert copy.bronze.read(lines).count() == len(read_export(scrambled_dir, lines))
+    assert [copy.files.labels(name)["attempt"] for name in ("raw_products", lines)] == ["1", "2"]
+
+
+def test_layers_can_be_namespaces_of_the_catalog(spark, warehouse, copy):
+    stale = spark.sql("SELECT 'x' AS left_over, 1999L AS year")
+    CatalogStore(spark, "silver").replace(FACT, stale, ["year"])
+    refresh(spark, copy.root, namespaces=["bronze", "silver", "gold"])
+    reopened = Warehouse(spark, copy.root)
+    assert contents(reopened.gold, MART_TABLES) == contents(warehouse.gold, MART_TABLES)
     assert spark.sql("SHOW PARTITIONS silver.fact_sales").count() == 5
+    tables = keyed(catalog_inventory(reopened), "table_name")
+    assert tables[FACT] == ("silver", FACT, 13, 25, "year", 5, 2107.0)
+    assert tables["raw_customers"] == ("bronze", "raw_customers", 7, 19, None, 0, None)
 
 
 def test_settings_survive_their_record_and_widen_the_calendar():
