@@ -14,12 +14,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallyhouse.datasets import PACKAGES, datasets
+from tallyhouse.functions.frames import present
+from tallyhouse.marts.schemas import MART_TABLES
+from tallyhouse.metrics.mart_model import MartModel, MartRequest
 from tallyhouse.metrics.measures import MEASURES
 from tallyhouse.metrics.model import SemanticModel
 from tallyhouse.metrics.report import PAGES, page_visuals
 from tallyhouse.metrics.request import DATE_ROLES, Attribute, Request
 from tallyhouse.plans.refresh import inventory, refresh, resume, table_states
-from tallyhouse.plans.warehouse import LAYERS, Warehouse
+from tallyhouse.plans.warehouse import LAYERS, Run, Warehouse
 from tallyhouse.quality.findings import Findings, QualityError
 from tallyhouse.session import create_session
 from tallyhouse.settings import RunSettings
@@ -56,7 +59,7 @@ def _parser() -> ArgumentParser:
         "--where",
         action="append",
         default=[],
-        metavar="TABLE.COLUMN=VALUE",
+        metavar="ATTRIBUTE=VALUE",
         help="keep only this value; repeat it for several, leave the value out for null",
     )
     output.add_argument("--output", help="write all rows to this new Parquet folder")
@@ -85,6 +88,12 @@ def _parser() -> ArgumentParser:
         help="the years that the marts show side by side (default: %(default)s)",
     )
     refreshing.add_argument("--layers", choices=LAYERS, nargs="+", default=LAYERS)
+    refreshing.add_argument(
+        "--catalog",
+        nargs=len(LAYERS),
+        metavar=tuple(layer.upper() for layer in LAYERS),
+        help="keep the layers in these namespaces of the catalog instead of in folders",
+    )
 
     add("resume", _resume, root, strict)
     add("status", _status, root).add_argument(
@@ -99,6 +108,12 @@ def _parser() -> ArgumentParser:
     asking.add_argument("--date-role", choices=DATE_ROLES, default=DATE_ROLES[0])
     asking.add_argument("--subtotals", action="store_true", help="total over each attribute too")
 
+    summing = add("sum", _sum, root, where, output)
+    summing.add_argument("mart", choices=MART_TABLES)
+    summing.add_argument("--measures", nargs="+", default=(), metavar="COLUMN")
+    summing.add_argument("--by", nargs="+", default=(), metavar="COLUMN")
+    summing.add_argument("--top", type=int, help="keep so many rows, by the first measure")
+
     running = add("run", _run, output)
     running.add_argument("dataset", choices=datasets(), metavar="dataset")
     running.add_argument("exports", help="the folder of raw Parquet exports")
@@ -118,6 +133,7 @@ def _refresh(options: Namespace) -> None:
         source_dir=options.exports,
         layers=options.layers,
         strict=options.strict,
+        namespaces=options.catalog,
     )
     _show_findings(findings)
 
@@ -156,6 +172,16 @@ def _ask(options: Namespace) -> None:
     _deliver("answer", model.answer(request), options.output)
 
 
+def _sum(options: Namespace) -> None:
+    """Sum columns of one stored mart, without reading the fact."""
+    warehouse = Warehouse(create_session(), options.root)
+    model = MartModel(warehouse.gold, (warehouse.last_run() or Run()).settings)
+    types = dict(model.marts[options.mart].dtypes)
+    where = _selections(options.where, types.get)
+    request = MartRequest(options.mart, options.measures, options.by, where, options.top)
+    _deliver("answer", present(model.answer(request)), options.output)
+
+
 @temporary_intermediates()
 def _run(options: Namespace) -> None:
     """Compute one dataset straight from raw exports."""
@@ -179,12 +205,18 @@ def _model(options: Namespace) -> SemanticModel:
     return SemanticModel(StoredStar(Warehouse(create_session(), options.root).silver))
 
 
-def _selections(assignments: Sequence[str]) -> dict[str, list]:
+def _attribute_type(name: str) -> str:
+    return Attribute.named(name).data_type.typeName()
+
+
+def _selections(
+    assignments: Sequence[str], type_of: Callable[[str], str | None] = _attribute_type
+) -> dict[str, list]:
     selections: dict[str, list] = {}
     for assignment in assignments:
         name, _, text = assignment.partition("=")
         readers = {"string": str, "date": date.fromisoformat}
-        read = readers.get(Attribute.named(name).data_type.typeName(), json.loads)
+        read = readers.get(type_of(name), json.loads)
         selections.setdefault(name, []).append(read(text) if text else None)
     return selections
 

@@ -57,14 +57,16 @@ def bind_star(silver: Store) -> DataFrame:
     )
 
 
-def bind_marts(gold: Store, settings: RunSettings | None = None) -> None:
-    """Register the marts as views.
+def bind_marts(gold: Store, settings: RunSettings | None = None) -> dict[str, DataFrame]:
+    """Register the marts as views, and return them by name.
 
     Raises:
         BindingError: If a mart's columns are not those declared for the report years.
     """
     years = tuple((settings or RunSettings()).report_years)
-    _register(_read_as_declared(gold, {name: mart_schema(name, years) for name in MART_TABLES}))
+    marts = _read_as_declared(gold, {name: mart_schema(name, years) for name in MART_TABLES})
+    _register(marts)
+    return marts
 
 
 def _read_as_declared(

@@ -9,11 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tallyhouse.functions.money import MONEY, fraction, sum_cents, to_cents
+from tallyhouse.metrics.request import Attribute
 from tallyhouse.star.schemas import FACT, star_schema
 
 # As a part of a measure, this fact column is counted distinctly. All others are summed.
 ORDERS = "order_id"
 
+# The numeric columns of the fact that the model never sums.
+UNSUMMED_FACT_COLUMNS = (ORDERS, "line_id", "date_key")
+
+# The only columns of dimensions that the model sums.
+DIMENSION_SUMS = (
+    "dim_product.list_price_usd",
+    "dim_product.standard_cost_usd",
+    "dim_product.weight_kg",
+    "dim_employee.tenure_years",
+)
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -34,6 +46,22 @@ class Measure:
         return fraction(*totals) if self.divisor else totals[0]
 
 
+@dataclass(frozen=True)
+class DimensionSum:
+    """The total of a dimension's column over its members, each once, whether sold or not."""
+
+    attribute: Attribute
+
+    @property
+    def alias(self) -> str:
+        """The column that holds the total."""
+        return f"_sum_of_{self.attribute.alias}"
+
+    def value(self) -> Column:
+        """The measure over rows that hold the total."""
+        return F.col(self.alias)
+
+
 MEASURES = {
     "total_revenue": Measure("Total Revenue", "extended_price_usd"),
     "total_cost": Measure("Total Cost", "standard_cost_usd"),
@@ -53,11 +81,16 @@ def total_of(part: str) -> Column:
     return sum_cents(to_cents(F.col(part))) if is_money else F.sum(part)
 
 
-def find_measure(name: str) -> Measure:
-    """A named measure, or the sum of a numeric fact column."""
+def find_measure(name: str) -> Measure | DimensionSum:
+    """A named measure or a column's sum. A column without its table is sought in the fact first."""
     if name in MEASURES:
         return MEASURES[name]
-    fact = star_schema(FACT)
-    if name != ORDERS and name in fact.names and isinstance(fact[name].dataType, NumericType):
-        return Measure(name, name)
-    raise ValueError(f"unknown measure {name!r}: use one of {list(MEASURES)} or a fact amount")
+    column = name.removeprefix(f"{FACT}.")
+    numeric = (f.name for f in star_schema(FACT) if isinstance(f.dataType, NumericType))
+    if column in numeric and column not in UNSUMMED_FACT_COLUMNS:
+        return Measure(column, column)
+    for summed in DIMENSION_SUMS:
+        if name in (summed, summed.partition(".")[2]):
+            return DimensionSum(Attribute.named(summed))
+    known = [*MEASURES, *DIMENSION_SUMS]
+    raise ValueError(f"unknown measure {name!r}: use one of {known} or a fact amount")

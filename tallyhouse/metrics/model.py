@@ -5,16 +5,28 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.metrics.measures import ORDERS, find_measure, total_of
-from tallyhouse.metrics.request import Attribute, Request, is_selected, selected_values
+from tallyhouse.functions.dates import date_of_key
+from tallyhouse.functions.frames import union_all
+from tallyhouse.metrics.measures import ORDERS, DimensionSum, Measure, find_measure, total_of
+from tallyhouse.metrics.request import (
+    DATE_ROLES,
+    Attribute,
+    Request,
+    excludes_null,
+    is_selected,
+    selected_values,
+    top_groups,
+)
+from tallyhouse.operators.joins import broadcast_if_small, join_back
 from tallyhouse.star.schemas import FACT, GROWING_DIMENSIONS, Relationship
 from tallyhouse.star.stored import Star
 
 LEVEL = "total_level"
-_ORDER_YEAR = Attribute("order_date", "year")
+
+Selections = Mapping[Attribute, object]
 
 
 class SemanticModel:
@@ -22,38 +34,90 @@ class SemanticModel:
 
     Only the dimensions that a request names are joined. Customers and products are joined after
     the sales have been totalled per key, where the measures allow it, so the large joins see one
-    row for a hot customer or product rather than all its sales.
+    row for a hot customer or product rather than all its sales. Selections of years, customers and
+    products apply at the scan, before any sale is shuffled.
     """
 
     def __init__(self, star: Star) -> None:
         self._star = star
 
     def answer(self, request: Request) -> DataFrame:
-        """The request's attributes and measures, one row per group that has sales."""
-        shown = request.shown()
+        """The request's attributes and measures, one row per group that has sales or members."""
+        shown, selections = request.shown(), request.selections()
         labels = [F.col(attribute.alias).alias(name) for name, attribute in shown.items()]
         if not request.measures:
-            return self._members(shown.values(), request.selections()).select(*labels).distinct()
+            return self._members([*shown.values()], selections).select(*labels).distinct()
 
-        measures = {name: find_measure(name) for name in request.measures}
-        parts = _once(part for measure in measures.values() for part in measure.parts)
-        totals = self._totals(parts, list(shown.values()), request.selections(), request.subtotals)
+        measures = {name: find_measure(measure) for name, measure in request.measured().items()}
+        totals = self._groups(measures.values(), [*shown.values()], selections, request.subtotals)
         result = totals.select(
             *([LEVEL] if request.subtotals else []),
             *labels,
             *(measure.value().alias(name) for name, measure in measures.items()),
         )
-        if request.top is None:
-            return result
-        order = [F.desc_nulls_last(request.measures[0]), *map(F.asc_nulls_last, shown)]
-        position = F.row_number().over(Window.orderBy(*order)).alias("position")
-        return result.orderBy(*order).limit(request.top).select(position, "*")
+        return top_groups(result, next(iter(measures)), shown, request.top)
+
+    def _groups(
+        self,
+        measures: Collection[Measure | DimensionSum],
+        shown: Sequence[Attribute],
+        selections: Selections,
+        subtotals: bool,
+    ) -> DataFrame:
+        """The totals of the fact and of each summed dimension, side by side.
+
+        A dimension that all ``shown`` attributes describe has groups of its own, also without
+        sales. The sums of any other are repeated for the values of the unrelated attributes.
+        """
+        by_dimension: dict[str, list[DimensionSum]] = {}
+        for measure in measures:
+            if isinstance(measure, DimensionSum):
+                by_dimension.setdefault(measure.attribute.role, []).append(measure)
+        own, repeated = [], []
+        bits, level = _level_bits(shown, subtotals), [LEVEL] if subtotals else []
+        for sums in by_dimension.values():
+            related = [a for a in shown if sums[0].attribute.is_described_by(a)]
+            totals = self._dimension_totals(sums, related, selections, bits, level)
+            if len(related) == len(shown):
+                own.append(totals)
+            else:
+                repeated.append((related, totals))
+        parts = _once(part for m in measures if isinstance(m, Measure) for part in m.parts)
+        if parts or not own:
+            own.append(self._totals(parts or [ORDERS], shown, selections, subtotals))
+        groups = _side_by_side(own, [*level, *(attribute.alias for attribute in shown)])
+        for related, totals in repeated:
+            mask = sum(bits.get(attribute, 0) for attribute in related)
+            own_level = F.col(LEVEL).bitwiseAND(mask) if subtotals else F.lit(0)
+            groups = join_back(
+                groups.withColumn("_level", own_level),
+                totals.withColumn("_level", own_level).drop(LEVEL),
+                ["_level", *(attribute.alias for attribute in related)],
+            )
+        return groups
+
+    def _dimension_totals(
+        self,
+        sums: Sequence[DimensionSum],
+        by: Sequence[Attribute],
+        selections: Selections,
+        bits: Mapping[Attribute, int],
+        level: Sequence[str],
+    ) -> DataFrame:
+        summed = [total.attribute for total in sums]
+        related = {a: chosen for a, chosen in selections.items() if summed[0].is_described_by(a)}
+        return _aggregate(
+            self._members([*summed, *by], related).withColumn(LEVEL, F.lit(0)),
+            [*level, *(attribute.alias for attribute in by)],
+            [F.sum(total.attribute.alias).alias(total.alias) for total in sums],
+            total_over={a.alias: bit for a, bit in bits.items() if a in by},
+        )
 
     def _totals(
         self,
         parts: Sequence[str],
         shown: Sequence[Attribute],
-        selections: Mapping[Attribute, object],
+        selections: Selections,
         subtotals: bool,
     ) -> DataFrame:
         """The total of each part per combination of the ``shown`` attributes."""
@@ -61,14 +125,20 @@ class SemanticModel:
         def adds_up(attribute: Attribute) -> bool:
             return ORDERS not in parts or not attribute.varies_within_order
 
-        attributes = _once([*shown, *selections])
+        narrowing = {
+            attribute: chosen
+            for attribute, chosen in selections.items()
+            if _is_behind_growing_dimension(attribute) and excludes_null(chosen)
+        }
+        attributes = _once([*shown, *(a for a in selections if a not in narrowing)])
         late = [a for a in attributes if adds_up(a) and _is_behind_growing_dimension(a)]
         early = [a for a in attributes if a not in late]
         level = [LEVEL] if subtotals else []
-        bits = {a: 1 << n for n, a in enumerate(reversed(shown))} if subtotals else {}
+        bits = _level_bits(shown, subtotals)
         sums = [F.sum(part).alias(part) for part in parts]
 
-        lines = self._attach(self._fact(parts, attributes, selections), early, selections)
+        fact = _within_years(self._fact(parts, attributes, narrowing), selections)
+        lines = self._attach(fact, early, selections)
         per_key = _aggregate(
             lines.withColumn(LEVEL, F.lit(0)),
             [*level, *(a.alias for a in shown if a in early), *self._links(FACT, late)],
@@ -83,34 +153,43 @@ class SemanticModel:
         return _aggregate(totals, keys, sums, additive) if additive else totals
 
     def _fact(
-        self,
-        parts: Sequence[str],
-        attributes: Sequence[Attribute],
-        selections: Mapping[Attribute, object],
-    ) -> DataFrame:
-        """The fact's needed columns. A choice of order years also prunes its partitions."""
-        own = [attribute for attribute in attributes if not attribute.route]
-        columns = {name: name for name in ("year", *parts)} | self._links(FACT, attributes)
-        fact = self._read(FACT, columns, own)
-        years = selected_values(selections.get(_ORDER_YEAR))
-        return fact if years is None or None in years else fact.where(is_selected("year", years))
-
-    def _members(
-        self, shown: Iterable[Attribute], selections: Mapping[Attribute, object]
+        self, parts: Sequence[str], attributes: Sequence[Attribute], narrowing: Selections
     ) -> DataFrame:
+        """The needed columns of the sales whose members meet the ``narrowing`` selections."""
+        own = {attribute.alias: attribute.column for attribute in attributes if not attribute.route}
+        links = self._links(FACT, [*attributes, *narrowing])
+        sources = {name: name for name in ("year", *parts)} | links | own
+        steps = _once(attribute.route[0] for attribute in narrowing)
+        members = [self._selected_keys(step, narrowing) for step in steps]
+        return _renamed(self._star.sales_of(members, *_once(sources.values())), sources)
+
+    def _selected_keys(self, step: Relationship, selections: Selections) -> DataFrame:
+        """The values of the fact's join column that lead to a selected member."""
+        foreign_key, own_key = self._star.join_columns(step)
+        key = Attribute(step.to_table, own_key)
+        related = {a: chosen for a, chosen in selections.items() if key.is_described_by(a)}
+        keys = self._members([key], related).select(F.col(key.alias).alias(foreign_key))
+        return broadcast_if_small(keys, keys.count())
+
+    def _members(self, shown: Sequence[Attribute], selections: Selections) -> DataFrame:
+        """The selected rows of the one table that all these attributes describe."""
         attributes = _once([*shown, *selections])
-        if len({attribute.role for attribute in attributes}) > 1:
-            raise ValueError("attributes of several tables need a measure to relate them")
-        return _select(self._read(attributes[0].table, {}, attributes), attributes, selections)
+        first = min(attributes, key=lambda attribute: len(attribute.route))
+        if not all(map(first.is_described_by, attributes)):
+            raise ValueError("attributes of unrelated tables need a measure to relate them")
+        own = [attribute for attribute in attributes if attribute.role == first.role]
+        rows = self._read(first.table, self._links(first.table, attributes), own)
+        return self._attach(rows, attributes, selections, steps_taken=len(first.route))
 
     def _attach(
         self,
         rows: DataFrame,
         attributes: Sequence[Attribute],
-        selections: Mapping[Attribute, object],
+        selections: Selections,
+        steps_taken: int = 0,
     ) -> DataFrame:
         """Join ``attributes`` to ``rows`` and apply the selections on them."""
-        for relationship in _once(step for attribute in attributes for step in attribute.route):
+        for relationship in _once(step for a in attributes for step in a.route[steps_taken:]):
             table, link = relationship.to_table, _link_name(relationship)
             _, key = self._star.join_columns(relationship)
             own = [a for a in attributes if a.route[-1:] == (relationship,)]
@@ -128,8 +207,11 @@ class SemanticModel:
     ) -> DataFrame:
         """The ``columns`` of a table under their new names, and ``attributes`` under aliases."""
         sources = {**columns, **{attribute.alias: attribute.column for attribute in attributes}}
-        rows = self._star.table(table, *_once(sources.values()))
-        return rows.selectExpr(*(f"{source} AS {name}" for name, source in sources.items()))
+        return _renamed(self._star.table(table, *_once(sources.values())), sources)
+
+
+def _renamed(rows: DataFrame, sources: Mapping[str, str]) -> DataFrame:
+    return rows.selectExpr(*(f"{source} AS {name}" for name, source in sources.items()))
 
 
 def _link_name(relationship: Relationship) -> str:
@@ -140,9 +222,35 @@ def _is_behind_growing_dimension(attribute: Attribute) -> bool:
     return any(step.to_table in GROWING_DIMENSIONS for step in attribute.route)
 
 
-def _select(
-    rows: DataFrame, attributes: Collection[Attribute], selections: Mapping[Attribute, object]
-) -> DataFrame:
+def _level_bits(shown: Sequence[Attribute], subtotals: bool) -> dict[Attribute, int]:
+    return {attribute: 1 << n for n, attribute in enumerate(reversed(shown))} if subtotals else {}
+
+
+def _within_years(fact: DataFrame, selections: Selections) -> DataFrame:
+    """Turn chosen years into a range of days, and order years into partitions, for the scan."""
+    for year in (Attribute(role, "year") for role in DATE_ROLES):
+        years = selected_values(selections.get(year))
+        if years and None not in years:
+            day = _link_name(year.route[0])
+            ends = [F.lit(int(min(years)) * 10000 + 101), F.lit(int(max(years)) * 10000 + 1231)]
+            if dict(fact.dtypes)[day] == "date":
+                ends = map(date_of_key, ends)
+            fact = fact.where(F.col(day).between(*ends))
+            if year.role == "order_date":
+                fact = fact.where(is_selected("year", years))
+    return fact
+
+
+def _side_by_side(totals: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """One row per group that any of ``totals`` has, with the columns of all of them."""
+    if len(totals) == 1:
+        return totals[0]
+    stacked = union_all(totals)
+    values = (F.max(name).alias(name) for name in stacked.columns if name not in keys)
+    return stacked.groupBy(*keys).agg(*values)
+
+
+def _select(rows: DataFrame, attributes: Sequence[Attribute], selections: Selections) -> DataFrame:
     for attribute, selection in selections.items():
         if attribute in attributes:
             rows = rows.where(is_selected(attribute.alias, selection))

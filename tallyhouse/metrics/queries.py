@@ -6,14 +6,18 @@ Over a stored star schema, pass the same requests to ``SemanticModel(StoredStar(
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.frames import present
+from tallyhouse.functions.frames import present, union_all
 from tallyhouse.metrics import report
 from tallyhouse.metrics.binding import bind_star
+from tallyhouse.metrics.mart_model import ROW_COUNT, MartModel, MartRequest
 from tallyhouse.metrics.measures import MEASURES
 from tallyhouse.metrics.model import SemanticModel
 from tallyhouse.metrics.request import Request
+from tallyhouse.plans.gold import store_marts
 from tallyhouse.plans.silver import store_star
+from tallyhouse.plans.warehouse import Run, Warehouse
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.store import TableStore
 from tallyhouse.star.derived import DerivedStar
@@ -28,6 +32,19 @@ _LARGEST_EXPORTS = Request(
     date_role="shipped_date",
 )
 
+_MART_SUMS = ("total_revenue_usd", "total_gross_profit_usd", "total_orders")
+_MART_REQUESTS = [
+    MartRequest(mart, (*_MART_SUMS, ROW_COUNT), [label], where, top)
+    for mart, label, where, top in [
+        ("gold_sales_by_customer", "customer_segment", {"is_domestic": True}, None),
+        ("gold_sales_by_product", "product_name", {}, 15),
+        ("gold_sales_by_territory", "territory_name", {}, None),
+        ("gold_sales_by_month", "quarter_name", {"year": 2024}, None),
+        ("gold_product_category_performance", "category_name", {"is_capital_equip": True}, None),
+        ("gold_international_vs_domestic", "segment", {}, None),
+    ]
+]
+
 
 def metric_ad_hoc(
     spark: SparkSession, source_dir: str, request: Request = _LARGEST_EXPORTS
@@ -116,6 +133,14 @@ def report_cross_filter(spark: SparkSession, source_dir: str, year: int = 2024)
     return metric_ad_hoc(spark, source_dir, request)
 
 
+def metric_dimension_sums(spark: SparkSession, source_dir: str, year: int = 2024) -> DataFrame:
+    """Each category's summed list prices, costs and weights, beside its sales in one year."""
+    catalogue = ("list_price_usd", "standard_cost_usd", "weight_kg")
+    measures = (*(f"dim_product.{name}" for name in catalogue), "total_revenue", "total_cost")
+    request = Request(measures, ("dim_product_category.category_name",), {"dim_date.year": year})
+    return metric_ad_hoc(spark, source_dir, request)
+
+
 def report_overview_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every visual of the overview page for each choice of the year slicer."""
     return present(report.overview_by_year(_model(spark, source_dir)))
@@ -138,5 +163,19 @@ def semantic_model_bind(spark: SparkSession, source_dir: str, root: str | None =
     return bind_star(silver)
 
 
+def gold_model_requests(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Store the marts, and answer one request for revenue, profit and orders from each of them."""
+    warehouse, run = Warehouse(spark, root), Run()
+    store_star(Exports(spark, source_dir), warehouse.silver, run)
+    store_marts(warehouse.silver, warehouse.gold, run)
+    model = MartModel(warehouse.gold)
+
+    def labelled(request: MartRequest) -> DataFrame:
+        names = F.lit(request.mart).alias("mart"), F.col(request.by[0]).alias("label")
+        return model.answer(request).select(*names, ROW_COUNT, *_MART_SUMS)
+
+    return present(union_all(map(labelled, _MART_REQUESTS)))
+
+
 def _model(spark: SparkSession, source_dir: str) -> SemanticModel:
     return SemanticModel(DerivedStar(Exports(spark, source_dir)))

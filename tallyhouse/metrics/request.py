@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -63,6 +63,10 @@ class Attribute:
         """A column name that no other attribute has."""
         return f"{self.role}__{self.column}"
 
+    def is_described_by(self, other: Attribute) -> bool:
+        """Whether each row of this attribute's table has one value of ``other``."""
+        return other.route[: len(self.route)] == self.route
+
     @property
     def varies_within_order(self) -> bool:
         """Whether one order's lines may differ in it, so that order counts do not add up."""
@@ -77,8 +81,9 @@ class Request:
     ``date_role``; to use both roles at once, write ``order_date`` or ``shipped_date`` instead.
 
     Attributes:
-        measures: Names of measures, or of numeric fact columns, which are summed. Without any,
-            the request lists the distinct values of one table's attributes, sold or not.
+        measures: Names of measures or of summable columns. The sum of a dimension's column is
+            split and selected only by attributes that describe its members. Without any measure,
+            the request lists the distinct attributes of one table's members, sold or not.
         by: The attributes to group by, or a mapping from result column names to them. Sales with
             a null or unknown member form a group whose attributes are null.
         where: Per attribute, the value or list of values to keep (None is the null group), or a
@@ -113,10 +118,17 @@ class Request:
             shown = {name: self._attribute(text) for name, text in self.by.items()}
         else:
             shown = {attribute.column: attribute for attribute in map(self._attribute, self.by)}
-        if len(set(shown.values())) < len(self.by) or shown.keys() & set(self.measures):
+        if len(set(shown.values())) < len(self.by) or shown.keys() & self.measured().keys():
             raise ValueError(f"result columns repeat in {self.by}; name them with a mapping")
         return shown
 
+    def measured(self) -> dict[str, str]:
+        """The measures under their names in the result, which leave out a column's table."""
+        named = {measure.rpartition(".")[2]: measure for measure in self.measures}
+        if len(named) < len(self.measures):
+            raise ValueError(f"result columns repeat in {self.measures}")
+        return named
+
     def selections(self) -> dict[Attribute, object]:
         """The selections by attribute."""
         return {self._attribute(text): selection for text, selection in self.where.items()}
@@ -139,3 +151,20 @@ def is_selected(column: str, selection: object) -> Column:
         return selection(F.col(column))
     is_listed = F.col(column).isin([value for value in values if value is not None])
     return is_listed | F.col(column).isNull() if None in values else is_listed
+
+
+def excludes_null(selection: object) -> bool:
+    """Whether a selection is known to drop the sales whose member is null or unknown."""
+    values = selected_values(selection)
+    return values is not None and None not in values
+
+
+def top_groups(
+    groups: DataFrame, measure: str, labels: Iterable[str], top: int | None
+) -> DataFrame:
+    """The ``top`` groups by ``measure`` with their ``position``, or all if ``top`` is None."""
+    if top is None:
+        return groups
+    order = [F.desc_nulls_last(measure), *map(F.asc_nulls_last, labels)]
+    position = F.row_number().over(Window.orderBy(*order)).alias("position")
+    return groups.orderBy(*order).limit(top).select(position, "*")

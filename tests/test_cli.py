@@ -69,6 +69,13 @@ def test_report_shows_each_visual(warehouse, capsys):
     assert "products top_products" in shown and "Lathe" in shown and "Manual" not in shown
 
 
+def test_sum_reads_one_mart(spark, warehouse, tmp_path):
+    command = ["sum", warehouse.root, "gold_sales_by_month", "--measures", "total_revenue_usd"]
+    output = str(tmp_path / "answer")
+    assert main([*command, "--by", "quarter_name", "--where", "year=2023", "--output", output]) == 0
+    assert spark.read.parquet(output).collect() == [("Q2 2023", 600.0)]
+
+
 def test_a_strict_refresh_reports_warnings_in_its_exit_status(spark, warehouse, tmp_path, capsys):
     root = str(shutil.copytree(warehouse.root, tmp_path / "copy"))
     assert main(["refresh", root, "--layers", "gold", "--years", "2023", "2024", "--strict"]) == 1

@@ -5,7 +5,9 @@ from itertools import product
 
 import pytest
 
+from tallyhouse.functions.frames import present
 from tallyhouse.metrics.binding import BindingError, bind_marts, bind_star
+from tallyhouse.metrics.mart_model import MartModel, MartRequest
 from tallyhouse.metrics.measures import MEASURES
 from tallyhouse.metrics.model import SemanticModel
 from tallyhouse.metrics.report import PAGES, page_visuals
@@ -16,7 +18,7 @@ from tallyhouse.sources.store import TableStore
 from tallyhouse.star.derived import DerivedStar
 from tallyhouse.star.schemas import STAR_TABLES, surrogate_key
 from tallyhouse.star.stored import StoredStar
-from tests.comparison import keyed
+from tests.comparison import bag, keyed
 
 ALL = tuple(MEASURES)
 
@@ -119,6 +121,49 @@ def test_without_a_measure_unsold_members_are_listed(model):
     assert sorted(model.answer(request).collect()) == [("Never sold",), ("Oil",)]
 
 
+def test_members_can_be_selected_along_a_relationship(model):
+    machines = {"dim_product_category.is_capital_equip": True}
+    request = Request(by=["dim_product.product_name"], where=machines)
+    assert model.answer(request).collect() == [("Lathe",)]
+
+
+def test_a_dimension_is_summed_once_per_member_and_not_selected_by_the_sales(model):
+    measures = ["list_price_usd", "dim_product.standard_cost_usd", "total_revenue"]
+    request = Request(measures, ["dim_product_category.category_name"], {"dim_date.year": 2023})
+    assert set(bag(present(model.answer(request)))) == {
+        ("Machines", 200.0, 84.99, 500.0),
+        ("Supplies", 5.0, 7.0, None),
+        (None, None, None, 100.0),
+    }
+
+
+def test_a_dimension_sum_repeats_across_unrelated_attributes(model):
+    by, where = ["dim_employee.employee_id", "dim_date.year"], {"dim_date.year": [2022, 2024]}
+    found = model.answer(Request(["tenure_years", "total_orders"], by, where, subtotals=True))
+    assert set(bag(found)) == {
+        (0, 1, 2022, 5.0, 4),
+        (0, 1, 2024, 5.0, 1),
+        (0, 2, 2024, None, 1),
+        (1, 1, None, 5.0, 5),
+        (1, 2, None, None, 1),
+        (2, None, 2022, 4.5, 4),
+        (2, None, 2024, 4.5, 2),
+        (3, None, None, 4.5, 6),
+    }
+
+
+def test_a_mart_answers_from_its_own_files_alone(warehouse):
+    model, mart = MartModel(warehouse.gold), "gold_sales_by_customer"
+    sums = ["total_revenue_usd", "total_orders", "mart_rows"]
+    classified = {"is_domestic": [True, False]}
+    found = model.answer(MartRequest(mart, sums, ["country_code"], classified, top=2))
+    assert found.collect() == [(1, "XH", 1000, 5, 2), (2, "XA", 500, 1, 1)]
+    assert all(mart in file for file in found.inputFiles())
+    for senseless in ([mart, ["company_name"]], [mart, [], ["year"]], ["fact_sales", sums]):
+        with pytest.raises(ValueError):
+            model.answer(MartRequest(*senseless))
+
+
 @pytest.mark.parametrize("page", PAGES)
 def test_a_slicer_filters_every_visual_of_its_page(model, page):
     for visual in page_visuals(model, page, {"dim_date.year": 2023}).values():
@@ -132,6 +177,10 @@ def test_a_slicer_filters_every_visual_of_its_page(model, page):
         {},
         {"measures": ["profit"]},
         {"measures": ["order_status"]},
+        {"measures": ["date_key"]},
+        {"measures": ["line_id"]},
+        {"measures": ["dim_product.lead_time_days"]},
+        {"measures": ["standard_cost_usd", "dim_product.standard_cost_usd"]},
         {"by": ["dim_date.decade"]},
         {"by": ["dim_date.year"], "top": 3},
         {"by": ["dim_date.year", "dim_customer.city"]},

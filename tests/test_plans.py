@@ -7,9 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.datasets import datasets
+from tallyhouse.incremental.versions import winning_updates
+from tallyhouse.marts.sales_marts import SalesMarts
+from tallyhouse.marts.totals import SalesTotals
 from tallyhouse.metrics.model import SemanticModel
 from tallyhouse.metrics.request import Request
 from tallyhouse.session import prepare
+from tallyhouse.settings import RunSettings
 from tallyhouse.sources.exports import Exports
 from tallyhouse.star.derived import DerivedStar
 from tallyhouse.star.pricing import sales_lines
@@ -58,6 +62,57 @@ def test_choosing_a_year_prunes_the_stored_fact(warehouse, plan):
     assert re.search(r"PartitionFilters: .*year#\d+L = 2023", text)
 
 
+@pytest.mark.parametrize(
+    "name, day, first_year",
+    [
+        ("report_cross_filter", "order_date", 2024),
+        ("price_volume_bridge", "order_date", 2023),
+        ("metric_ad_hoc", "shipped_date", 2023),
+    ],
+)
+def test_chosen_years_reach_the_scan_as_days(spark, firm_dir, plan, name, day, first_year):
+    days = rf"GreaterThanOrEqual\({day},{first_year}-01-01\), LessThanOrEqual\({day},2024-12-31\)"
+    assert re.search(f"PushedFilters: .*{days}", plan(datasets()[name](spark, firm_dir)))
+
+
+def is_narrowed_before_any_shuffle(frame, column):
+    """Whether a broadcast semi-join is the first join or exchange above the scan of ``column``."""
+    steps = frame._jdf.queryExecution().executedPlan().toString().splitlines()
+    (scan,) = (n for n, step in enumerate(steps) if re.search(rf"FileScan \S+ \S*{column}#", step))
+    above = next(step for step in reversed(steps[:scan]) if re.search("Join|Exchange", step))
+    return bool(re.search("BroadcastHashJoin .*LeftSemi", above))
+
+
+def test_a_chosen_category_narrows_the_lines_before_they_are_shuffled(cluster_like, firm_dir):
+    request = Request(["quantity"], where={"dim_product_category.is_capital_equip": True})
+    answer = SemanticModel(DerivedStar(Exports(cluster_like, firm_dir))).answer(request)
+    assert is_narrowed_before_any_shuffle(answer, "quantity")
+    assert answer.collect() == [(9,)]
+
+
+def test_a_small_batch_of_updates_does_not_shuffle_the_stored_table(cluster_like, firm_dir, plan):
+    orders = Exports(cluster_like, firm_dir).read("raw_sales_orders")
+    stored = orders.selectExpr("order_id", "created_at", "bigint(NULL) AS update_id", "status")
+    update = cluster_like.range(5, 6).selectExpr(
+        "id AS order_id", "TIMESTAMP_NTZ '2025-01-01' AS created_at", "1L AS update_id"
+    )
+    winners = winning_updates(update, stored, "order_id")
+    assert is_narrowed_before_any_shuffle(winners, "status")
+    assert "GreaterThanOrEqual(order_id,5), LessThanOrEqual(order_id,5)" in plan(winners)
+
+
+def test_the_category_mart_does_not_expand_the_lines(warehouse, plan):
+    mart = SalesMarts(StoredStar(warehouse.silver)).table("gold_product_category_performance")
+    assert "Expand" not in plan(mart)
+
+
+def test_shared_order_totals_spare_the_monthly_mart_the_fact(warehouse):
+    totals = SalesTotals(StoredStar(warehouse.silver), RunSettings())
+    totals.share_order_totals()
+    for shared in (totals.months(), totals.accounts()):
+        assert not any("fact_sales" in file for file in shared.inputFiles())
+
+
 @pytest.mark.parametrize("limit, is_broadcast", [(4, True), (3, False)])
 def test_products_are_broadcast_only_up_to_a_counted_size(
     cluster_like, firm_dir, plan, monkeypatch, limit, is_broadcast
