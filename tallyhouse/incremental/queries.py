@@ -9,24 +9,50 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.frames import present
+from tallyhouse.functions.frames import present, union_all
+from tallyhouse.functions.money import sum_stored
 from tallyhouse.incremental import history, restatement
 from tallyhouse.incremental.arrivals import split_by_arrival
+from tallyhouse.incremental.erasure import CONTACT_DATA, Erasure
 from tallyhouse.incremental.sales import GrowingFact, RunningCustomerTotals
 from tallyhouse.incremental.upserts import CurrentCustomers, CurrentOrders
+from tallyhouse.incremental.versions import as_corrected, as_first_published
+from tallyhouse.incremental.warehouse import ARRIVING_TABLES, LiveWarehouse
+from tallyhouse.plans.silver import store_star
+from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.quality.differences import check_differences, sales_differences
+from tallyhouse.session import run_together
 from tallyhouse.settings import RunSettings
-from tallyhouse.sources.exports import Exports, Tables
+from tallyhouse.sources.batch_table import BatchTable
+from tallyhouse.sources.exports import Exports, Overlay, Tables
 from tallyhouse.sources.scratch import materialize, temporary_intermediates
 from tallyhouse.sources.store import TableStore
 from tallyhouse.star.derived import DerivedStar
 from tallyhouse.star.pricing import daily_rates, with_order
+from tallyhouse.star.schemas import FACT
+from tallyhouse.star.stored import StoredStar
 
+DIFFERENCES_TABLE = "sales_differences"
 HISTORY_TABLE = "dim_customer_history"
 SALES_CUTOFFS = (date(2024, 7, 1), date(2024, 10, 1))
 CUSTOMER_CUTOFFS = (date(2024, 1, 1),)
+WAREHOUSE_CUTOFFS = (date(2024, 10, 1), date(2025, 1, 1))
+
+# The column by which the control totals of each table are split.
+_CONTROL_LABELS = {
+    FACT: "order_status",
+    "gold_sales_by_customer": "customer_segment",
+    "gold_sales_by_product": "product_code",
+    "gold_sales_by_territory": "territory_name",
+    "gold_sales_by_month": "year_month",
+    "gold_product_category_performance": "category_name",
+    "gold_international_vs_domestic": "segment",
+}
 
 
 def orders_upsert(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -113,6 +139,66 @@ def fact_year_restatement(
     return present(restatement.restatement_summary(store))
 
 
+def warehouse_incremental_refresh(
+    spark: SparkSession, source_dir: str, root: str | None = None
+) -> DataFrame:
+    """Keep a star schema and its marts current through three batches, with control totals."""
+    raw, warehouse = Exports(spark, source_dir), Warehouse(spark, root, namespaces=())
+    live = LiveWarehouse(warehouse, raw)
+    controls = BatchTable(TableStore(spark, warehouse.root), "control_totals")
+    by_table = (split_by_arrival(raw.read(name), WAREHOUSE_CUTOFFS) for name in ARRIVING_TABLES)
+    for batch, arrived in enumerate(zip(*by_table), start=1):
+        live.apply(batch, Overlay(raw, **dict(zip(ARRIVING_TABLES, arrived))))
+        controls.append(batch, _control_totals(warehouse, batch))
+    return present(controls.read().withColumnRenamed("after_batch", "batch"))
+
+
+def refresh_diff(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The lines that corrected rates, dropped copies and later versions change in the fact."""
+    raw, store = Exports(spark, source_dir), TableStore(spark, root)
+    old, new = (StoredStar(TableStore(spark, store.path(name))) for name in ("old", "new"))
+    builds = [
+        partial(store_star, as_first_published(raw), old.store),
+        lambda: store_star(as_corrected(raw), new.store),
+    ]
+    with temporary_intermediates():
+        run_together(spark, builds)
+    store.replace(DIFFERENCES_TABLE, sales_differences(old, new))
+    check_differences(store.read(DIFFERENCES_TABLE), old, new)
+    return present(store.read(DIFFERENCES_TABLE))
+
+
+def customer_data_erasure(
+    spark: SparkSession, source_dir: str, root: str | None = None
+) -> DataFrame:
+    """Store the tables that hold contact data, and erase that of closed accounts from them."""
+    raw, erasure = Exports(spark, source_dir), Erasure(Warehouse(spark, root))
+    erasure.recover()
+
+    def store(name: str) -> None:
+        layer = erasure.layer_of(name)
+        if layer.labels(name) is None:
+            rows = raw.read(name) if name.startswith("raw_") else DerivedStar(raw).table(name)
+            layer.replace(name, rows)
+
+    with temporary_intermediates():
+        run_together(spark, [partial(store, name) for name in CONTACT_DATA])
+    return erasure.run()
+
+
+def _control_totals(warehouse: Warehouse, batch: int) -> DataFrame:
+    def of(name: str, label: str) -> DataFrame:
+        rows = (warehouse.silver if name == FACT else warehouse.gold).read(name)
+        revenue = F.col("extended_price_usd" if name == FACT else "total_revenue_usd")
+        return rows.groupBy(
+            F.lit(batch).alias("after_batch"),
+            F.lit(name).alias("table_name"),
+            F.col(label).alias("label"),
+        ).agg(F.count("*").alias("row_count"), sum_stored(revenue).alias("revenue_usd"))
+
+    return union_all(of(name, label) for name, label in _CONTROL_LABELS.items())
+
+
 def _periods(raw: Tables) -> DataFrame:
     return history.customer_periods(raw.read("raw_customers"), raw.read("raw_customer_updates"))
 

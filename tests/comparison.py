@@ -26,9 +26,14 @@ def defined_rows(folder: str, statement: str) -> list[dict]:
     return run_sql(folder, with_definitions(statement)).to_pylist()
 
 
+def defined_table(folder: str, dataset: str) -> pa.Table:
+    """The rows of a dataset by its SQL definition."""
+    return run_sql(folder, definition_sql(dataset))
+
+
 def assert_matches_definition(result: DataFrame, dataset: str, folder: str) -> None:
     """``result`` has the columns, types and rows of the SQL definition of ``dataset``."""
-    assert_same_table(result.toArrow(), run_sql(folder, definition_sql(dataset)))
+    assert_same_table(result.toArrow(), defined_table(folder, dataset))
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
