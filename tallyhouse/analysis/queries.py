@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analysis import concessions, currency, customers, estimates, fulfilment, products
-from tallyhouse.functions.frames import present
+from tallyhouse.analysis.credit import credit_overruns
+from tallyhouse.functions.frames import present, union_all
 from tallyhouse.settings import RunSettings
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.store import TableStore
@@ -101,6 +102,13 @@ def daily_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     return present(fulfilment.daily_backlog(orders, sales_lines(raw), territories, RunSettings()))
 
 
+def customer_credit_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The days on which a customer ordered while its open orders exceeded its limit of that day."""
+    raw = Exports(spark, source_dir)
+    versions = union_all([raw.read("raw_customers"), raw.read("raw_customer_updates")])
+    return credit_overruns(raw.read("raw_sales_orders"), sales_lines(raw), versions)
+
+
 def segment_thresholds_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimates of the two segment thresholds, with the segment sizes that they give."""
     return estimates.estimated_thresholds(customer_revenue(Exports(spark, source_dir)))
