@@ -65,12 +65,11 @@ def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = N
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's language and spans, learned from four fifths of the documents."""
+    """Each document's language and its spans as JSON, learned from four fifths of the documents."""
     docs = read_table(spark, sf_dir, "documents").withColumn("held_out", is_held_out(5))
     identified = identify_languages(docs, learn_languages(docs.where("NOT held_out")))
-    return identified.select(
-        "doc_id", "held_out", "lang_pred", "score", F.size("spans").cast("long").alias("n_spans")
-    )
+    spans = F.to_json("spans").alias("spans")
+    return identified.select("doc_id", "held_out", "lang_pred", "score", spans)
 
 
 def bpe_digests(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

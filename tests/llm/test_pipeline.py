@@ -43,10 +43,14 @@ def corpus_dir(tmp_path_factory):
     return str(folder)
 
 
-def test_the_survivors_are_tokenized(spark, corpus_dir):
+def test_the_survivors_are_tokenized_and_finished_stages_are_kept(spark, corpus_dir, tmp_path):
     library = Tokenizer.from_file(queries.tokenizer_file(queries.BPE_FILE))
     expected = {n: library.encode(text or "").ids for n, text in SURVIVORS.items()}
-    assert dict(corpus_pipeline.run(spark, corpus_dir)["doc_id", "token_ids"].collect()) == expected
+    result = corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
+    assert dict(result["doc_id", "token_ids"].collect()) == expected
+    files = set(tmp_path.rglob("*.parquet"))
+    assert corpus_pipeline.run(spark, corpus_dir, str(tmp_path)).count() == len(expected)
+    assert set(tmp_path.rglob("*.parquet")) == files
 
 
 def test_filters_keep_their_columns_despite_nulls_repeats_and_clashing_names(spark, corpus_dir):
