@@ -10,6 +10,7 @@ return the columns that they were given, whatever their names.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,9 @@ from tallyhouse.llm.near_duplicates import drop_near_duplicates
 from tallyhouse.llm.queries import BPE_FILE, corpus_toxicity_model, read_table, tokenizer_file
 from tallyhouse.llm.repeated_passages import remove_repeated_passages
 from tallyhouse.llm.toxicity import drop_toxic
-from tallyhouse.sources.scratch import scratch_folder, temporary_intermediates
+from tallyhouse.session import create_session
+from tallyhouse.sources.scratch import temporary_intermediates
+from tallyhouse.sources.store import TableStore
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -77,12 +80,31 @@ STAGES: list[tuple[str, Stage]] = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, each writing Parquet for the next to read."""
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, each writing Parquet for the next to read.
+
+    The stages' tables lie under ``root``, or under a new scratch folder. Called again for the same
+    folder and ``root``, a run carries on after its last finished stage.
+    """
+    store, docs = TableStore(spark, root), read_table(spark, sf_dir, "documents")
+    labels, is_finished = {"corpus": sf_dir}, True
     for name, stage in STAGES:
-        path = scratch_folder(spark, name)
-        with temporary_intermediates():
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        is_finished = is_finished and store.labels(name) == labels
+        if not is_finished:
+            with temporary_intermediates():
+                store.replace(name, stage(spark, docs, sf_dir), labels=labels)
+        docs = store.read(name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="From raw documents to token ids.")
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark items")
+    parser.add_argument("root", help="the folder for one table per stage")
+    options = parser.parse_args()
+    run(create_session(), options.corpus, options.root)
+
+
+if __name__ == "__main__":
+    main()
