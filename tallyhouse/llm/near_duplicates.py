@@ -5,8 +5,8 @@
 2. Sketches that agree on a band of registers share a bucket. A crowded bucket usually stems from a
    passage that unrelated documents have in common, so its members are bucketed anew by their
    rarest shingles. That filter is exact: it loses no link.
-3. Overlapping buckets are merged into groups, within which ``set_linking`` estimates similarities
-   from the sketches and confirms them on the full shingle sets.
+3. Within the buckets, ``set_linking`` estimates similarities from the sketches and confirms them
+   on the full shingle sets.
 4. The connected components of the links are the classes of near duplicates.
 
 No step lists the pairs of a bucket, and only the texts of bucketed documents are read again.
@@ -25,7 +25,7 @@ from xxhash import xxh3_128_digest
 
 from tallyhouse.llm import hyperminhash
 from tallyhouse.llm.batches import Columns, annotate, id_and_text, unused_name
-from tallyhouse.llm.set_linking import link_groups, unpack_registers
+from tallyhouse.llm.set_linking import link_buckets, unpack_registers
 from tallyhouse.llm.words import Words
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import broadcast_if_small, join_back
@@ -127,19 +127,20 @@ def _similar_pairs(texts: DataFrame, originals: DataFrame, rule: Resemblance) ->
         ).drop("text")
     )
     buckets = materialize(
-        bucketed.where("NOT crowded")["leader", "doc_id"]
+        bucketed.where("NOT crowded")["bucket", "leader", "doc_id"]
         .union(_rare_shingle_buckets(sets.where("in_crowd"), rule.min_percent))
         .distinct()
     )
-    # A bucket joins the group of its leader's own first leader. Near copies then fall into one
-    # group instead of dozens, so their sets are shipped and compared once.
-    heads = buckets.groupBy("doc_id").agg(F.min("leader")).toDF("leader", "head")
-    groups = join_back(buckets, heads, ["leader"]).selectExpr("nvl(head, leader) AS head", "doc_id")
-    return link_groups(groups.distinct(), sets, rule.min_percent)
+    return link_buckets(buckets, sets, rule.min_percent)
+
+
+def _bucket() -> Column:
+    """Buckets with the same smallest member and of like size mostly overlap, and count as one."""
+    return F.xxhash64("leader", F.floor(F.log2("members") / 2)).alias("bucket")
 
 
 def _band_buckets(originals: DataFrame, rule: Resemblance) -> DataFrame:
-    """Each document's shared buckets, named by their smallest member, the ``leader``."""
+    """Each document's shared buckets, with their smallest member as ``leader``."""
     width = hyperminhash.band_width(rule.min_percent / 100, rule.miss_chance)
 
     def bands_of(registers: pa.BinaryArray) -> Columns:
@@ -154,7 +155,8 @@ def _band_buckets(originals: DataFrame, rule: Resemblance) -> DataFrame:
     )
     return (
         join_back(bands, shared, ["band"], "inner")
-        .groupBy("leader", "doc_id", (F.col("members") > rule.crowded_above).alias("crowded"))
+        .withColumn("crowded", F.col("members") > rule.crowded_above)
+        .groupBy(_bucket(), "leader", "doc_id", "crowded")
         .agg(F.sum("members").alias("mates"))
     )
 
@@ -192,6 +194,8 @@ def _rare_shingle_buckets(sets: DataFrame, percent: int) -> DataFrame:
         F.min("n_shingles").alias("smallest"),
         F.max("reach").alias("widest"),
     )
-    return join_back(prefixes, limits.where("members > 1"), ["shingle"], "inner").where(
-        "smallest <= reach AND n_shingles <= widest"
-    )["leader", "doc_id"]
+    return (
+        join_back(prefixes, limits.where("members > 1"), ["shingle"], "inner")
+        .where("smallest <= reach AND n_shingles <= widest")
+        .select(_bucket(), "leader", "doc_id")
+    )

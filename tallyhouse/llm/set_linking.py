@@ -1,9 +1,10 @@
-"""Linking the similar shingle sets within groups of candidates, however large a group is.
+"""Linking the similar shingle sets within buckets of candidates, however large a bucket is.
 
-A group is cut into blocks of bounded size, each of which also gets the group's most central member,
-its hub. A task connects what is similar in its block, and skips members that are connected already.
-Members that reach the hub need no comparing across blocks, so a group of near copies costs linear
-work. Only the others are then held against every block, which makes the result exact.
+Overlapping buckets form a group, which is cut into blocks of bounded size. Each block also gets the
+group's most central member, its hub. A task connects what is similar in its block, and skips
+members that are connected already. Members that reach the hub need no comparing across blocks, so
+a group of near copies costs linear work. Only the strays are then held against all members of
+their own buckets, which makes the result exact.
 """
 
 from __future__ import annotations
@@ -28,15 +29,19 @@ ESTIMATE_MARGIN = 7
 _LINKED = "head long, block long, doc_id long, root long, reaches_hub boolean"
 
 
-def link_groups(groups: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Links (``doc_id``, ``root``) that connect just what similar pairs within a group connect.
+def link_buckets(buckets: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Confirmed links (``doc_id``, ``root``) that connect any two similar members of a bucket.
 
-    ``groups`` lists the ``doc_id`` of each member under its group's ``head``. ``sets`` has each
-    member's ``shingles``, ``n_shingles``, sketch ``registers`` and ``centrality``.
+    ``buckets`` has the ``doc_id`` of each member of a ``bucket``, and the bucket's smallest member
+    as ``leader``. ``sets`` has each member's ``shingles``, ``n_shingles``, sketch ``registers`` and
+    ``centrality``.
     """
-    weighed = groups.join(
-        sets.selectExpr("doc_id", "centrality", f"n_shingles + {MEMBER_WEIGHT} AS weight"), "doc_id"
-    )
+    # A bucket joins the group of its leader's own first leader. Near copies then fall into one
+    # group instead of dozens of buckets, so their sets are shipped and compared once.
+    heads = buckets.groupBy("doc_id").agg(F.min("leader")).toDF("leader", "head")
+    grouped = join_back(buckets, heads, ["leader"]).withColumn("head", F.nvl("head", "leader"))
+    weights = sets.selectExpr("doc_id", "centrality", f"n_shingles + {MEMBER_WEIGHT} AS weight")
+    weighed = grouped["head", "doc_id"].distinct().join(weights, "doc_id")
     plan = weighed.groupBy("head").agg(
         _parts_needed().alias("blocks"),
         F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("hub"),
@@ -48,8 +53,13 @@ def link_groups(groups: DataFrame, sets: DataFrame, min_percent: int) -> DataFra
         {"lot": F.lit(0), "root": F.col("doc_id"), "probes": F.lit(True), "is_hub": is_hub}
     )
     within = materialize(_link_tiles(in_blocks, sets, min_percent))
-    of_large_groups = within.join(members.where("blocks > 1"), ["head", "doc_id"])
-    across = _link_tiles(_stray_tiles(materialize(of_large_groups)), sets, min_percent)
+    of_large_groups = (
+        within.join(members.where("blocks > 1"), ["head", "doc_id"])
+        .groupBy("head", "doc_id", "weight")
+        .agg(F.min("root").alias("root"), F.bool_or(~F.col("reaches_hub")).alias("is_stray"))
+    )
+    by_bucket = materialize(of_large_groups.join(grouped, ["head", "doc_id"]))
+    across = _link_tiles(_stray_tiles(by_bucket), sets, min_percent)
     return within.union(across)["doc_id", "root"]
 
 
@@ -59,8 +69,8 @@ def unpack_registers(sketches: pa.BinaryArray) -> np.ndarray:
     return np.frombuffer(packed, np.uint16).reshape(-1, hyperminhash.BUCKETS)
 
 
-def _parts_needed() -> Column:
-    return F.ceil(F.sum("weight") / BLOCK_WEIGHT)
+def _parts_needed(weight: str = "weight") -> Column:
+    return F.ceil(F.sum(F.expr(weight)) / BLOCK_WEIGHT)
 
 
 def _own_part(parts: str) -> Column:
@@ -72,17 +82,22 @@ def _all_parts(parts: str) -> Column:
 
 
 def _stray_tiles(members: DataFrame) -> DataFrame:
-    """Deal the members that missed their hub into lots, and pair every lot with every block."""
-    strays = members.where("NOT reaches_hub")
-    lots = strays.groupBy("head").agg(_parts_needed().alias("lots"))
-    unsettled = join_back(members, lots, ["head"], "inner").withColumn("is_hub", F.lit(False))
+    """Deal a bucket's strays into lots and all its members into blocks, and pair those."""
+    plan = members.groupBy("bucket").agg(
+        _parts_needed("if(is_stray, weight, 0)").alias("lots"), _parts_needed().alias("blocks")
+    )
+    unsettled = join_back(members, plan.where("lots > 0"), ["bucket"], "inner").withColumns(
+        {"head": F.col("bucket"), "is_hub": F.lit(False)}
+    )
     probes = (
-        unsettled.where("NOT reaches_hub")
+        unsettled.where("is_stray")
         .withColumn("block", F.explode(_all_parts("blocks")))
         .withColumns({"lot": _own_part("lots"), "probes": F.lit(True)})
     )
-    targets = unsettled.withColumn("lot", F.explode(_all_parts("lots")))
-    return probes.unionByName(targets.withColumn("probes", F.lit(False)))
+    targets = unsettled.withColumn("lot", F.explode(_all_parts("lots"))).withColumns(
+        {"block": _own_part("blocks"), "probes": F.lit(False)}
+    )
+    return probes.unionByName(targets)
 
 
 def _link_tiles(tiles: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
