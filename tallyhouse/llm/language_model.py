@@ -44,6 +44,7 @@ SMOOTHING = 0.1
 # Longer words are never broadcast, which bounds the broadcast in bytes.
 MAX_BROADCAST_WORD_BYTES = 48
 
+_COPIES_PER_SUM = 32
 _SCORED = (
     "n_tokens long, n_common long, common_log_counts double, class_score double, "
     "rare array<string>"
@@ -225,7 +226,8 @@ def _train_and_average(
             yield pa.record_batch({"weighted": [weighted.tobytes()]})
 
     copies = texts.mapInArrow(train, "weighted binary").rdd
-    total = copies.treeAggregate(0.0, lambda sum_, row: sum_ + np.frombuffer(row[0]), np.add)
+    depth = max(2, math.ceil(math.log(copies.getNumPartitions() + 1, _COPIES_PER_SUM)))
+    total = copies.map(lambda row: np.frombuffer(row[0])).treeAggregate(0.0, np.add, np.add, depth)
     return network.with_weights(total[:-1] / total[-1]) if np.ndim(total) else network
 
 
