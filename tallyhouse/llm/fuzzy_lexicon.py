@@ -74,6 +74,14 @@ class FuzzyLexicon:
 
     def match(self, word: str) -> Match | None:
         """The nearest term within its allowed edits, and of equally near ones the weightiest."""
+        return self._read(word).match
+
+    def may_begin(self, letters: str) -> bool:
+        """Whether any word that begins with these letters has a match."""
+        state = self._read(letters)
+        return bool(state.edits or state.match)
+
+    def _read(self, word: str) -> _State:
         if len(self._states) > MAX_STATES:
             self._forget_states()
         state = self._start
@@ -81,7 +89,7 @@ class FuzzyLexicon:
             state = state.following.get(letter) or self._step(state, letter)
             if not state.edits:
                 break
-        return state.match
+        return state
 
     def _forget_states(self) -> None:
         self._states: dict[tuple, _State] = {}

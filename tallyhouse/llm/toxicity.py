@@ -8,7 +8,7 @@ turns the presence and density of exact and of misspelled hits into a score.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
@@ -22,7 +22,7 @@ from tallyhouse.llm import abuse_terms
 from tallyhouse.llm.batches import Columns, annotate, id_and_text, map_slices
 from tallyhouse.llm.fuzzy_lexicon import STEM, FuzzyLexicon
 from tallyhouse.llm.top_rows import top_rows
-from tallyhouse.llm.words import WordCache, Words, strings
+from tallyhouse.llm.words import Words, scramble, strings
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.sources.scratch import materialize, temporary_intermediates
 
@@ -45,7 +45,7 @@ INSULT_LOG_ODDS = 4.0
 PRIOR_COEFFICIENTS = (-5.0, 2.5, 1.5, 3.5, 3.0)
 PRIOR_STRENGTH = 0.5
 
-_NO_HIT = (0.0, 0.0)
+_COPY_KEYS = 3
 _SEPARATORS = rf"[^\pL\pM\pN @$*{abuse_terms.QUOTATION_MARKS}]+"
 
 
@@ -62,30 +62,31 @@ class ToxicityModel:
     look_alikes: frozenset[str] = frozenset()
     coefficients: tuple[float, ...] = PRIOR_COEFFICIENTS
 
-    @cached_property
-    def weigh(self) -> Callable[[str], tuple[float, float]]:
-        """Gives a word's weight as an exact hit and as a misspelled one."""
-        return WordCache(self._weigh).__getitem__
-
     @cached_property
     def _lexicon(self) -> FuzzyLexicon:
         return FuzzyLexicon(self.terms)
 
-    def _weigh(self, word: str) -> tuple[float, float]:
-        match = self._lexicon.match(word)
-        if not match and not word.isalpha() and not word.isdigit():
-            match = self._lexicon.match(word.translate(abuse_terms.DISGUISES))
-        if not match or word in self.look_alikes:
-            return _NO_HIT
-        return (0.0, match.weight / match.edits) if match.edits else (match.weight, 0.0)
+    def weigh(self, words: pa.StringArray) -> np.ndarray:
+        """Each word's weight as an exact hit and as a misspelled one."""
+        # Most words are ruled out by their first letters, which many of them share.
+        heads = pc.utf8_slice_codeunits(words, 0, 4).dictionary_encode()
+        may_begin = pa.array(map(self._lexicon.may_begin, strings(heads.dictionary)), pa.bool_())
+        worth_reading = pc.or_(may_begin.take(heads.indices), pc.invert(pc.utf8_is_alpha(words)))
+        weights, codes = np.zeros((len(words), 2)), pc.indices_nonzero(worth_reading)
+        for code, word in zip(codes.to_numpy(), strings(words.take(codes))):
+            match = self._lexicon.match(word)
+            if not match and not word.isalpha() and not word.isdigit():
+                match = self._lexicon.match(word.translate(abuse_terms.DISGUISES))
+            if match and word not in self.look_alikes:
+                weights[code, min(match.edits, 1)] = match.weight / max(match.edits, 1)
+        return weights
 
     def features(self, texts: pa.StringArray) -> np.ndarray:
         """For each text, the row of values that the coefficients multiply."""
         words, bare = _tokenize(texts)
+        weights = self.weigh(bare)
         codes, written, bare = words.codes, strings(words.vocabulary), strings(bare)
-        weights = list(map(self.weigh, bare))
-        is_hit = np.fromiter((weight is not _NO_HIT for weight in weights), bool, len(weights))
-        places = np.flatnonzero(is_hit[codes.values])
+        places = np.flatnonzero(weights.any(axis=1)[codes.values])
         hits = np.zeros((len(texts), 2))
         for place, row in zip(places, codes.bounds.searchsorted(places, "right") - 1):
             first = max(codes.bounds[row], place - QUOTATION_WORDS)
@@ -93,7 +94,7 @@ class ToxicityModel:
             factor = context_factor(
                 [written[code] for code in window], [bare[code] for code in window], place - first
             )
-            hits[row] += np.multiply(weights[codes.values[place]], factor)
+            hits[row] += weights[codes.values[place]] * factor
         # Hits per hundred words, with every text taken as a little longer than it is.
         rates = 100 * hits / (codes.lengths[:, None] + 25)
         # Presence levels off, so that stray hits do not add up to abuse in a long text.
@@ -134,14 +135,16 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 @temporary_intermediates()
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 500_000, max_terms: int = 20_000
+    docs: DataFrame, labels: DataFrame, max_examples: int = 500_000, max_terms: int = 2_000
 ) -> ToxicityModel:
     """Learn terms and coefficients from the documents that ``labels`` (doc_id, toxic) covers.
 
     At most ``max_examples`` labels are used, chosen by a hash of their ids, and at most
-    ``max_terms`` terms and as many look-alikes are learned. Labels with a null are ignored, and a
-    document with several is toxic if any says so. Repeated documents count again. Unless there are
-    examples of both kinds, the default model is returned.
+    ``max_terms`` terms and ten times as many look-alikes are learned. Repeated rows aside, copies
+    and near copies count once; else every rare word of a much-copied toxic text would be a term.
+
+    Labels with a null and texts without words are ignored, and a document with several labels is
+    toxic if any says so. Unless there are examples of both kinds, the default model is returned.
     """
     examples = _examples(docs, labels, max_examples)
     columns = "term string, n_toxic long, n_clean long"
@@ -157,7 +160,7 @@ def train_toxicity_model(
         return ToxicityModel()
     log_odds = _abuse_log_odds(n_toxic / (n_toxic + n_clean), n_candidates)
     model = ToxicityModel(_likely_terms(counts.withColumn("log_odds", log_odds), max_terms))
-    model = replace(model, look_alikes=_look_alikes(counts, model, max_terms))
+    model = replace(model, look_alikes=_look_alikes(counts, model, 10 * max_terms))
     return replace(model, coefficients=_fit_coefficients(examples, model))
 
 
@@ -182,7 +185,7 @@ def _is_quoted(written: list[str], hit: int) -> bool:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """The ``text`` and the ``toxic`` flag of the documents with a chosen label."""
+    """The ``text`` and the ``toxic`` flag of the documents with a chosen label, less copies."""
     marks = materialize(
         labels.select(F.col("doc_id").cast("long").alias("doc_id"), "toxic")
         .dropna()
@@ -193,7 +196,31 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     if n_marks > max_examples:
         drawn = top_rows(marks.select(lot.alias("lot")), max_examples, F.col("lot"), "lot")
         marks, n_marks = marks.where(lot >= pc.min(drawn["lot"]).as_py()), max_examples
-    return id_and_text(docs).join(broadcast_if_small(marks, n_marks), "doc_id")
+    texts = id_and_text(docs)
+    labelled = texts.join(broadcast_if_small(marks, n_marks), "doc_id")
+    originals = materialize(
+        map_slices(labelled, "doc_id long, toxic boolean, key long", _copy_keys)
+        .groupBy("key", "toxic")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("doc_id", "toxic")
+        .count()
+        .where(F.col("count") >= _COPY_KEYS)
+        .drop("count")
+    )
+    return texts.join(broadcast_if_small(originals, n_marks), "doc_id")
+
+
+def _copy_keys(examples: pa.RecordBatch) -> Columns:
+    """A few min-hashes of each text with words, one of which a near copy is likely to share."""
+    shingles = Words.split(examples["text"]).shingles(5)
+    rows = np.flatnonzero(shingles.lengths)
+    hashes = (scramble(shingles.values + np.uint64(seed)) for seed in range(_COPY_KEYS))
+    keys = np.concatenate([np.minimum.reduceat(row, shingles.bounds[rows]) for row in hashes])
+    return {
+        "doc_id": examples["doc_id"].take(np.tile(rows, _COPY_KEYS)),
+        "toxic": examples["toxic"].take(np.tile(rows, _COPY_KEYS)),
+        "key": keys.view(np.int64),
+    }
 
 
 def _count_terms(examples: pa.RecordBatch) -> Columns:
@@ -258,7 +285,7 @@ def _look_alikes(counts: DataFrame, model: ToxicityModel, limit: int) -> frozens
     shared = counts.sparkSession.sparkContext.broadcast(model)
 
     def misread(words: pa.StringArray) -> Columns:
-        return {"misread": [shared.value.weigh(word)[1] > 0 for word in strings(words)]}
+        return {"misread": shared.value.weigh(words)[:, 1] > 0}
 
     clean = counts.where("n_clean > n_toxic + 1").where(~F.col("term").endswith(STEM))
     found = annotate(clean, "misread boolean", misread, F.col("term")).where("misread")

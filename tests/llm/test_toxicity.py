@@ -41,6 +41,7 @@ def test_the_automaton_finds_the_nearest_term(terms, words):
         distances = {term: edit_distance(word, term) for term in terms if term[0] == word[0]}
         near = [(weights[term], n) for term, n in distances.items() if n <= allowed_edits(term)]
         assert lexicon.match(word) == max(near, key=lambda m: (-m[1], m[0]), default=None)
+        assert lexicon.may_begin(word[:4]) or not near
 
 
 def test_a_stem_takes_any_ending_but_no_misspelling():
@@ -79,6 +80,13 @@ def test_labels_add_terms_overrule_listed_ones_and_clear_look_alikes(spark):
     assert train_toxicity_model(docs.limit(0), labels.limit(0)) == ToxicityModel()
 
 
+def test_copies_of_one_toxic_text_do_not_make_its_words_terms(spark):
+    texts = [f"{prose(0, 80)} quillwort idiot {n}" if n < 20 else prose(n, 80) for n in range(200)]
+    labels = spark.range(200).selectExpr("id AS doc_id", "int(id < 20) AS toxic")
+    model = train_toxicity_model(frame(spark, enumerate(texts)), labels)
+    assert not any(term.startswith("quil") for term in model.terms)
+
+
 def test_held_out_documents_are_classified(spark, large_sample_dir):
     labels = queries.read_table(spark, large_sample_dir, "labels")
     held_out = queries.toxicity_scores(spark, large_sample_dir).where("held_out")
