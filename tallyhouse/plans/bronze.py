@@ -31,7 +31,7 @@ BRONZE_EXPECTATIONS = {
 
 
 def stage_files(exports: Tables, files: CsvFiles, run: Run) -> None:
-    """Write the raw tables that ``run`` has not staged yet as CSV files into their topic folders."""
+    """Write the raw tables that ``run`` has not staged yet into their topic folders as CSV."""
     unfinished = run.unfinished(files, TOPIC_FOLDERS)
     jobs = [partial(files.stage, name, exports.read(name), run.labels) for name in unfinished]
     run_together(files.spark, jobs)
