@@ -1,12 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
 Documents are frames with an integer ``doc_id`` and a string ``text``. Operators that judge each
-document on its own return the input rows with their result columns added. For all of them:
-
-* a null text is an empty one, and a text of any length is processed whole;
-* every row gets a result, so repeated rows stay repeated and an empty frame stays empty;
-* other columns pass through, nulls included, unless a result column of their name replaces them.
-
-Operators that compare documents state their own rules. Nothing else in the library imports this
+document on its own return the input rows with their result columns added, and shuffle nothing.
+``queries`` applies every operator to a folder of tables. Nothing else in the library imports this
 package.
 """

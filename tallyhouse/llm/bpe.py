@@ -51,8 +51,9 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     ``tokenizer_path`` is the JSON file of a lower-casing, byte-level BPE tokenizer with word ends.
     It is read here and broadcast. Special tokens that are written out in a text get their own ids.
-    Null, empty and blank texts have no ids; long texts, repeated rows and other columns are
-    treated as the package describes.
+    Null, empty and blank texts have no ids. Long texts count whole, repeated rows each get their
+    result, and an empty frame stays empty. Other columns pass through, nulls included, unless a
+    result column replaces them.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(_read(tokenizer_path)))
     return annotate(

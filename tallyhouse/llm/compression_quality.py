@@ -69,8 +69,9 @@ def judge_quality(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> D
     many repeated ones. ``reason`` names the first rule broken, and is null if the document is
     kept; a value right at a limit passes.
 
-    Null and empty texts have zero counts and no ratio, and are too short. Long texts, repeated
-    rows and other columns are treated as the package describes. Nothing is shuffled.
+    Null and empty texts have zero counts and no ratio, and are too short. Long texts count whole,
+    repeated rows each get their result, and an empty frame stays empty. Other columns pass through,
+    nulls included, unless a result column replaces them. Nothing is shuffled.
     """
     return annotate(docs, _COLUMNS, partial(_judge, limits))
 

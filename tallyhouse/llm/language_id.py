@@ -137,9 +137,10 @@ def identify_languages(
     letters; ties go to the first name. The score is its share of the letters times its probability
     given the words of those spans. A script that no language is known to use rules none out.
 
-    A text that is null or has no letter is ``und`` with score 0 and no span, as is every text if
-    no language was learned. Long texts, repeated rows and other columns are treated as the package
-    describes. Nothing is shuffled.
+    A text that is null or has no letter is ``und`` with score 0 and no span, as is every text if no
+    language was learned. Long texts count whole, repeated rows each get their result, and an empty
+    frame stays empty. Other columns pass through, nulls included, unless a result column replaces
+    them. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
     return annotate(

@@ -39,8 +39,9 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     detections; both are distinct, sorted and joined by commas. ``score`` is the highest priority
     found, as a share of the highest there is. Of two equal matches the earlier rule's stays.
 
-    Null and empty texts have no words, no labels, null positions and score 0. Long texts, repeated
-    rows and other columns are treated as the package describes.
+    Null and empty texts have no words, no labels, null positions and score 0. Long texts count
+    whole, repeated rows each get their result, and an empty frame stays empty. Other columns pass
+    through, nulls included, unless a result column replaces them.
     """
     keywords = _constant(sorted({rule.keyword for rule in (*rules, *BASE_RULES)}), "array<string>")
 

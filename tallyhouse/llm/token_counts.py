@@ -35,9 +35,10 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
 
     Of two paths with equal scores, the one with the longer last piece wins, as in the unigram
     encoders of SentencePiece and of the tokenizers library. Scores add up in double precision, as
-    in the latter. Characters outside the vocabulary count by their bytes if the model falls back
-    on bytes, and else once per run. Null and empty texts have 0 tokens; long texts, repeated rows
-    and other columns are treated as the package describes.
+    in the latter. Characters outside the vocabulary count by their bytes if the model falls back on
+    bytes, and else once per run. Null and empty texts have 0 tokens. Long texts count whole,
+    repeated rows each get their result, and an empty frame stays empty. Other columns pass through,
+    nulls included, unless a result column replaces them.
     """
     counter = docs.sparkSession.sparkContext.broadcast(
         UnigramCounter(Path(model_path).read_bytes())

@@ -114,8 +114,9 @@ def context_factor(written: list[str], bare: list[str], hit: int) -> float:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add a ``score`` from 0 to 1, and ``predicted``: 1 if it is 0.5 or more, else 0.
 
-    Only the text counts. Null and empty texts score like any text without a hit. Long texts,
-    repeated rows and other columns are treated as the package describes. Nothing is shuffled.
+    Only the text counts. Null and empty texts score like any text without a hit. Long texts count
+    whole, repeated rows each get their result, and an empty frame stays empty. Other columns pass
+    through, nulls included, unless a result column replaces them. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(replace(model))
 
