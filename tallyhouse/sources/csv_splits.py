@@ -36,7 +36,7 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     """Each record's ``file`` and ``text``, and whether it ``is_header``."""
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
+        F.struct("_metadata.file_block_start", "_metadata.file_block_length").alias("split"),
         F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("text"),
         (F.regexp_count("value", F.lit('"')) % 2).alias("odd"),
@@ -44,11 +44,14 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     up_to_split = F.sum(F.sum("odd")).over(Window.partitionBy("file").orderBy("split"))
     splits = lines.groupBy("file", "split").agg((up_to_split - F.sum("odd")).alias("odd_before"))
     in_split = Window.partitionBy("file", "split").orderBy("line")
-    odd_so_far = F.col("odd_before") + F.sum("odd").over(in_split)
+    # Spark could cut the two scans differently if the cluster's size changed between them.
+    odd_before = F.coalesce("odd_before", F.raise_error(f"the splits of {path} have changed"))
+    odd_so_far = odd_before + F.sum("odd").over(in_split)
     spans_lines = (F.col("odd") == 1) | (odd_so_far % 2 == 1)
-    placed = lines.join(splits, ["file", "split"]).withColumns(
+    is_first_split = F.col("split.file_block_start") == 0
+    placed = lines.join(splits, ["file", "split"], "left").withColumns(
         {
-            "is_header": (F.col("split") == 0) & (F.row_number().over(in_split) == 1),
+            "is_header": is_first_split & (F.row_number().over(in_split) == 1),
             "long_record": F.when(spans_lines, F.shiftright(odd_so_far + 1, 1)),
         }
     )
