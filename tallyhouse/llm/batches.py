@@ -26,7 +26,11 @@ Columns = Mapping[str, Any]
 
 # A task works on this much text at a time, plus at most one document.
 SLICE_BYTES = 2 << 20
+# Spark hands a worker this much at a time, unless the session's owner has chosen otherwise. Both
+# the executor and the worker hold several copies of a batch outside the heap.
+BATCH_BYTES = 8 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "tallyhouse-workers.zip"
 _shipping = Lock()
 
@@ -106,6 +110,8 @@ def map_slices(
 
 def worker_schema(spark: SparkSession, columns: str) -> pa.Schema:
     """The Arrow schema for a task that returns ``columns``. Also readies the session for it."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
     with _shipping:
         _ship_library(prepare(spark))
     return to_arrow_schema(StructType.fromDDL(columns))
