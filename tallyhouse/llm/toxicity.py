@@ -260,10 +260,12 @@ def _abuse_log_odds(toxic_share: float, n_candidates: int) -> Column:
 
 def _likely_terms(rated: DataFrame, max_terms: int) -> dict[str, float]:
     """The probability of each term that is likelier abusive than not."""
-    rated = rated.select("term", "log_odds")
+    listed = rated.where(F.col("term").isin(abuse_terms.INSULTS))
     log_odds = dict.fromkeys(abuse_terms.INSULTS, INSULT_LOG_ODDS)
-    log_odds.update(rated.where(F.col("term").isin(abuse_terms.INSULTS)).collect())
-    best = top_rows(rated.where("log_odds > 0"), max_terms, F.col("log_odds"), "term")
+    log_odds.update(listed["term", "log_odds"].collect())
+    # Where toxic examples are scarce, one sighting would else be enough for any of their words.
+    attested = rated.where("log_odds > 0 AND n_toxic > 1")
+    best = top_rows(attested["term", "log_odds"], max_terms, F.col("log_odds"), "term")
     log_odds.update(zip(*best.to_pydict().values()))
     likely = {term: odds for term, odds in log_odds.items() if odds > 0}
     return {term: float(_sigmoid(likely[term])) for term in _without_redundant(likely)}
