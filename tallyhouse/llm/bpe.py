@@ -13,7 +13,7 @@ import json
 import math
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache
 from pathlib import Path
 
@@ -21,7 +21,6 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -42,8 +41,11 @@ _NORMALIZERS = [
     {"type": "Lowercase"},
 ]
 
-# Printable Latin letters and signs, on which all versions of Unicode agree and NFC does nothing.
-_PLAIN_LATIN = re.compile("[\x21-\x7e\xa1-ſ]*")
+# On printable Latin letters and signs all versions of Unicode agree, and NFC does nothing. Only the
+# dotted capital I is not plain, since it is two characters in lower case.
+_BEYOND_PLAIN_LATIN = "[^!-~¡-ſ]|İ"
+# A special token is passed on as this capital letter, which no normalised word has, and its id.
+_SPECIAL_MARK = "S"
 
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -182,22 +184,32 @@ class TextEncoder:
 
     def __init__(self, definition: dict) -> None:
         self._model_json = json.dumps(definition["model"])
-        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
-        self._text_rules = Tokenizer.from_str(json.dumps(definition | no_model))
         split = definition["pre_tokenizer"]["pretokenizers"][0]
-        self._word_pattern = regex.compile(split["pattern"]["Regex"])
+        only_rules = {
+            "model": {"type": "BPE", "vocab": {}, "merges": []},
+            "added_tokens": [],
+            "pre_tokenizer": split,
+        }
+        self._text_rules = Tokenizer.from_str(json.dumps(definition | only_rules))
+        self._word_pattern = split["pattern"]["Regex"]
         self._special_ids = _special_ids(definition)
         longest_first = sorted(self._special_ids, key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        spellings = [re.escape(token) for token in longest_first]
+        self._special = re.compile(f"({'|'.join(spellings) or '(?!)'})")
+        self._unusual_pattern = "|".join([_BEYOND_PLAIN_LATIN, *spellings])
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
-        """The ids of each text. White space only separates, so chunks are encoded one by one."""
+        """The ids of each text.
+
+        White space only separates, so each distinct chunk between it is cut into words once, and
+        each distinct word is encoded once.
+        """
         chunks = Words.split(texts)
-        packed = list(map(self._cached_chunk, strings(chunks.vocabulary)))
+        words = Words.split(self._spaced_words(chunks.vocabulary))
+        packed = list(map(self._cached_word, strings(words.vocabulary)))
         counts = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        by_chunk = Ragged(np.frombuffer(b"".join(packed), np.int32), prefix_sums(counts))
-        ids = by_chunk.take(chunks.codes.values)
-        return Ragged(ids.values, ids.bounds[chunks.codes.bounds]).to_arrow()
+        by_word = Ragged(np.frombuffer(b"".join(packed), np.int32), prefix_sums(counts))
+        return by_word.join_rows(words.codes).join_rows(chunks.codes).to_arrow()
 
     @cached_property
     def _word_encoder(self) -> WordEncoder:
@@ -205,29 +217,29 @@ class TextEncoder:
 
     @cached_property
     def _cached_word(self) -> Callable[[str], bytes]:
-        return WordCache(self._word_encoder.encode).__getitem__
-
-    @cached_property
-    def _cached_chunk(self) -> Callable[[str], bytes]:
-        return WordCache(self._encode_chunk).__getitem__
-
-    def _encode_chunk(self, chunk: str) -> bytes:
-        packed: list[bytes] = []
+        return WordCache(self._encode_word).__getitem__
+
+    def _encode_word(self, word: str) -> bytes:
+        if word[0] == _SPECIAL_MARK:
+            return array("i", [int(word[1:])]).tobytes()
+        return self._word_encoder.encode(word.encode().decode("latin-1"))
+
+    def _spaced_words(self, chunks: pa.StringArray) -> pa.StringArray:
+        """The normalised words of each chunk, with spaces between them."""
+        is_unusual = pc.match_substring_regex(chunks, self._unusual_pattern)
+        plain = pc.replace_substring_regex(pc.utf8_lower(chunks), self._word_pattern, r"\0 ")
+        unusual = [" ".join(self._words(chunk)) for chunk in strings(chunks.filter(is_unusual))]
+        return pc.replace_with_mask(plain, is_unusual, pa.array(unusual, plain.type))
+
+    def _words(self, chunk: str) -> Iterator[str]:
+        """Cut a chunk by the tokenizer's own Unicode tables, from which Arrow's may differ."""
+        rules = self._text_rules
         for part in self._special.split(chunk):
             if part in self._special_ids:
-                packed.append(array("i", [self._special_ids[part]]).tobytes())
+                yield f"{_SPECIAL_MARK}{self._special_ids[part]}"
             else:
-                packed.extend(map(self._cached_word, self._words(part)))
-        return b"".join(packed)
-
-    def _words(self, text: str) -> list[str]:
-        if _PLAIN_LATIN.fullmatch(text):
-            words = self._word_pattern.findall(text.lower())
-            return [word.encode().decode("latin-1") for word in words]
-        # Elsewhere Python's Unicode tables differ from those that the tokenizer is defined by.
-        rules = self._text_rules
-        spelled = rules.pre_tokenizer.pre_tokenize_str(rules.normalizer.normalize_str(text))
-        return [word.translate(_SPELLING_TO_BYTE) for word, _ in spelled]
+                placed = rules.pre_tokenizer.pre_tokenize_str(rules.normalizer.normalize_str(part))
+                yield from (word for word, _ in placed)
 
 
 class Decoder:

@@ -79,6 +79,11 @@ class Ragged:
         lengths = self.lengths[rows]
         return Ragged(self.values[ranges(self.bounds[rows], lengths)], prefix_sums(lengths))
 
+    def join_rows(self, groups: Ragged) -> Ragged:
+        """For each row of ``groups``, the rows that it names, end to end."""
+        taken = self.take(groups.values)
+        return Ragged(taken.values, taken.bounds[groups.bounds])
+
     def as_sets(self) -> Ragged:
         """The distinct values of each row, in ascending order."""
         ordered = Ragged(self.values.copy(), self.bounds)

@@ -110,6 +110,15 @@ def test_every_latin_character_is_treated_as_the_library_does(encoder, library):
     assert encoder.encode(pa.array(texts)).to_pylist() == expected
 
 
+def test_a_batch_may_mix_plain_chunks_other_scripts_and_special_tokens(encoder, library):
+    draw = random.Random(0)
+    parts = [*map(chr, range(0x180)), "<|endoftext|>", "S49407", "'s", "'LL", "Σ", "語", "\u0301"]
+    texts = ["".join(draw.choices(parts + [" "] * 80, k=draw.randint(0, 12))) for _ in range(5_000)]
+    texts += ["S49407", "S49407<|endoftext|>S", "İ'S ſ's"]
+    expected = [row.ids for row in library.encode_batch(texts, add_special_tokens=False)]
+    assert encoder.encode(pa.array(texts)).to_pylist() == expected
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_the_recursion_equals_merging_for_random_merge_tables(seed):
     draw = random.Random(seed)
