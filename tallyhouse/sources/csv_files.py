@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.csv_splits import read_in_splits
+from tallyhouse.sources.csv_splits import infer_in_splits, read_in_splits
 from tallyhouse.sources.files import read_record, size_of, write_record
 from tallyhouse.sources.schemas import raw_schema
 
@@ -41,9 +41,8 @@ class CsvFiles:
 
     Attributes:
         infer_types: Whether an extra pass over the files replaces the declared schemas.
-        line_breaks: Whether text may hold line breaks. If so, large files with text columns are
-            cut at their records first, which costs a pass and a shuffle, and files with inferred
-            types are read by one task each.
+        line_breaks: Whether text may hold line breaks. If so, large files that may have text
+            columns are cut at their records first, which costs a pass and a shuffle.
     """
 
     spark: SparkSession
@@ -59,6 +58,8 @@ class CsvFiles:
         """The table's records. Empty fields are null; a wrong header or value fails the read."""
         reader = self.spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False)
         if self.infer_types:
+            if self.line_breaks and self._has_large_file(name):
+                return infer_in_splits(self.spark, self.path(name), _DIALECT)
             return reader.csv(self.path(name), inferSchema=True, multiLine=self.line_breaks)
         schema = raw_schema(name)
         has_text = any(field.dataType.typeName() == "string" for field in schema)

@@ -8,28 +8,51 @@ Counting the odd lines before each split therefore tells every line which record
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import chain, repeat
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from tallyhouse.sources.scratch import materialize
 
 
 def read_in_splits(
     spark: SparkSession, path: str, schema: StructType, dialect: Mapping[str, object]
 ) -> DataFrame:
     """The records of the files at ``path``. A wrong header or value fails the read."""
+    return _parse(_data_records(spark, path, schema.names), schema, dialect)
+
+
+def infer_in_splits(spark: SparkSession, path: str, dialect: Mapping[str, object]) -> DataFrame:
+    """Like :func:`read_in_splits`, with the types that Spark infers from all the records."""
+    names = spark.read.options(**dialect).csv(path, multiLine=True).columns
+    records = materialize(_data_records(spark, path, names))
+    reader = spark.read.options(**{**dialect, "header": False, "inferSchema": True})
+    # PySpark's own way to hand the CSV reader a frame of records leads through Python workers.
+    strings = getattr(records._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    inferred = DataFrame(reader._jreader.csv(strings), spark).schema
+    types = chain((field.dataType for field in inferred), repeat(StringType()))
+    return _parse(records, StructType(list(map(StructField, names, types))), dialect)
+
+
+def _parse(records: DataFrame, schema: StructType, dialect: Mapping[str, object]) -> DataFrame:
+    options = {name: str(value) for name, value in dialect.items()} | {"mode": "FAILFAST"}
+    return records.select(F.inline(F.array(F.from_csv("value", schema.toDDL(), options))))
+
+
+def _data_records(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """The ``value`` of each record that is neither blank nor a header of these ``names``."""
     record = F.regexp_replace("text", r"\r\z", "")
-    is_expected = F.lower(F.translate(record, '"', "")) == ",".join(schema.names).lower()
+    is_expected = F.lower(F.translate(record, '"', "")) == ",".join(names).lower()
     complaint = F.concat(F.lit("unexpected header in "), "file")
     is_data = (
         F.when(~F.col("is_header"), F.trim(record) != "")
         .when(is_expected, False)
         .otherwise(F.raise_error(complaint))
     )
-    options = {name: str(value) for name, value in dialect.items()} | {"mode": "FAILFAST"}
-    fields = F.from_csv(record, schema.toDDL(), options)
-    return _records(spark, path).where(is_data).select(F.inline(F.array(fields)))
+    return _records(spark, path).where(is_data).select(record.alias("value"))
 
 
 def _records(spark: SparkSession, path: str) -> DataFrame:

@@ -173,6 +173,26 @@ def test_csv_types_can_be_inferred_and_a_wrong_header_fails(spark, tmp_path):
         CsvFiles(spark, str(tmp_path)).read("raw_territories").collect()
 
 
+def test_a_split_file_gets_the_types_and_rows_of_a_whole_one(spark, cluster_like, tmp_path):
+    # Made-up records. Only the last shows that the ids are wide and that amounts have decimals.
+    notes = ["7", 'x\n1,"2",3,4\n', "a\nb", None]
+    rows = [(n, notes[n % 4], n, "2024-01-31", "2024-01-31 08:00:00.5", True) for n in range(999)]
+    rows.append((2**40, None, 0.5, None, None, None))
+    (tmp_path / "Reference").mkdir()
+    with (tmp_path / "Reference" / "raw_territories.csv").open("w", newline="") as file:
+        header = ("id", "sales note", "amount", "day", "moment", "flag")
+        csv.writer(file, lineterminator="\n").writerows([header, *rows])
+    cluster_like.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    whole, split = (
+        CsvFiles(session, str(tmp_path), infer_types=True).read("raw_territories")
+        for session in (spark, cluster_like)
+    )
+    types = ["bigint", "string", "double", "date", "timestamp", "boolean"]
+    assert split.dtypes == whole.dtypes == list(zip(header, types))
+    assert bag(split) == bag(whole)
+    assert split.rdd.getNumPartitions() > whole.rdd.getNumPartitions() == 1
+
+
 def test_intermediates_lie_in_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     files = files_of(materialize(spark.range(3)))
