@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analysis import concessions, currency, customers, estimates, fulfilment, products
+from tallyhouse.analysis import (
+    concessions,
+    currency,
+    customers,
+    estimates,
+    fulfilment,
+    products,
+    retention,
+)
 from tallyhouse.analysis.credit import credit_overruns
 from tallyhouse.functions.frames import present, union_all
 from tallyhouse.settings import RunSettings
@@ -32,6 +40,18 @@ def segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     return present(customers.segment_moves(sales_lines(Exports(spark, source_dir)), RunSettings()))
 
 
+def customer_revenue_movements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each year's change in revenue, by customers who were won, grew, shrank or were lost."""
+    sales = sales_lines(Exports(spark, source_dir))
+    return present(retention.revenue_movements(sales, RunSettings()))
+
+
+def overdue_reorders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The products that a customer used to reorder, but has not for twice its usual gap."""
+    sales = sales_lines(Exports(spark, source_dir))
+    return present(retention.overdue_reorders(sales, RunSettings()))
+
+
 def customer_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """The accounts of one firm, found through chains of shared emails and phone numbers."""
     return customers.duplicate_groups(Exports(spark, source_dir).read("raw_customers"))

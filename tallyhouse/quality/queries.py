@@ -8,7 +8,7 @@ from tallyhouse.functions.frames import present
 from tallyhouse.marts.sales_marts import REVENUE, with_monthly_trend
 from tallyhouse.metrics.model import SemanticModel
 from tallyhouse.metrics.request import Request
-from tallyhouse.quality import keys, profiling, sales_checks, star_checks
+from tallyhouse.quality import deliveries, keys, profiling, sales_checks, star_checks
 from tallyhouse.settings import RunSettings
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.store import TableStore
@@ -38,6 +38,17 @@ def dq_orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
     return keys.orphan_keys(Exports(spark, source_dir))
 
 
+def dq_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each month's revenue was recorded after its end, and how long that went on."""
+    return present(deliveries.late_sales(Exports(spark, source_dir)))
+
+
+def dq_daily_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each day's orders against the same weekday's before it, to show gaps in the deliveries."""
+    orders = Exports(spark, source_dir).read("raw_sales_orders")
+    return deliveries.daily_volume(orders, RunSettings())
+
+
 def dq_fx_missing(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales that are taken as USD because no usable exchange rate exists."""
     return present(sales_checks.unconverted_sales(Exports(spark, source_dir)))

@@ -256,3 +256,79 @@ def test_the_largest_conversions_and_costs_do_not_overflow(spark, sales):
     lines = datasets()["sales_lines_usd"](spark, folder).sort("line_id")
     amounts = lines["extended_price_usd", "standard_cost_usd", "gross_margin_pct"].collect()
     assert amounts == [(1e16, 0.0, 1.0), (1.0, 2e24, -2e24)]
+
+
+def test_revenue_movements_tell_new_customers_from_those_won_back(rows, sales):
+    folder = sales(
+        "customer_id order_date extended_price",
+        (1, "2022-12-31", 10),
+        (1, "2024-01-01", 7),
+        (2, "2021-05-05", 1000),
+        (2, "2023-05-05", 20),
+        (2, "2024-05-05", 20),
+        (3, "2022-05-05", 5),
+        (3, "2023-05-05", 4),
+        (3, "2023-06-06", 4),
+        (3, "2024-05-05", None),
+        (None, "2023-05-05", 1000),
+    )
+    assert rows("customer_revenue_movements", folder) == {
+        (2023, "lost", 1, 10.0, 0.0, -10.0),
+        (2023, "new", 1, 0.0, 20.0, 20.0),
+        (2023, "grown", 1, 5.0, 8.0, 3.0),
+        (2024, "won_back", 1, 0.0, 7.0, 7.0),
+        (2024, "level", 1, 20.0, 20.0, 0.0),
+        (2024, "shrunk", 1, 8.0, 0.0, -8.0),
+    }
+
+
+def test_overdue_reorders_ignore_returns_and_cancelled_orders(rows, sales):
+    folder = sales(
+        "customer_id product_id order_date quantity extended_price status",
+        *((1, 1, f"2024-12-{day}", 1, 10, None) for day in (10, 14, 20, 20)),
+        (1, 1, "2024-12-29", -1, -10, "Shipped"),
+        (1, 1, "2024-12-30", 1, 10, " CANCELLED"),
+        *((1, 2, f"2024-12-{day}", 1, 10, None) for day in (11, 15, 21)),
+        *((2, 1, f"2022-01-{day}", 1, 10, None) for day in (10, 11, 11)),
+    )
+    assert rows("overdue_reorders", folder) == {(1, 1, 3, date(2024, 12, 20), 5.0, 11, 13.33)}
+
+
+def test_late_arrivals_wait_for_both_the_line_and_its_header(rows, make_exports):
+    folder = make_exports(
+        raw_sales_orders=rows_of(
+            "order_id order_date created_at",
+            (1, "2024-02-10", "2024-02-10 09:00:00"),
+            (2, "2024-02-28", "2024-03-05 09:00:00"),
+            (3, "2024-03-01", "2024-03-01 09:00:00"),
+            (4, None, "2024-03-01 09:00:00"),
+        ),
+        raw_sales_order_lines=rows_of(
+            "line_id order_id extended_price created_at",
+            (1, 1, 1, "2024-02-29 23:59:59"),
+            (2, 1, 2, "2024-03-01 00:00:00"),
+            (3, 2, 4, "2024-02-28 09:00:00"),
+            (4, 3, None, "2024-03-01 09:00:00"),
+            (5, 4, 8, "2024-03-01 09:00:00"),
+        ),
+    )
+    assert rows("dq_late_arrivals", folder) == {
+        ("2024-02", 3, 7.0, 2, 6.0, 5),
+        ("2024-03", 1, 0.0, 0, 0.0, 0),
+    }
+
+
+def test_daily_volume_is_held_against_the_same_weekday(rows, sales):
+    mondays = {"2021-12-27": 9, "2022-01-03": 2, "2022-01-10": 4, "2022-01-24": 5}
+    folder = sales("order_date", *((day,) for day, count in mondays.items() for _ in range(count)))
+    days = rows("dq_daily_volume", folder)
+    assert len(days) == 365 + 365 + 366
+    assert days >= {
+        (date(2022, 1, 3), 2, None, "OK"),
+        (date(2022, 1, 10), 4, 2.0, "OK"),
+        (date(2022, 1, 11), 0, 0.0, "OK"),
+        (date(2022, 1, 17), 0, 3.0, "LOW"),
+        (date(2022, 1, 24), 5, 2.0, "HIGH"),
+        (date(2022, 2, 21), 0, 1.25, "LOW"),
+        (date(2022, 2, 28), 0, 0.0, "OK"),
+    }
