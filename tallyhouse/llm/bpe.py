@@ -3,8 +3,9 @@
 A token sequence is the BPE encoding of its text exactly if every two neighbours in it are
 compatible, that is, if their joint text encodes to just these two (Berglund and van der Merwe,
 "Formalizing BPE Tokenization", 2023). So of all tokens that are suffixes of a prefix, exactly one
-is compatible with the last token of what precedes it. An automaton lists those suffixes, the one
-token is stored for every prefix, and the ids are read off backwards. No merge is ever replayed.
+is compatible with the last token of what precedes it. The vocabulary's suffix automaton lists those
+suffixes, the one token is stored for every prefix, and the ids are read off backwards. No merge is
+ever replayed.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache
 from pathlib import Path
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,6 +27,7 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm.batches import Columns, annotate
 from tallyhouse.llm.ragged import Ragged, prefix_sums
+from tallyhouse.llm.suffix_automaton import NO_KEY, SuffixAutomaton
 from tallyhouse.llm.words import WordCache, Words, strings
 
 CACHED_PAIRS = 1 << 17
@@ -153,24 +154,28 @@ class WordEncoder:
     def __init__(self, model: dict) -> None:
         ids, suffix, merges = model["vocab"], model["end_of_word_suffix"], Merges(model)
         self._compatible = lru_cache(CACHED_PAIRS)(merges.are_compatible)
-        self._suffixes = ahocorasick.Automaton()
+        self._lengths = [0] * (max(ids.values()) + 1)
+        keys = {}
         for token in sorted(merges.tokens, key=ids.get):
             symbols = token.removesuffix(suffix).translate(_SPELLING_TO_BYTE)
-            key = _mark_end(symbols) if token.endswith(suffix) else symbols
-            self._suffixes.add_word(key, (ids[token], len(key)))
-        self._suffixes.make_automaton()
+            keys[_mark_end(symbols) if token.endswith(suffix) else symbols] = ids[token]
+            self._lengths[ids[token]] = len(symbols)
+        self._suffixes = SuffixAutomaton(keys)
 
     def encode(self, word: str) -> bytes:
         """The ids of a non-empty word, packed as 32-bit integers."""
-        compatible = self._compatible
-        last_token = [-1] * (len(word) + 1)
-        back = [0] * len(last_token)
-        for last, (token, length) in self._suffixes.iter(_mark_end(word)):
-            end = last + 1
-            if last_token[end] < 0:
-                start = end - length
+        compatible, lengths, shorter = self._compatible, self._lengths, self._suffixes.shorter
+        last_token, back = [NO_KEY], [0]
+        for end, token in enumerate(self._suffixes.longest_keys(_mark_end(word)), 1):
+            while token != NO_KEY:
+                start = end - lengths[token]
                 if not start or compatible(last_token[start], token):
-                    last_token[end], back[end] = token, start
+                    break
+                token = shorter[token]
+            else:
+                raise ValueError(f"the vocabulary lacks the byte {ord(word[end - 1])}")
+            last_token.append(token)
+            back.append(start)
         ids, end = array("i"), len(word)
         while end:
             ids.append(last_token[end])

@@ -138,6 +138,12 @@ def test_the_recursion_equals_merging_for_random_merge_tables(seed):
         assert list(array("i", ours.encode(word))) == [token.id for token in theirs.tokenize(word)]
 
 
+def test_a_byte_outside_the_vocabulary_is_refused():
+    model = {"vocab": {"a": 0, "a</w>": 1}, "merges": [], "end_of_word_suffix": "</w>"}
+    with pytest.raises(ValueError, match="lacks the byte 98"):
+        bpe.WordEncoder(model).encode("aba")
+
+
 def test_encoding_and_decoding_of_awkward_texts(spark, bpe_path, library):
     docs = frame(spark, enumerate(AWKWARD_TEXTS))
     for row in bpe.decode(bpe.encode(docs, bpe_path), bpe_path).collect():
