@@ -2,11 +2,13 @@
 
 Prose compresses to a fairly narrow band of ratios, which sinks as texts get longer. Repetitive text
 falls below the band; encoded or random data stays above it. Chunks of fixed size are judged too,
-since a repetitive and a random part can add up to an ordinary ratio.
+since a repetitive and a random part can add up to an ordinary ratio. So are a text's signs on their
+own: in a menu or in sign spam, ever new words hide that the same signs come again and again.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,11 +24,16 @@ from tallyhouse.llm.words import Words, scramble
 
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW_WORDS = 8
+# ASCII punctuation, less the stops, quotes, parentheses and joiners that any prose is full of.
+SIGNS = r"!#$%&*+/<=>?@[\]^`{|}~"
 
+_NOT_SIGNS = bytes(set(range(0x100)) - set(SIGNS.encode()))
+# A long run of signs underlines a heading or frames a paragraph, and says nothing about the prose.
+_RULER = re.compile(f"[-_{re.escape(SIGNS)}]{{8,}}".encode())
 _COLUMNS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "base_failed boolean, kept boolean, reason string, compression_ratio double, n_chunks long, "
-    "n_repetitive_chunks long, n_incompressible_chunks long"
+    "n_repetitive_chunks long, n_incompressible_chunks long, n_redundant_signs long"
 )
 
 
@@ -37,6 +44,7 @@ class QualityLimits:
     Each of the ``bands`` is a length in bytes with the lowest and the highest accepted ratio of
     compressed to plain size, at the zstandard ``level``. Limits between two lengths are
     interpolated on a logarithmic scale; those of the first and the last length hold beyond them.
+    Compressing the ``SIGNS`` alone may save ``max_redundant_sign_percent`` of a text's bytes.
     """
 
     min_words: int = 20
@@ -52,6 +60,7 @@ class QualityLimits:
     )
     chunk_bytes: int = 2_048
     max_odd_chunk_percent: int = 30
+    max_redundant_sign_percent: int = 5
 
     def band(self, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """The lowest and the highest accepted ratio for texts of these sizes."""
@@ -66,8 +75,9 @@ def judge_quality(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> D
     ``word_chars`` counts the code points in words, ``n_symbols`` the characters of ``SYMBOLS``,
     ``n_dup_lines`` the non-blank lines that equal an earlier one, and ``n_repeat_words`` the words
     in any 8-word window that occurs more than once. ``base_failed`` marks too few words or too
-    many repeated ones. ``reason`` names the first rule broken, and is null if the document is
-    kept; a value right at a limit passes.
+    many repeated ones. ``n_redundant_signs`` is the number of bytes that compression saves on the
+    ``SIGNS`` alone, rulers aside. ``reason`` names the first rule broken, and is null if the
+    document is kept; a value right at a limit passes.
 
     Null and empty texts have zero counts and no ratio, and are too short. Long texts count whole,
     repeated rows each get their result, and an empty frame stays empty. Other columns pass through,
@@ -79,19 +89,21 @@ def judge_quality(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> D
 def _judge(limits: QualityLimits, texts: pa.StringArray) -> Columns:
     contents = texts.cast(pa.binary()).to_pylist()
     counts = _word_statistics(Words.split(texts))
-    sizes = pc.binary_length(texts).to_numpy()
+    sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
     ratios, chunks = _compression_ratios(contents, limits)
     lowest, highest = limits.band(sizes)
     chunk_lowest, chunk_highest = limits.band(limits.chunk_bytes)
     low_chunks = chunks.sum_by_row(chunks.values < chunk_lowest)
     high_chunks = chunks.sum_by_row(chunks.values > chunk_highest)
     n_words, odd_chunks = counts["n_words"], low_chunks + high_chunks
+    redundant_signs = _redundant_signs(contents, limits.level)
     broken = {
         "too_short": n_words < limits.min_words,
         "repeated_phrases": 100 * counts["n_repeat_words"] > limits.max_repeat_percent * n_words,
         "repetitive": ratios < lowest,
         "incompressible": ratios > highest,
         "odd_chunks": 100 * odd_chunks > limits.max_odd_chunk_percent * chunks.lengths,
+        "repetitive_signs": 100 * redundant_signs > limits.max_redundant_sign_percent * sizes,
     }
     reasons = np.select(list(broken.values()), list(broken), "")
     return {
@@ -104,6 +116,7 @@ def _judge(limits: QualityLimits, texts: pa.StringArray) -> Columns:
         "n_chunks": chunks.lengths,
         "n_repetitive_chunks": low_chunks,
         "n_incompressible_chunks": high_chunks,
+        "n_redundant_signs": redundant_signs,
     }
 
 
@@ -120,6 +133,12 @@ def _compression_ratios(contents: list[bytes], limits: QualityLimits) -> tuple[n
     return np.array(whole), Ragged(np.array(chunks), prefix_sums(np.array(chunk_counts)))
 
 
+def _redundant_signs(contents: list[bytes], level: int) -> np.ndarray:
+    compress = zstandard.ZstdCompressor(level=level).compress
+    signs = (_RULER.sub(b"", content).translate(None, _NOT_SIGNS) for content in contents)
+    return np.array([max(len(row) - len(compress(row)), 0) for row in signs], np.int64)
+
+
 def _word_statistics(words: Words) -> Columns:
     codes = words.codes
     characters = pc.utf8_length(words.vocabulary).to_numpy()

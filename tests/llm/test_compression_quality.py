@@ -56,6 +56,16 @@ def test_bands_reject_what_word_counts_let_through(spark):
     assert [found[n].reason for n in range(3)] == ["repetitive", "incompressible", "odd_chunks"]
 
 
+def test_signs_that_repeat_between_new_words_are_rejected_but_rulers_are_not(spark):
+    words = words_of(topics["objects"])[:300]
+    # Made-up junk: a navigation bar, and words with signs stuck to them.
+    menu, spam = " > ".join(words), "!!! ".join(words)
+    headed = "\n".join(["=" * 72, " ".join(words[:150]), "-" * 72, " ".join(words[150:]), "=" * 72])
+    found = by_id(judge_quality(frame(spark, enumerate([menu, spam, headed, None]))))
+    assert [found[n].reason for n in range(3)] == ["repetitive_signs", "repetitive_signs", None]
+    assert found[3].n_redundant_signs == 0
+
+
 def test_english_prose_is_kept_at_every_length(spark):
     manual = words_of(" ".join(topics[name] for name in ("objects", "execmodel", "types")))
     docs = frame(spark, ((n, " ".join(manual[:n])) for n in (20, 60, 200, 1_000, 4_000)))
