@@ -268,16 +268,19 @@ def _likely_terms(rated: DataFrame, max_terms: int) -> dict[str, float]:
     best = top_rows(attested["term", "log_odds"], max_terms, F.col("log_odds"), "term")
     log_odds.update(zip(*best.to_pydict().values()))
     likely = {term: odds for term, odds in log_odds.items() if odds > 0}
-    return {term: float(_sigmoid(likely[term])) for term in _without_redundant(likely)}
+    return {term: float(_sigmoid(likely[term])) for term in _without_redundant_stems(likely)}
 
 
-def _without_redundant(log_odds: Mapping[str, float]) -> set[str]:
-    """Of a stem and a term that it covers, keep the better attested; the narrower in a tie."""
+def _without_redundant_stems(log_odds: Mapping[str, float]) -> set[str]:
+    """Leave out a stem that overlaps a better attested term, or a narrower one in a tie.
+
+    Whole words stay even where a stem covers them, since only they are found when misspelled.
+    """
     kept: set[str] = set()
     too_wide: set[str] = set()
     for term in sorted(log_odds, key=lambda t: (-log_odds[t], t.endswith(STEM), -len(t), t)):
         stems = {term[:length] + STEM for length in STEM_LETTERS}
-        if term in abuse_terms.INSULTS or not (term in too_wide or stems & kept):
+        if not term.endswith(STEM) or not (term in too_wide or stems & kept):
             kept.add(term)
             too_wide |= stems
     return kept

@@ -80,6 +80,17 @@ def test_labels_add_terms_overrule_listed_ones_and_clear_look_alikes(spark):
     assert train_toxicity_model(docs.limit(0), labels.limit(0)) == ToxicityModel()
 
 
+def test_a_term_learned_in_several_forms_is_caught_with_its_stem_misspelled(spark):
+    forms = ["snarglewump", "snarglewumps", "snarglewumpish"]
+    texts = [f"{prose(n, 20)} {forms[n % 3] if n % 8 == 0 else ''}" for n in range(240)]
+    labels = spark.range(240).selectExpr("id AS doc_id", "int(id % 8 = 0) AS toxic")
+    model = train_toxicity_model(frame(spark, enumerate(texts)), labels)
+    words = ["snorglewump", "snarlewumps", "snargelwumpish", "snarglewumpocracy", "snorkel"]
+    found = scores(spark, model, [f"you {word}" for word in words])
+    assert [score >= 0.5 for score in found] == [True] * 4 + [False]
+    assert {term for term in model.terms if term.startswith("snar")} == {*forms, "snarglew*"}
+
+
 def test_copies_of_one_toxic_text_do_not_make_its_words_terms(spark):
     texts = [f"{prose(0, 80)} quillwort idiot {n}" if n < 20 else prose(n, 80) for n in range(200)]
     labels = spark.range(200).selectExpr("id AS doc_id", "int(id < 20) AS toxic")
