@@ -136,13 +136,13 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 @temporary_intermediates()
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 500_000, max_terms: int = 2_000
+    docs: DataFrame, labels: DataFrame, max_examples: int = 500_000
 ) -> ToxicityModel:
     """Learn terms and coefficients from the documents that ``labels`` (doc_id, toxic) covers.
 
-    At most ``max_examples`` labels are used, chosen by a hash of their ids, and at most
-    ``max_terms`` terms and ten times as many look-alikes are learned. Repeated rows aside, copies
-    and near copies count once; else every rare word of a much-copied toxic text would be a term.
+    At most ``max_examples`` labels are used, chosen by a hash of their ids. Every term and every
+    look-alike that they attest is learned. Repeated rows aside, copies and near copies count once;
+    else every rare word of a much-copied toxic text would be a term.
 
     Labels with a null and texts without words are ignored, and a document with several labels is
     toxic if any says so. Unless there are examples of both kinds, the default model is returned.
@@ -160,8 +160,8 @@ def train_toxicity_model(
     if not (n_toxic and n_clean):
         return ToxicityModel()
     log_odds = _abuse_log_odds(n_toxic / (n_toxic + n_clean), n_candidates)
-    model = ToxicityModel(_likely_terms(counts.withColumn("log_odds", log_odds), max_terms))
-    model = replace(model, look_alikes=_look_alikes(counts, model, 10 * max_terms))
+    model = ToxicityModel(_likely_terms(counts.withColumn("log_odds", log_odds)))
+    model = replace(model, look_alikes=_look_alikes(counts, model))
     return replace(model, coefficients=_fit_coefficients(examples, model))
 
 
@@ -258,15 +258,14 @@ def _abuse_log_odds(toxic_share: float, n_candidates: int) -> Column:
     )
 
 
-def _likely_terms(rated: DataFrame, max_terms: int) -> dict[str, float]:
+def _likely_terms(rated: DataFrame) -> dict[str, float]:
     """The probability of each term that is likelier abusive than not."""
     listed = rated.where(F.col("term").isin(abuse_terms.INSULTS))
     log_odds = dict.fromkeys(abuse_terms.INSULTS, INSULT_LOG_ODDS)
     log_odds.update(listed["term", "log_odds"].collect())
     # Where toxic examples are scarce, one sighting would else be enough for any of their words.
     attested = rated.where("log_odds > 0 AND n_toxic > 1")
-    best = top_rows(attested["term", "log_odds"], max_terms, F.col("log_odds"), "term")
-    log_odds.update(zip(*best.to_pydict().values()))
+    log_odds.update(zip(*attested["term", "log_odds"].toArrow().to_pydict().values()))
     likely = {term: odds for term, odds in log_odds.items() if odds > 0}
     return {term: float(_sigmoid(likely[term])) for term in _without_redundant_stems(likely)}
 
@@ -286,8 +285,8 @@ def _without_redundant_stems(log_odds: Mapping[str, float]) -> set[str]:
     return kept
 
 
-def _look_alikes(counts: DataFrame, model: ToxicityModel, limit: int) -> frozenset[str]:
-    """The commonest words of clean texts that would pass for misspelled terms."""
+def _look_alikes(counts: DataFrame, model: ToxicityModel) -> frozenset[str]:
+    """The words of clean texts that would pass for misspelled terms."""
     shared = counts.sparkSession.sparkContext.broadcast(model)
 
     def misread(words: pa.StringArray) -> Columns:
@@ -295,8 +294,7 @@ def _look_alikes(counts: DataFrame, model: ToxicityModel, limit: int) -> frozens
 
     clean = counts.where("n_clean > n_toxic + 1").where(~F.col("term").endswith(STEM))
     found = annotate(clean, "misread boolean", misread, F.col("term")).where("misread")
-    commonest = top_rows(materialize(found), limit, F.col("n_clean"), "term")
-    return frozenset(commonest["term"].to_pylist())
+    return frozenset(found.select("term").toArrow()["term"].to_pylist())
 
 
 def _fit_coefficients(examples: DataFrame, model: ToxicityModel) -> tuple[float, ...]:

@@ -3,7 +3,9 @@
 The insults here, and their misspellings, are made up for the tests.
 """
 
+import random
 from itertools import chain
+from string import ascii_lowercase
 
 import numpy as np
 from hypothesis import given, settings
@@ -91,6 +93,17 @@ def test_a_term_learned_in_several_forms_is_caught_with_its_stem_misspelled(spar
     assert {term for term in model.terms if term.startswith("snar")} == {*forms, "snarglew*"}
 
 
+def test_every_attested_term_is_learned_however_many_there_are(spark):
+    draw = random.Random(0)
+    common = ["".join(draw.choices(ascii_lowercase, k=8)) for _ in range(4_000)]
+    toxic = [" ".join(draw.sample(common, len(common))) + " quillwort" * (n > 0) for n in range(7)]
+    texts = [*toxic, *(prose(n, 200) for n in range(1_000))]
+    labels = spark.range(len(texts)).selectExpr("id AS doc_id", "int(id < 7) AS toxic")
+    model = train_toxicity_model(frame(spark, enumerate(texts)), labels)
+    assert len({*common, "quillwort"} - model.terms.keys()) == 0
+    assert scores(spark, model, ["you quillwort"])[0] >= 0.5
+
+
 def test_copies_of_one_toxic_text_do_not_make_its_words_terms(spark):
     texts = [f"{prose(0, 80)} quillwort idiot {n}" if n < 20 else prose(n, 80) for n in range(200)]
     labels = spark.range(200).selectExpr("id AS doc_id", "int(id < 20) AS toxic")
