@@ -6,13 +6,14 @@ a containment threshold into a Jaccard threshold per partition. Each partition s
 overlapping windows of twice its size, and uses as many min-hashes as its threshold needs. An item
 that shares a min-hash with a window is a candidate, and is verified against the whole document.
 
-Items are indexed in blocks of bounded size. Each block is broadcast and the documents are scanned
-once for it; they are never shuffled.
+Items are indexed in blocks of bounded size, which the executors build side by side. Each finished
+block is broadcast and the documents are scanned once for it; they are never shuffled.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -23,16 +24,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import Columns, document_text, id_and_text, map_slices, unused_name
+from tallyhouse.llm.batches import (
+    Columns,
+    document_text,
+    id_and_text,
+    map_slices,
+    unused_name,
+    worker_schema,
+)
 from tallyhouse.llm.ragged import Ragged, ranges, run_starts
 from tallyhouse.llm.words import Words, scramble
 from tallyhouse.operators.joins import broadcast_if_small
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.ranged_window import RangedWindow
+from tallyhouse.sources.scratch import materialize, temporary_intermediates
 
 _MATCHES = (
     "doc_id long, text_hash long, item_id long, n_shared long, n_item_shingles long, "
     "containment double"
 )
+# A finished block is stored in pieces, since Spark holds several copies of the row that it moves.
+_PIECES = "block long, start long, content binary"
+_PIECE_BYTES = 1 << 20
 _NO_SHINGLE = np.iinfo(np.uint32).max
 _INDEX_BYTES_PER_ITEM = 2_000
 _INDEX_BYTES_PER_CHARACTER = 4
@@ -53,6 +65,7 @@ class ContainmentSearch:
     block_bytes: int = 64 << 20
 
 
+@temporary_intermediates()
 def find_benchmark_items(
     docs: DataFrame, items: DataFrame, search: ContainmentSearch = ContainmentSearch()
 ) -> DataFrame:
@@ -91,16 +104,36 @@ def drop_contaminated(
 
 
 def _index_blocks(items: DataFrame, search: ContainmentSearch) -> Iterator[_ItemIndex]:
-    ids, texts, size = [], [], 0
-    rows = items.select(F.col("item_id").cast("long"), document_text())
-    for item_id, text in rows.toLocalIterator():
-        if size >= search.block_bytes:
-            yield _ItemIndex(ids, texts, search)
-            ids, texts, size = [], [], 0
-        ids.append(item_id)
-        texts.append(text)
-        size += _INDEX_BYTES_PER_ITEM + _INDEX_BYTES_PER_CHARACTER * len(text)
-    yield _ItemIndex(ids, texts, search)
+    """Build all blocks on the executors, then fetch one at a time. There is at least one."""
+    schema = worker_schema(items.sparkSession, _PIECES)
+
+    def build(block: pa.Table) -> pa.Table:
+        index = _ItemIndex(block["item_id"].to_pylist(), block["text"].to_pylist(), search)
+        number, packed = block["block"][0].as_py(), pickle.dumps(index)
+        pieces = [
+            {"block": number, "start": start, "content": packed[start : start + _PIECE_BYTES]}
+            for start in range(0, len(packed), _PIECE_BYTES)
+        ]
+        return pa.Table.from_pylist(pieces, schema)
+
+    blocks = _with_block(items, search.block_bytes).groupBy("block")
+    built = materialize(blocks.applyInArrow(build, _PIECES))
+    numbers = built.where("start = 0").select("block").collect()
+    if not numbers:
+        yield _ItemIndex([], [], search)
+    for (number,) in numbers:
+        pieces = built.where(F.col("block") == number).toArrow().sort_by("start")
+        yield pickle.loads(b"".join(pieces["content"].to_pylist()))
+
+
+def _with_block(items: DataFrame, block_bytes: int) -> DataFrame:
+    """Deal the items into blocks that take less than ``block_bytes`` before their last item."""
+    rows = items.select(F.col("item_id").cast("long"), document_text()).toDF("item_id", "text")
+    size = _INDEX_BYTES_PER_ITEM + _INDEX_BYTES_PER_CHARACTER * F.length("text").cast("long")
+    # Only equal rows tie in this order, so a task that is run again deals its rows out the same.
+    placed = RangedWindow(rows, ["item_id", F.xxhash64("text")]).running_sums(rows, {"end": size})
+    block = F.floor((F.col("end") - size) / block_bytes)
+    return placed.select("item_id", "text", block.alias("block"))
 
 
 def _plain_words(texts: pa.StringArray) -> Words:

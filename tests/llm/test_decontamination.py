@@ -12,6 +12,7 @@ from tallyhouse.llm.decontamination import (
     drop_contaminated,
     find_benchmark_items,
 )
+from tallyhouse.llm.words import Words
 from tests.llm.corpora import AWKWARD_TEXTS, frame, physical_plan, prose, windows_of
 
 
@@ -54,6 +55,20 @@ def test_matches_equal_brute_force_for_items_of_all_sizes(spark, block_bytes):
     assert sorted(found) == brute_force(texts, items)
 
 
+def test_items_are_shingled_by_the_workers_alone(spark, monkeypatch):
+    # Workers import their own copy of the library, which this does not reach.
+    monkeypatch.setattr(Words, "split", lambda texts: pytest.fail("split outside a worker"))
+    items = {n: prose(n, 20_000 if n == 4 else 30) for n in range(1_000)}
+    texts = {n: items[n] for n in (0, 4, 5, 500, 999)}
+    matches = find_benchmark_items(
+        frame(spark, texts.items()),
+        benchmark(spark, items.items()),
+        ContainmentSearch(block_bytes=1 << 20),
+    )
+    found = matches["doc_id", "item_id", "n_shared", "n_item_shingles"].collect()
+    assert sorted(found) == brute_force(texts, items)
+
+
 def test_every_row_is_judged_by_its_own_text(spark):
     item = prose(1, 20)
     clean = [(None, "fine", "a"), (1, "fine", "b"), (1, "fine", "b"), (2, None, None)]
