@@ -15,10 +15,13 @@ from tallyhouse.session import run_together
 from tallyhouse.settings import RunSettings
 from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.exports import Overlay, Tables
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.store import TableStore
 from tallyhouse.star.schemas import FACT
 from tallyhouse.star.stored import StoredStar
 
+_EXTREMES = {"first_date_key": F.min, "last_date_key": F.max}
+
 
 def correct_totals(
     table: BatchTable, batch: int, removed: DataFrame, added: DataFrame, keys: Sequence[str]
@@ -28,16 +31,24 @@ def correct_totals(
     All other columns than ``keys`` are sums. One whose ``<sum>_terms`` falls to 0 becomes null,
     and a group whose ``total_lines`` does goes.
     """
-    sums = [name for name in added.columns if name not in keys]
+    table.replace(batch, _corrected(table.before(batch, like=added), removed, added, keys))
+
+
+def _corrected(
+    stored: DataFrame, removed: DataFrame, added: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """The rows that :func:`correct_totals` stores. First and last dates only move outwards."""
+    sums = [name for name in added.columns if name not in (*keys, *_EXTREMES)]
+    extremes = [pick(name).alias(name) for name, pick in _EXTREMES.items() if name in added.columns]
 
     def total(name: str) -> Column:
         terms = f"{name}_terms"
         return (F.when(F.sum(terms) > 0, F.sum(name)) if terms in sums else F.sum(name)).alias(name)
 
     taken_back = removed.withColumns({name: -F.col(name) for name in sums})
-    parts = union_all([table.before(batch, like=added), taken_back, added])
-    totals = parts.groupBy(*keys).agg(*map(total, sums)).where("total_lines > 0")
-    table.replace(batch, conform(totals, added.schema))
+    parts = union_all([stored, taken_back, added])
+    totals = parts.groupBy(*keys).agg(*map(total, sums), *extremes).where("total_lines > 0")
+    return conform(totals, added.schema)
 
 
 class RunningTotals:
@@ -78,26 +89,31 @@ class RunningTotals:
             return totals.products("category_key")
 
         jobs = [
-            partial(self._recount_accounts, batch, removed.unionByName(added)),
+            partial(self._correct_accounts, batch, removed, added),
             partial(correct, self._products, products, "product_key", "category_key"),
             partial(correct, self._categories, SalesTotals.categories, "category_key"),
             partial(correct, self._months, SalesTotals.months, "year", "date_key"),
         ]
         run_together(added.sparkSession, jobs)
 
-    def _recount_accounts(self, batch: int, changed: DataFrame) -> None:
-        """First and last dates cannot be taken back, so the changed accounts are totalled anew."""
+    def _correct_accounts(self, batch: int, removed: DataFrame, added: DataFrame) -> None:
+        """First and last dates cannot be taken back, so accounts that lose a day are recounted."""
 
         def numbered(rows: DataFrame, key: str) -> DataFrame:
             # Keys start at 1, which leaves 0 for the sales without a known customer.
             return rows.withColumn("number", F.zeroifnull(key))
 
-        numbers = numbered(changed, "customer_key").select("number").distinct()
-        accounts = KeySet.of(numbers, "number")
-        sales = accounts.matching(numbered(self._silver.read(FACT), "customer_key"))
-        recounted = self._totals_of(sales).accounts("territory_key")
-        unchanged = accounts.others(numbered(self._accounts.before(batch, recounted), "account"))
-        self._accounts.replace(batch, recounted.unionByName(unchanged.drop("number")))
+        def totals(sales: DataFrame) -> DataFrame:
+            return self._totals_of(sales).accounts("territory_key")
+
+        days = ("customer_key", "territory_key", "date_key")
+        lost = materialize(removed.select(*days).subtract(added.select(*days)))
+        accounts = KeySet.of(numbered(lost, "customer_key"), "number")
+        recounted = totals(accounts.matching(numbered(self._silver.read(FACT), "customer_key")))
+        stored = self._accounts.before(batch, like=recounted)
+        corrected = _corrected(stored, totals(removed), totals(added), ["account", "territory_key"])
+        others = accounts.others(numbered(corrected, "account")).drop("number")
+        self._accounts.replace(batch, recounted.unionByName(others))
 
     def _totals_of(self, sales: DataFrame) -> SalesTotals:
         star = StoredStar(Overlay(self._silver, **{FACT: sales}))

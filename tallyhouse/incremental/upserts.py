@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.incremental.versions import winning_updates
+from tallyhouse.incremental.versions import newest_versions, resolve_repeats, winning_updates
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.sources.batch_table import BatchTable
 from tallyhouse.sources.scratch import materialize, temporary_intermediates
@@ -40,7 +40,13 @@ class CurrentOrders:
         """Insert the new orders of a batch of updates and replace those that it has newer."""
         if self.table.has(batch):
             return
-        stored = self.table.read().select("order_id", "created_at", "update_id", "outcome")
+        current = self.table.read()
+        if current.isEmpty():
+            newest = resolve_repeats(updates, "order_id", lambda v: newest_versions(v, "order_id"))
+            inserted = newest.withColumn("outcome", F.lit("inserted"))
+            self.table.append(batch, inserted.select(*current.columns))
+            return
+        stored = current.select("order_id", "created_at", "update_id", "outcome")
         outcome = F.when(F.col("stored.outcome") != "inserted", "updated").otherwise("inserted")
         winners = winning_updates(updates, stored, "order_id").withColumn("outcome", outcome)
         self.table.upsert(batch, materialize(winners.drop("stored")), "order_id")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,21 @@ def newest_versions(versions: DataFrame, *key: str) -> DataFrame:
     return versions.groupBy(*key).agg(newest.alias("newest")).select("newest.*")
 
 
+def resolve_repeats(
+    rows: DataFrame, key: str, resolve: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``resolve(rows)``, for a function that works by integer ``key`` and keeps a key's only row.
+
+    The bare keys are counted first, so only the rows of repeated ones are shuffled for ``resolve``.
+    """
+    ids = materialize(rows.groupBy(key).count().where("count > 1").select(key))
+    repeated, has_key = KeySet.of(ids, key), F.isnotnull(key)
+    if not repeated.is_broadcast:
+        return materialize(resolve(rows))
+    contested = repeated.matching(rows).unionByName(rows.where(~has_key))
+    return repeated.others(rows.where(has_key)).unionByName(materialize(resolve(contested)))
+
+
 def winning_updates(updates: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Each key's newest update, unless the stored row is as new, with that row as ``stored``.
 

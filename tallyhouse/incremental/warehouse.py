@@ -83,9 +83,12 @@ class LiveWarehouse:
         ]
         run_together(spark, merges)
 
-        before, after = self._changed_orders(batch, arrived)
-        self._update_segments(batch, before, after)
-        self._update_sales(batch, before, after, arrived.read(LINES))
+        if self._fact.labels_before(batch):
+            before, after = self._changed_orders(batch, arrived)
+            self._update_segments(batch, _revenues(before), _revenues(after))
+            self._update_sales(batch, before, after, arrived.read(LINES))
+        else:
+            self._store_first_sales(batch, arrived.read(LINES))
         marts = SalesMarts(StoredStar(self._silver), self._settings, self._totals)
         replace_marts(marts, self._gold, run, run.unfinished(self._gold, MART_TABLES))
         self._finished.write(batch, {})
@@ -100,6 +103,17 @@ class LiveWarehouse:
         self._customers.load(self._known.read("raw_customers"), self._settings.run_at)
         self._orders.load(arrived.read(ORDERS).limit(0))
 
+    def _store_first_sales(self, batch: int, lines: DataFrame) -> None:
+        """The first batch is all of history and replaces nothing, so it is written just once."""
+        raw = Overlay(self._known, **{ORDERS: self._orders.table.after(batch), LINES: lines})
+        revenues = _revenues(raw)
+        self._update_segments(batch, revenues.limit(0), revenues)
+        if not self._fact.has(batch):
+            star = DerivedStar(raw, self._settings, keys_from=StoredStar(self._silver))
+            self._fact.append(batch, star.table(FACT), PARTITION_COLUMNS[FACT])
+        sales = self._fact.after(batch)
+        self._totals.apply(batch, sales.limit(0), sales)
+
     def _changed_orders(self, batch: int, arrived: Tables) -> tuple[Tables, Tables]:
         """The raw tables before and after the batch, cut down to the orders that it changes."""
         orders = self._orders.table.after(batch)
@@ -130,9 +144,9 @@ class LiveWarehouse:
         )
         return KeySet.of(materialize(new.subtract(old)), "customer_id")
 
-    def _update_segments(self, batch: int, before: Tables, after: Tables) -> None:
+    def _update_segments(self, batch: int, removed: DataFrame, added: DataFrame) -> None:
         """Any sale can move the thresholds, so all customers are segmented anew."""
-        correct_totals(self._revenues, batch, _revenues(before), _revenues(after), ["customer_id"])
+        correct_totals(self._revenues, batch, removed, added, ["customer_id"])
         segments = segment_customers(self._revenues.after(batch).select("customer_id", REVENUE))
         rows = self._customers.table.after(batch).join(segments.customers, "customer_id", "left")
         BatchTable(self._silver, _CUSTOMERS).replace(batch, conform(rows, star_schema(_CUSTOMERS)))
@@ -145,16 +159,16 @@ class LiveWarehouse:
             return DerivedStar(raw, self._settings, keys_from=star).table(FACT, *columns)
 
         old_lines, booked = before.read(LINES), KeySet.of(before.read(ORDERS), "order_id")
-        last_key = sum(labels["rows"] for labels in self._fact.labels_before(batch).values())
         fresh = derive(lines.unionByName(booked.others(old_lines)))
+        stored = self._fact.before(batch, like=fresh)
+        ((last_key,),) = stored.agg(F.zeroifnull(F.max("sales_key"))).collect()
         fresh = fresh.withColumn("sales_key", F.col("sales_key") + last_key)
-        removed = materialize(booked.matching(self._fact.before(batch, like=fresh)))
+        removed = materialize(booked.matching(stored))
         # Rows of one line_id are copies, so each stored key can take the line's one new version.
         versions = derive(old_lines.distinct(), *star_schema(FACT).names[1:])
         restated = removed.select("sales_key", "line_id").join(versions, "line_id")
         added = materialize(fresh.unionByName(restated))
-        labels = {"rows": added.where(F.col("sales_key") > last_key).count()}
-        self._fact.upsert(batch, added, "order_id", PARTITION_COLUMNS[FACT], labels)
+        self._fact.upsert(batch, added, "order_id", PARTITION_COLUMNS[FACT])
         self._totals.apply(batch, removed, added)
 
 
