@@ -70,9 +70,10 @@ def as_corrected(raw: Tables) -> Tables:
         winners = newest_versions(updated.matching(versions), key).drop("update_id")
         return materialize(updated.others(raw.read(table)).unionByName(winners))
 
+    lines = raw.read("raw_sales_order_lines")
     return Overlay(
         raw,
-        raw_sales_order_lines=materialize(raw.read("raw_sales_order_lines").distinct()),
+        raw_sales_order_lines=resolve_repeats(lines, "line_id", lambda copies: copies.distinct()),
         raw_sales_orders=newest("raw_sales_orders", "raw_order_updates", "order_id"),
         raw_customers=newest("raw_customers", "raw_customer_updates", "customer_id"),
     )

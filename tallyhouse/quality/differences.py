@@ -2,25 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.bloom import BloomFilter
 from tallyhouse.quality.findings import QualityError
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.star.lookups import members_to_join
-from tallyhouse.star.schemas import FACT, RELATIONSHIPS, natural_key, star_schema
+from tallyhouse.star.schemas import (
+    FACT,
+    GROWING_DIMENSIONS,
+    RELATIONSHIPS,
+    Relationship,
+    natural_key,
+    star_schema,
+)
 from tallyhouse.star.stored import Star
 
+_RENUMBERED = [link for link in RELATIONSHIPS if link.to_table != "dim_date"]
+_DIGESTS = ("digest_0", "digest_1")
+
 
 def sales_differences(old: Star, new: Star) -> DataFrame:
     """One row per ``line_id`` whose number of rows or whose values differ between the two facts.
 
     ``changed_columns`` lists the differing columns in the fact's order, and is empty if only one
     fact has the line. Dimension keys are compared by the ids that they stand for.
+
+    Lines with as many rows and the same 128 bits of digest in both facts are unchanged. Only the
+    others are shuffled whole, to be compared column by column.
     """
+    changed = BloomFilter(materialize(_changed_lines(old, new)), "line_id")
     before, after = F.col("before"), F.col("after")
-    both = _lines(old, "before").join(_lines(new, "after"), "line_id", "full")
+    both = _lines(old, changed, "before").join(_lines(new, changed, "after"), "line_id", "full")
     in_both = before.isNotNull() & after.isNotNull()
     changes = (
         F.when(in_both & ~before[name].eqNullSafe(after[name]), name)
@@ -45,16 +62,50 @@ def check_differences(differences: DataFrame, old: Star, new: Star) -> None:
         raise QualityError(f"revenue moved by {moved}, but the differences explain {explained}")
 
 
-def _lines(star: Star, name: str) -> DataFrame:
-    """Each ``line_id`` with its values in the struct ``name``. Its rows are copies."""
+def _changed_lines(old: Star, new: Star) -> DataFrame:
+    """Each ``line_id`` that has more rows in one fact, or rows with different digests."""
+    rows = _digests(old).withColumn("side", F.lit(-1))
+    rows = rows.unionByName(_digests(new).withColumn("side", F.lit(1)))
+    lowest, highest = (F.struct(*map(pick, _DIGESTS)) for pick in (F.min, F.max))
+    is_changed = ((lowest != highest) | (F.sum("side") != 0)).alias("is_changed")
+    return rows.groupBy("line_id").agg(is_changed).where("is_changed").select("line_id")
+
+
+def _digests(star: Star) -> DataFrame:
+    """Each row's ``line_id`` and two differently seeded hashes of its values.
+
+    Customers and products join last, so that rows are narrow if they must be shuffled for that.
+    """
+    large = [link for link in _RENUMBERED if link.to_table in GROWING_DIMENSIONS]
+    keys = [link.from_column for link in large]
+    values = [name for name in star_schema(FACT).names[1:] if name not in keys]
+    small = (link for link in _RENUMBERED if link not in large)
+    sales = _with_ids(star.table(FACT, *values, *keys), star, small)
+    begun = (_hash(F.lit(seed), values).alias(name) for seed, name in enumerate(_DIGESTS))
+    sales = _with_ids(sales.select("line_id", *keys, *begun), star, large)
+    return sales.select("line_id", *(_hash(F.col(name), keys).alias(name) for name in _DIGESTS))
+
+
+def _hash(seed: Column, columns: list[str]) -> Column:
+    """Spark's hash skips nulls, so it is told which of the columns are null."""
+    nulls = " + ".join(f"if(`{name}` IS NULL, {1 << n}L, 0L)" for n, name in enumerate(columns))
+    return F.xxhash64(seed, F.expr(nulls), *columns)
+
+
+def _with_ids(sales: DataFrame, star: Star, links: Iterable[Relationship]) -> DataFrame:
+    """Replace the key of each link by the id or code that it stands for."""
+    for link in links:
+        key = link.from_column
+        ids = members_to_join(star, link.to_table, key, natural_key(link.to_table))
+        sales = sales.join(ids.toDF(key, "_id"), key, "left").drop(key)
+        sales = sales.withColumnRenamed("_id", key)
+    return sales
+
+
+def _lines(star: Star, wanted: BloomFilter, name: str) -> DataFrame:
+    """Each wanted ``line_id`` with its values in the struct ``name``. Its rows are copies."""
     columns = star_schema(FACT).names[1:]
-    sales = star.table(FACT, *columns)
-    for link in RELATIONSHIPS:
-        if link.to_table != "dim_date":
-            key = link.from_column
-            ids = members_to_join(star, link.to_table, key, natural_key(link.to_table))
-            sales = sales.join(ids.toDF(key, "_id"), key, "left").drop(key)
-            sales = sales.withColumnRenamed("_id", key)
+    sales = _with_ids(wanted.candidates(star.table(FACT, *columns)), star, _RENUMBERED)
     lines = sales.groupBy(*columns).agg(
         F.count("*").alias("rows"), F.sum("extended_price_usd").alias("revenue")
     )
