@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import KeySet
 from tallyhouse.sources.files import Journal, count_files
-from tallyhouse.sources.store import TableStore, UnfinishedTableError
+from tallyhouse.sources.store import TableStore, UnfinishedTableError, parquet_options
 
 _FILE = "_file"
 
@@ -121,6 +121,7 @@ class BatchTable:
             raise ValueError(f"batch {batch} comes after batch {finished[-1]} at {self._folder}")
         folder = self._folder_of(batch)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = writer.options(**parquet_options(self._spark))
         writer.partitionBy(*partition_by).parquet(folder)
         record = {
             "schema": rows.schema.jsonValue(),

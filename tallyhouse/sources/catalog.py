@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import prepare
+from tallyhouse.sources.store import parquet_options
 
 _LABELS_PROPERTY = "tallyhouse.labels"
 
@@ -54,6 +55,8 @@ class CatalogStore:
         table = self._qualified(name)
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._database}")
         writer = rows.write.options(overwriteSchema=True, partitionOverwriteMode="static")
+        if self._format == "parquet":
+            writer = writer.options(**parquet_options(self.spark))
         writer.saveAsTable(table, self._format, "overwrite", list(partition_by) or None)
         text = json.dumps(dict(labels or {})).replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_LABELS_PROPERTY}' = '{text}')")

@@ -16,6 +16,13 @@ from tallyhouse.sources.scratch import scratch_folder
 _RECORD = "_table.json"
 
 
+def parquet_options(spark: SparkSession) -> dict[str, str]:
+    """Tables are written with Zstandard at a fast level, unless the session names a codec."""
+    if spark.conf.get("spark.sql.parquet.compression.codec", None):
+        return {}
+    return {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
+
 class UnfinishedTableError(LookupError):
     """The table was never written, or its last write did not finish."""
 
@@ -92,6 +99,7 @@ class TableStore:
         self, name: str, rows: DataFrame, partition_by: Sequence[str], scope: str
     ) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
+        writer = writer.options(**parquet_options(self.spark))
         writer.partitionBy(*partition_by).parquet(self.path(name))
 
     def _record(self, name: str) -> dict | None:
