@@ -63,7 +63,7 @@ class Warehouse:
         """
         self.spark = spark
         self.root = root or scratch_folder(spark, "warehouse")
-        self.files = CsvFiles(spark, f"{self.root}/files")
+        self.files = CsvFiles(spark, f"{self.root}/files", compress=True)
         self.findings = Journal(spark, f"{self.root}/findings")
         self._attempts = Journal(spark, f"{self.root}/_attempts")
         if namespaces is None:

@@ -32,6 +32,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _RECORDS_PER_FILE = 1_000_000
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _LABELS = "_staged.json"
 
 
@@ -43,12 +44,14 @@ class CsvFiles:
         infer_types: Whether an extra pass over the files replaces the declared schemas.
         line_breaks: Whether text may hold line breaks. If so, large files that may have text
             columns are cut at their records first, which costs a pass and a shuffle.
+        compress: Whether staged files are gzipped. Plain and gzipped files are read alike.
     """
 
     spark: SparkSession
     folder: str
     infer_types: bool = False
     line_breaks: bool = True
+    compress: bool = False
 
     def path(self, name: str) -> str:
         """Where the files of the table ``name`` lie."""
@@ -76,6 +79,7 @@ class CsvFiles:
         """Replace the table's files with ``rows``, in files small enough for one task each."""
         writer = rows.write.options(
             **_DIALECT,
+            **(_GZIP if self.compress else {}),
             timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
             maxRecordsPerFile=_RECORDS_PER_FILE,
         )
@@ -83,9 +87,10 @@ class CsvFiles:
         write_record(self.spark, f"{self.path(name)}/{_LABELS}", dict(labels or {}))
 
     def _has_large_file(self, name: str) -> bool:
-        """Whether a file of the table is larger than what Spark gives one task to read."""
+        """Whether a plain file is larger than what Spark gives one task. Gzip cannot be split."""
         split = self.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
         if size_of(self.spark, self.path(name)) <= split:
             return False
         files = self.spark.read.format("binaryFile").load(self.path(name))
-        return not files.select("length").where(f"length > {split}").isEmpty()
+        plain = files.where("NOT endswith(path, '.gz')")
+        return not plain.select("length").where(f"length > {split}").isEmpty()
