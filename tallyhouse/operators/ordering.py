@@ -22,18 +22,19 @@ def number_rows(frame: DataFrame, order_by: Sequence[str | Column], name: str) -
 
 
 def balanced_order(
-    frame: DataFrame, order_by: Sequence[str | Column]
+    frame: DataFrame, order_by: Sequence[str | Column], width: int | None = None
 ) -> tuple[DataFrame, RangedWindow]:
     """``frame`` and a window over all of it whose ranges are even, however many rows are tied.
 
     Only if one tie fills more than a range is the frame written out with an extra column that
-    tells its rows apart, so that the cuts can fall inside the tie.
+    tells its rows apart, so that the cuts can fall inside the tie. ``width`` is the number of
+    columns that the rows will have when they are sorted, if that is not the frame's.
     """
-    window = RangedWindow(frame, order_by)
+    window = RangedWindow(frame, order_by, width=width)
     if not window.ranges.has_hot_tie:
         return frame, window
     frame = materialize(frame.withColumn("_tie_breaker", F.monotonically_increasing_id()))
-    return frame, RangedWindow(frame, [*order_by, "_tie_breaker"])
+    return frame, RangedWindow(frame, [*order_by, "_tie_breaker"], width=width)
 
 
 def rank_descending(frame: DataFrame, value: str, name: str) -> DataFrame:

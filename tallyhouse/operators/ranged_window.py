@@ -27,16 +27,21 @@ class RangedWindow:
     Attributes:
         ranges: The ranges, chosen for ``like``. The window may be applied to any frame whose sort
             keys are spread like those, and to the result of ``ranges.join`` without a shuffle.
+            If that frame has another number of columns than ``like``, give it as ``width``.
     """
 
     def __init__(
-        self, like: DataFrame, order_by: Sequence[str | Column], partition_by: Sequence[str] = ()
+        self,
+        like: DataFrame,
+        order_by: Sequence[str | Column],
+        partition_by: Sequence[str] = (),
+        width: int | None = None,
     ) -> None:
         self._group = list(partition_by)
         self._order = [F.col(key) if isinstance(key, str) else key for key in order_by]
         self._inside = Window.partitionBy(RANGE, *self._group).orderBy(*self._order)
         self._across = Window.partitionBy(*self._group).orderBy(RANGE)
-        self.ranges = SortRanges(like, [*map(F.col, self._group), *self._order])
+        self.ranges = SortRanges(like, [*map(F.col, self._group), *self._order], width)
 
     def row_number(
         self, frame: DataFrame, name: str, outline: DataFrame | None = None

@@ -13,6 +13,8 @@ RANGE = "_range"
 
 MIN_RANGE_ROWS = 16_384
 MAX_RANGE_ROWS = 4_000_000
+# Rows times columns. A task sorts this many values in about 100 MB, however wide its rows are.
+MAX_RANGE_VALUES = 8_000_000
 MAX_RANGES = 32_768
 SAMPLES_PER_RANGE = 32
 
@@ -32,16 +34,20 @@ class SortRanges:
             can separate them; aggregate them first or add a column that tells them apart.
     """
 
-    def __init__(self, like: DataFrame, sort_keys: Sequence[Column]) -> None:
+    def __init__(
+        self, like: DataFrame, sort_keys: Sequence[Column], width: int | None = None
+    ) -> None:
         """Choose the cuts. ``like`` is counted and sampled, so it should be cheap to read.
 
-        The ranges then serve any frame whose sort keys are spread like those.
+        The ranges then serve any frame whose sort keys are spread like those. They are sized for
+        rows of ``width`` columns, by default as many as ``like`` has.
         """
         self._sort_key = F.struct(*(key.alias(f"part_{n}") for n, key in enumerate(sort_keys)))
         self._spark = like.sparkSession
         keys = like.select(self._sort_key.alias("key"))
         row_count = keys.count()
-        wanted = _ranges_for(row_count, self._spark.sparkContext.defaultParallelism)
+        cores = self._spark.sparkContext.defaultParallelism
+        wanted = _ranges_for(row_count, width or len(like.columns), cores)
         cuts = _sample_cuts(keys, row_count, wanted) if wanted > 1 else []
         self.count = len(cuts) + 1
         self.has_hot_tie = self.count < wanted
@@ -94,10 +100,10 @@ class SortRanges:
         return frame
 
 
-def _ranges_for(row_count: int, cores: int) -> int:
+def _ranges_for(row_count: int, width: int, cores: int) -> int:
     """Enough ranges to occupy the cores and keep each sort small, but none that is tiny."""
     to_occupy_cores = min(cores, math.ceil(row_count / MIN_RANGE_ROWS))
-    to_stay_small = math.ceil(row_count / MAX_RANGE_ROWS)
+    to_stay_small = math.ceil(row_count / min(MAX_RANGE_ROWS, MAX_RANGE_VALUES / width))
     return min(MAX_RANGES, max(1, to_occupy_cores, to_stay_small))
 
 
