@@ -186,7 +186,7 @@ class DerivedStar:
         if "sales_key" in wanted:
             # Lines meet their headers in the task that numbers them, so the wide rows are never
             # shuffled. The sizes of the ranges come from a join of the bare ids.
-            lines, window = balanced_order(lines, SALES_KEY_ORDER, width=len(star_schema(FACT)))
+            lines, window = balanced_order(lines, SALES_KEY_ORDER, width=len(wanted))
             keyed = product.apply(lines, self._keys_from, wanted)
             sales = window.row_number(
                 window.ranges.join(keyed, headers, "order_id"),

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tallyhouse.marts.queries import denormalized_base
 from tallyhouse.operators import sort_ranges
 from tallyhouse.operators.sort_ranges import SortRanges
 from tallyhouse.sources.exports import Exports
@@ -31,3 +32,8 @@ def test_the_facts_ranges_are_sized_for_its_columns(cluster_like, make_exports,
     monkeypatch.setattr(sort_ranges, "MAX_RANGE_VALUES", 25 * 800)
     fact = DerivedStar(Exports(cluster_like, make_exports(**SALES))).table("fact_sales")
     assert largest_task(fact) < 900
+
+
+def test_the_wide_views_ranges_allow_for_its_attributes(cluster_like, make_exports, monkeypatch):
+    monkeypatch.setattr(sort_ranges, "MAX_RANGE_VALUES", 25 * 800)
+    assert largest_task(denormalized_base(cluster_like, make_exports(**SALES))) < 700
