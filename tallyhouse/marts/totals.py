@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import sum_cents, to_cents
+from tallyhouse.operators.grouping import aggregate_by_key
 from tallyhouse.settings import RunSettings
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.star.schemas import FACT, RELATIONSHIP_OF
-from tallyhouse.star.stored import Star
+from tallyhouse.star.stored import Star, StoredStar
 
 REVENUE = "total_revenue_usd"
 
@@ -84,7 +85,14 @@ class SalesTotals:
         if "products" in self._shared:
             return self._shared["products"]
         keys = ("product_key", *columns)
-        return self._orders(*keys).groupBy(*keys).agg(*self._totals())
+
+        def total(lines: DataFrame) -> DataFrame:
+            return _by_order(lines).groupBy(*keys).agg(*self._totals())
+
+        # Looking for hot products takes further passes, which only a stored fact makes cheap.
+        if isinstance(self._star, StoredStar):
+            return aggregate_by_key(self._lines(*keys), "product_key", total)
+        return total(self._lines(*keys))
 
     def categories(self) -> DataFrame:
         """Per ``category_key``."""
@@ -105,12 +113,14 @@ class SalesTotals:
 
     def _orders(self, *columns: str) -> DataFrame:
         """The lines, units and cents of each order, in one row per value of ``columns``."""
+        return _by_order(self._lines(*columns))
+
+    def _lines(self, *columns: str) -> DataFrame:
+        """The order, year, ``columns``, units and cents of each line."""
         keys = ("order_id", "year", *columns)
         lines = self._star.table(FACT, *keys, "quantity", *_AMOUNTS.values())
         cents = (to_cents(F.col(amount)).alias(name) for name, amount in _AMOUNTS.items())
-        sums = (F.sum(name).alias(name) for name in ("quantity", *_AMOUNTS))
-        by_order = lines.select(*keys, "quantity", *cents).groupBy(*keys)
-        return by_order.agg(*sums, F.count("*").alias("lines"))
+        return lines.select(*keys, "quantity", *cents)
 
     def _totals(self, **revenues: Column) -> list[Column]:
         """The totals that the marts choose from, and the revenue under each further condition."""
@@ -129,3 +139,10 @@ class SalesTotals:
             F.sum("lines").alias("total_lines"),
             F.count("*").alias("total_orders"),
         ]
+
+
+def _by_order(lines: DataFrame) -> DataFrame:
+    """Count the lines that agree in all but their units and cents, and add those up."""
+    amounts = ("quantity", *_AMOUNTS)
+    by_order = lines.groupBy(*(name for name in lines.columns if name not in amounts))
+    return by_order.agg(*(F.sum(name).alias(name) for name in amounts), F.count("*").alias("lines"))
