@@ -56,7 +56,9 @@ class SalesTotals:
 
     def share_order_totals(self) -> None:
         """Total whole orders and accounts now, so that all later uses share one pass."""
-        whole_orders = self._orders(self._buyer, "territory_key", "date_key", "is_domestic")
+        lines = self._lines(self._buyer, "territory_key", "date_key", "is_domestic")
+        # Stored side by side, an account's orders are added up before they are shuffled again.
+        whole_orders = aggregate_by_key(lines, self._buyer, _by_order)
         self._shared["orders"] = materialize(whole_orders.drop("order_id"))
         self._shared["accounts"] = materialize(self.accounts("territory_key"))
 
